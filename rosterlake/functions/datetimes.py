@@ -61,7 +61,7 @@ def to_utc_form(text: Column) -> Column:
 def epoch_micros(instant: Column) -> Column:
     """Microseconds from 1970 to a zoneless timestamp."""
     elapsed = instant - timestamp_literal(datetime(1970, 1, 1))
-    return (elapsed.cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def period_number(instant: Column, seconds: int) -> Column:

@@ -17,10 +17,10 @@ from rosterlake.functions.columns import let
 _NUMBER_MARK = "\ufdd0number\ufdd1"
 _END_MARK = "\ufdd0end\ufdd1"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _SHORT_INTEGER = r"-?[0-9]{1,18}+(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_NEXT_OTHER_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++|{_SHORT_INTEGER})*+)({_NUMBER})(?=\s*[,\]}}])'
+_NEXT_OTHER_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]+|{_SHORT_INTEGER})*+)({_NUMBER})(?=\s*[,\]}}])'
 
 _SPACE = r"\p{IsWhite_Space}*+"
 _INTEGER_STRING = rf"\A{_SPACE}([+-]?[0-9]++(?:_[0-9]++)*+)(?:\.0++)?{_SPACE}\z"
@@ -66,7 +66,10 @@ def unpack(value: Column) -> Column:
 
     `kind` is null for an absent value. Reading a VARIANT is costly, so this is done only once.
     """
-    return F.struct(F.schema_of_variant(value).alias("kind"), value.cast("string").alias("text"))
+    kind = F.schema_of_variant(value)
+    # Both give the same digits for an integer, but the cast takes several times as long.
+    text = F.when(kind == "BIGINT", F.to_json(value)).otherwise(value.cast("string"))
+    return F.struct(kind.alias("kind"), text.alias("text"))
 
 
 def string_value(field: Column) -> Column:

@@ -7,7 +7,7 @@ empty, while the same input must always give the same full set of families.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import sum_where
@@ -20,16 +20,18 @@ _DECIMALS = 13
 
 
 def job_profiles(employees: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Each listed department's `hires` for listed jobs, and every such job's `share` of them."""
+    """Each listed job's `share` of a listed department's `hires`; `norm` sums the squared shares."""
     counts = (
         employees.groupBy("department_id", "job_id")
         .count()
         .join(keyed(departments, DEPARTMENTS).select("department_id").distinct(), "department_id")
         .join(keyed(jobs, JOBS).select("job_id").distinct(), "job_id")
     )
-    totals = counts.groupBy("department_id").agg(F.sum("count").alias("hires"))
+    totals = counts.groupBy("department_id").agg(
+        F.sum("count").alias("hires"), F.sum(F.pow("count", 2)).alias("squares")
+    )
     return counts.join(totals, "department_id").selectExpr(
-        "department_id", "hires", "job_id", "count / hires AS share"
+        "department_id", "hires", "squares / hires / hires AS norm", "job_id", "count / hires AS share"
     )
 
 
@@ -41,8 +43,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """
     profiles = materialize(profiles)
     seeds = _choose_seeds(profiles, clusters)
-    count = max(len(seeds), 1)
-    members = _distances(profiles, _seed_centres(profiles, seeds), count)
+    if not seeds:
+        return profiles.selectExpr("department_id", "hires", "0L AS cluster_id", "0D AS distance")
+    count = len(seeds)
+    members = _distances_to_seeds(profiles, seeds)
     members = members.withColumn("cluster", F.lit(None).cast("int"))
     while True:
         members, tally = materialize_measured(
@@ -52,9 +56,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
         )
         if not tally["moved"]:
             break
-        assignment = _fill_empty_clusters(members, [tally[f"size_{n}"] for n in range(count)])
-        centres = _mean_centres(profiles, assignment)
-        members = _distances(profiles, centres, count).join(assignment, "department_id")
+        assignment, sizes = _fill_empty_clusters(members, [tally[f"size_{n}"] for n in range(count)])
+        members = _distances_to_means(profiles, assignment, sizes).join(assignment, "department_id")
 
     names = members.groupBy("cluster").agg(F.min("department_id").alias("cluster_id"))
     return members.join(names, "cluster").selectExpr(
@@ -62,58 +65,55 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     )
 
 
-def _choose_seeds(profiles: DataFrame, clusters: int) -> list[int]:
+def _choose_seeds(profiles: DataFrame, clusters: int) -> list[Row]:
     """The largest department, then each time the one farthest from all seeds so far.
 
     Distance is weighted by size, because a tiny department's profile is far from everything.
     """
-    seeds: list[int] = []
+    seeds: list[Row] = []
     candidates = profiles.withColumn("merit", F.col("hires"))
     while len(seeds) < clusters:
         if seeds:
-            distances = _distances(profiles, _seed_centres(profiles, seeds), len(seeds))
-            candidates = distances.withColumn("merit", F.array_min("squared") * F.sqrt("hires"))
+            merit = F.array_min("squared") * F.sqrt("hires")
+            candidates = _distances_to_seeds(profiles, seeds).withColumn("merit", merit)
         best = candidates.orderBy(F.desc("merit"), "department_id").first()
         if best is None or best.merit == 0:
             break
-        seeds.append(best.department_id)
+        seeds.append(best)
     return seeds
 
 
-def _seed_centres(profiles: DataFrame, seeds: list[int]) -> DataFrame:
-    cluster = F.array_position(F.lit(seeds).cast("array<bigint>"), F.col("department_id")) - 1
-    return profiles.where(F.col("department_id").isin(seeds)).select(
-        cluster.alias("cluster"), "job_id", F.col("share").alias("weight")
+def _distances_to_seeds(profiles: DataFrame, seeds: list[Row]) -> DataFrame:
+    ids = [seed.department_id for seed in seeds]
+    centres = profiles.where(F.col("department_id").isin(ids)).select(
+        (F.array_position(F.lit(ids), F.col("department_id")) - 1).alias("cluster"),
+        "job_id",
+        F.col("share").alias("weight"),
     )
+    return _distances(profiles, centres, [seed.norm for seed in seeds])
 
 
-def _mean_centres(profiles: DataFrame, assignment: DataFrame) -> DataFrame:
-    sizes = assignment.groupBy("cluster").count()
-    return materialize(
+def _distances_to_means(profiles: DataFrame, assignment: DataFrame, sizes: list[int]) -> DataFrame:
+    cluster, weight = F.col("cluster"), F.col("weight")
+    centres, norms = materialize_measured(
         profiles.join(assignment, "department_id")
         .groupBy("cluster", "job_id")
-        .agg(F.sum("share").alias("total"))
-        .join(sizes, "cluster")
-        .selectExpr("cluster", "job_id", "total / count AS weight")
+        .agg((F.sum("share") / F.lit(sizes)[cluster]).alias("weight")),
+        **{f"norm_{n}": sum_where(cluster == n, weight * weight) for n in range(len(sizes))},
     )
+    return _distances(profiles, centres, [norms[f"norm_{n}"] for n in range(len(sizes))])
 
 
-def _distances(profiles: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+def _distances(profiles: DataFrame, centres: DataFrame, norms: list[float]) -> DataFrame:
     """Per department, the array of `squared` distances to the centres: |p|² - 2 p·c + |c|²."""
-    share, weight = F.col("share"), F.col("weight")
-    in_cluster = [F.col("cluster") == n for n in range(count)]
-    weights = centres.groupBy("job_id").agg(
-        F.array(*(sum_where(test, weight) for test in in_cluster)).alias("weights")
-    )
-    norms = centres.agg(F.array(*(sum_where(test, weight * weight) for test in in_cluster)))
-    partials = [F.sum(share * F.expr(f"share - 2 * nvl(weights[{n}], 0)")) for n in range(count)]
-    squared = F.expr(f"zip_with(partials, norms, (a, b) -> greatest(round(a + b, {_DECIMALS}), 0))")
+    squared = []
+    for cluster, norm in enumerate(norms):
+        product = f"sum(if(cluster = {cluster}, share * weight, 0))"
+        squared.append(F.expr(f"abs(round(norm - 2 * {product} + {norm!r}D, {_DECIMALS}))"))
     return (
-        profiles.join(weights, "job_id", "left")
-        .groupBy("department_id", "hires")
-        .agg(F.array(*partials).alias("partials"))
-        .withColumn("norms", norms.scalar())
-        .select("department_id", "hires", squared.alias("squared"))
+        profiles.join(centres, "job_id", "left")
+        .groupBy("department_id", "hires", "norm")
+        .agg(F.array(*squared).alias("squared"))
     )
 
 
@@ -125,8 +125,9 @@ def _nearest_cluster() -> Column:
     return F.when(stays, F.col("cluster")).otherwise(first_nearest)
 
 
-def _fill_empty_clusters(members: DataFrame, sizes: list[int]) -> DataFrame:
-    """The new assignment, in which each emptied cluster takes a department that fits badly."""
+def _fill_empty_clusters(members: DataFrame, sizes: list[int]) -> tuple[DataFrame, list[int]]:
+    """The new assignment and its sizes; each emptied cluster takes a badly fitting department."""
+    sizes = list(sizes)
     for empty in [cluster for cluster, size in enumerate(sizes) if size == 0]:
         donors = [cluster for cluster, size in enumerate(sizes) if size > 1]
         misfit = (
@@ -135,6 +136,7 @@ def _fill_empty_clusters(members: DataFrame, sizes: list[int]) -> DataFrame:
             .first()
         )
         sizes[misfit.nearest] -= 1
+        sizes[empty] += 1
         moved = F.when(F.col("department_id") == misfit.department_id, empty)
         members = members.withColumn("nearest", moved.otherwise(F.col("nearest")))
-    return members.select("department_id", F.col("nearest").alias("cluster"))
+    return members.select("department_id", F.col("nearest").alias("cluster")), sizes

@@ -15,25 +15,22 @@ from rosterlake.operators.snapshots import BackupListing
 def validity_periods(backups: BackupListing) -> DataFrame:
     """Each version of an employee, once per unbroken run of snapshots that contain it.
 
-    `valid_from` is the run's first stamp, and `valid_to` the next stamp after it or null. Copies
-    are removed first, so a version's window holds at most one row per snapshot.
+    `valid_from` is the run's first stamp, and `valid_to` the next stamp after it or null. One
+    shuffle gathers each version's stamps, which are no more than the snapshots however many copies
+    it has. A run starts at a stamp that follows none of them, and ends at a successor not among them.
     """
     shards = backups.shards(EMPLOYEES)
     stamps = shards.join(_neighbouring_stamps(shards), ["table_name", "stamp"])
     versions = backups.records[EMPLOYEES].where(F.isnotnull("id"))
-    sightings = (
-        lookup(versions, stamps.select("object_id", "stamp", "next_stamp"), "object_id", "inner")
-        .drop("object_id")
-        .distinct()
+    runs = F.arrays_zip(
+        F.sort_array(F.array_except("seen", "successors")).alias("valid_from"),
+        F.sort_array(F.array_except("successors", "seen")).alias("valid_to"),
     )
-    timeline = Window.partitionBy(*EMPLOYEES.columns).orderBy("stamp")
-    starts_run = ~F.lag("next_stamp").over(timeline).eqNullSafe(F.col("stamp"))
-    continues = F.lead("stamp").over(timeline) == F.col("next_stamp")
     return (
-        sightings.withColumns({"start": F.when(starts_run, F.col("stamp")), "continues": continues})
-        .withColumn("valid_from", F.max("start").over(timeline))
-        .where(~F.col("continues").eqNullSafe(True))
-        .select(*EMPLOYEES.columns, "valid_from", F.col("next_stamp").alias("valid_to"))
+        lookup(versions, stamps.select("object_id", "stamp", "next_stamp"), "object_id", "inner")
+        .groupBy(*EMPLOYEES.columns)
+        .agg(F.collect_set("stamp").alias("seen"), F.collect_set("next_stamp").alias("successors"))
+        .select(*EMPLOYEES.columns, F.inline(runs))
     )
 
 

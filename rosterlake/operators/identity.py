@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import fold_text
@@ -14,6 +14,7 @@ from rosterlake.runtime import materialize
 
 # The ids of one spelling are paired in tiles of this size, so that many tasks share a large group.
 _IDS_PER_TILE = 256
+_SEGMENTS = 4
 
 
 def identity_clusters(employees: DataFrame) -> DataFrame:
@@ -24,12 +25,8 @@ def identity_clusters(employees: DataFrame) -> DataFrame:
     """
     key = ["name", "datetime"]
     entries = _named(employees).select("id", *key).dropna()
-    shared = (
-        entries.groupBy(*key)
-        .agg(F.min("id").alias("parent"), F.max("id").alias("largest"))
-        .where(F.col("parent") < F.col("largest"))
-    )
-    links = lookup(entries, shared.drop("largest"), key, "inner").selectExpr("id AS child", "parent")
+    links = lookup(entries, _shared_groups(entries, key), key, "inner")
+    links = links.selectExpr("id AS child", "smallest_id AS parent")
     roots = connected_components(links.where(F.col("child") > F.col("parent")))
 
     members = roots.selectExpr("child AS id", "parent AS cluster_id")
@@ -51,8 +48,9 @@ def near_duplicates(employees: DataFrame) -> DataFrame:
     """
     block = ["datetime", "department_id"]
     spelling = [*block, "name"]
-    entries = _named(employees).select("id", *spelling).dropna()
-    entries = materialize(_with_possible_partner(entries, block))
+    complete = employees.select("id", *spelling).dropna()
+    in_company = lookup(complete, _shared_groups(complete, block), block, "left_semi")
+    entries = materialize(_named(in_company).distinct())
     spellings = materialize(
         entries.groupBy(*spelling).agg(F.ceil(F.count("*") / _IDS_PER_TILE).alias("tiles"))
     )
@@ -86,50 +84,69 @@ def near_duplicates(employees: DataFrame) -> DataFrame:
 def one_edit_pairs(names: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """Each pair of distinct non-empty `name`s of a block that are one edit apart, in one order.
 
-    Two names differ by a replacement if they are equal after losing the character at the same
-    position, and by an insertion if one becomes the other by losing a character. Both are
-    equi-joins that meet only true matches.
+    Two such names become equal when the stretch that holds the edit is hidden in both. So each name
+    first hides one quarter at a time, and only the few quarters for which it has company are then
+    searched character by character. That last equi-join meets true matches only. Names travel as
+    hashes throughout, because a long text has thousands of variants.
     """
-    name = F.col("name")
-    shortened = names.select(
-        *block, "name", F.explode(F.sequence(F.lit(1), F.length(name))).alias("position")
-    ).withColumn("rest", F.overlay(name, F.lit(""), "position", 1))
-    # A long text has thousands of variants, so they travel as hashes and meet their names later.
-    keyed = names.select(F.xxhash64(*block, "name").alias("key"), *block, "name")
-    variants = shortened.select(
-        F.xxhash64(*block, "name").alias("key"), F.xxhash64(*block, "rest").alias("rest"), "position"
+    size, start, end = F.col("size"), F.col("start"), F.col("end")
+    length = F.length("name")
+    # `size` is the length of the shorter name of a pair, so each name takes part under two sizes.
+    segments = (
+        names.withColumns({"key": F.xxhash64(*block, "name"), "block": F.xxhash64(F.lit(0), *block)})
+        .select("*", F.posexplode(F.array(length, length - 1)).alias("surplus", "size"))
+        .withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
+        .withColumn("start", F.expr(f"int(size * segment / {_SEGMENTS})"))
+        .withColumn("end", F.expr(f"int(size * (segment + 1) / {_SEGMENTS})"))
+        .withColumn("mask", _masked(start, end))
+    )
+    shared = (
+        segments.groupBy("mask")
+        .agg(((F.count("*") > 1) & (F.min("surplus") == 0)).alias("is_shared"))
+        .where("is_shared")
     )
-    replaced = variants.join(variants.withColumnRenamed("key", "other_key"), ["rest", "position"])
-    replaced = replaced.where(F.col("key") < F.col("other_key")).select("key", "other_key")
-    others = keyed.toDF(*(f"other_{column}" for column in keyed.columns))
-    inserted = variants.select("key", F.col("rest").alias("other_key"))
-    inserted = inserted.join(others, "other_key", "left_semi")
-    pairs = replaced.union(inserted).distinct().join(keyed, "key").join(others, "other_key")
-    for column in block:
-        pairs = pairs.where(F.col(column) == F.col(f"other_{column}"))
-    return pairs.where(F.levenshtein("name", "other_name", 1) == 1).select(
-        *block, "name", "other_name"
+    suspects = materialize(lookup(segments, shared, "mask", "left_semi"))
+
+    # A replacement hides one character of the shorter name; an insertion hides none of it.
+    position = F.col("position")
+    widest = F.when((F.col("surplus") == 0) & (position < end), 1).otherwise(0)
+    variants = (
+        suspects.withColumn("position", F.explode(F.sequence(start, end)))
+        .withColumn("width", F.explode(F.sequence(F.lit(0), widest)))
+        .select("key", "surplus", _masked(position, position + F.col("width")).alias("mask"))
+    )
+    pairs = (
+        variants.where("surplus = 0")
+        .join(variants.toDF("other_key", "other_surplus", "mask"), "mask")
+        .where("other_surplus = 1 OR key < other_key")
+        .select("key", "other_key")
+        .distinct()
+    )
+    texts = suspects.select("key", *block, "name").distinct()
+    return (
+        pairs.join(texts, "key")
+        .join(texts.selectExpr("key AS other_key", "name AS other_name"), "other_key")
+        .where(F.levenshtein("name", "other_name", 1) == 1)
+        .select(*block, "name", "other_name")
     )
 
 
+def _masked(start: Column, end: Column) -> Column:
+    """A hash of a name without a stretch. In the longer name of a pair the stretch is one wider."""
+    outside = [F.left("name", start), F.right("name", F.col("size") - end)]
+    return F.xxhash64("block", "size", start, end, *outside)
+
+
 def _named(employees: DataFrame) -> DataFrame:
     """The rows that have a name, with that name folded."""
     return employees.where(F.trim("name") != "").withColumn("name", fold_text(F.col("name")))
 
 
-def _with_possible_partner(entries: DataFrame, block: Sequence[str]) -> DataFrame:
-    """The distinct entries that share half of their name with another id of their block.
-
-    One edit leaves the head or the tail of the shorter name intact, so this cheap test loses no
-    pair, while it spares nearly all names from being expanded into variants.
-    """
-    halves = []
-    for shorter in (F.length("name"), F.length("name") - 1):
-        head = F.shiftright(shorter, 1)
-        halves.append(F.xxhash64(*block, shorter, F.lit("head"), F.left("name", head)))
-        halves.append(F.xxhash64(*block, shorter, F.lit("tail"), F.right("name", shorter - head)))
-    keyed = entries.withColumn("half", F.explode(F.array(*halves)))
-    shared = (
-        keyed.groupBy("half").agg((F.min("id") < F.max("id")).alias("is_shared")).where("is_shared")
+def _shared_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that several ids have, with the `smallest_id` of each."""
+    return (
+        rows.groupBy(*key)
+        .agg(F.min("id").alias("smallest_id"), F.max("id").alias("largest_id"))
+        .where("smallest_id < largest_id")
+        .drop("largest_id")
     )
-    return lookup(keyed, shared.select("half"), "half", "left_semi").drop("half").distinct()

@@ -103,8 +103,10 @@ def link(people: People, model: LinkageModel, min_probability: float = 0.9) -> D
         .withColumn("weight", F.round(F.col("name_weight") + F.col("weight"), 6))
         .where(F.col("weight") >= needed)
     )
+    reachable = people.spellings.selectExpr("live_name AS name")
     groups = (
-        people.live.select("id", F.inline(patterns))
+        people.live.join(reachable, "name", "left_semi")
+        .select("id", F.inline(patterns))
         .groupBy("group")
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     )

@@ -173,21 +173,23 @@ def format_lines(rows: DataFrame, entity: Entity) -> DataFrame:
 @cache
 def _parsing_steps() -> tuple[dict[str, Column], ...]:
     """The columns that parse a line, each step using those before it. Built once, being many."""
-    # Every table's columns are a prefix of the stacked layout, so positions are the same for all.
-    raw = {column: F.get("fields", position) for position, column in enumerate(STACKED_COLUMNS)}
-    width = F.coalesce(
-        *(F.when(F.col("table_name") == entity.name, len(entity.columns)) for entity in ENTITIES)
+    line = F.col("line")
+    error = F.coalesce(
+        *(
+            F.when(
+                F.col("table_name") == entity.name,
+                csv_fields.line_error(line, [name in INTEGER_COLUMNS for name in entity.columns]),
+            )
+            for entity in ENTITIES
+        )
     )
-    error = F.when(~F.array_size("fields").eqNullSafe(width), "shape")
-    for column in INTEGER_COLUMNS:
-        error = error.when(F.isnull(column) & ~csv_fields.is_empty_field(raw[column]), "integer")
-    values = {
-        column: F.col(column) if column in INTEGER_COLUMNS else csv_fields.field_text(raw[column])
-        for column in STACKED_COLUMNS
-    }
+    values = {}
+    # Every table's columns are a prefix of the stacked layout, so positions are the same for all.
+    for position, column in enumerate(STACKED_COLUMNS):
+        read = csv_fields.field_integer if column in INTEGER_COLUMNS else csv_fields.field_text
+        values[column] = read(F.get("fields", position))
     return (
-        {"fields": csv_fields.split_fields(F.col("line"))},
-        {column: csv_fields.field_integer(raw[column]) for column in INTEGER_COLUMNS},
         {"error": evaluated_once(error)},
-        {column: F.when(F.isnull("error"), value) for column, value in values.items()},
+        {"fields": F.when(F.isnull("error"), csv_fields.split_fields(line))},
+        values,
     )

@@ -18,12 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlake.runtime import spooled
 from rosterlake.sources.warehouse import Warehouse
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start(
@@ -53,10 +48,21 @@ def start(
         .option("checkpointLocation", (warehouse.folder / "_checkpoints" / name).path)
         .trigger(**trigger)
     )
-    with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _session_defaults(stream.sparkSession, _state_defaults(stream.sparkSession)):
         return writer.start()
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition opens a store of its own, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A query copies them as it starts."""
