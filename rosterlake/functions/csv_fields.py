@@ -6,60 +6,41 @@ A load must judge every field of every line, so lines are read as text and split
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Groups repeat possessively, which keeps matching linear and off the stack for any line.
 _FIELD = r'(?>"[^"]*(?:""[^"]*)*+"|(?!")[^;]*)'
-_SHORT_INTEGER = r"(?>[+-]?[0-9]{1,18}|)"
-_INTEGER = r'\A"?[+-]?[0-9]++"?\z'
-
-
-def line_error(line: Column, is_integer: Sequence[bool]) -> Column:
-    """'shape' for broken quoting or a wrong field count, 'integer' for a bad integer, else null.
-
-    An integer field is empty, or a sign and ASCII digits that fit 64 bits. Nearly all lines are
-    cleared by one pattern, without being split.
-    """
-    plainly_good = ";".join(_SHORT_INTEGER if integer else _FIELD for integer in is_integer)
-    shape = r"\A" + ";".join([f"({_FIELD})"] * len(is_integer)) + r"\z"
-    error = F.when(line.rlike(rf"\A{plainly_good}\z"), None).when(~line.rlike(shape), "shape")
-    for number in (number for number, integer in enumerate(is_integer, 1) if integer):
-        field = F.regexp_extract(line, shape, number)
-        fits = field.rlike(_INTEGER) & field_integer(field).isNotNull()
-        error = error.when(~fits & ~_is_empty(field), "integer")
-    return error
+_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a line without a `line_error`, quotes included."""
+    """The raw fields of a line, quotes included; null if its quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";"))
+    plain = F.when(~line.contains('"'), F.split(line, ";"))
+    return plain.when(line.rlike(_WELL_QUOTED_LINE), quoted)
 
 
 def field_text(field: Column) -> Column:
     """The text of a raw field, untrimmed; null if it is empty."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return (
-        F.when(_is_empty(field), None)
+        F.when(field.isin("", '""'), None)
         .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
         .otherwise(field)
     )
 
 
-def field_integer(field: Column) -> Column:
-    """The value of a raw integer field; null if it is empty or exceeds 64 bits."""
-    return F.when(~_is_empty(field), F.trim(field, F.lit('"')).try_cast("bigint"))
+def parse_integer(text: Column) -> Column:
+    """The value of an optional sign and ASCII digits that fit 64 bits; null for other text."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def format_field(text: Column) -> Column:
     """Text as a field that `split_fields` accepts. Line breaks become spaces."""
-    flat = F.translate(F.coalesce(text, F.lit("")), "\r\n", "  ")
+    flat = F.coalesce(text, F.lit(""))
+    for line_break in "\r\n":
+        flat = F.replace(flat, F.lit(line_break), F.lit(" "))
     quoted = F.concat(F.lit('"'), F.replace(flat, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.contains(";") | text.contains('"'), quoted).otherwise(flat)
-
-
-def _is_empty(field: Column) -> Column:
-    return field.isin("", '""')

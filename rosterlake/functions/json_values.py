@@ -32,15 +32,20 @@ def let_last_key_win(spark: SparkSession) -> None:
 
 
 def parse_document(text: Column) -> Column:
-    """Parse JSON text without loss. Pass the result to `document_members`."""
+    """Parse JSON text without loss. Pass the result to `document_content`."""
     marked = F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     return F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]')))
 
 
-def document_members(document: Column) -> Column:
-    """The keys and values of a parsed document; null unless it was exactly one JSON object."""
+def document_content(document: Column, as_type: str) -> Column:
+    """A parsed document as a map or struct; null unless its text was exactly one JSON object."""
     is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(document, "$[0]", "map<string,variant>"))
+    return F.when(is_whole, F.try_variant_get(document, "$[0]", as_type))
+
+
+def is_empty_object(text: Column) -> Column:
+    """Whether well-formed JSON text is an object without keys."""
+    return text.rlike(r"\A\s*+\{\s*+\}")
 
 
 def json_text(value: Column) -> Column:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import period_number
-from rosterlake.operators.requests import distinct_requests, is_rejected, judge_records
+from rosterlake.operators.requests import is_rejected, judge_records
 
 REQUESTS_PER_MINUTE = 2
 RETRY_GAP_SECONDS = 600
 
 BODY_KEY = ("caller", "body_digest")
-SLOT_KEY = (*BODY_KEY, "slot")
-SLOT_SCHEMA = (
-    "caller string, body_digest binary, slot bigint, "
+BURST_SCHEMA = (
+    "caller string, body_digest binary, "
     "first_request_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, attempts bigint"
 )
 
@@ -45,46 +44,55 @@ def sliding_reject_rates(requests: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def count_attempts_per_slot(requests: DataFrame) -> DataFrame:
-    """The first, last and number of requests per caller, body and time slot.
+def with_body_digest(requests: DataFrame) -> DataFrame:
+    """The requests that have a body, with 32 bytes that stand for it in shuffles and state."""
+    digest = F.unhex(F.sha2("body", 256)).alias("body_digest")
+    return requests.where(F.isnotnull("body")).select(*_SENT_ORDER, "caller", digest)
 
-    A slot is as long as the greatest gap within a burst, so all its requests are in one burst, and
-    a body that is sent without pause shrinks to one row per slot before any shuffle on it.
+
+def retry_gap() -> Column:
+    """The longest pause within a burst."""
+    return F.make_dt_interval(secs=F.lit(RETRY_GAP_SECONDS))
+
+
+def burst_parts(attempts: DataFrame) -> DataFrame:
+    """Rows of `with_body_digest` summed up per caller, body and time slot.
+
+    A slot is as long as the `retry_gap`, so all its requests are in one burst, and a body that is
+    sent without pause shrinks to one row per slot before any shuffle on it.
     """
-    digests = requests.where(F.isnotnull("body")).select(
-        *_SENT_ORDER, "caller", F.unhex(F.sha2("body", 256)).alias("body_digest")
-    )
+    slot = period_number(F.col("received_at"), RETRY_GAP_SECONDS).alias("slot")
     return (
-        distinct_requests(digests)
-        .groupBy(*BODY_KEY, period_number(F.col("received_at"), RETRY_GAP_SECONDS).alias("slot"))
+        attempts.groupBy(*BODY_KEY, slot)
         .agg(
             F.min_by("request_id", F.struct(*_SENT_ORDER)).alias("first_request_id"),
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
             F.count("*").alias("attempts"),
         )
+        .drop("slot")
     )
 
 
-def chain_slots(slots: DataFrame) -> DataFrame:
-    """Join neighbouring slots into bursts of at least two attempts.
+def merge_bursts(parts: DataFrame) -> DataFrame:
+    """Join the parts of a body that overlap or lie within the `retry_gap` of each other.
 
-    A burst's totals are on the row of its first slot. Its other slots get null `attempts`, which
+    A burst's totals are on the row of its first part. Its other parts get null `attempts`, which
     withdraws any burst that started there before a late request extended it backwards.
     """
-    timeline = Window.partitionBy(*BODY_KEY).orderBy("slot")
-    gap = F.col("first_at") - F.lag("last_at").over(timeline)
-    continues = gap <= F.make_dt_interval(secs=F.lit(RETRY_GAP_SECONDS))
-    burst = Window.partitionBy(*BODY_KEY, "first_slot")
+    timeline = Window.partitionBy(*BODY_KEY).orderBy("first_at", "first_request_id")
+    reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    burst = Window.partitionBy(*BODY_KEY, "burst")
     return (
-        slots.withColumn("starts", ~continues.eqNullSafe(True))
-        .withColumn("first_slot", F.max(F.when(F.col("starts"), F.col("slot"))).over(timeline))
+        parts.withColumn("starts", reached.isNull() | (F.col("first_at") > reached + retry_gap()))
+        .withColumn("burst", F.count_if("starts").over(timeline))
         .withColumns(
-            {"last_at": F.max("last_at").over(burst), "attempts": F.sum("attempts").over(burst)}
+            {
+                "last_at": F.max("last_at").over(burst),
+                "attempts": F.when(F.col("starts"), F.sum("attempts").over(burst)),
+            }
         )
-        .where(F.col("attempts") > 1)
-        .withColumn("attempts", F.when(F.col("starts"), F.col("attempts")))
-        .drop("starts", "first_slot")
+        .drop("starts", "burst")
     )
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import row_hash
+from rosterlake.model import union_all
 
 _COPIES_PER_TASK = 100_000
+_SEEDS = (1, 2)
 
 
 def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -52,15 +54,28 @@ def apply_difference(old: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def fingerprint(columns: Sequence[str], copies: Column | None = None) -> Column:
+def rebuilds(old: DataFrame, changes: DataFrame, new: DataFrame) -> bool:
+    """Whether `apply_difference(old, changes)` would give `new`.
+
+    Fingerprints add up, so old + changes - new must have the fingerprint of no rows at all. Unlike
+    a comparison of the rows, that takes no shuffle.
+    """
+    balance = union_all(
+        [old.withColumn("delta", F.lit(1)), changes, new.withColumn("delta", F.lit(-1))]
+    )
+    remainder = fingerprint(old.columns, F.col("delta"))
+    return balance.agg(remainder == _digest([F.lit(0)] * len(_SEEDS))).first()[0]
+
+
+def fingerprint(columns: Sequence[str], copies: Column) -> Column:
     """An aggregate that is equal for equal multisets of rows, and only for those in practice.
 
     It adds up two independent 64-bit hashes of every row. Sums need no order, can be taken per
     partition, and unlike XOR do not let two copies cancel. `copies` weighs each row.
     """
-    sums = []
-    for seed in (1, 2):
-        hashed = row_hash(columns, seed).cast("decimal(19,0)")
-        total = F.sum(hashed if copies is None else hashed * copies)
-        sums.append(F.coalesce(total.cast("string"), F.lit("0")))
+    hashes = [row_hash(columns, seed).cast("decimal(19,0)") for seed in _SEEDS]
+    return _digest([F.coalesce(F.sum(hashed * copies), F.lit(0)) for hashed in hashes])
+
+
+def _digest(sums: Sequence[Column]) -> Column:
     return F.sha2(F.concat_ws(":", *sums), 256)

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import all_matches, first_match, fold_text
+from rosterlake.functions.columns import all_matches, evaluated_once, first_match, fold_text
 from rosterlake.functions.datetimes import is_iso_datetime, to_utc_form
 from rosterlake.model import DIMENSIONS, EMPLOYEES, INTEGER_COLUMNS, Entity, stack, union_all
-from rosterlake.operators.multisets import count_copies
+from rosterlake.operators.joins import lookup
+from rosterlake.operators.multisets import count_copies, difference
 
 
 def with_errors(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -127,6 +128,19 @@ def most_complete_rows(employees: DataFrame) -> DataFrame:
     )
 
 
+def rows_left_out(employees: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows that stored `most_complete_rows` do not keep, with their number of `copies`.
+
+    Only the ids that had several rows are compared, so a clean table is not shuffled again.
+    """
+    merged = kept.where(F.col("row_count") > 1)
+    with_id = merged.where(F.isnotnull("id")).select(*EMPLOYEES.columns)
+    rivals = lookup(employees, with_id.select("id"), "id", "left_semi")
+    exact_copies = merged.where(F.isnull("id")).withColumn("delta", F.col("row_count") - 1)
+    removed = difference(with_id, rivals).unionByName(exact_copies.drop("row_count"))
+    return removed.withColumnRenamed("delta", "copies")
+
+
 def with_normalized_time(employees: DataFrame) -> DataFrame:
     """Add the hire time as the reports can read it, `normalized`, and what became of it."""
     status = first_match(
@@ -136,7 +150,7 @@ def with_normalized_time(employees: DataFrame) -> DataFrame:
             "unchanged": F.col("normalized") == F.col("datetime"),
         }
     ).otherwise("rewritten")
-    normalized = to_utc_form(F.col("datetime"))
+    normalized = evaluated_once(to_utc_form(F.col("datetime")))
     return employees.withColumn("normalized", normalized).withColumn("status", status)
 
 

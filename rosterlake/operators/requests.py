@@ -6,8 +6,11 @@ redelivered requests, nothing here shuffles, and everything works on streams as
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,51 +28,69 @@ from rosterlake.model import (
     unstack,
 )
 
-# The top-level keys under which a body may carry each table's records.
-LIST_NAMES = {
-    EMPLOYEES: ("hired_employees", "employees"),
-    DEPARTMENTS: ("departments",),
-    JOBS: ("jobs",),
+# The top-level keys under which a body may carry records, with the table that each one feeds.
+LIST_TABLES = {
+    "hired_employees": EMPLOYEES,
+    "employees": EMPLOYEES,
+    "departments": DEPARTMENTS,
+    "jobs": JOBS,
 }
 
 RECORD_KEY = ("request_id", "list_name", "record_no")
 ARRIVAL_ORDER = ("received_at", *RECORD_KEY)
 
 _ALL_COLUMNS = dict.fromkeys(column for entity in ENTITIES for column in entity.columns)
+_LISTS = f"struct<{', '.join(f'{name}: array<variant>' for name in LIST_TABLES)}>"
 _MEMBERS = f"struct<{', '.join(f'{column}: variant' for column in _ALL_COLUMNS)}>"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """The log delivers at least once; rows with the same `request_id` are copies."""
+    """The log delivers at least once; rows with the same `request_id` are copies.
+
+    In a batch, Spark drops copies before the shuffle. In a stream it does not, so a request that
+    is redelivered without end would swamp one task unless it is thinned out where it is read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["request_id"], return_index=True)
+            yield batch.take(first_copies)
+
+    if requests.isStreaming:
+        requests = requests.mapInArrow(thin_out, requests.schema)
     return requests.dropDuplicates(["request_id"])
 
 
 def split_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of each record list, with its table and the VARIANT `record`.
 
-    `is_readable` tells whether the body was a JSON object with some key. With `keep_empty`,
-    whatever holds no record leaves a placeholder with a null `record_no`; every request then has
-    rows, and `opens_request` marks exactly one of them.
+    `is_readable` tells whether the body was a JSON object with some key. With `keep_empty`, every
+    request has exactly one row marked `opens_request`, if need be one with a null `record_no`.
     """
+    lists = [
+        F.struct(
+            F.lit(name).alias("list_name"),
+            F.lit(entity.name).alias("table_name"),
+            F.col("content")[name].alias("elements"),
+        )
+        for name, entity in LIST_TABLES.items()
+    ]
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    lists = _parse_bodies(requests).select(
-        "*", explode("members").alias("list_index", "list_name", "elements")
-    )
-    lists = lists.withColumn("table_name", _table_of(F.col("list_name")))
-    elements = F.when(F.isnotnull("table_name"), F.col("elements").try_cast("array<variant>"))
-    return lists.select(
-        "request_id",
-        "received_at",
-        "caller",
-        F.expr("coalesce(cardinality(members) > 0, false)").alias("is_readable"),
-        "list_index",
-        "list_name",
-        "table_name",
-        explode(elements).alias("record_index", "record"),
-    ).selectExpr(
-        "* EXCEPT (list_index, record_index)",
-        "record_index + 1 AS record_no",
-        "coalesce(list_index, 0) = 0 AND coalesce(record_index, 0) = 0 AS opens_request",
+    is_readable = F.isnotnull("content") & ~json_values.is_empty_object(F.col("body"))
+    is_first_list = F.col("list_name") == next(iter(LIST_TABLES))
+    return (
+        _parse_bodies(requests, _LISTS)
+        .withColumn("is_readable", is_readable)
+        .select("request_id", "received_at", "caller", "is_readable", F.inline(F.array(*lists)))
+        .select("*", explode("elements").alias("index", "record"))
+        .withColumns(
+            {
+                "record_no": F.col("index") + 1,
+                "opens_request": is_first_list & (F.coalesce("index", F.lit(0)) == 0),
+            }
+        )
+        .where(F.isnotnull("record_no") | F.col("opens_request"))
+        .drop("elements", "index")
     )
 
 
@@ -176,8 +197,12 @@ def responses(judged: DataFrame) -> DataFrame:
 
 def ignored_keys(requests: DataFrame) -> DataFrame:
     """The keys of bodies and records that match no list or column, with how often they come."""
-    members = _parse_bodies(requests).select("*", F.explode("members").alias("name", "value"))
-    members = members.withColumn("scope", _table_of(F.col("name")).otherwise("request"))
+    scopes = [F.when(F.col("name") == name, entity.name) for name, entity in LIST_TABLES.items()]
+    members = (
+        _parse_bodies(requests, "map<string,variant>")
+        .select("request_id", "received_at", F.explode("content").alias("name", "value"))
+        .withColumn("scope", F.coalesce(*scopes, F.lit("request")))
+    )
     is_list = F.col("scope") != "request"
     records = members.withColumn(
         "record", F.explode_outer(F.when(is_list, F.col("value").try_cast("array<variant>")))
@@ -199,20 +224,17 @@ def ignored_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def _parse_bodies(requests: DataFrame) -> DataFrame:
+def _parse_bodies(requests: DataFrame, as_type: str) -> DataFrame:
+    """Each request once, with its `content` as a map or struct; null unless it is a JSON object."""
     json_values.let_last_key_win(requests.sparkSession)
+    content = json_values.document_content(F.col("document"), as_type)
     return (
         distinct_requests(requests)
         .withColumn("document", json_values.parse_document(F.col("body")))
-        .withColumn("members", evaluated_once(json_values.document_members(F.col("document"))))
-        .drop("body", "document")
+        .withColumn("content", evaluated_once(content))
     )
 
 
-def _table_of(list_name: Column) -> Column:
-    return first_match({entity.name: list_name.isin(*keys) for entity, keys in LIST_NAMES.items()})
-
-
 @cache
 def _validation_steps() -> tuple[dict[str, Column], ...]:
     """The columns that judge a record, each step using those before it. Built once, being many."""
@@ -225,17 +247,18 @@ def _validation_steps() -> tuple[dict[str, Column], ...]:
         else json_values.string_value(_field(column))
         for column in STACKED_COLUMNS
     }
-    errors = (
-        F.when(members.isNotNull(), F.concat_ws(",", *map(_broken_rule, STACKED_COLUMNS)))
-        .when(F.isnotnull("record_no"), "record_type")
-    )
+    # Both are interpreted for odd values. Sharing a step lets all other steps be compiled together.
+    coercions = {
+        **{f"{each}_digits": json_values.integer_digits(_field(each)) for each in INTEGER_COLUMNS},
+        "is_iso_datetime": F.when(_is_of(EMPLOYEES), is_iso_datetime(_field("datetime").text)),
+    }
+    errors = F.when(members.isNotNull(), F.concat_ws(",", *map(_broken_rule, STACKED_COLUMNS)))
     return (
         {"members": F.col("record").try_cast(_MEMBERS)},
         {f"{column}_field": json_values.unpack(value) for column, value in sent.items()},
-        {f"{each}_digits": json_values.integer_digits(_field(each)) for each in INTEGER_COLUMNS},
+        coercions,
         values,
-        {"errors": errors},
-        {"errors": evaluated_once(F.col("errors"))},
+        {"errors": evaluated_once(errors.when(F.isnotnull("record_no"), "record_type"))},
         {"record_json": F.when(is_rejected(), json_values.json_text(F.col("record")))},
     )
 
@@ -247,7 +270,7 @@ def _broken_rule(column: str) -> Column:
     else:
         code = F.when(F.isnull(column), json_values.string_error(_field(column)))
     if column == "datetime":
-        code = code.when(~is_iso_datetime(F.col(column)), "datetime_iso")
+        code = code.when(~F.col("is_iso_datetime"), "datetime_iso")
     # The name, and with it the whole text, is null where the record's table lacks the column.
     position = STACKED_COLUMNS.index(column)
     names = [

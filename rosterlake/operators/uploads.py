@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions import csv_fields
-from rosterlake.functions.columns import evaluated_once, first_match
+from rosterlake.functions.columns import any_of, evaluated_once, first_match
 from rosterlake.model import EMPLOYEES, ENTITIES, INTEGER_COLUMNS, STACKED_COLUMNS, Entity
 from rosterlake.runtime import materialize
 
@@ -173,23 +173,25 @@ def format_lines(rows: DataFrame, entity: Entity) -> DataFrame:
 @cache
 def _parsing_steps() -> tuple[dict[str, Column], ...]:
     """The columns that parse a line, each step using those before it. Built once, being many."""
-    line = F.col("line")
-    error = F.coalesce(
-        *(
-            F.when(
-                F.col("table_name") == entity.name,
-                csv_fields.line_error(line, [name in INTEGER_COLUMNS for name in entity.columns]),
-            )
-            for entity in ENTITIES
-        )
+    width = F.coalesce(
+        *(F.when(F.col("table_name") == each.name, len(each.columns)) for each in ENTITIES)
     )
-    values = {}
     # Every table's columns are a prefix of the stacked layout, so positions are the same for all.
-    for position, column in enumerate(STACKED_COLUMNS):
-        read = csv_fields.field_integer if column in INTEGER_COLUMNS else csv_fields.field_text
-        values[column] = read(F.get("fields", position))
+    texts = {
+        column: csv_fields.field_text(F.get("fields", position))
+        for position, column in enumerate(STACKED_COLUMNS)
+    }
+    parsed = {column: f"{column}_value" for column in INTEGER_COLUMNS}
+    error = first_match(
+        {
+            "shape": ~F.equal_null(F.array_size("fields"), width),
+            "integer": any_of(F.isnotnull(text) & F.isnull(parsed[text]) for text in parsed),
+        }
+    )
     return (
+        {"fields": csv_fields.split_fields(F.col("line"))},
+        texts,
+        {value: csv_fields.parse_integer(F.col(text)) for text, value in parsed.items()},
         {"error": evaluated_once(error)},
-        {"fields": F.when(F.isnull("error"), csv_fields.split_fields(line))},
-        values,
+        {name: F.when(F.isnull("error"), F.col(parsed.get(name, name))) for name in texts},
     )

@@ -1,6 +1,7 @@
 """Batch jobs, which connect sources, operators and stored tables.
 
 Each module has two kinds of function. Those taking a `Warehouse` change tables that you own.
-Those taking `(spark, input_dir)` run a whole job over an input folder, keep whatever they write
-in a fresh scratch warehouse, and return the result.
+Those taking `(spark, input_dir)` run a whole job over an input folder and return its result. What
+they store goes to `output_dir`, or to a new folder in shared scratch space. Running one again with
+the same `output_dir` resumes it, and applies nothing twice.
 """

@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS, Entity, entity_named, union_all
+from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS, Entity, entity_named
 from rosterlake.operators import multisets, snapshots
-from rosterlake.runtime import scratch_folder, small_frame
+from rosterlake.plans.inserting import consistent_tables
+from rosterlake.runtime import small_frame
 from rosterlake.sources.backups import BackupFolder, BackupSource, date_stamp, today
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.tables import Table
@@ -63,6 +64,21 @@ def export_all(
     return small_frame(backups.folder.spark, manifest, schema)
 
 
+def export_consistently(
+    warehouse: Warehouse, backups: BackupFolder, run_date: date | None = None
+) -> DataFrame:
+    """`export_all` for a warehouse that is taking inserts, without making them wait.
+
+    Each request is in all three snapshots or in none. The ids of those that are in are stored
+    beside the snapshots, so a recovery knows which to replay; the manifest counts them.
+    """
+    run_date = run_date or today()
+    tables, outcomes = consistent_tables(warehouse)
+    manifest = export_all(tables, backups, run_date)
+    covered = backups.covered_requests(date_stamp(run_date)).replace(outcomes.select("request_id"))
+    return manifest.withColumn("requests", F.lit(covered).cast("bigint"))
+
+
 def export_changes(
     live: DataFrame,
     entity: Entity,
@@ -70,45 +86,55 @@ def export_changes(
     backups: BackupFolder,
     run_date: date | None = None,
 ) -> Table:
-    """Write only how a table differs from its latest full snapshot, and verify what was written."""
+    """Write only how a table differs from its latest full snapshot.
+
+    The changes are published only once the snapshot and they are shown to rebuild the table.
+    """
     base = full_backups.latest(entity)
     base_rows = base.rows if base else live.limit(0)
     increment = backups.increment(entity, date_stamp(run_date), base.stamp if base else None)
-    increment.replace(multisets.difference(base_rows, live))
-
-    # Fingerprints add up, so base + changes - live must have the fingerprint of no rows at all.
-    # Unlike a second comparison, that takes no shuffle.
-    balance = union_all(
-        [base_rows.withColumn("delta", F.lit(1)), increment.read(), live.withColumn("delta", F.lit(-1))]
-    )
-    remainder = multisets.fingerprint(entity.columns, F.col("delta"))
-    if not balance.agg(remainder == multisets.fingerprint(entity.columns, F.lit(0))).first()[0]:
-        raise RuntimeError(f"{increment.folder.path} does not rebuild {entity.name}")
-    log.info("verified %s", increment.folder.path)
+
+    def verify(changes: DataFrame) -> None:
+        if not multisets.rebuilds(base_rows, changes, live):
+            raise RuntimeError(f"{increment.folder.path} would not rebuild {entity.name}")
+
+    changed = increment.replace(multisets.difference(base_rows, live), before_publish=verify)
+    log.info("exported %d changed rows of %s to %s", changed, entity.name, increment.folder.path)
     return increment
 
 
-def backup_table(spark: SparkSession, input_dir: str, run_date: date = CUTOVER_DATE) -> DataFrame:
+def backup_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = CUTOVER_DATE,
+) -> DataFrame:
     """Export the employee table to a dated Avro snapshot, and return the rows read back from it."""
-    backups = scratch_backups(spark)
+    backups = BackupFolder(spark, output_dir)
     export = export_table(Inputs(spark, input_dir).live_tables(), EMPLOYEES.name, backups, run_date)
     rows = backups.snapshot(EMPLOYEES, export.stamp).read()
     return rows.select(F.lit(export.stamp).alias("stamp"), "*")
 
 
 def backup_all_tables(
-    spark: SparkSession, input_dir: str, run_date: date = CUTOVER_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = CUTOVER_DATE,
 ) -> DataFrame:
     """Run the daily backup of all three tables and return its manifest."""
-    return export_all(Inputs(spark, input_dir).live_tables(), scratch_backups(spark), run_date)
+    return export_all(Inputs(spark, input_dir).live_tables(), BackupFolder(spark, output_dir), run_date)
 
 
 def backup_incremental(
-    spark: SparkSession, input_dir: str, run_date: date = CUTOVER_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = CUTOVER_DATE,
 ) -> DataFrame:
     """Back up only the employee rows whose number of copies changed since the latest snapshot."""
     inputs = Inputs(spark, input_dir)
-    backups = scratch_backups(spark)
+    backups = BackupFolder(spark, output_dir)
     return export_changes(inputs.employees(), EMPLOYEES, inputs.backups(), backups, run_date).read()
 
 
@@ -122,12 +148,10 @@ def backup_schedule_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return snapshots.audit_schedule(Inputs(spark, input_dir).backups())
 
 
-def backup_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+def backup_fingerprints(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fingerprint every snapshot and live table, to verify copies and spot redundant backups."""
     inputs = Inputs(spark, input_dir)
     manifest = snapshots.fingerprint_copies(inputs.backups(), inputs.live_tables())
-    return Warehouse.scratch(spark).save("backup_manifest", manifest)
-
-
-def scratch_backups(spark: SparkSession) -> BackupFolder:
-    return BackupFolder(spark, scratch_folder(spark, "backups").path)
+    return Warehouse(spark, output_dir).save("backup_manifest", manifest)

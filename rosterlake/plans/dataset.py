@@ -74,11 +74,13 @@ def describe(warehouse: Warehouse) -> DataFrame:
     return union_all(_describe(warehouse.spark, f"{warehouse.database}.{name}") for name in names)
 
 
-def create_tables_and_views(spark: SparkSession, input_dir: str) -> DataFrame:
+def create_tables_and_views(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set up the tables and report views, fill the tables, set up again, and describe them all."""
-    warehouse = Warehouse.scratch(spark, in_catalog=True)
+    warehouse = Warehouse(spark, output_dir).with_own_database()
     set_up(warehouse)
-    warehouse.fill(Inputs(spark, input_dir).live_tables())
+    warehouse.seed(Inputs(spark, input_dir).live_tables())
     set_up(warehouse)
     return describe(warehouse)
 

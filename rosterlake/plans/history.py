@@ -10,7 +10,9 @@ from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
 
-def replay_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+def replay_operations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the employee table from its loads, inserts and restores, in the order they happened.
 
     The outcome is written as one replacement, so a rerun cannot apply an operation twice.
@@ -19,7 +21,7 @@ def replay_operations(spark: SparkSession, input_dir: str) -> DataFrame:
     rebuilt = lineage.replay(
         inputs.uploads(), inputs.requests(), inputs.read("restore_requests"), inputs.backups()
     )
-    table = Warehouse.scratch(spark).live(EMPLOYEES)
+    table = Warehouse(spark, output_dir).live(EMPLOYEES)
     table.replace(rebuilt)
     return table.read("origin string, origin_id bigint")
 
@@ -36,10 +38,12 @@ def row_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     return lineage.trace_rows(inputs.employees(), inputs.uploads(), inputs.requests())
 
 
-def employee_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def employee_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the daily employee snapshots into a history table with validity periods."""
     periods = history.validity_periods(Inputs(spark, input_dir).backups())
-    return Warehouse.scratch(spark).save("employee_history", periods)
+    return Warehouse(spark, output_dir).save("employee_history", periods)
 
 
 def dimension_changes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,31 +32,41 @@ def outcome_log(warehouse: Warehouse) -> Table:
     )
 
 
-def insert_requests(
-    warehouse: Warehouse, requests: DataFrame, batch: str | None = None
-) -> DataFrame:
+def insert_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Append the valid records of some requests, log the rejects, and return the responses.
 
-    Give the work a `batch` name to make it repeatable: a second call with the same name finishes
-    whatever the first left undone, and doubles nothing.
+    A request takes effect once, however often it is passed: one that was answered before only gets
+    the same response again. The judged records go to a journal before any table, so the next call
+    finishes whatever an interrupted one left undone.
     """
-    with spooled(posted.judge_records(requests, keep_empty=True)) as judged:
-        return store_judged(warehouse, judged, batch or uuid.uuid4().hex)
+    journal, outcomes = warehouse.table("insert_journal"), outcome_log(warehouse)
+
+    def apply_journal() -> None:
+        for batch in journal.batches():
+            store_judged(warehouse, journal.read(), batch)
 
+    apply_journal()
+    unanswered = requests
+    if outcomes.batches():
+        answered = outcomes.read().select("request_id")
+        unanswered = posted.distinct_requests(requests).join(answered, "request_id", "left_anti")
+    journal.replace(posted.judge_records(unanswered, keep_empty=True))
+    apply_journal()
+    return outcomes.read().join(requests.select("request_id").distinct(), "request_id", "left_semi")
 
-def store_judged(warehouse: Warehouse, judged: DataFrame, batch: str) -> DataFrame:
-    """Send stored `judge_records` rows to their tables and logs, and return the responses."""
+
+def store_judged(warehouse: Warehouse, judged: DataFrame, batch: str) -> None:
+    """Send stored `judge_records` rows to their tables and logs, skipping those that have them."""
     batch = _BATCH_PREFIX + batch
+    valid = judged.where(posted.is_valid())
     appends = [
-        partial(warehouse.live(entity).append, _accepted(judged, entity, "request_id"), batch)
+        partial(warehouse.live(entity).append, unstack(valid, entity, "request_id"), batch)
         for entity in ENTITIES
     ]
     appends.append(partial(reject_log(warehouse).append, posted.rejected_records(judged), batch))
     in_parallel(warehouse.spark, appends)
     # Outcomes go last, so that their presence means that the batch is complete in every table.
-    outcomes = outcome_log(warehouse)
-    outcomes.append(posted.responses(judged), batch)
-    return outcomes.read_batch(batch)
+    outcome_log(warehouse).append(posted.responses(judged), batch)
 
 
 def consistent_tables(warehouse: Warehouse) -> tuple[dict[Entity, DataFrame], DataFrame]:
@@ -67,17 +76,16 @@ def consistent_tables(warehouse: Warehouse) -> tuple[dict[Entity, DataFrame], Da
     """
     outcomes = outcome_log(warehouse)
     complete = outcomes.batches()
-    names = {batch.name for batch in complete}
     tables = {}
     for entity in ENTITIES:
         table = warehouse.live(entity)
         settled = [
-            batch
-            for batch in table.batches()
-            if batch.name in names or not batch.name.startswith(f"batch={_BATCH_PREFIX}")
+            folder
+            for name, folder in table.batches().items()
+            if name in complete or not name.startswith(_BATCH_PREFIX)
         ]
         tables[entity] = table.read_batches(settled)
-    return tables, outcomes.read_batches(complete)
+    return tables, outcomes.read_batches(complete.values())
 
 
 def upsert_requests(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -101,18 +109,22 @@ def upsert_requests(warehouse: Warehouse, requests: DataFrame) -> None:
             in_parallel(warehouse.spark, [*merges, partial(rejects.append, unlogged)])
 
 
-def insert_append_records(spark: SparkSession, input_dir: str) -> DataFrame:
+def insert_append_records(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the valid posted records to the live tables, and return the three final tables."""
     inputs = Inputs(spark, input_dir)
-    warehouse = Warehouse.scratch(spark).fill(inputs.live_tables())
+    warehouse = Warehouse(spark, output_dir).seed(inputs.live_tables())
     insert_requests(warehouse, inputs.requests())
     return warehouse.stacked()
 
 
-def insert_upsert_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+def insert_upsert_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the valid posted records by id, so that retries and corrections leave no duplicates."""
     inputs = Inputs(spark, input_dir)
-    warehouse = Warehouse.scratch(spark).fill(inputs.live_tables())
+    warehouse = Warehouse(spark, output_dir).seed(inputs.live_tables())
     upsert_requests(warehouse, inputs.requests())
     return warehouse.stacked("action string")
 
@@ -127,10 +139,10 @@ def insert_integer_coercion(spark: SparkSession, input_dir: str) -> DataFrame:
     return posted.coerce_integer_fields(Inputs(spark, input_dir).requests())
 
 
-def insert_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
+def insert_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log every rejected record with all the rules that it breaks."""
     judged = posted.judge_records(Inputs(spark, input_dir).requests())
-    rejects = reject_log(Warehouse.scratch(spark))
+    rejects = reject_log(Warehouse(spark, output_dir))
     rejects.append(posted.rejected_records(judged))
     return rejects.read()
 
@@ -155,7 +167,3 @@ def late_arriving_dimensions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the departments and jobs that posted employees pointed to before they existed."""
     inputs = Inputs(spark, input_dir)
     return lineage.unlisted_dimension_use(inputs.requests(), inputs.departments(), inputs.jobs())
-
-
-def _accepted(judged: DataFrame, entity: Entity, *extra: str) -> DataFrame:
-    return unstack(judged.where(posted.is_valid()), entity, *extra)

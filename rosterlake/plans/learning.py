@@ -53,18 +53,20 @@ def link_posted_employees(warehouse: Warehouse, posted: DataFrame, live: DataFra
     return warehouse.save("employee_links", linkage.link(people, model))
 
 
-def impute_department(spark: SparkSession, input_dir: str) -> DataFrame:
+def impute_department(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Suggest a department for the hires that lack one, from their job and their hire time."""
     inputs = Inputs(spark, input_dir)
-    return suggest_departments(Warehouse.scratch(spark), inputs.employees(), inputs.departments())
+    return suggest_departments(Warehouse(spark, output_dir), inputs.employees(), inputs.departments())
 
 
 def forecast_department_hires(
-    spark: SparkSession, input_dir: str, year: int = REPORT_YEAR
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Forecast each department's quarters from the three years before, beside what happened."""
     forecasts = forecasting.forecast_quarters(hires(Inputs(spark, input_dir).employees()), year)
-    _report(Warehouse.scratch(spark), "forecast_errors", forecasting.total_errors(forecasts))
+    _report(Warehouse(spark, output_dir), "forecast_errors", forecasting.total_errors(forecasts))
     return forecasts
 
 
@@ -75,11 +77,13 @@ def cluster_departments(spark: SparkSession, input_dir: str, families: int = 6)
     return clustering.cluster_profiles(profiles, families)
 
 
-def learned_record_linkage(spark: SparkSession, input_dir: str) -> DataFrame:
+def learned_record_linkage(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Link posted employees to live ones under other ids, by learned weights of agreement."""
     inputs = Inputs(spark, input_dir)
     posted = valid_employees(inputs.requests())
-    return link_posted_employees(Warehouse.scratch(spark), posted, inputs.employees())
+    return link_posted_employees(Warehouse(spark, output_dir), posted, inputs.employees())
 
 
 def unusual_record_scores(spark: SparkSession, input_dir: str) -> DataFrame:

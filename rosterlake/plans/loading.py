@@ -71,15 +71,16 @@ def load_file(
         example=F.min(F.concat("error", F.lit(" error in: "), "line")),
     )
 
-    def refuse_bad_lines() -> None:
+    def refuse_bad_lines(_: DataFrame) -> None:
         found = checked.get
         if found["bad_lines"]:
             message = f"{file_name} has {found['bad_lines']} bad lines, e.g. {found['example']}"
             raise LoadError("bad_rows", message)
 
-    rows = warehouse.live(entity).replace(unstack(parsed, entity, "file_id"), batch, refuse_bad_lines)
-    log.info("loaded %d rows from %s into %s", rows, file_name, entity.name)
-    return rows
+    rows = unstack(parsed, entity, "file_id")
+    loaded = warehouse.live(entity).replace(rows, batch, refuse_bad_lines)
+    log.info("loaded %d rows from %s into %s", loaded, file_name, entity.name)
+    return loaded
 
 
 def load_uploads(warehouse: Warehouse, uploads: Uploads) -> None:
@@ -126,27 +127,33 @@ def export_csv(rows: DataFrame, entity: Entity, export_dir: str) -> Table:
     return export
 
 
-def csv_truncate_load(spark: SparkSession, input_dir: str) -> DataFrame:
+def csv_truncate_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the uploads, each good file replacing its table, and return the three final tables."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, output_dir)
     load_uploads(warehouse, Inputs(spark, input_dir).uploads())
     return warehouse.stacked()
 
 
-def csv_parse_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def csv_parse_lines(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse every uploaded line into its table's staging area, quarantining only the bad lines."""
     lines = _text_only_if_bad(parse_uploads(Inputs(spark, input_dir).uploads()))
     destination = F.when(F.isnull("error"), F.col("table_name")).otherwise("quarantine")
     lines = lines.drop("uploaded_at").withColumn("destination", destination)
-    folder = Warehouse.scratch(spark).folder / "staged_lines"
+    folder = Warehouse(spark, output_dir).folder / "staged_lines"
     staging = PartitionedTable(folder, lines.schema.toNullable().toDDL(), "destination")
     staging.replace(lines)
     return staging.read().select("file_id", "line_no", "table_name", *STACKED_COLUMNS, "error")
 
 
-def csv_load_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+def csv_load_outcomes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give every load request its outcome: the schema chosen, and the rows loaded or the fault."""
-    outcomes = load_log(Warehouse.scratch(spark))
+    outcomes = load_log(Warehouse(spark, output_dir))
     outcomes.append(load_outcomes(Inputs(spark, input_dir).uploads()))
     return outcomes.read().drop("file_name", "uploaded_at")
 
@@ -156,17 +163,19 @@ def csv_load_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_impact(Inputs(spark, input_dir).uploads())
 
 
-def csv_merge_load(spark: SparkSession, input_dir: str) -> DataFrame:
+def csv_merge_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the good lines of all employee uploads into the live table instead of replacing it."""
     inputs = Inputs(spark, input_dir)
-    warehouse = Warehouse.scratch(spark).fill({EMPLOYEES: inputs.employees()})
+    warehouse = Warehouse(spark, output_dir).seed({EMPLOYEES: inputs.employees()})
     merge_uploads(warehouse, inputs.uploads())
     return warehouse.live(EMPLOYEES).read("action string")
 
 
-def csv_export_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def csv_export_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the three tables as files that the loader accepts, and return the written lines."""
-    export_dir = (Warehouse.scratch(spark).folder / "exports").path
+    export_dir = (Warehouse(spark, output_dir).folder / "exports").path
     tables = Inputs(spark, input_dir).live_tables()
     exports = in_parallel(
         spark, [partial(export_csv, rows, entity, export_dir) for entity, rows in tables.items()]

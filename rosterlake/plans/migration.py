@@ -25,12 +25,12 @@ def migrate(
 ) -> DataFrame:
     """Load, insert, back up, empty and restore the tables, then return both report views.
 
-    Call it again after a stop to resume. Finished stages are skipped, and the appends of an
-    unfinished one are named, so none of them happens twice.
+    Call it again after a stop to resume. Finished stages are skipped, and an unfinished one
+    repeats none of its appends.
     """
     stages = {
         "load": lambda: loading.load_uploads(warehouse, inputs.uploads()),
-        "insert": lambda: inserting.insert_requests(warehouse, inputs.requests(), "migration"),
+        "insert": lambda: inserting.insert_requests(warehouse, inputs.requests()),
         "back_up": lambda: backup.export_all(warehouse.live_tables(), backups, run_date),
         "empty": lambda: _empty_tables(warehouse),
         "restore": lambda: _restore_tables(warehouse, backups),
@@ -45,10 +45,12 @@ def migrate(
     return _read_reports(warehouse)
 
 
-def migration_end_to_end(spark: SparkSession, input_dir: str) -> DataFrame:
+def migration_end_to_end(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole migration into an empty warehouse, and return both reports."""
-    warehouse = Warehouse.scratch(spark, in_catalog=True)
-    backups = backup.scratch_backups(spark)
+    warehouse = Warehouse(spark, output_dir).with_own_database()
+    backups = BackupFolder(spark, (warehouse.folder / "backups").path)
     return migrate(warehouse, Inputs(spark, input_dir), backups, backup.CUTOVER_DATE)
 
 
@@ -58,7 +60,7 @@ def _empty_tables(warehouse: Warehouse) -> None:
 
 
 def _restore_tables(warehouse: Warehouse, backups: BackupFolder) -> None:
-    from_backup = partial(restore.restore_table, warehouse, backups, batch="migration-restore")
+    from_backup = partial(restore.restore_table, warehouse, backups, once=True)
     in_parallel(warehouse.spark, [partial(from_backup, entity.name) for entity in ENTITIES])
 
 

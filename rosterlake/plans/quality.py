@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from rosterlake.functions.datetimes import is_iso_datetime, is_utc_form
 from rosterlake.model import EMPLOYEES, Entity, stack, union_all
 from rosterlake.operators import identity, multisets, quality
-from rosterlake.runtime import spooled
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
@@ -29,10 +29,13 @@ def deduplicate(warehouse: Warehouse) -> None:
     """Keep the most complete row of each employee id, after logging the rows that this removes."""
     table = warehouse.live(EMPLOYEES)
     before = table.read()
-    with spooled(quality.most_complete_rows(before)) as kept:
-        removed = multisets.difference(kept.drop("row_count"), before)
-        warehouse.table("removed_employees").append(removed.withColumnRenamed("delta", "copies"))
-        table.replace(kept)
+    # Named after the batches that it reads, so that a retry does not log the same rows again.
+    attempt = uuid.uuid5(uuid.NAMESPACE_URL, "/".join(table.batches())).hex
+    removed = warehouse.table("removed_employees")
+    table.replace(
+        quality.most_complete_rows(before),
+        before_publish=lambda kept: removed.append(quality.rows_left_out(before, kept), attempt),
+    )
 
 
 def repair_times(warehouse: Warehouse, employees: DataFrame) -> list[DataFrame]:
@@ -60,9 +63,11 @@ def conform_jobs(warehouse: Warehouse, employees: DataFrame, jobs: DataFrame) ->
     return warehouse.save_all({"conformed_jobs": survivors, "conformed_employees": repointed})[-1]
 
 
-def validate_loaded_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+def validate_loaded_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the insert rules to rows that came in unchecked by file, and quarantine failures."""
-    return quarantine_invalid_rows(Warehouse.scratch(spark), Inputs(spark, input_dir).live_tables())
+    return quarantine_invalid_rows(Warehouse(spark, output_dir), Inputs(spark, input_dir).live_tables())
 
 
 def iso_datetime_check(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,26 +100,32 @@ def repeated_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_all(quality.find_repeated_ids(rows, entity) for entity, rows in tables.items())
 
 
-def dedupe_employees(spark: SparkSession, input_dir: str) -> DataFrame:
+def dedupe_employees(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Repair the employee table after restores and retries by keeping one row for each id."""
-    warehouse = Warehouse.scratch(spark).fill({EMPLOYEES: Inputs(spark, input_dir).employees()})
+    warehouse = Warehouse(spark, output_dir).seed({EMPLOYEES: Inputs(spark, input_dir).employees()})
     deduplicate(warehouse)
     return warehouse.live(EMPLOYEES).read("row_count bigint")
 
 
-def normalize_datetimes(spark: SparkSession, input_dir: str) -> DataFrame:
+def normalize_datetimes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite valid ISO hire times in the UTC form, so that the reports stop losing those hires."""
-    outputs = repair_times(Warehouse.scratch(spark), Inputs(spark, input_dir).employees())
+    outputs = repair_times(Warehouse(spark, output_dir), Inputs(spark, input_dir).employees())
     rows = union_all(outputs).withColumnsRenamed(
         {"datetime": "normalized", "original_datetime": "datetime"}
     )
     return rows.select(*EMPLOYEES.columns, "normalized", "status")
 
 
-def conform_job_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+def conform_job_ids(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge job ids whose titles differ only in case or spacing, and repoint the employees."""
     inputs = Inputs(spark, input_dir)
-    return conform_jobs(Warehouse.scratch(spark), inputs.employees(), inputs.jobs())
+    return conform_jobs(Warehouse(spark, output_dir), inputs.employees(), inputs.jobs())
 
 
 def near_duplicate_employees(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -122,7 +133,9 @@ def near_duplicate_employees(spark: SparkSession, input_dir: str) -> DataFrame:
     return identity.near_duplicates(Inputs(spark, input_dir).employees())
 
 
-def employee_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+def employee_identity_clusters(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a crosswalk from every employee id to one id per person, through chains of re-entry."""
     crosswalk = identity.identity_clusters(Inputs(spark, input_dir).employees())
-    return Warehouse.scratch(spark).save("employee_crosswalk", crosswalk)
+    return Warehouse(spark, output_dir).save("employee_crosswalk", crosswalk)

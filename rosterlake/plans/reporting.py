@@ -113,17 +113,21 @@ def report_coverage(spark: SparkSession, input_dir: str, year: int = REPORT_YEAR
     return reports.explain_coverage(inputs.employees(), inputs.departments(), inputs.jobs(), year)
 
 
-def report_incremental_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+def report_incremental_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep quarterly hire counts current month by month, without recounting the employees."""
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     seed_quarterly_counts(warehouse, inputs.employees())
     refresh_quarterly_counts(warehouse, inputs.requests())
     return quarterly_counts_table(warehouse).read()
 
 
-def publish_hire_details(spark: SparkSession, input_dir: str) -> DataFrame:
+def publish_hire_details(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish typed hires with department and job names, stored by year, for drilling into."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, output_dir)
     publish_hires(warehouse, Inputs(spark, input_dir).live_tables())
     return hire_details_table(warehouse).read()
 

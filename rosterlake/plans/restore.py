@@ -45,12 +45,13 @@ def restore_table(
     table_name: str,
     mode: Mode = "append",
     as_of: datetime | None = None,
-    batch: str | None = None,
+    once: bool = False,
 ) -> Restored:
     """Restore a table from every shard of its latest snapshot, wholly or not at all.
 
     'append' adds the snapshot to the live rows, doubling those that both have. 'replace' discards
-    the live rows. 'missing' adds only the rows of ids that the table no longer has.
+    the live rows. 'missing' adds only the rows of ids that the table no longer has. With `once`, a
+    snapshot that was restored that way before is skipped, which makes a retry harmless.
     """
     entity = entity_named(table_name)
     snapshot = backups.latest(entity, as_of)
@@ -59,6 +60,7 @@ def restore_table(
         return Restored(table_name, None, 0)
 
     table = warehouse.live(entity)
+    batch = f"restore-{snapshot.stamp}" if once else None
     if mode == "append":
         rows = table.append(snapshot.rows, batch)
     elif mode == "replace":
@@ -110,29 +112,36 @@ def restore_archives(
         return warehouse.save(f"archived_{entity.name}", sound), damaged
 
 
-def restore_latest_append(spark: SparkSession, input_dir: str) -> DataFrame:
+def restore_latest_append(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append each table's most recently created backup to it, and return the final tables."""
     inputs = Inputs(spark, input_dir)
-    warehouse = Warehouse.scratch(spark).fill(inputs.live_tables())
-    restore = partial(restore_table, warehouse, inputs.backups())
+    warehouse = Warehouse(spark, output_dir).seed(inputs.live_tables())
+    restore = partial(restore_table, warehouse, inputs.backups(), once=True)
     in_parallel(spark, [partial(restore, name) for name in ALL_TABLES])
     return warehouse.stacked()
 
 
 def restore_point_in_time(
-    spark: SparkSession, input_dir: str, moment: datetime = ROLLBACK_MOMENT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    moment: datetime = ROLLBACK_MOMENT,
 ) -> DataFrame:
     """Roll all three tables back to the backups that existed at a moment, and return them."""
     inputs = Inputs(spark, input_dir)
-    warehouse = Warehouse.scratch(spark).fill(inputs.live_tables())
+    warehouse = Warehouse(spark, output_dir).seed(inputs.live_tables())
     roll_back(warehouse, inputs.backups(), moment=moment)
     return warehouse.stacked()
 
 
-def restore_missing_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def restore_missing_rows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring back employees lost since the latest backup, without doubling rows or undoing edits."""
     inputs = Inputs(spark, input_dir)
-    warehouse = Warehouse.scratch(spark).fill({EMPLOYEES: inputs.employees()})
+    warehouse = Warehouse(spark, output_dir).seed({EMPLOYEES: inputs.employees()})
     restore_table(warehouse, inputs.backups(), EMPLOYEES.name, mode="missing")
     return warehouse.live(EMPLOYEES).read("is_restored boolean")
 
@@ -143,10 +152,12 @@ def restore_request_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     return snapshots.restore_outcomes(inputs.read("restore_requests"), inputs.backups())
 
 
-def restore_avro_files(spark: SparkSession, input_dir: str) -> DataFrame:
+def restore_avro_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read archived Avro files, each under its own schema, and set the damaged ones aside."""
     files = Inputs(spark, input_dir).read("archive_files")
-    records, damaged = restore_archives(Warehouse.scratch(spark), files)
+    records, damaged = restore_archives(Warehouse(spark, output_dir), files)
     return union_all(
         [
             records.withColumn("is_damaged", F.lit(False)),

@@ -11,10 +11,12 @@ from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
 
-def approx_distinct_employees(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_distinct_employees(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate how many employees each department has ever had, from stored per-object sketches."""
     summaries = sketches.sketch_ids(Inputs(spark, input_dir).read("backup_employees"))
-    return sketches.estimate_distinct_ids(Warehouse.scratch(spark).save("id_sketches", summaries))
+    return sketches.estimate_distinct_ids(Warehouse(spark, output_dir).save("id_sketches", summaries))
 
 
 def approx_reporting_lag(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -28,11 +30,13 @@ def approx_frequent_names(spark: SparkSession, input_dir: str) -> DataFrame:
     return sketches.frequent_names(Inputs(spark, input_dir).read("backup_employees"))
 
 
-def approx_known_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_known_ids(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Screen posted employee ids against a stored Bloom filter of the live ids."""
     inputs = Inputs(spark, input_dir)
     id_filter = sketches.build_id_filter(inputs.employees())
-    id_filter = Warehouse.scratch(spark).save("live_id_filter", id_filter)
+    id_filter = Warehouse(spark, output_dir).save("live_id_filter", id_filter)
     posted = valid_employees(inputs.requests()).groupBy("id").agg(F.count("*").alias("records"))
     return sketches.probe_id_filter(posted, id_filter)
 

@@ -25,6 +25,8 @@ def new_session(settings: dict[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Recording a call site for every column expression slows down the building of plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName("rosterlake")
@@ -32,7 +34,7 @@ def new_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def scratch_root(spark: SparkSession) -> Folder:
-    """Our part of the shared folder that the cluster names in `spark.checkpoint.dir`."""
+    """This application's part of the shared folder that `spark.checkpoint.dir` names."""
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if root is None:
@@ -40,7 +42,7 @@ def scratch_root(spark: SparkSession) -> Folder:
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterlake-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root) / "rosterlake"
+    return Folder(spark, root) / "rosterlake" / context.applicationId
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -91,4 +93,4 @@ def small_frame(spark: SparkSession, rows: list[dict[str, Any]], schema: str) ->
 
 def _write_and_reread(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.pattern)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rosterlake.functions.datetimes import as_utc
 from rosterlake.model import Entity
 from rosterlake.operators.snapshots import Snapshot, latest_snapshot, parse_shard_names
-from rosterlake.sources.folders import Folder, escape_glob
+from rosterlake.runtime import scratch_folder
+from rosterlake.sources.folders import Folder
 from rosterlake.sources.raw_files import list_files
 from rosterlake.sources.tables import Table
 
@@ -39,10 +40,11 @@ class BackupFolder:
     """Where this library keeps its snapshots: `<root>/<table>/<table>_<stamp>`.
 
     Each snapshot is a `Table`, so it becomes visible only when all of its shards are written.
+    Without a `root`, the backups go to a new folder in shared scratch space.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = AVRO):
-        self.folder = Folder(spark, root)
+    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = AVRO):
+        self.folder = Folder(spark, root) if root else scratch_folder(spark, "backups")
         self.file_format = file_format
 
     def snapshot(self, entity: Entity, stamp: str) -> Table:
@@ -53,6 +55,11 @@ class BackupFolder:
         name = f"changes_{stamp}_since_{base_stamp or 'nothing'}"
         return Table(self.folder / entity.name / name, None, self.file_format)
 
+    def covered_requests(self, stamp: str) -> Table:
+        """The ids of the insert requests that a date's consistent snapshots contain."""
+        name = f"covered_requests_{stamp}"
+        return Table(self.folder / "covered_requests" / name, "request_id bigint", self.file_format)
+
     def latest(self, entity: Entity, as_of: datetime | None = None) -> Snapshot | None:
         exports = (self.folder / entity.name).glob(f"{entity.name}_*/version=*/batch=*")
         created = {export: export.modified_at() for export in exports}
@@ -84,7 +91,7 @@ class FlatBackupFolder:
         if found is None:
             return None
         stamp, shards = found
-        pattern = f"{escape_glob(folder.path)}/{entity.name}_{stamp}_[0-9]*.avro"
+        pattern = f"{folder.pattern}/{entity.name}_{stamp}_[0-9]*.avro"
         rows = folder.spark.read.load(pattern, AVRO, entity.schema)
         rows = rows.withColumn("uri", F.col("_metadata.file_path")).join(shards, "uri", "left_semi")
         return Snapshot(stamp, rows.select(*entity.columns))

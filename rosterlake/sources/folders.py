@@ -16,11 +16,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published a folder under the same name first."""
 
 
-def escape_glob(path: str) -> str:
-    """Make a path stand for itself where Spark and Hadoop expect a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 class Folder:
     """A path, and the handful of metadata operations that staged writes need."""
 
@@ -35,6 +30,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would otherwise expand characters such as `[`."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+
     @property
     def uri(self) -> str:
         return self._fs.makeQualified(self._hadoop_path).toString()
@@ -52,7 +52,7 @@ class Folder:
 
     def glob(self, pattern: str) -> list[Folder]:
         """The folders below this one that match a pattern, in path order."""
-        wanted = Folder(self.spark, f"{escape_glob(self.path)}/{pattern}")
+        wanted = Folder(self.spark, f"{self.pattern}/{pattern}")
         matches = self._fs.globStatus(wanted._hadoop_path) or []
         paths = sorted(match.getPath().toString() for match in matches)
         return [Folder(self.spark, path) for path in paths]

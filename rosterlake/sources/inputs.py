@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.model import DEPARTMENTS, EMPLOYEES, ENTITIES, JOBS, Entity
 from rosterlake.operators.snapshots import BackupListing
 from rosterlake.operators.uploads import Uploads
-from rosterlake.sources.folders import escape_glob
+from rosterlake.sources.folders import Folder
+from rosterlake.sources.raw_files import ANY_FILE_AGE
 
 _BACKUP_RECORDS = {
     EMPLOYEES: "backup_employees",
@@ -32,14 +33,14 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = escape_glob(str(folder).rstrip("/"))
+        self._folder = Folder(spark, folder).pattern
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an input as a stream, which picks up files as they are added."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, the path may name a single file as well as a folder.

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
-from rosterlake.sources.folders import Folder, escape_glob
+from rosterlake.sources.folders import Folder
+
+# By default a stream skips files that are a week older than the newest one that it has seen.
+ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -14,21 +17,21 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def list_files(folder: Folder) -> DataFrame:
     """The files below a folder: file_id, path, uri, file_name within the folder, modified_at."""
     reader = folder.spark.read.option("recursiveFileLookup", True)
-    return _described(reader.load(escape_glob(folder.path), "binaryFile"), folder)
+    return _described(reader.load(folder.pattern, "binaryFile"), folder)
 
 
 def watch_files(folder: Folder, files_per_batch: int) -> DataFrame:
     """`list_files` as a stream. No content is read, so a file may be of any size."""
     reader = folder.spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
-    return _described(reader.load(escape_glob(folder.path), "binaryFile", _BINARY_FILE), folder)
+    return _described(reader.load(folder.pattern, "binaryFile", _BINARY_FILE), folder)
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each `line` of some text files, with its file_id, its `split` and its `order` in the split."""
+    """Each `line` of some text files, with its file_id, its `split` and its `order` in that."""
     reader = spark.read.option("recursiveFileLookup", True)
-    return reader.text([escape_glob(path) for path in paths]).select(
+    return reader.text([Folder(spark, path).pattern for path in paths]).select(
         _file_id().alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("order"),

@@ -17,7 +17,7 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,12 +37,13 @@ class Table:
         """The folder that holds exactly the current rows."""
         return self._version(self._newest_version())
 
-    def batches(self) -> list[Folder]:
-        return self.location().glob("batch=*")
+    def batches(self) -> dict[str, Folder]:
+        """The batches that make up the current rows, by name."""
+        return {_value(folder): folder for folder in self.location().glob("batch=*")}
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name was ever written, even if it was replaced since."""
-        return bool(self._find(batch))
+        return bool(self.folder.glob(f"version=*/{_batch_folder(batch)}"))
 
     def read(self, audit_columns: str | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame.
@@ -53,16 +54,12 @@ class Table:
         location = self.location()
         return self.read_batches([location] if location.exists() else [], audit_columns)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        return self.read_batches(self._find(batch))
-
     def read_batches(
-        self, batches: Sequence[Folder], audit_columns: str | None = None
+        self, batches: Collection[Folder], audit_columns: str | None = None
     ) -> DataFrame:
         schema = f"{self.schema}, {audit_columns}" if audit_columns else self.schema
-        return self.folder.spark.read.load(
-            [batch.path for batch in batches], self.file_format, schema, recursiveFileLookup=True
-        )
+        paths = [batch.pattern for batch in batches]
+        return self.folder.spark.read.load(paths, self.file_format, schema, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return their number, or 0 if the batch was written before."""
@@ -70,40 +67,41 @@ class Table:
             return 0
         with self.folder.staging() as staged:
             written = self._write(rows, staged)
-            self._publish(staged, self.location() / _batch_name(batch))
+            self._publish(staged, self.location() / _batch_folder(batch))
         return written
 
     def replace(
-        self, rows: DataFrame, batch: str | None = None, check: Callable[[], None] | None = None
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        before_publish: Callable[[DataFrame], object] | None = None,
     ) -> int:
         """Replace all rows and return their number, or 0 if the batch was written before.
 
-        `rows` may be derived from this table. `check` runs between writing and publishing, and
-        keeps the previous rows by raising.
+        `rows` may be derived from this table. `before_publish` is given the rows as they were
+        written, and can keep the previous ones by raising.
         """
         if batch and self.has_batch(batch):
             return 0
         with self.folder.staging() as staged:
-            written = self._write(rows, staged / _batch_name(batch))
-            if check:
-                check()
+            files = staged / _batch_folder(batch)
+            written = self._write(rows, files)
+            if before_publish:
+                before_publish(self.read_batches([files]))
             self._publish(staged, self._version(self._newest_version() + 1))
         return written
 
-    def truncate(self) -> None:
-        self._adopt(None)
-
-    def _find(self, batch: str) -> list[Folder]:
-        return self.folder.glob(f"version=*/{_batch_name(batch)}")
-
-    def _adopt(self, files: Folder | None) -> None:
-        """Replace all rows by files that are already staged, or by none."""
+    def adopt(self, files: Folder | None) -> None:
+        """Replace all rows by files that the caller has just staged, or by none."""
         with self.folder.staging() as staged:
             staged.create()
             if files:
-                files.publish_as(staged / _batch_name(None))
+                files.publish_as(staged / _batch_folder(None))
             self._publish(staged, self._version(self._newest_version() + 1))
 
+    def truncate(self) -> None:
+        self.adopt(None)
+
     def _write(self, rows: DataFrame, target: Folder) -> int:
         rows, observation = observed(rows, written=F.count("*"))
         rows.write.save(target.path, self.file_format)
@@ -129,7 +127,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All partitions. A filter on the partition column skips the other folders."""
-        locations = [Table(folder).location().path for folder in self._partitions(self.folder)]
+        locations = [Table(folder).location().pattern for folder in self._partitions(self.folder)]
         options = {"basePath": self.folder.path} if locations else {}
         rows = self.folder.spark.read.load(locations, "parquet", self.schema, **options)
         return rows.select(*StructType.fromDDL(self.schema).names)
@@ -145,7 +143,7 @@ class PartitionedTable:
             rows.write.partitionBy(self.column).parquet(staged.path)
             written = {folder.name: folder for folder in self._partitions(staged)}
             for name in sorted(outdated | written.keys()):
-                Table(self.folder / name)._adopt(written.get(name))
+                Table(self.folder / name).adopt(written.get(name))
 
     def _partitions(self, parent: Folder) -> list[Folder]:
         return parent.glob(f"{self.column}=*")
@@ -163,9 +161,13 @@ class KeyedTable:
         self._changes = Table(folder, f"{schema}, revision bigint")
         self._max_batches = max_batches
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those agreeing with a row of `within` on its key columns."""
-        return self._newest(within).drop("revision")
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition.
+
+        The condition is applied while reading, so that it can skip files. Once it holds for a key,
+        it must hold for all later rows of that key.
+        """
+        return self._newest(where).drop("revision")
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Store rows with distinct keys. Revisions must rise; a repeated one is ignored."""
@@ -175,19 +177,18 @@ class KeyedTable:
         if len(self._changes.batches()) > self._max_batches:
             self._changes.replace(self._newest())
 
-    def _newest(self, within: DataFrame | None = None) -> DataFrame:
-        batches = self._changes.batches()
+    def _newest(self, where: Column | None = None) -> DataFrame:
+        batches = self._changes.batches().values()
         rows = self._changes.read_batches(batches)
-        if within is not None:
-            same = [rows[key].eqNullSafe(within[key]) for key in within.columns]
-            rows = rows.join(within, same, "left_semi")
+        if where is not None:
+            rows = rows.where(where)
         if len(batches) <= 1:
             return rows
         newest = F.max_by(F.struct(*rows.columns), "revision")
         return rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
 
-def _batch_name(batch: str | None) -> str:
+def _batch_folder(batch: str | None) -> str:
     if batch and not re.fullmatch(r"[\w.-]+", batch):
         raise ValueError(f"a batch name may have letters, digits, dots and dashes, not {batch!r}")
     return f"batch={batch or uuid.uuid4()}"

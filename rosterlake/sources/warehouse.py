@@ -45,20 +45,22 @@ class CatalogTable(Table):
 
 
 class Warehouse:
-    """The three live tables, with the logs, quarantines and derived tables around them."""
+    """The three live tables, with the logs, quarantines and derived tables around them.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    Without a `root`, the warehouse is a new one in shared scratch space.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         if database is not None and not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"{database!r} is not a plain database name")
         self.spark = spark
-        self.folder = Folder(spark, root)
+        self.folder = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
         self.database = database
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
-        """An empty warehouse in shared scratch space."""
-        database = f"rosterlake_{uuid.uuid4().hex}" if in_catalog else None
-        return cls(spark, scratch_folder(spark, "warehouse").path, database)
+    def with_own_database(self) -> Warehouse:
+        """This warehouse under a database name that is derived from its folder."""
+        database = f"rosterlake_{uuid.uuid5(uuid.NAMESPACE_URL, self.folder.uri).hex}"
+        return Warehouse(self.spark, self.folder.path, database)
 
     def live(self, entity: Entity) -> Table:
         folder = self.folder / entity.name
@@ -79,9 +81,9 @@ class Warehouse:
         """`save` several independent tables side by side."""
         return in_parallel(self.spark, [partial(self.save, *item) for item in tables.items()])
 
-    def fill(self, tables: Mapping[Entity, DataFrame]) -> Warehouse:
-        """Replace live tables by the given rows."""
-        writes = [partial(self.live(entity).replace, rows) for entity, rows in tables.items()]
+    def seed(self, tables: Mapping[Entity, DataFrame]) -> Warehouse:
+        """Start live tables off with the given rows, except those that were seeded before."""
+        writes = [partial(self.live(each).replace, rows, "seed") for each, rows in tables.items()]
         in_parallel(self.spark, writes)
         return self
 

@@ -1,4 +1,4 @@
-"""Streams that feed the live tables, and backups taken while they do."""
+"""Streams that feed the live tables."""
 
 from __future__ import annotations
 
@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.functions.columns import sum_where
-from rosterlake.functions.datetimes import epoch_micros
 from rosterlake.model import EMPLOYEES
 from rosterlake.operators import requests as posted
 from rosterlake.operators.uploads import Uploads, table_of_file
-from rosterlake.plans import backup, inserting, loading
+from rosterlake.plans import inserting, loading
 from rosterlake.runtime import spooled
 from rosterlake.sources import raw_files
 from rosterlake.sources.folders import Folder
@@ -49,7 +47,8 @@ def start_csv_folder_loads(
 
     def load(files: DataFrame, _: int) -> None:
         paths = [file.path for file in files.select("path").take(_FILES_PER_BATCH)]
-        requests = files.withColumns({"table_id": table_of_file(), "uploaded_at": files.modified_at})
+        requests = files.withColumnRenamed("modified_at", "uploaded_at")
+        requests = requests.withColumn("table_id", table_of_file())
         with spooled(raw_files.read_lines(warehouse.spark, paths)) as lines:
             loading.load_uploads(warehouse, Uploads(requests, raw_files.number_lines(lines)))
 
@@ -96,72 +95,30 @@ def start_employee_upserts(
     return runner.start(warehouse, "employee_upserts", latest, upsert, every, "update")
 
 
-def stream_file_arrival_load(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_file_arrival_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load files as they arrive, so that each table always holds its newest loadable file."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, output_dir)
     start_upload_loads(warehouse, Inputs(spark, input_dir)).awaitTermination()
     return warehouse.stacked("file_id bigint")
 
 
-def stream_insert_append(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_insert_append(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate and append requests continuously, each exactly once despite redelivery."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, output_dir)
     start_inserts(warehouse, Inputs(spark, input_dir).stream("insert_requests")).awaitTermination()
     rows = warehouse.stacked("request_id bigint")
     return rows.select("request_id", *rows.drop("request_id").columns)
 
 
-def stream_employee_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_employee_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain one current row per employee from inserts and corrections in any order."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, output_dir)
     requests = Inputs(spark, input_dir).stream("insert_requests")
     start_employee_upserts(warehouse, requests).awaitTermination()
     return current_employees(warehouse).read()
-
-
-def backup_during_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Back up all three tables consistently while the request log is being replayed into them.
-
-    The backup starts once the earlier half of the log is applied, as the later half arrives. Per
-    table, the result has the snapshot's `row_count`, the `requests` that it holds, the
-    `expected_rows` for exactly those requests, and the `final_rows` after all of them.
-    """
-    inputs = Inputs(spark, input_dir)
-    warehouse = Warehouse.scratch(spark).fill(inputs.live_tables())
-    earlier, later = _halves_in_time(inputs.requests())
-    inbox = warehouse.folder / "inbox"
-    deliveries = (inbox / "insert_requests.parquet").path
-
-    earlier.write.parquet(deliveries)
-    query = start_inserts(warehouse, Inputs(spark, inbox.path).stream("insert_requests"), "0 seconds")
-    try:
-        query.processAllAvailable()
-        tables, covered = inserting.consistent_tables(warehouse)
-        later.write.parquet(deliveries, mode="append")
-        manifest = backup.export_all(tables, backup.scratch_backups(spark), backup.CUTOVER_DATE)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-
-    is_expected = F.isnull("request_id") | F.isnotnull("status")
-    recount = (
-        warehouse.stacked("request_id bigint")
-        .groupBy("table_name", "request_id")
-        .count()
-        .join(covered, "request_id", "left")
-        .groupBy("table_name")
-        .agg(sum_where(is_expected, "count").alias("expected_rows"), F.sum("count").alias("final_rows"))
-    )
-    return (
-        manifest.select("table_name", "stamp", "row_count")
-        .withColumn("requests", covered.agg(F.count("*")).scalar())
-        .join(recount, "table_name", "left")
-        .fillna(0)
-        .withColumn("is_consistent", F.col("row_count") == F.col("expected_rows"))
-    )
-
-
-def _halves_in_time(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    received = epoch_micros(F.col("received_at"))
-    middle = requests.agg(F.shiftright(F.min(received) + F.max(received), 1)).first()[0]
-    return requests.where(received <= F.lit(middle)), requests.where(received > F.lit(middle))

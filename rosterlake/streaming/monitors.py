@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.operators import callers
+from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.requests import distinct_requests
 from rosterlake.runtime import spooled
 from rosterlake.sources.inputs import Inputs
@@ -33,8 +34,8 @@ def start_reject_rates(
 
 
 def retry_bursts(warehouse: Warehouse) -> DataFrame:
-    """The stored bursts, without those that a late request has merged into an earlier one."""
-    bursts = _burst_table(warehouse).read().where(F.isnotnull("attempts"))
+    """The stored bursts of two or more attempts."""
+    bursts = _burst_table(warehouse).read().where(F.col("attempts") > 1)
     return bursts.select("first_request_id", "caller", "first_at", "last_at", "attempts")
 
 
@@ -44,18 +45,21 @@ def start_retry_bursts(
     """Keep `retry_bursts` current, unfinished ones included.
 
     Spark's session windows report a session only once a watermark has closed it, or else repeat
-    all sessions in every batch. So the stream keeps totals per time slot, and each batch chains
-    the slots of just the bodies that it touched.
+    all sessions in every batch. So each batch is merged with just the stored bursts that it can
+    extend: those of the same bodies that did not end long before its earliest request.
     """
-    slots = KeyedTable(warehouse.folder / "retry_slots", callers.SLOT_SCHEMA, callers.SLOT_KEY)
+    bursts = _burst_table(warehouse)
 
-    def rebuild(changed: DataFrame, number: int) -> None:
-        slots.upsert(changed, number)
-        touched = slots.read(within=changed.select(*callers.BODY_KEY))
-        _burst_table(warehouse).upsert(callers.chain_slots(touched), number)
+    def extend(attempts: DataFrame, number: int) -> None:
+        horizon = attempts.agg(F.min("received_at") - callers.retry_gap()).scalar()
+        recent = bursts.read(F.col("last_at") >= horizon)
+        bodies = attempts.select(*callers.BODY_KEY).distinct()
+        touched = join_null_safe(recent, bodies, callers.BODY_KEY, "left_semi")
+        parts = touched.unionByName(callers.burst_parts(attempts))
+        bursts.upsert(callers.merge_bursts(parts), number)
 
-    totals = callers.count_attempts_per_slot(requests)
-    return runner.start(warehouse, "retry_bursts", totals, rebuild, every, "update")
+    attempts = distinct_requests(callers.with_body_digest(requests))
+    return runner.start(warehouse, "retry_bursts", attempts, extend, every)
 
 
 def quota_breaches(warehouse: Warehouse) -> KeyedTable:
@@ -73,7 +77,9 @@ def start_quota_breaches(
     usage = KeyedTable(warehouse.folder / "quota_usage", callers.USAGE_SCHEMA, callers.MINUTE_KEY)
 
     def update(arrivals: DataFrame, number: int) -> None:
-        before = usage.read(within=arrivals.select(*callers.MINUTE_KEY).distinct())
+        recent = usage.read(F.col("minute_start") >= arrivals.agg(F.min("minute_start")).scalar())
+        minutes = arrivals.select(*callers.MINUTE_KEY).distinct()
+        before = join_null_safe(recent, minutes, callers.MINUTE_KEY, "left_semi")
         with spooled(callers.add_to_usage(before, arrivals, quota)) as after:
             # Usage goes last: until it is written, a replay computes the same rows again.
             quota_breaches(warehouse).upsert(callers.breaches(after, quota), number)
@@ -83,29 +89,35 @@ def start_quota_breaches(
     return runner.start(warehouse, "quota_breaches", arrivals, update, every)
 
 
-def stream_reject_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_reject_rate(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Monitor each caller's share of rejected records over sliding seven-day windows."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, output_dir)
     start_reject_rates(warehouse, _requests(spark, input_dir)).awaitTermination()
     return reject_rates(warehouse).read()
 
 
-def stream_retry_bursts(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_retry_bursts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Detect callers resending a body under new request ids, which inserts its records again."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, output_dir)
     start_retry_bursts(warehouse, _requests(spark, input_dir)).awaitTermination()
     return retry_bursts(warehouse)
 
 
-def stream_quota_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_quota_breaches(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Report the minutes in which a caller sent more than its quota of two insert requests."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, output_dir)
     start_quota_breaches(warehouse, _requests(spark, input_dir)).awaitTermination()
     return quota_breaches(warehouse).read()
 
 
 def _burst_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.folder / "retry_bursts", callers.SLOT_SCHEMA, callers.SLOT_KEY)
+    return KeyedTable(warehouse.folder / "retry_bursts", callers.BURST_SCHEMA, ["first_request_id"])
 
 
 def _requests(spark: SparkSession, input_dir: str) -> DataFrame:

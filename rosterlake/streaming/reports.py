@@ -69,17 +69,21 @@ def start_above_average_report(
     return runner.start(warehouse, "above_average_report", counts, publish, every, "complete")
 
 
-def stream_hires_per_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_hires_per_quarter(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every year's quarterly hires by department and job current as requests arrive."""
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     requests = inputs.stream("insert_requests")
     start_quarterly_report(warehouse, requests, inputs.live_tables()).awaitTermination()
     return quarterly_report(warehouse).read()
 
 
-def stream_departments_above_average(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_departments_above_average(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the list of above-average departments current as employee rows stream in."""
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     employees = inputs.stream(EMPLOYEES.name)
     start_above_average_report(warehouse, employees, inputs.departments()).awaitTermination()
     return above_average_report(warehouse).read()
