@@ -5,15 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.functions.datetimes import timestamp_literal
 from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS, Entity, entity_named
 from rosterlake.operators import multisets, snapshots
-from rosterlake.plans.inserting import consistent_tables
-from rosterlake.runtime import small_frame
+from rosterlake.plans.inserting import Cut, consistent_cut, insert_requests
+from rosterlake.runtime import in_parallel, small_frame
 from rosterlake.sources.backups import BackupFolder, BackupSource, date_stamp, today
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.tables import Table
@@ -25,6 +27,8 @@ BACKUP_ORDER = (DEPARTMENTS, EMPLOYEES, JOBS)
 
 # The day after the migration's last upload, for which the jobs over an input folder run.
 CUTOVER_DATE = date(2022, 2, 1)
+# The daily backup runs at eight; this is the first one of the migration's month.
+FIRST_BACKUP_MOMENT = datetime(2022, 1, 1, 8)
 
 
 @dataclass(frozen=True)
@@ -64,19 +68,17 @@ def export_all(
     return small_frame(backups.folder.spark, manifest, schema)
 
 
-def export_consistently(
-    warehouse: Warehouse, backups: BackupFolder, run_date: date | None = None
-) -> DataFrame:
+def export_cut(cut: Cut, backups: BackupFolder, run_date: date | None = None) -> DataFrame:
     """`export_all` for a warehouse that is taking inserts, without making them wait.
 
     Each request is in all three snapshots or in none. The ids of those that are in are stored
     beside the snapshots, so a recovery knows which to replay; the manifest counts them.
     """
     run_date = run_date or today()
-    tables, outcomes = consistent_tables(warehouse)
-    manifest = export_all(tables, backups, run_date)
-    covered = backups.covered_requests(date_stamp(run_date)).replace(outcomes.select("request_id"))
-    return manifest.withColumn("requests", F.lit(covered).cast("bigint"))
+    manifest = export_all(cut.tables, backups, run_date)
+    covered = backups.covered_requests(date_stamp(run_date))
+    requests = covered.replace(cut.outcomes.select("request_id"))
+    return manifest.withColumn("requests", F.lit(requests).cast("bigint"))
 
 
 def export_changes(
@@ -126,6 +128,31 @@ def backup_all_tables(
     return export_all(Inputs(spark, input_dir).live_tables(), BackupFolder(spark, output_dir), run_date)
 
 
+def backup_during_ingest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    moment: datetime = FIRST_BACKUP_MOMENT,
+) -> DataFrame:
+    """Back up all three tables as of a moment, while the requests received later are applied.
+
+    Returns the manifest: each snapshot's `row_count`, the number of `requests` that all three
+    contain, and the `live_rows` that the table has once the later requests are in as well.
+    """
+    inputs = Inputs(spark, input_dir)
+    warehouse = Warehouse(spark, output_dir).seed(inputs.live_tables())
+    backups = BackupFolder(spark, (warehouse.folder / "backups").path)
+    is_later = F.col("received_at") > timestamp_literal(moment)
+
+    insert_requests(warehouse, inputs.requests().where(~is_later))
+    back_up = partial(export_cut, consistent_cut(warehouse), backups, moment.date())
+    keep_inserting = partial(insert_requests, warehouse, inputs.requests().where(is_later))
+    manifest, _ = in_parallel(spark, [back_up, keep_inserting])
+
+    sizes = warehouse.stacked().groupBy("table_name").agg(F.count("*").alias("live_rows"))
+    return manifest.drop("step", "location").join(sizes, "table_name", "left").fillna(0)
+
+
 def backup_incremental(
     spark: SparkSession,
     input_dir: str,

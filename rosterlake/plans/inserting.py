@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,14 @@ from rosterlake.sources.warehouse import Warehouse
 _BATCH_PREFIX = "insert-"
 
 
+@dataclass(frozen=True)
+class Cut:
+    """The live `tables` at one point in the flow of inserts, and the `outcomes` of those before."""
+
+    tables: dict[Entity, DataFrame]
+    outcomes: DataFrame
+
+
 def reject_log(warehouse: Warehouse) -> Table:
     return warehouse.table(
         "insert_rejects",
@@ -69,8 +78,8 @@ def store_judged(warehouse: Warehouse, judged: DataFrame, batch: str) -> None:
     outcome_log(warehouse).append(posted.responses(judged), batch)
 
 
-def consistent_tables(warehouse: Warehouse) -> tuple[dict[Entity, DataFrame], DataFrame]:
-    """The live tables as of the insert batches now complete, and the outcomes of those batches.
+def consistent_cut(warehouse: Warehouse) -> Cut:
+    """Pin the live tables to the insert batches that are now complete, without copying a row.
 
     Every request is either wholly in the result or wholly absent, even while inserts go on.
     """
@@ -85,7 +94,7 @@ def consistent_tables(warehouse: Warehouse) -> tuple[dict[Entity, DataFrame], Da
             if name in complete or not name.startswith(_BATCH_PREFIX)
         ]
         tables[entity] = table.read_batches(settled)
-    return tables, outcomes.read_batches(complete.values())
+    return Cut(tables, outcomes.read_batches(complete.values()))
 
 
 def upsert_requests(warehouse: Warehouse, requests: DataFrame) -> None:

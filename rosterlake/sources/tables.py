@@ -58,8 +58,7 @@ class Table:
         self, batches: Collection[Folder], audit_columns: str | None = None
     ) -> DataFrame:
         schema = f"{self.schema}, {audit_columns}" if audit_columns else self.schema
-        paths = [batch.pattern for batch in batches]
-        return self.folder.spark.read.load(paths, self.file_format, schema, recursiveFileLookup=True)
+        return self._load(batches, schema)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return their number, or 0 if the batch was written before."""
@@ -87,7 +86,7 @@ class Table:
             files = staged / _batch_folder(batch)
             written = self._write(rows, files)
             if before_publish:
-                before_publish(self.read_batches([files]))
+                before_publish(self._load([files], rows.schema))
             self._publish(staged, self._version(self._newest_version() + 1))
         return written
 
@@ -102,6 +101,10 @@ class Table:
     def truncate(self) -> None:
         self.adopt(None)
 
+    def _load(self, folders: Collection[Folder], schema: StructType | str | None) -> DataFrame:
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
+        return reader.load([folder.pattern for folder in folders], self.file_format, schema)
+
     def _write(self, rows: DataFrame, target: Folder) -> int:
         rows, observation = observed(rows, written=F.count("*"))
         rows.write.save(target.path, self.file_format)
