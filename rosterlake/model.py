@@ -39,13 +39,14 @@ JOBS = Entity("jobs", ("id", "job"), "job", "job_id")
 # A file name that mentions several tables belongs to the first of them in this order.
 ENTITIES = (EMPLOYEES, DEPARTMENTS, JOBS)
 DIMENSIONS = (DEPARTMENTS, JOBS)
+TABLE_NAMES = tuple(entity.name for entity in ENTITIES)
 
 
 def entity_named(name: str) -> Entity:
     for entity in ENTITIES:
         if entity.name == name:
             return entity
-    raise ValueError(f"unknown table {name!r}; expected one of {[e.name for e in ENTITIES]}")
+    raise ValueError(f"unknown table {name!r}; expected one of {TABLE_NAMES}")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -173,7 +173,7 @@ def responses(judged: DataFrame) -> DataFrame:
         )
         for entity in ENTITIES
     )
-    totals = judged.groupBy("request_id", "is_readable").agg(
+    totals = judged.groupBy("request_id", "received_at", "is_readable").agg(
         successful.alias("successful_records"),
         F.count_if(is_valid()).alias("inserted"),
         F.count_if(is_rejected()).alias("rejected"),
@@ -187,6 +187,7 @@ def responses(judged: DataFrame) -> DataFrame:
     ).otherwise("failed")
     return totals.withColumn("outcome", outcome).selectExpr(
         "request_id",
+        "received_at",
         "CASE outcome WHEN 'success' THEN 200 WHEN 'partial' THEN 207 ELSE 400 END AS status",
         "outcome",
         "successful_records",

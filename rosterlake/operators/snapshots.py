@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import first_match
 from rosterlake.functions.datetimes import epoch_micros, timestamp_literal
-from rosterlake.model import ENTITIES, Entity, union_all
+from rosterlake.model import TABLE_NAMES, Entity, union_all
 from rosterlake.operators.joins import last_event_until
 from rosterlake.operators.multisets import fingerprint
 from rosterlake.runtime import materialize
@@ -59,8 +59,14 @@ class BackupListing:
         if found is None:
             return None
         stamp, shards = found
-        rows = self.records[entity].join(shards, "object_id", "left_semi")
-        return Snapshot(stamp, rows.select(*entity.columns))
+        return Snapshot(stamp, self._rows_in(entity, shards))
+
+    def rows(self, entity: Entity, stamp: str) -> DataFrame:
+        """The rows of a table's snapshot of one date."""
+        return self._rows_in(entity, self.shards(entity).where(F.col("stamp") == stamp))
+
+    def _rows_in(self, entity: Entity, shards: DataFrame) -> DataFrame:
+        return self.records[entity].join(shards, "object_id", "left_semi").select(*entity.columns)
 
 
 def parse_shard_names(objects: DataFrame) -> DataFrame:
@@ -153,7 +159,7 @@ def snapshot_health(backups: BackupListing) -> DataFrame:
     snapshots = (
         backups.shards()
         .withColumn("backup_date", F.try_to_date("stamp", "yyyyMMdd"))
-        .where(F.col("table_name").isin(_table_names()) & (F.year("backup_date") > 0))
+        .where(F.col("table_name").isin(*TABLE_NAMES) & (F.year("backup_date") > 0))
         .join(sizes, ["table_name", "object_id"], "left")
         .groupBy("table_name", "stamp", "backup_date")
         .agg(
@@ -185,7 +191,7 @@ def audit_schedule(backups: BackupListing) -> DataFrame:
     calendar = (
         snapshots.agg(F.sequence(F.min("backup_date"), F.max("backup_date")).alias("days"))
         .select(F.explode("days").alias("backup_date"))
-        .withColumn("table_name", F.explode(F.lit(_table_names())))
+        .withColumn("table_name", F.explode(F.lit(list(TABLE_NAMES))))
     )
     return calendar.join(snapshots, ["table_name", "backup_date"], "left").fillna(
         {"objects": 0, "row_count": 0, "status": "missing"}
@@ -218,7 +224,3 @@ def _fingerprints(backups: BackupListing, entity: Entity, live: DataFrame) -> Da
 def _newest_first() -> Column:
     """A sort key: the most recently created object first, and then the smallest name."""
     return F.struct((-epoch_micros(F.col("created_at"))).alias("age"), "object_name")
-
-
-def _table_names() -> list[str]:
-    return [entity.name for entity in ENTITIES]

@@ -145,7 +145,7 @@ def backup_during_ingest(
     is_later = F.col("received_at") > timestamp_literal(moment)
 
     insert_requests(warehouse, inputs.requests().where(~is_later))
-    back_up = partial(export_cut, consistent_cut(warehouse), backups, moment.date())
+    back_up = partial(export_cut, consistent_cut(warehouse, moment), backups, moment.date())
     keep_inserting = partial(insert_requests, warehouse, inputs.requests().where(is_later))
     manifest, _ = in_parallel(spark, [back_up, keep_inserting])
 

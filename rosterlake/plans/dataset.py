@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import UTC_FORM
-from rosterlake.model import ENTITIES, union_all
+from rosterlake.model import ENTITIES, TABLE_NAMES, union_all
 from rosterlake.operators.reports import REPORT_YEAR
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
@@ -53,24 +53,30 @@ VIEWS = {
 
 
 def set_up(warehouse: Warehouse, year: int = REPORT_YEAR) -> None:
-    """Create the labelled tables if they are absent, and create or replace both report views."""
-    spark, database = warehouse.spark, warehouse.database
-    if database is None:
+    """Create the tables if they are absent, and create or replace both report views."""
+    create_tables(warehouse)
+    database = warehouse.database
+    hires = _HIRES.format(database=database, year=year, utc_form=UTC_FORM)
+    for name, query in VIEWS.items():
+        definition = query.format(database=database, hires=hires)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")
+
+
+def create_tables(warehouse: Warehouse) -> None:
+    """Create the database and its three labelled tables, keeping any that exist."""
+    if warehouse.database is None:
         raise ValueError("the warehouse needs a database name")
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": warehouse.folder.uri}
+    warehouse.spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS {warehouse.database} LOCATION :path",
+        {"path": warehouse.folder.uri},
     )
     for entity in ENTITIES:
         warehouse.live(entity).register(LABELS)
-    hires = _HIRES.format(database=database, year=year, utc_form=UTC_FORM)
-    for name, query in VIEWS.items():
-        definition = query.format(database=database, hires=hires)
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")
 
 
 def describe(warehouse: Warehouse) -> DataFrame:
     """One row per column of each table and view, as the catalog reports it, with its row count."""
-    names = [entity.name for entity in ENTITIES] + list(VIEWS)
+    names = [*TABLE_NAMES, *VIEWS]
     return union_all(_describe(warehouse.spark, f"{warehouse.database}.{name}") for name in names)
 
 

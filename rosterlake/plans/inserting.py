@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rosterlake.functions.datetimes import timestamp_literal
 from rosterlake.model import ENTITIES, STACKED_COLUMNS, Entity, unstack
 from rosterlake.operators import lineage, merge
 from rosterlake.operators import requests as posted
@@ -36,7 +39,7 @@ def reject_log(warehouse: Warehouse) -> Table:
 def outcome_log(warehouse: Warehouse) -> Table:
     return warehouse.table(
         "insert_outcomes",
-        "request_id bigint, status int, outcome string, "
+        "request_id bigint, received_at timestamp_ntz, status int, outcome string, "
         "successful_records bigint, inserted bigint, rejected bigint",
     )
 
@@ -68,8 +71,9 @@ def store_judged(warehouse: Warehouse, judged: DataFrame, batch: str) -> None:
     """Send stored `judge_records` rows to their tables and logs, skipping those that have them."""
     batch = _BATCH_PREFIX + batch
     valid = judged.where(posted.is_valid())
+    origin = ("request_id", "received_at")
     appends = [
-        partial(warehouse.live(entity).append, unstack(valid, entity, "request_id"), batch)
+        partial(warehouse.live(entity).append, unstack(valid, entity, *origin), batch)
         for entity in ENTITIES
     ]
     appends.append(partial(reject_log(warehouse).append, posted.rejected_records(judged), batch))
@@ -78,13 +82,22 @@ def store_judged(warehouse: Warehouse, judged: DataFrame, batch: str) -> None:
     outcome_log(warehouse).append(posted.responses(judged), batch)
 
 
-def consistent_cut(warehouse: Warehouse) -> Cut:
+def log_rejects(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+    """Add the rejects of the requests that the reject log lacks, and return the whole log."""
+    rejects = reject_log(warehouse)
+    rejects.append(rejects.lacking(posted.rejected_records(judged), "request_id"))
+    return rejects.read()
+
+
+def consistent_cut(warehouse: Warehouse, until: datetime = datetime.max) -> Cut:
     """Pin the live tables to the insert batches that are now complete, without copying a row.
 
-    Every request is either wholly in the result or wholly absent, even while inserts go on.
+    Every request is either wholly in the result or wholly absent, even while inserts go on. Those
+    received after the moment `until` are absent.
     """
     outcomes = outcome_log(warehouse)
     complete = outcomes.batches()
+    in_time = F.isnull("received_at") | (F.col("received_at") <= timestamp_literal(until))
     tables = {}
     for entity in ENTITIES:
         table = warehouse.live(entity)
@@ -93,8 +106,9 @@ def consistent_cut(warehouse: Warehouse) -> Cut:
             for name, folder in table.batches().items()
             if name in complete or not name.startswith(_BATCH_PREFIX)
         ]
-        tables[entity] = table.read_batches(settled)
-    return Cut(tables, outcomes.read_batches(complete.values()))
+        rows = table.read_batches(settled, "received_at timestamp_ntz")
+        tables[entity] = rows.where(in_time).select(*entity.columns)
+    return Cut(tables, outcomes.read_batches(complete.values()).where(in_time))
 
 
 def upsert_requests(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -105,8 +119,6 @@ def upsert_requests(warehouse: Warehouse, requests: DataFrame) -> None:
         table.replace(merge.upsert(table.read(), unstack(changes, entity)))
 
     with spooled(posted.judge_records(requests)) as judged:
-        rejects = reject_log(warehouse)
-        unlogged = posted.rejected_records(judged).join(rejects.read(), "request_id", "left_anti")
         latest = merge.last_per_key(
             judged.where(posted.is_valid()),
             keys=["table_name", "id"],
@@ -115,7 +127,7 @@ def upsert_requests(warehouse: Warehouse, requests: DataFrame) -> None:
         )
         with spooled(latest) as changes:
             merges = [partial(merge_into, entity, changes) for entity in ENTITIES]
-            in_parallel(warehouse.spark, [*merges, partial(rejects.append, unlogged)])
+            in_parallel(warehouse.spark, [*merges, partial(log_rejects, warehouse, judged)])
 
 
 def insert_append_records(
@@ -151,15 +163,13 @@ def insert_integer_coercion(spark: SparkSession, input_dir: str) -> DataFrame:
 def insert_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log every rejected record with all the rules that it breaks."""
     judged = posted.judge_records(Inputs(spark, input_dir).requests())
-    rejects = reject_log(Warehouse(spark, output_dir))
-    rejects.append(posted.rejected_records(judged))
-    return rejects.read()
+    return log_rejects(Warehouse(spark, output_dir), judged)
 
 
 def insert_responses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each request its status, with the true numbers of records inserted and rejected."""
     requests = Inputs(spark, input_dir).requests()
-    return posted.responses(posted.judge_records(requests, keep_empty=True))
+    return posted.responses(posted.judge_records(requests, keep_empty=True)).drop("received_at")
 
 
 def insert_ignored_fields(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -83,15 +83,21 @@ def load_file(
     return loaded
 
 
+def log_uploads(warehouse: Warehouse, uploads: Uploads) -> DataFrame:
+    """Judge the uploads that the load log lacks, add their outcomes, and return the whole log."""
+    outcomes = load_log(warehouse)
+    unseen = outcomes.lacking(uploads.files, "file_id")
+    outcomes.append(load_outcomes(Uploads(unseen, uploads.lines)))
+    return outcomes.read()
+
+
 def load_uploads(warehouse: Warehouse, uploads: Uploads) -> None:
     """Log the outcome of each new upload, and bring every table to its newest loadable file.
 
     Since each load replaces its table, only the newest is written. The log is consulted as a
     whole, so a file that arrives late never displaces a newer one and a rerun changes nothing.
     """
-    outcomes = load_log(warehouse)
-    unseen = uploads.files.join(outcomes.read(), "file_id", "left_anti")
-    outcomes.append(load_outcomes(Uploads(unseen, uploads.lines)))
+    outcomes = log_uploads(warehouse, uploads)
     loads = [
         partial(
             load_file,
@@ -101,7 +107,7 @@ def load_uploads(warehouse: Warehouse, uploads: Uploads) -> None:
             uploads.lines.where(F.col("file_id") == load.file_id),
             batch=f"file-{load.file_id}",
         )
-        for load in last_loads(successful_loads(outcomes.read())).collect()
+        for load in last_loads(successful_loads(outcomes)).collect()
     ]
     in_parallel(warehouse.spark, loads)
 
@@ -153,9 +159,8 @@ def csv_load_outcomes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give every load request its outcome: the schema chosen, and the rows loaded or the fault."""
-    outcomes = load_log(Warehouse(spark, output_dir))
-    outcomes.append(load_outcomes(Inputs(spark, input_dir).uploads()))
-    return outcomes.read().drop("file_name", "uploaded_at")
+    outcomes = log_uploads(Warehouse(spark, output_dir), Inputs(spark, input_dir).uploads())
+    return outcomes.drop("file_name", "uploaded_at")
 
 
 def csv_load_impact(spark: SparkSession, input_dir: str) -> DataFrame:

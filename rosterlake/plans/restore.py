@@ -5,18 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import EMPLOYEES, ENTITIES, Entity, entity_named, union_all
+from rosterlake.model import EMPLOYEES, TABLE_NAMES, Entity, entity_named, union_all
 from rosterlake.operators import merge, multisets, snapshots
 from rosterlake.runtime import in_parallel, observed, spooled
 from rosterlake.sources.archives import decode_archives
-from rosterlake.sources.backups import BackupFolder, BackupSource
+from rosterlake.sources.backups import BackupFolder, BackupSource, date_stamp
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
@@ -24,8 +24,6 @@ log = logging.getLogger(__name__)
 
 Mode = Literal["append", "replace", "missing"]
 
-ALL_TABLES = tuple(entity.name for entity in ENTITIES)
-
 # The start of the migration's last day, to which the job over an input folder rolls back.
 ROLLBACK_MOMENT = datetime(2022, 1, 31)
 
@@ -78,7 +76,7 @@ def restore_table(
 def roll_back(
     warehouse: Warehouse,
     backups: BackupSource,
-    table_names: Sequence[str] = ALL_TABLES,
+    table_names: Sequence[str] = TABLE_NAMES,
     moment: datetime | None = None,
 ) -> list[Restored]:
     """Replace tables by the backups that existed at a moment, now by default."""
@@ -88,12 +86,17 @@ def roll_back(
 
 
 def restore_changes(
-    warehouse: Warehouse, backups: BackupFolder, table_name: str, stamp: str, base_stamp: str | None
+    warehouse: Warehouse,
+    table_name: str,
+    full_backups: BackupSource,
+    backups: BackupFolder,
+    run_date: date,
 ) -> Restored:
-    """Replace a table by a full snapshot with an incremental backup applied to it."""
-    entity = entity_named(table_name)
+    """Replace a table by a date's incremental backup, applied to the snapshot that it names."""
+    entity, stamp = entity_named(table_name), date_stamp(run_date)
     table = warehouse.live(entity)
-    base = backups.snapshot(entity, base_stamp).read() if base_stamp else table.read_batches([])
+    base_stamp = backups.base_of_increment(entity, stamp)
+    base = full_backups.rows(entity, base_stamp) if base_stamp else table.read_batches([])
     changes = backups.increment(entity, stamp, base_stamp).read()
     return Restored(table_name, stamp, table.replace(multisets.apply_difference(base, changes)))
 
@@ -119,7 +122,7 @@ def restore_latest_append(
     inputs = Inputs(spark, input_dir)
     warehouse = Warehouse(spark, output_dir).seed(inputs.live_tables())
     restore = partial(restore_table, warehouse, inputs.backups(), once=True)
-    in_parallel(spark, [partial(restore, name) for name in ALL_TABLES])
+    in_parallel(spark, [partial(restore, name) for name in TABLE_NAMES])
     return warehouse.stacked()
 
 

@@ -20,8 +20,8 @@ T = TypeVar("T")
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
-def new_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the command line. Master and sizing are left to `spark-submit`."""
+def get_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """The running session, or else a new one. Master and sizing are left to `spark-submit`."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,8 +29,8 @@ def new_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
-    builder = SparkSession.builder.appName("rosterlake")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("rosterlake").config(map=defaults | (settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def scratch_root(spark: SparkSession) -> Folder:

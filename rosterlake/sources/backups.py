@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 from typing import Protocol
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import as_utc
@@ -19,6 +19,8 @@ from rosterlake.sources.tables import Table
 # Spark 4.1 has the Avro source built in; only its short name needs the external module.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
+_NO_BASE = "nothing"
+
 
 class BackupSource(Protocol):
     """Anything that a table can be restored from."""
@@ -26,6 +28,9 @@ class BackupSource(Protocol):
     def latest(self, entity: Entity, as_of: datetime | None = None) -> Snapshot | None:
         """The table's most recently created snapshot, as of a moment if one is given."""
 
+    def rows(self, entity: Entity, stamp: str) -> DataFrame:
+        """The rows of the table's snapshot of one date."""
+
 
 def today() -> date:
     return datetime.now(timezone.utc).date()
@@ -52,9 +57,17 @@ class BackupFolder:
 
     def increment(self, entity: Entity, stamp: str, base_stamp: str | None) -> Table:
         """The changes of one date against a base snapshot, which the folder's name records."""
-        name = f"changes_{stamp}_since_{base_stamp or 'nothing'}"
+        name = f"changes_{stamp}_since_{base_stamp or _NO_BASE}"
         return Table(self.folder / entity.name / name, None, self.file_format)
 
+    def base_of_increment(self, entity: Entity, stamp: str) -> str | None:
+        """The stamp of the snapshot against which a date's changes were last exported."""
+        increments = (self.folder / entity.name).glob(f"changes_{stamp}_since_*/version=*")
+        if not increments:
+            raise FileNotFoundError(f"{entity.name} has no incremental backup of {stamp}")
+        base_stamp = max(increments, key=Folder.modified_at).parent.name.rpartition("_")[2]
+        return None if base_stamp == _NO_BASE else base_stamp
+
     def covered_requests(self, stamp: str) -> Table:
         """The ids of the insert requests that a date's consistent snapshots contain."""
         name = f"covered_requests_{stamp}"
@@ -67,10 +80,13 @@ class BackupFolder:
         if not existing:
             return None
         newest = max(existing, key=created.get)
-        stamp = newest.path.split("/")[-3].removeprefix(f"{entity.name}_")
+        stamp = newest.parent.parent.name.removeprefix(f"{entity.name}_")
         rows = self.snapshot(entity, stamp).read_batches([newest])
         return Snapshot(stamp, rows.select(*entity.columns))
 
+    def rows(self, entity: Entity, stamp: str) -> DataFrame:
+        return self.snapshot(entity, stamp).read().select(*entity.columns)
+
 
 class FlatBackupFolder:
     """Warehouse exports kept as plain files, `<root>/<table>/<table>_<stamp>_<shard>.avro`."""
@@ -91,7 +107,9 @@ class FlatBackupFolder:
         if found is None:
             return None
         stamp, shards = found
-        pattern = f"{folder.pattern}/{entity.name}_{stamp}_[0-9]*.avro"
-        rows = folder.spark.read.load(pattern, AVRO, entity.schema)
-        rows = rows.withColumn("uri", F.col("_metadata.file_path")).join(shards, "uri", "left_semi")
-        return Snapshot(stamp, rows.select(*entity.columns))
+        rows = self.rows(entity, stamp).withColumn("uri", F.col("_metadata.file_path"))
+        return Snapshot(stamp, rows.join(shards, "uri", "left_semi").drop("uri"))
+
+    def rows(self, entity: Entity, stamp: str) -> DataFrame:
+        pattern = f"{self.folder.pattern}/{entity.name}/{entity.name}_{stamp}_[0-9]*.avro"
+        return self.folder.spark.read.load(pattern, AVRO, entity.schema)

@@ -30,6 +30,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     @property
     def pattern(self) -> str:
         """The path for Spark's readers, which would otherwise expand characters such as `[`."""

@@ -60,6 +60,10 @@ class Table:
         schema = f"{self.schema}, {audit_columns}" if audit_columns else self.schema
         return self._load(batches, schema)
 
+    def lacking(self, rows: DataFrame, key: str) -> DataFrame:
+        """Those of the rows whose key the table does not hold yet."""
+        return rows.join(self.read().select(key), key, "left_anti") if self.batches() else rows
+
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return their number, or 0 if the batch was written before."""
         if batch and self.has_batch(batch):
