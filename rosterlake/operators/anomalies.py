@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import all_matches, fold_text
 from rosterlake.functions.datetimes import to_utc_form
 from rosterlake.model import DIMENSIONS, EMPLOYEES, Entity
+from rosterlake.operators.joins import lookup
 from rosterlake.operators.quality import with_errors
 from rosterlake.operators.reports import keyed
 from rosterlake.runtime import materialize
@@ -39,7 +40,8 @@ def score_rows(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     signals = _signals()
     valid = with_errors(tables[EMPLOYEES], EMPLOYEES).where(F.col("errors") == "").drop("errors")
     traits = {
-        f"{name}_trait": F.xxhash64(signal.trait, _peers(signal)) for name, signal in signals.items()
+        f"{name}_trait": F.xxhash64(signal.trait, _peers(signal))
+        for name, signal in signals.items()
     }
     rows = materialize(valid.distinct().withColumns(traits))
     surprises = materialize(_surprising_traits(rows, signals))
@@ -47,17 +49,18 @@ def score_rows(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     for name in signals:
         own = surprises.where(F.col("signal") == name)
         own = own.select(F.col("trait").alias(f"{name}_trait"), F.col("bits").alias(name))
-        rows = rows.join(own, f"{name}_trait", "left")
+        rows = lookup(rows, own, f"{name}_trait")
     bits = {name: F.col(name) for name in signals}
     for entity in DIMENSIONS:
-        listed = keyed(tables[entity], entity).select(entity.foreign_key)
-        listed = listed.distinct().withColumn(entity.name, F.lit(True)).hint("rebalance")
-        rows = rows.join(listed, entity.foreign_key, "left")
+        listed = keyed(tables[entity], entity).select(entity.foreign_key).distinct()
+        rows = lookup(rows, listed.withColumn(entity.name, F.lit(True)), entity.foreign_key)
         bits[f"unlisted_{entity.label}"] = F.when(F.isnull(entity.name), _UNLISTED_BITS)
 
     score = sum(F.coalesce(value, F.lit(0.0)) for value in bits.values())
     reasons = all_matches({name: value.isNotNull() for name, value in bits.items()})
-    return rows.select(*EMPLOYEES.columns, F.round(score, 3).alias("score"), reasons.alias("reasons"))
+    return rows.select(
+        *EMPLOYEES.columns, F.round(score, 3).alias("score"), reasons.alias("reasons")
+    )
 
 
 def _signals() -> dict[str, _Signal]:
@@ -93,7 +96,8 @@ def _surprising_traits(rows: DataFrame, signals: Mapping[str, _Signal]) -> DataF
         )
         for name, signal in signals.items()
     ]
-    counts = rows.select(F.inline(F.array(*observations))).groupBy("signal", "peers", "trait").count()
+    traits = rows.select(F.inline(F.array(*observations)))
+    counts = materialize(traits.groupBy("signal", "peers", "trait").count())
     typical = counts.groupBy("signal", "peers").agg(
         F.expr("sum(count * log2(count)) / sum(count)").alias("typical")
     )
@@ -101,7 +105,7 @@ def _surprising_traits(rows: DataFrame, signals: Mapping[str, _Signal]) -> DataF
     crowded = [name for name, signal in signals.items() if signal.when_crowded]
     bits = F.when(F.col("signal").isin(crowded), crowding).otherwise(-crowding)
     return (
-        counts.join(materialize(typical), ["signal", "peers"])
+        lookup(counts, typical, ["signal", "peers"], "inner")
         .select("signal", "trait", F.round(bits, 6).alias("bits"))
         .where(F.col("bits") >= _MIN_BITS)
     )

@@ -26,6 +26,21 @@ USAGE_SCHEMA = (
 _SENT_ORDER = ("received_at", "request_id")
 
 
+def broken_rules(requests: DataFrame) -> DataFrame:
+    """How many records of each caller and table break each `rule`, and over what period."""
+    return (
+        judge_records(requests)
+        .where(is_rejected())
+        .withColumn("rule", F.explode(F.split("errors", ",")))
+        .groupBy("caller", "table_name", "rule")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+    )
+
+
 def sliding_reject_rates(requests: DataFrame, days: int = 7) -> DataFrame:
     """Each caller's requests, records and rejects in windows that start at every UTC midnight."""
     return (

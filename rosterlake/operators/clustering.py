@@ -20,7 +20,7 @@ _DECIMALS = 13
 
 
 def job_profiles(employees: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Each listed job's `share` of a listed department's `hires`; `norm` sums the squared shares."""
+    """Each listed job's `share` of a listed department's `hires`; `norm` sums their squares."""
     counts = (
         employees.groupBy("department_id", "job_id")
         .count()
@@ -31,7 +31,11 @@ def job_profiles(employees: DataFrame, departments: DataFrame, jobs: DataFrame)
         F.sum("count").alias("hires"), F.sum(F.pow("count", 2)).alias("squares")
     )
     return counts.join(totals, "department_id").selectExpr(
-        "department_id", "hires", "squares / hires / hires AS norm", "job_id", "count / hires AS share"
+        "department_id",
+        "hires",
+        "squares / hires / hires AS norm",
+        "job_id",
+        "count / hires AS share",
     )
 
 
@@ -56,7 +60,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
         )
         if not tally["moved"]:
             break
-        assignment, sizes = _fill_empty_clusters(members, [tally[f"size_{n}"] for n in range(count)])
+        assignment, sizes = _fill_empty_clusters(
+            members, [tally[f"size_{n}"] for n in range(count)]
+        )
         members = _distances_to_means(profiles, assignment, sizes).join(assignment, "department_id")
 
     names = members.groupBy("cluster").agg(F.min("department_id").alias("cluster_id"))

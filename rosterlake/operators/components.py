@@ -33,14 +33,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> D
         tasks = max(1, math.ceil(size["edges"] / edges_per_task))
         # Ranges keep a node's edges together, yet split them if they are too many for one task.
         shares = edges.repartitionByRange(tasks, "parent", "child")
-        edges = materialize(shares.mapInArrow(_contraction(), "child bigint, parent bigint").distinct())
+        edges = materialize(
+            shares.mapInArrow(_contraction(), "child bigint, parent bigint").distinct()
+        )
         if _is_settled(edges):
             return edges
         edges = _small_star(_large_star(edges))
 
 
 def _contraction() -> Callable[[Batches], Batches]:
-    """The task function. Being nested, it is shipped whole; executors need not have this package."""
+    """The task function. Being nested, it is shipped whole to executors that lack this package."""
 
     def contract(batches: Batches) -> Batches:
         ends = [np.stack([batch["child"], batch["parent"]]) for batch in batches]

@@ -17,7 +17,8 @@ def validity_periods(backups: BackupListing) -> DataFrame:
 
     `valid_from` is the run's first stamp, and `valid_to` the next stamp after it or null. One
     shuffle gathers each version's stamps, which are no more than the snapshots however many copies
-    it has. A run starts at a stamp that follows none of them, and ends at a successor not among them.
+    it has. A run starts at a stamp that follows none of them, and ends at a successor that is not
+    among them.
     """
     shards = backups.shards(EMPLOYEES)
     stamps = shards.join(_neighbouring_stamps(shards), ["table_name", "stamp"])

@@ -30,8 +30,8 @@ def identity_clusters(employees: DataFrame) -> DataFrame:
     roots = connected_components(links.where(F.col("child") > F.col("parent")))
 
     members = roots.selectExpr("child AS id", "parent AS cluster_id")
-    sizes = materialize(members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size")))
-    clustered = members.join(sizes, "cluster_id").unionByName(
+    sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    clustered = lookup(members, sizes, "cluster_id").unionByName(
         sizes.withColumn("id", F.col("cluster_id"))
     )
     ids = employees.select("id").dropna().distinct()
@@ -60,14 +60,14 @@ def near_duplicates(employees: DataFrame) -> DataFrame:
     partners = same.unionByName(close).join(
         spellings.withColumnRenamed("name", "other_name"), [*block, "other_name"]
     )
-    left = entries.join(partners, spelling).select(
+    left = lookup(entries, partners, spelling, "inner").select(
         *block,
         "other_name",
         "id",
         (F.col("name") != F.col("other_name")).cast("int").alias("distance"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
     )
-    right = entries.join(spellings, spelling).select(
+    right = lookup(entries, spellings, spelling, "inner").select(
         *block,
         F.col("name").alias("other_name"),
         F.col("id").alias("other_id"),
@@ -76,7 +76,9 @@ def near_duplicates(employees: DataFrame) -> DataFrame:
     return (
         left.join(right, [*block, "other_name", "tile"])
         .where(F.col("id") != F.col("other_id"))
-        .groupBy(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
+        .groupBy(
+            F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b")
+        )
         .agg(F.min("distance").alias("distance"))
     )
 
@@ -93,7 +95,9 @@ def one_edit_pairs(names: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     length = F.length("name")
     # `size` is the length of the shorter name of a pair, so each name takes part under two sizes.
     segments = (
-        names.withColumns({"key": F.xxhash64(*block, "name"), "block": F.xxhash64(F.lit(0), *block)})
+        names.withColumns(
+            {"key": F.xxhash64(*block, "name"), "block": F.xxhash64(F.lit(0), *block)}
+        )
         .select("*", F.posexplode(F.array(length, length - 1)).alias("surplus", "size"))
         .withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
         .withColumn("start", F.expr(f"int(size * segment / {_SEGMENTS})"))

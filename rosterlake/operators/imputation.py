@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import first_match, sum_where
-from rosterlake.model import DEPARTMENTS
-from rosterlake.operators.joins import join_null_safe, lookup
+from rosterlake.model import DEPARTMENTS, union_all
+from rosterlake.operators.joins import lookup
 from rosterlake.operators.reports import hires, keyed
 from rosterlake.runtime import materialize
 
@@ -51,19 +51,21 @@ def fit(training: DataFrame, test_year: int) -> DataFrame:
         (F.sum(F.col("count") * recency) / F.sum("count")).alias("weight_per_hire"),
         F.array(*season).alias("season"),
     )
-    by_job = _best_departments(counts, departments, ["job_id"]).withColumn("is_fallback", F.lit(False))
-    overall = _best_departments(counts, departments, []).withColumn("is_fallback", F.lit(True))
-    return by_job.unionByName(overall, allowMissingColumns=True)
+    return union_all(
+        _best_departments(counts, departments, by).withColumn("is_fallback", F.lit(not by))
+        for by in (["job_id"], [])
+    )
 
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_id`, `confidence` and `baseline_id` from a stored `fit`."""
     answer = F.struct("predicted_id", "confidence", "baseline_id")
-    by_job = model.where(~F.col("is_fallback")).select("job_id", "quarter", answer.alias("by_job"))
+    # Inside a struct, a null job id matches itself like any other value.
+    features = F.struct("job_id", "quarter").alias("features")
+    by_job = model.where(~F.col("is_fallback")).select(features, answer.alias("by_job"))
     overall = model.where("is_fallback").select("quarter", answer.alias("overall"))
     return (
-        join_null_safe(rows, by_job, ["job_id", "quarter"], "left")
-        .join(F.broadcast(overall), "quarter", "left")  # one row per quarter
+        lookup(lookup(rows.select("*", features), by_job, "features"), overall, "quarter")
         .withColumn("answer", F.coalesce("by_job", "overall"))
         .select(*rows.columns, "answer.*")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import MICROS_PER_SECOND, epoch_micros, floor_divide
-from rosterlake.runtime import materialize
+from rosterlake.runtime import fits_broadcast, materialize, shuffle_partitions
 
 _SLICE_MICROS = 60 * MICROS_PER_SECOND
 
@@ -16,13 +16,18 @@ _SLICE_MICROS = 60 * MICROS_PER_SECOND
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join many rows to a computed table with few rows per key.
+    """Join many rows to a table with few rows per key: inner, left, left_semi or left_anti.
 
-    The table is written out first. Spark then knows its size, and broadcasts it if it is small,
-    without ever shuffling `rows`. Otherwise both sides get a fresh shuffle, which adaptive
-    execution needs in order to split a hot key; it cannot do so against a running aggregation.
+    A table within the session's broadcast limit is broadcast, so that `rows` are not shuffled. One
+    that may exceed it is written out first to learn its true size. If that is still too large, the
+    join is salted.
     """
-    return rows.join(materialize(table), [on] if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if not fits_broadcast(table):
+        table = materialize(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, how)
 
 
 def join_null_safe(
@@ -54,6 +59,30 @@ def last_event_until(
     return _next_event(rows, events, key, -row_position, -event_position)
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spread each key with more than one task's share of the rows over as many tasks as it needs.
+
+    Adaptive execution cannot be left to do this, as it keeps a hot key whole whenever the next
+    step groups by it. There are fewer such keys than tasks, and only their table rows are copied.
+    """
+    key = F.xxhash64(*keys)
+    counts = rows.groupBy(key.alias("_key")).count()
+    fair_share = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    hot = counts.select("_key", F.ceil(F.col("count") / fair_share).alias("_salts"))
+    hot = F.broadcast(materialize(hot.where(F.col("_salts") > 1)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(hot, key == F.col("_key"), "left")
+        return side.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # The partition tells exact copies apart. Unlike a random salt, it is the same in a retry.
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    joined = salted(rows, own_salt).join(salted(table, every_salt), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
 def _next_event(
     rows: DataFrame, events: DataFrame, key: str, row_position: Column, event_position: Column
 ) -> DataFrame:

@@ -47,18 +47,15 @@ def unlisted_dimension_use(requests: DataFrame, departments: DataFrame, jobs: Da
     is_use = F.col("table_name") == EMPLOYEES.name
     uses = [_mention(F.lit(entity.name), entity.foreign_key) for entity in DIMENSIONS]
     announcement = _mention(F.col("table_name"), "id")
-    listed = stack(dict(zip(DIMENSIONS, (departments, jobs)))).select(F.inline(F.array(announcement)))
-    mentions = materialize(
-        posted.valid_records(requests)
-        .select(
-            F.inline(F.when(is_use, F.array(*uses)).otherwise(F.array(announcement))),
-            "received_at",
-            is_use.alias("is_use"),
-        )
-        .join(listed, ["dimension", "id"], "left_anti")
-        .groupBy("dimension", "id", "is_use", "received_at")
-        .count()
+    dimensions = stack(dict(zip(DIMENSIONS, (departments, jobs))))
+    listed = dimensions.select(F.inline(F.array(announcement))).distinct()
+    mentions = posted.valid_records(requests).select(
+        F.inline(F.when(is_use, F.array(*uses)).otherwise(F.array(announcement))),
+        "received_at",
+        is_use.alias("is_use"),
     )
+    unlisted = lookup(mentions, listed, ["dimension", "id"], "left_anti")
+    mentions = materialize(unlisted.groupBy("dimension", "id", "is_use", "received_at").count())
     announced = (
         mentions.where(~F.col("is_use"))
         .groupBy("dimension", "id")
@@ -88,8 +85,8 @@ def wiped_inserts(requests: DataFrame, uploads: Uploads) -> DataFrame:
         .select("table_name", "request_id", "received_at", "id")
         .distinct()
     )
-    inserts = first_event_after(inserts, loads, "table_name", "received_at", "uploaded_at")
-    inserts = inserts.select("request_id", "id", "received_at", "event.file_id")
+    overwritten = first_event_after(inserts, loads, "table_name", "received_at", "uploaded_at")
+    overwritten = overwritten.select("request_id", "id", "event.file_id").dropna()
     loaded_ids = materialize(
         loaded_rows(loads, uploads.lines).select("file_id", "id").dropna().distinct()
     )
@@ -100,7 +97,7 @@ def wiped_inserts(requests: DataFrame, uploads: Uploads) -> DataFrame:
         .distinct()
         .withColumn("is_recovered", F.lit(True))
     )
-    lost = inserts.where(F.isnotnull("file_id")).join(loaded_ids, ["file_id", "id"], "left_anti")
+    lost = lookup(overwritten, loaded_ids, ["file_id", "id"], "left_anti")
     return (
         lookup(lost, present, "id")
         .select("request_id", "id", "file_id", "is_recovered")
@@ -114,7 +111,9 @@ def trace_rows(employees: DataFrame, uploads: Uploads, requests: DataFrame) -> D
     All three inputs meet in one aggregation, where copies of a row shrink before the shuffle.
     """
     request_order = ("received_at", "request_id")
-    from_files = unstack(loaded_rows(_employee_loads(uploads), uploads.lines), EMPLOYEES, *LOAD_ORDER)
+    from_files = unstack(
+        loaded_rows(_employee_loads(uploads), uploads.lines), EMPLOYEES, *LOAD_ORDER
+    )
     from_requests = posted.valid_employees(requests, *request_order)
     in_file, in_request = F.isnotnull("file_id"), F.isnotnull("request_id")
     origin = first_match({"both": in_file & in_request, "file": in_file, "request": in_request})

@@ -20,6 +20,7 @@ from rosterlake.functions.datetimes import to_utc_form
 from rosterlake.operators.identity import one_edit_pairs
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.merge import last_per_key
+from rosterlake.operators.multisets import count_copies
 from rosterlake.runtime import in_parallel, materialize
 
 # Each field's levels of agreement, strongest first, with the column that is equal at that level.
@@ -97,22 +98,22 @@ def link(people: People, model: LinkageModel, min_probability: float = 0.9) -> D
     commonness = F.log2(F.col("live_rows") / (max(model.live_rows, 1) * model.u["name", "equal"]))
     weight = weight.otherwise(model.weight("name", "one_edit")) - F.greatest(commonness, F.lit(0))
     probes = (
-        people.posted.join(people.spellings, "name")
+        lookup(people.posted, people.spellings, "name", "inner")
         .withColumns({"name_agreement": level, "name_weight": weight, "name": F.col("live_name")})
         .select(F.col("id").alias("posted_id"), "name_agreement", "name_weight", F.inline(patterns))
         .withColumn("weight", F.round(F.col("name_weight") + F.col("weight"), 6))
         .where(F.col("weight") >= needed)
     )
-    reachable = people.spellings.selectExpr("live_name AS name")
+    reachable = people.spellings.selectExpr("live_name AS name").distinct()
     groups = (
-        people.live.join(reachable, "name", "left_semi")
+        lookup(people.live, reachable, "name", "left_semi")
         .select("id", F.inline(patterns))
         .groupBy("group")
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     )
     agreements = [f"{field}_agreement" for field in LEVELS]
     candidates = (
-        probes.join(groups.hint("rebalance"), "group")
+        lookup(materialize(probes), groups, "group", "inner")
         .withColumn("live_id", F.coalesce(F.nullif("first_id", "posted_id"), "last_id"))
         .where(F.col("live_id") != F.col("posted_id"))
     )
@@ -138,10 +139,7 @@ def _comparable(employees: DataFrame) -> DataFrame:
 
 def _count_by_side(posted: DataFrame, live: DataFrame) -> DataFrame:
     """Each distinct row of two like frames, with its `posted_rows` and `live_rows`."""
-    sides = posted.withColumn("is_live", F.lit(False)).union(live.withColumn("is_live", F.lit(True)))
-    return sides.groupBy(*posted.columns).agg(
-        F.count_if(~F.col("is_live")).alias("posted_rows"), F.count_if("is_live").alias("live_rows")
-    )
+    return count_copies(posted, live).toDF(*posted.columns, "posted_rows", "live_rows")
 
 
 def _spellings(posted: DataFrame, live: DataFrame) -> DataFrame:
@@ -159,7 +157,9 @@ def _spellings(posted: DataFrame, live: DataFrame) -> DataFrame:
 def _levels_under_same_id(people: People) -> dict[Level, float]:
     """How many live records show each level against one posted record with their id."""
     one_per_id = last_per_key(people.posted, ["id"], _COMPARED, ["id", *_COMPARED])
-    pairs = lookup(people.live, one_per_id.select("id", F.struct("*").alias("posted")), "id", "inner")
+    pairs = lookup(
+        people.live, one_per_id.select("id", F.struct("*").alias("posted")), "id", "inner"
+    )
     counts = {}
     for field, levels in LEVELS.items():
         tests = {

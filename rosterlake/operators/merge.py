@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import lookup
+from rosterlake.operators.multisets import count_copies
+
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
@@ -25,16 +28,16 @@ def upsert(live: DataFrame, changes: DataFrame) -> DataFrame:
     `changes` has one row per id and should be stored, as it is read twice. `action` tells whether
     a resulting row was 'kept', 'updated' or 'inserted'.
     """
-    kept = live.join(changes.select("id"), "id", "left_anti").withColumn("action", F.lit("kept"))
+    kept = lookup(live, changes.select("id"), "id", "left_anti").withColumn("action", F.lit("kept"))
     known = live.select("id").distinct().withColumn("action", F.lit("updated"))
     return kept.unionByName(changes.join(known, "id", "left").fillna({"action": "inserted"}))
 
 
-def add_missing_ids(live: DataFrame, backup: DataFrame) -> DataFrame:
-    """The live rows, plus once each backed-up row whose id is gone, marked `is_restored`."""
-    # The rebalance gives both sides of the join a shuffle of their own, so a hot id can be split.
-    live_ids = live.select("id").distinct().hint("rebalance")
-    lost = backup.where(F.isnotnull("id")).join(live_ids, "id", "left_anti").distinct()
-    return live.withColumn("is_restored", F.lit(False)).unionByName(
-        lost.withColumn("is_restored", F.lit(True))
-    )
+def lost_rows(live: DataFrame, backup: DataFrame) -> DataFrame:
+    """Once each, the backed-up rows whose id is no longer live, marked `is_restored`.
+
+    Only ids are shuffled to find the lost ones, which are normally few enough to broadcast.
+    """
+    ids = count_copies(backup.select("id"), live.select("id"))
+    lost = lookup(backup, ids.where(F.col("new_copies") == 0).select("id"), "id", "left_semi")
+    return lost.distinct().withColumn("is_restored", F.lit(True))

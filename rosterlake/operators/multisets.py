@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import row_hash
 from rosterlake.model import union_all
+from rosterlake.runtime import shuffle_partitions
 
 _COPIES_PER_TASK = 100_000
 _SEEDS = (1, 2)
@@ -33,6 +34,14 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return count_copies(old, new).select(*old.columns, delta).where(F.col("delta") != 0)
 
 
+def overlap() -> list[Column]:
+    """Aggregates of `count_copies`: the rows in both tables, in only the new, in only the old."""
+    old, new = F.col("old_copies"), F.col("new_copies")
+    kept = F.least(old, new)
+    parts = {"rows_kept": kept, "rows_added": new - kept, "rows_removed": old - kept}
+    return [F.coalesce(F.sum(part), F.lit(0)).alias(name) for name, part in parts.items()]
+
+
 def apply_difference(old: DataFrame, changes: DataFrame) -> DataFrame:
     """The inverse of `difference`. A row with very many copies is expanded by many tasks."""
     counted = (
@@ -46,9 +55,8 @@ def apply_difference(old: DataFrame, changes: DataFrame) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_TASK)))
     )
     last = F.least("_copies", F.col("_first") + (_COPIES_PER_TASK - 1))
-    partitions = int(old.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        chunks.repartition(partitions, *old.columns, "_first")
+        chunks.repartition(shuffle_partitions(old.sparkSession), *old.columns, "_first")
         .withColumn("_copy", F.explode(F.sequence("_first", last)))
         .select(*old.columns)
     )

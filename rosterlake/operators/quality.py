@@ -69,13 +69,17 @@ def broken_links(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 
 
 def find_repeated_ids(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The ids with several rows, their number of distinct versions, and where those differ."""
+    """The ids with several rows, their number of distinct versions, and where those differ.
+
+    The ids are counted alone first, so that only the rows of repeated ones are shuffled whole.
+    """
+    repeated = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
     # Wrapped in a struct, a null takes part in min and max like any other value.
     differs = {
         column: F.min(F.struct(column)) != F.max(F.struct(column)) for column in entity.columns[1:]
     }
     return (
-        rows.where(F.isnotnull("id"))
+        lookup(rows, repeated, "id", "left_semi")
         .groupBy(*entity.columns)
         .count()
         .groupBy(F.lit(entity.name).alias("table_name"), "id")
@@ -84,7 +88,6 @@ def find_repeated_ids(rows: DataFrame, entity: Entity) -> DataFrame:
             F.count("*").alias("versions"),
             all_matches(differs).alias("differing_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -155,7 +158,7 @@ def with_normalized_time(employees: DataFrame) -> DataFrame:
 
 
 def surviving_job_ids(jobs: DataFrame) -> DataFrame:
-    """For each `old_job_id` with its `job` title, the smallest `job_id` of the same folded title."""
+    """For each `old_job_id` with its `job` title, the smallest `job_id` of that folded title."""
     titles = (
         jobs.where(F.isnotnull("id"))
         .groupBy(F.col("id").alias("old_job_id"))
@@ -165,7 +168,7 @@ def surviving_job_ids(jobs: DataFrame) -> DataFrame:
     survivors = (
         titles.where(F.col("title") != "").groupBy("title").agg(F.min("old_job_id").alias("job_id"))
     )
-    return titles.join(survivors, "title", "left").select(
+    return lookup(titles, survivors, "title").select(
         "old_job_id", F.coalesce("job_id", "old_job_id").alias("job_id"), "job"
     )
 

@@ -30,7 +30,9 @@ def sketch_ids(backed_up: DataFrame) -> DataFrame:
     return (
         backed_up.where(F.isnotnull("id"))
         .groupBy("object_id", "department_id")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("id", _HLL_PRECISION).alias("sketch"))
+        .agg(
+            F.count("*").alias("row_count"), F.hll_sketch_agg("id", _HLL_PRECISION).alias("sketch")
+        )
     )
 
 

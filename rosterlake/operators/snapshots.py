@@ -13,10 +13,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import first_match
+from rosterlake.functions.columns import all_matches, first_match
 from rosterlake.functions.datetimes import epoch_micros, timestamp_literal
 from rosterlake.model import TABLE_NAMES, Entity, union_all
-from rosterlake.operators.joins import last_event_until
+from rosterlake.operators.joins import last_event_until, lookup
 from rosterlake.operators.multisets import fingerprint
 from rosterlake.runtime import materialize
 
@@ -51,7 +51,8 @@ class BackupListing:
     def stamped_rows(self, entity: Entity) -> DataFrame:
         """The rows of all of a table's snapshots, each with its `stamp`."""
         stamps = self.shards(entity).select("object_id", "stamp")
-        return self.records[entity].join(stamps, "object_id").select("stamp", *entity.columns)
+        rows = lookup(self.records[entity], stamps, "object_id", "inner")
+        return rows.select("stamp", *entity.columns)
 
     def latest(self, entity: Entity, as_of: datetime | None = None) -> Snapshot | None:
         """A table's latest snapshot, made of the objects that existed at `as_of` if it is given."""
@@ -66,7 +67,10 @@ class BackupListing:
         return self._rows_in(entity, self.shards(entity).where(F.col("stamp") == stamp))
 
     def _rows_in(self, entity: Entity, shards: DataFrame) -> DataFrame:
-        return self.records[entity].join(shards, "object_id", "left_semi").select(*entity.columns)
+        # Unlike the join, the range reaches the reader, which then skips other snapshots' files.
+        first, last = (shards.agg(end("object_id")).scalar() for end in (F.min, F.max))
+        rows = self.records[entity].where(F.col("object_id").between(first, last))
+        return lookup(rows, shards.select("object_id"), "object_id", "left_semi").drop("object_id")
 
 
 def parse_shard_names(objects: DataFrame) -> DataFrame:
@@ -108,7 +112,9 @@ def latest_backups(shards: DataFrame) -> DataFrame:
 
 def resolve_restores(requests: DataFrame, shards: DataFrame) -> DataFrame:
     """Add to each restore request the `stamp` of the snapshot that was latest at its time."""
-    events = shards.select(F.col("table_name").alias("table_id"), "created_at", "object_name", "stamp")
+    events = shards.select(
+        F.col("table_name").alias("table_id"), "created_at", "object_name", "stamp"
+    )
     resolved = last_event_until(requests, events, "table_id", "requested_at", "created_at")
     return resolved.select(*requests.columns, "event.stamp")
 
@@ -165,7 +171,7 @@ def snapshot_health(backups: BackupListing) -> DataFrame:
         .agg(
             F.count("*").alias("objects"),
             F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-            F.max("created_at").alias("created_at"),
+            F.min(_newest_first()).alias("newest"),
             F.count_distinct("shard").alias("shards"),
             F.max("shard").alias("last_shard"),
         )
@@ -185,7 +191,7 @@ def audit_schedule(backups: BackupListing) -> DataFrame:
     by_date = Window.partitionBy("table_name").orderBy("backup_date")
     snapshots = materialize(
         snapshot_health(backups)
-        .drop("stamp", "created_at")
+        .drop("stamp", "newest")
         .withColumn("row_change", F.col("row_count") - F.lag("row_count").over(by_date))
     )
     calendar = (
@@ -198,6 +204,25 @@ def audit_schedule(backups: BackupListing) -> DataFrame:
     )
 
 
+def plan_retention(backups: BackupListing, keep: Mapping[str, int]) -> DataFrame:
+    """`snapshot_health`, with the reasons that each snapshot is `kept_as`; empty if it can go.
+
+    `keep` says for how many of the most recent days, weeks or months the last sound snapshot
+    stays. The one created last stays too, whatever its state, since a restore would use it.
+    """
+    table, peers = Window.partitionBy("table_name"), ["table_name", "status"]
+    day = F.col("backup_date")
+    reasons = {"latest": F.col("newest") == F.min("newest").over(table)}
+    for unit, count in keep.items():
+        period = day if unit == "day" else F.trunc(day, unit)
+        is_recent = F.dense_rank().over(Window.partitionBy(*peers).orderBy(period.desc())) <= count
+        is_last = day == F.max(day).over(Window.partitionBy(*peers, period))
+        reasons[unit] = (F.col("status") == "ok") & is_recent & is_last
+    return snapshot_health(backups).select(
+        "table_name", "stamp", "objects", "row_count", "status", all_matches(reasons).alias("kept_as")
+    )
+
+
 def fingerprint_copies(backups: BackupListing, live: Mapping[Entity, DataFrame]) -> DataFrame:
     """The size and fingerprint of every snapshot and live table, and the first copy equal to it."""
     copies = union_all(_fingerprints(backups, entity, rows) for entity, rows in live.items())

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions import csv_fields
 from rosterlake.functions.columns import any_of, evaluated_once, first_match
-from rosterlake.model import EMPLOYEES, ENTITIES, INTEGER_COLUMNS, STACKED_COLUMNS, Entity
+from rosterlake.model import ENTITIES, INTEGER_COLUMNS, STACKED_COLUMNS, Entity
+from rosterlake.operators.joins import lookup
+from rosterlake.operators.multisets import overlap
 from rosterlake.runtime import materialize
 
 LOAD_ORDER = ("uploaded_at", "file_id")
@@ -63,7 +65,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def parse_uploads(uploads: Uploads) -> DataFrame:
     """`parse_lines` for every listed file whose name selects a schema."""
     routed = uploads.files.select("file_id", "uploaded_at", table_of_file().alias("table_name"))
-    return parse_lines(uploads.lines.join(routed.where(F.isnotnull("table_name")), "file_id"))
+    routed = routed.where(F.isnotnull("table_name"))
+    return parse_lines(lookup(uploads.lines, routed, "file_id", "inner"))
 
 
 def load_outcomes(uploads: Uploads) -> DataFrame:
@@ -117,7 +120,8 @@ def last_loads(loads: DataFrame) -> DataFrame:
 
 def loaded_rows(loads: DataFrame, lines: DataFrame) -> DataFrame:
     """The parsed rows of some loads, in the stacked layout, with the columns of their load."""
-    return parse_lines(lines.join(loads, "file_id")).select(*loads.columns, *STACKED_COLUMNS)
+    parsed = parse_lines(lookup(lines, loads, "file_id", "inner"))
+    return parsed.select(*loads.columns, *STACKED_COLUMNS)
 
 
 def load_impact(uploads: Uploads) -> DataFrame:
@@ -143,14 +147,9 @@ def load_impact(uploads: Uploads) -> DataFrame:
         )
         .where(F.isnotnull("file_id"))
         .groupBy("file_id", *STACKED_COLUMNS)
-        .agg(F.sum("is_old").alias("old"), F.sum(1 - F.col("is_old")).alias("new"))
-        .withColumn("kept", F.least("old", "new"))
+        .agg(F.sum("is_old").alias("old_copies"), F.sum(1 - F.col("is_old")).alias("new_copies"))
         .groupBy("file_id")
-        .agg(
-            F.sum("kept").alias("rows_kept"),
-            F.sum(F.col("new") - F.col("kept")).alias("rows_added"),
-            F.sum(F.col("old") - F.col("kept")).alias("rows_removed"),
-        )
+        .agg(*overlap())
     )
     return (
         loads.drop("next_file_id")

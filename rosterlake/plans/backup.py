@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import partial
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 
 BACKUP_ORDER = (DEPARTMENTS, EMPLOYEES, JOBS)
 
+# For how many days, weeks and months one snapshot of each is kept.
+RETENTION = MappingProxyType({"day": 7, "week": 4, "month": 12})
+
 # The day after the migration's last upload, for which the jobs over an input folder run.
 CUTOVER_DATE = date(2022, 2, 1)
 # The daily backup runs at eight; this is the first one of the migration's month.
@@ -125,7 +129,8 @@ def backup_all_tables(
     run_date: date = CUTOVER_DATE,
 ) -> DataFrame:
     """Run the daily backup of all three tables and return its manifest."""
-    return export_all(Inputs(spark, input_dir).live_tables(), BackupFolder(spark, output_dir), run_date)
+    tables = Inputs(spark, input_dir).live_tables()
+    return export_all(tables, BackupFolder(spark, output_dir), run_date)
 
 
 def backup_during_ingest(
@@ -141,7 +146,7 @@ def backup_during_ingest(
     """
     inputs = Inputs(spark, input_dir)
     warehouse = Warehouse(spark, output_dir).seed(inputs.live_tables())
-    backups = BackupFolder(spark, (warehouse.folder / "backups").path)
+    backups = BackupFolder.within(warehouse.folder)
     is_later = F.col("received_at") > timestamp_literal(moment)
 
     insert_requests(warehouse, inputs.requests().where(~is_later))
@@ -175,6 +180,13 @@ def backup_schedule_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return snapshots.audit_schedule(Inputs(spark, input_dir).backups())
 
 
+def backup_retention_plan(
+    spark: SparkSession, input_dir: str, keep: Mapping[str, int] = RETENTION
+) -> DataFrame:
+    """Tell which snapshots a day, week and month rotation keeps. Nothing is deleted."""
+    return snapshots.plan_retention(Inputs(spark, input_dir).backups(), keep)
+
+
 def backup_fingerprints(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import timestamp_literal
 from rosterlake.model import ENTITIES, STACKED_COLUMNS, Entity, unstack
-from rosterlake.operators import lineage, merge
+from rosterlake.operators import callers, lineage, merge
 from rosterlake.operators import requests as posted
 from rosterlake.runtime import in_parallel, spooled
 from rosterlake.sources.inputs import Inputs
@@ -166,6 +166,11 @@ def insert_rejects(spark: SparkSession, input_dir: str, output_dir: str | None =
     return log_rejects(Warehouse(spark, output_dir), judged)
 
 
+def insert_reject_causes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the rules that each caller's records break, to tell its owners what to fix first."""
+    return callers.broken_rules(Inputs(spark, input_dir).requests())
+
+
 def insert_responses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each request its status, with the true numbers of records inserted and rejected."""
     requests = Inputs(spark, input_dir).requests()

@@ -58,7 +58,9 @@ def impute_department(
 ) -> DataFrame:
     """Suggest a department for the hires that lack one, from their job and their hire time."""
     inputs = Inputs(spark, input_dir)
-    return suggest_departments(Warehouse(spark, output_dir), inputs.employees(), inputs.departments())
+    return suggest_departments(
+        Warehouse(spark, output_dir), inputs.employees(), inputs.departments()
+    )
 
 
 def forecast_department_hires(

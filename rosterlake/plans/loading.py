@@ -23,7 +23,7 @@ from rosterlake.operators.uploads import (
     parse_uploads,
     successful_loads,
 )
-from rosterlake.runtime import in_parallel, materialize, observed, spooled
+from rosterlake.runtime import in_parallel, observed, spooled
 from rosterlake.sources.folders import Folder
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.raw_files import read_lines
@@ -195,7 +195,7 @@ def reconcile_csv_to_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the employee ids whose live rows differ from the last extract that loaded."""
     inputs = Inputs(spark, input_dir)
     uploads = inputs.uploads().aimed_at(EMPLOYEES)
-    last = materialize(last_loads(successful_loads(load_outcomes(uploads))))
+    last = last_loads(successful_loads(load_outcomes(uploads)))
     extract = unstack(loaded_rows(last, uploads.lines), EMPLOYEES)
     return quality.reconcile(extract, inputs.employees())
 

@@ -50,7 +50,7 @@ def migration_end_to_end(
 ) -> DataFrame:
     """Run the whole migration into an empty warehouse, and return both reports."""
     warehouse = Warehouse(spark, output_dir).with_own_database()
-    backups = BackupFolder(spark, (warehouse.folder / "backups").path)
+    backups = BackupFolder.within(warehouse.folder)
     return migrate(warehouse, Inputs(spark, input_dir), backups, backup.CUTOVER_DATE)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import is_iso_datetime, is_utc_form
 from rosterlake.model import EMPLOYEES, Entity, stack, union_all
-from rosterlake.operators import identity, multisets, quality
+from rosterlake.operators import identity, quality
+from rosterlake.operators.joins import lookup
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
@@ -39,14 +40,23 @@ def deduplicate(warehouse: Warehouse) -> None:
 
 
 def repair_times(warehouse: Warehouse, employees: DataFrame) -> list[DataFrame]:
-    """Write `repaired_employees` with every time in the UTC form, and `invalid_times`."""
-    rows = quality.with_normalized_time(employees).withColumnsRenamed(
-        {"datetime": "original_datetime", "normalized": "datetime"}
-    )
-    rows = rows.select(*EMPLOYEES.columns, "original_datetime", "status")
+    """Write `repaired_employees` with every time in the UTC form, and `invalid_times`.
+
+    A time that is rewritten or invalid is kept as `original_datetime`.
+    """
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        original = F.when(F.col("status") != "unchanged", F.col("datetime"))
+        changes = {"original_datetime": original, "datetime": F.col("normalized")}
+        return quality.with_normalized_time(rows).withColumns(changes).drop("normalized")
+
+    suspects = employees.where(~is_utc_form(F.col("datetime")))
     is_invalid = F.col("status") == "invalid"
     return warehouse.save_all(
-        {"repaired_employees": rows.where(~is_invalid), "invalid_times": rows.where(is_invalid)}
+        {
+            "repaired_employees": repaired(employees).where(~is_invalid),
+            "invalid_times": repaired(suspects).where(is_invalid),
+        }
     )
 
 
@@ -55,8 +65,7 @@ def conform_jobs(warehouse: Warehouse, employees: DataFrame, jobs: DataFrame) ->
     mapping = warehouse.save("job_id_mapping", quality.surviving_job_ids(jobs))
     survivors = mapping.where("old_job_id = job_id").selectExpr("job_id AS id", "job")
     repointed = (
-        employees.withColumnRenamed("job_id", "old_job_id")
-        .join(mapping, "old_job_id", "left")
+        lookup(employees.withColumnRenamed("job_id", "old_job_id"), mapping, "old_job_id")
         .withColumn("job_id", F.coalesce("job_id", "old_job_id"))
         .select(*EMPLOYEES.columns, "old_job_id")
     )
@@ -67,7 +76,8 @@ def validate_loaded_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the insert rules to rows that came in unchecked by file, and quarantine failures."""
-    return quarantine_invalid_rows(Warehouse(spark, output_dir), Inputs(spark, input_dir).live_tables())
+    tables = Inputs(spark, input_dir).live_tables()
+    return quarantine_invalid_rows(Warehouse(spark, output_dir), tables)
 
 
 def iso_datetime_check(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -114,8 +124,8 @@ def normalize_datetimes(
 ) -> DataFrame:
     """Rewrite valid ISO hire times in the UTC form, so that the reports stop losing those hires."""
     outputs = repair_times(Warehouse(spark, output_dir), Inputs(spark, input_dir).employees())
-    rows = union_all(outputs).withColumnsRenamed(
-        {"datetime": "normalized", "original_datetime": "datetime"}
+    rows = union_all(outputs).withColumns(
+        {"normalized": F.col("datetime"), "datetime": F.coalesce("original_datetime", "datetime")}
     )
     return rows.select(*EMPLOYEES.columns, "normalized", "status")
 

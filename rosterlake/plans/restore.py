@@ -12,9 +12,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import EMPLOYEES, TABLE_NAMES, Entity, entity_named, union_all
+from rosterlake.model import EMPLOYEES, ENTITIES, TABLE_NAMES, Entity, entity_named, union_all
 from rosterlake.operators import merge, multisets, snapshots
-from rosterlake.runtime import in_parallel, observed, spooled
+from rosterlake.operators.joins import lookup
+from rosterlake.operators.requests import distinct_requests
+from rosterlake.plans import backup, inserting
+from rosterlake.runtime import in_parallel, spooled
 from rosterlake.sources.archives import decode_archives
 from rosterlake.sources.backups import BackupFolder, BackupSource, date_stamp
 from rosterlake.sources.inputs import Inputs
@@ -64,15 +67,26 @@ def restore_table(
     elif mode == "replace":
         rows = table.replace(snapshot.rows, batch)
     elif mode == "missing":
-        completed = merge.add_missing_ids(table.read(), snapshot.rows)
-        completed, counted = observed(completed, added=F.count_if("is_restored"))
-        rows = counted.get["added"] if table.replace(completed, batch) else 0
+        rows = table.append(merge.lost_rows(table.read(), snapshot.rows), batch)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     log.info("restored %d rows of %s from snapshot %s", rows, table_name, snapshot.stamp)
     return Restored(table_name, snapshot.stamp, rows)
 
 
+def preview(live: DataFrame, entity: Entity, backups: BackupSource) -> DataFrame:
+    """What restoring the latest snapshot would do to a table; no row if there is no snapshot.
+
+    Either mode brings back `rows_regained`. An append also repeats `rows_doubled`, and a
+    replacement discards `rows_lost`.
+    """
+    snapshot = backups.latest(entity)
+    effects = multisets.count_copies(live, snapshot.rows if snapshot else live)
+    effects = effects.agg(*multisets.overlap()).toDF("rows_doubled", "rows_regained", "rows_lost")
+    stamp = F.lit(snapshot and snapshot.stamp).cast("string").alias("stamp")
+    return effects.select(F.lit(entity.name).alias("table_name"), stamp, "*").dropna(subset="stamp")
+
+
 def roll_back(
     warehouse: Warehouse,
     backups: BackupSource,
@@ -101,6 +115,18 @@ def restore_changes(
     return Restored(table_name, stamp, table.replace(multisets.apply_difference(base, changes)))
 
 
+def recover(
+    warehouse: Warehouse, backups: BackupFolder, run_date: date, requests: DataFrame
+) -> None:
+    """Fill a new warehouse from a date's `export_cut`, then apply the requests that it lacks."""
+    stamp = date_stamp(run_date)
+    covered = backups.covered_requests(stamp)
+    if not covered.batches():
+        raise FileNotFoundError(f"{backups.folder.path} has no consistent backup of {stamp}")
+    warehouse.seed({entity: backups.rows(entity, stamp) for entity in ENTITIES})
+    inserting.insert_requests(warehouse, covered.lacking(distinct_requests(requests), "request_id"))
+
+
 def restore_archives(
     warehouse: Warehouse, files: DataFrame, entity: Entity = EMPLOYEES
 ) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +137,7 @@ def restore_archives(
     with spooled(decode_archives(files, entity)) as decoded:
         damaged = decoded.dropna(subset="damage").groupBy("object_name")
         damaged = warehouse.save("damaged_archives", damaged.agg(F.min("damage").alias("damage")))
-        sound = decoded.drop("damage").join(damaged, "object_name", "left_anti")
+        sound = lookup(decoded.drop("damage"), damaged, "object_name", "left_anti")
         return warehouse.save(f"archived_{entity.name}", sound), damaged
 
 
@@ -146,7 +172,29 @@ def restore_missing_rows(
     inputs = Inputs(spark, input_dir)
     warehouse = Warehouse(spark, output_dir).seed({EMPLOYEES: inputs.employees()})
     restore_table(warehouse, inputs.backups(), EMPLOYEES.name, mode="missing")
-    return warehouse.live(EMPLOYEES).read("is_restored boolean")
+    return warehouse.live(EMPLOYEES).read("is_restored boolean").fillna({"is_restored": False})
+
+
+def restore_preview(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the rows that restoring each table would double, regain or lose, before doing so."""
+    inputs = Inputs(spark, input_dir)
+    tables, backups = inputs.live_tables(), inputs.backups()
+    previews = [partial(preview, rows, entity, backups) for entity, rows in tables.items()]
+    return union_all(in_parallel(spark, previews))
+
+
+def restore_incremental(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = backup.CUTOVER_DATE,
+) -> DataFrame:
+    """Rehearse a recovery of the employees from the latest snapshot and an incremental backup."""
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    backups = BackupFolder.within(warehouse.folder)
+    backup.export_changes(inputs.employees(), EMPLOYEES, inputs.backups(), backups, run_date)
+    restore_changes(warehouse, EMPLOYEES.name, inputs.backups(), backups, run_date)
+    return warehouse.live(EMPLOYEES).read()
 
 
 def restore_request_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:

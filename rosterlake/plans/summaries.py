@@ -16,7 +16,9 @@ def approx_distinct_employees(
 ) -> DataFrame:
     """Estimate how many employees each department has ever had, from stored per-object sketches."""
     summaries = sketches.sketch_ids(Inputs(spark, input_dir).read("backup_employees"))
-    return sketches.estimate_distinct_ids(Warehouse(spark, output_dir).save("id_sketches", summaries))
+    return sketches.estimate_distinct_ids(
+        Warehouse(spark, output_dir).save("id_sketches", summaries)
+    )
 
 
 def approx_reporting_lag(spark: SparkSession, input_dir: str) -> DataFrame:

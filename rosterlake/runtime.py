@@ -72,6 +72,16 @@ def spooled(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[Data
         yield _write_and_reread(rows, folder / "rows")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size for some rows is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that are filled in by the next action on the returned rows."""
     observation = Observation()

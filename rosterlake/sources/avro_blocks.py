@@ -77,7 +77,9 @@ def split_container(content: bytes, wanted: dict[str, str]) -> list[dict[str, An
         count, data = cursor.count(), cursor.sized()
         if cursor.take(_SYNC_BYTES) != sync:
             raise ValueError("wrong sync marker")
-        blocks.append({"schema": schema, "codec": codec, "first": first, "count": count, "data": data})
+        blocks.append(
+            {"schema": schema, "codec": codec, "first": first, "count": count, "data": data}
+        )
         first += count
     return blocks
 
@@ -85,7 +87,9 @@ def split_container(content: bytes, wanted: dict[str, str]) -> list[dict[str, An
 def decode_block(block: dict[str, Any], wanted: dict[str, str]) -> list[dict[str, Any]]:
     """The wanted fields of a block's records, and each record's `record_no` in its file."""
     data = block["data"]
-    cursor = _Cursor(zlib.decompress(data, -zlib.MAX_WBITS) if block["codec"] == "deflate" else data)
+    cursor = _Cursor(
+        zlib.decompress(data, -zlib.MAX_WBITS) if block["codec"] == "deflate" else data
+    )
     schema = json.loads(block["schema"])
     named = dict(_named_types(schema))
     records = []

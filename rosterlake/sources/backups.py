@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import as_utc
 from rosterlake.model import Entity
+from rosterlake.operators.joins import lookup
 from rosterlake.operators.snapshots import Snapshot, latest_snapshot, parse_shard_names
 from rosterlake.runtime import scratch_folder
 from rosterlake.sources.folders import Folder
@@ -52,6 +53,11 @@ class BackupFolder:
         self.folder = Folder(spark, root) if root else scratch_folder(spark, "backups")
         self.file_format = file_format
 
+    @classmethod
+    def within(cls, folder: Folder) -> BackupFolder:
+        """The backups that a job keeps beside its other outputs."""
+        return cls(folder.spark, (folder / "backups").path)
+
     def snapshot(self, entity: Entity, stamp: str) -> Table:
         return Table(self.folder / entity.name / f"{entity.name}_{stamp}", None, self.file_format)
 
@@ -108,7 +114,7 @@ class FlatBackupFolder:
             return None
         stamp, shards = found
         rows = self.rows(entity, stamp).withColumn("uri", F.col("_metadata.file_path"))
-        return Snapshot(stamp, rows.join(shards, "uri", "left_semi").drop("uri"))
+        return Snapshot(stamp, lookup(rows, shards.select("uri"), "uri", "left_semi").drop("uri"))
 
     def rows(self, entity: Entity, stamp: str) -> DataFrame:
         pattern = f"{self.folder.pattern}/{entity.name}/{entity.name}_{stamp}_[0-9]*.avro"

@@ -24,7 +24,9 @@ def quarterly_report(warehouse: Warehouse) -> Table:
 
 
 def above_average_report(warehouse: Warehouse) -> Table:
-    return warehouse.table("departments_above_average", "id bigint, department string, hired bigint")
+    return warehouse.table(
+        "departments_above_average", "id bigint, department string, hired bigint"
+    )
 
 
 def start_quarterly_report(

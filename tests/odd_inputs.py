@@ -98,7 +98,8 @@ ODD_INPUTS = {
     "hired_employees": _EMPLOYEES,
     "departments": [(1, "Sales"), (2, "Eng"), (3, "Eng"), (5, "Ops"), (5, "Ops"), (5, "ops")]
     + [(4, ""), (6, None), (7, "Unused"), (None, "No Id"), (None, None)],
-    "jobs": [(1, "Dev"), (2, " DEV "), (3, "Lead"), (3, "Chief"), (4, None), (5, " "), (None, "Dev")],
+    "jobs": [(1, "Dev"), (2, " DEV "), (3, "Lead"), (3, "Chief"), (4, None), (5, " ")]
+    + [(None, "Dev")],
     "upload_files": list(_FILES),
     "upload_lines": [
         (file[0], number, line)
@@ -114,7 +115,8 @@ ODD_INPUTS = {
         (number, table, at(seconds))
         for number, (table, seconds) in enumerate(
             [("hired_employees", seconds) for seconds in (-1, 0, DAY, 5 * DAY, 8 * DAY, 8 * DAY)]
-            + [(table, 9 * DAY) for table in (None, "", "departments", "jobs", "hired_employees_old")]
+            + [(table, 9 * DAY) for table in (None, "", "jobs", "hired_employees_old")]
+            + [("departments", 0)]
         )
     ],
     "archive_files": [

@@ -51,8 +51,8 @@ def employee(employee_id: int | None, name: str | None = "Ada", **changes) -> tu
 
 def record(employee_id: object, **changes) -> dict:
     """A posted employee record."""
-    usual = {"id": employee_id, "name": "Ada", "datetime": HIRED_AT, "department_id": 1, "job_id": 1}
-    return usual | changes
+    usual = {"name": "Ada", "datetime": HIRED_AT, "department_id": 1, "job_id": 1}
+    return {"id": employee_id} | usual | changes
 
 
 def request(request_id: int, seconds: float = 0, caller: str | None = "hr", **lists) -> tuple:

@@ -47,8 +47,9 @@ def test_fields_are_matched_by_name_and_others_are_skipped(spark, tmp_path):
 def test_a_file_that_is_damaged_anywhere_gives_no_records(spark, tmp_path):
     header, one_block = container(), container([employee(1)])
     whole = container([employee(1)], [employee(2)])
+    cuts = set(range(len(whole))) - {len(header), len(one_block)}
     files = {
-        **{f"cut at {n}": whole[:n] for n in range(len(whole)) if whole[:n] not in (header, one_block)},
+        **{f"cut at {size}": whole[:size] for size in cuts},
         "magic": b"Obj\x02" + whole[4:],
         "last sync": whole[:-1] + b"?",
         "codec": container(codec="snappy"),

@@ -23,7 +23,9 @@ def test_a_day_of_loading_inserting_backing_up_and_restoring(spark, run, tmp_pat
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "departments.csv").write_text("1;Sales\n")
     (tmp_path / "jobs.csv").write_text("1;Dev\n2;Lead\n")
-    (tmp_path / "body.json").write_text(json.dumps({"employees": [record(1), record("x")]}, indent=1))
+    (tmp_path / "body.json").write_text(
+        json.dumps({"employees": [record(1), record("x")]}, indent=1)
+    )
 
     assert run("setup @hr --database cli_hr") == (0, "cli_hr is set up\n")
     assert run("load @hr @ jobs.csv jobs --database cli_hr") == (0, "loaded 2 rows into jobs\n")

@@ -6,17 +6,17 @@ from datetime import datetime, timezone
 from rosterlake.functions.datetimes import is_iso_datetime, is_utc_form, to_utc_form
 from tests.support import evaluate
 
-DATES = [
-    *("2021-11-07", "20211107", "2020-02-29", "2021-02-29", "1900-02-29", "2021-13-01", "20210431"),
-    *("2021-W45-7", "2021W457", "2021-W45", "2021W45", "2020-W53-7", "2021-W53-1", "2021-W00-1"),
-    *("0001-01-01", "0000-12-31", "9999-12-31", "9999-W52-5", "9999-W52-6", "2021-W10-8", "2021-1107"),
-]
-TIMES = ["00", "02:30", "0230", "23:59:59", "235959", "02:30:00.5", "023000,25", "02:60", "23:59:60"]
-OFFSETS = ["", "Z", "z", "+05", "-0530", "+05:30", "-23:59:59", "+01:00:00.5", "-01:00:00.75", "+24"]
+DATES = """
+    2021-11-07 20211107 2021-1107 2020-02-29 2021-02-29 1900-02-29 2021-13-01 20210431
+    2021-W45-7 2021W457 2021-W45 2021W45 2020-W53-7 2021-W53-1 2021-W00-1 2021-W10-8
+    0001-01-01 0000-12-31 9999-12-31 9999-W52-5 9999-W52-6
+""".split()
+TIMES = "00 02:30 0230 23:59:59 235959 02:30:00.5 023000,25 02:60 23:59:60".split()
+OFFSETS = ["", *"Z z +05 -0530 +05:30 -23:59:59 +01:00:00.5 -01:00:00.75 +24".split()]
 
 
 def by_python(text: str) -> tuple[bool, str | None]:
-    """Whether the standard library reads a text, and the instant if it is within years 1 to 9999."""
+    """Whether the standard library reads a text, and its instant if within years 1 to 9999."""
     try:
         parsed = datetime.fromisoformat(text.replace("Z", "+00:00"))
         instant = parsed.astimezone(timezone.utc) if parsed.tzinfo else parsed
@@ -42,7 +42,8 @@ def test_any_single_character_separates_date_and_time():
 
 def test_near_misses_are_invalid():
     texts = ["", " 2021-11-07", "2021-11-07\n", "2021-11-07T", "2021-11-7", "２０２１-11-07"]
-    texts += [f"2021-11-07T{time}" for time in ("24:00:00Z", "02:4800", "02:48.5", "02:48:42.", "02ZZ")]
+    times = ["24:00:00Z", "02:4800", "02:48.5", "02:48:42.", "02ZZ"]
+    texts += [f"2021-11-07T{time}" for time in times]
 
     assert set(evaluate(is_iso_datetime, texts).values()) == {False}
     assert set(evaluate(to_utc_form, texts).values()) == {None}
@@ -61,7 +62,9 @@ def test_fractions_are_cut_only_after_conversion():
 
 def test_reports_read_only_real_times_in_the_utc_form():
     readable = ["2020-02-29T23:59:59Z", "0001-01-01T00:00:00Z", "2021-03-14T02:30:00Z"]
-    others = ["2021-02-29T00:00:00Z", "0000-01-01T00:00:00Z", "2021-01-01T00:00:00Z\n", "2021-01-01"]
+    others = [
+        "2021-02-29T00:00:00Z", "0000-01-01T00:00:00Z", "2021-01-01T00:00:00Z\n", "2021-01-01"
+    ]
 
     verdicts = evaluate(is_utc_form, readable + others)
 

@@ -16,7 +16,9 @@ def edit_distance(first: str, second: str) -> int:
     for row, left in enumerate(first, 1):
         previous, costs = costs, [row]
         for column, right in enumerate(second):
-            costs.append(min(previous[column] + (left != right), previous[column + 1] + 1, costs[-1] + 1))
+            costs.append(
+                min(previous[column] + (left != right), previous[column + 1] + 1, costs[-1] + 1)
+            )
     return costs[-1]
 
 
@@ -37,7 +39,9 @@ def test_folding_touches_only_spaces_and_case():
 def test_near_duplicates_agree_with_comparing_all_pairs():
     draw = random.Random(2)
     names = ["".join(draw.choices("ab😀", k=draw.randint(1, 7))) for _ in range(250)]
-    rows = [employee(draw.randrange(200), name, department_id=draw.choice([1, 2])) for name in names]
+    rows = [
+        employee(draw.randrange(200), name, department_id=draw.choice([1, 2])) for name in names
+    ]
     expected: dict[tuple, int] = {}
     for first, second in itertools.permutations(rows, 2):
         if first[0] < second[0] and first[3] == second[3]:

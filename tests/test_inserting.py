@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from rosterlake.model import EMPLOYEES, JOBS
-from rosterlake.plans import inserting
+from rosterlake.plans import backup, inserting, restore
+from rosterlake.sources.backups import BackupFolder
+from rosterlake.sources.warehouse import Warehouse
 from tests.support import (
     Interrupted,
     bag,
@@ -43,7 +47,9 @@ def test_a_request_sent_again_gets_its_response_but_is_not_applied_again(warehou
 
     responses = inserting.insert_requests(warehouse, log(2, 3))
 
-    assert bag(responses.select("request_id", "status", "inserted")) == bag([(2, 207, 3), (3, 207, 3)])
+    assert bag(responses.select("request_id", "status", "inserted")) == bag(
+        [(2, 207, 3), (3, 207, 3)]
+    )
     assert_applied_once(warehouse, 1, 2, 3)
 
 
@@ -67,6 +73,19 @@ def test_a_cut_leaves_out_a_request_that_reached_only_some_tables(warehouse):
     assert_applied_once(warehouse, 1, 2, 3)
 
 
+def test_a_lost_warehouse_is_recovered_from_a_cut_and_the_request_log(spark, warehouse):
+    backups, run_date, recovered = BackupFolder(spark), date(2024, 1, 1), Warehouse(spark)
+    inserting.insert_requests(warehouse, log(1, 3))
+    backup.export_cut(inserting.consistent_cut(warehouse), backups, run_date)
+    inserting.insert_requests(warehouse, log(2, 4))
+
+    restore.recover(recovered, backups, run_date, log(1, 1, 2, 2, 3, 4))
+
+    assert bag(recovered.stacked()) == bag(warehouse.stacked())
+    with pytest.raises(FileNotFoundError, match="no consistent backup"):
+        restore.recover(recovered, backups, date(2024, 1, 2), log())
+
+
 def test_an_interrupted_upsert_leaves_each_table_wholly_old_or_wholly_new(warehouse):
     old = {EMPLOYEES: [employee(1, "Old")] * 2, JOBS: [(1, "Old"), (None, "Kept")]}
     new = {EMPLOYEES: [employee(1)], JOBS: [(1, "Dev"), (None, "Kept")]}

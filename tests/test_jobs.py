@@ -20,7 +20,6 @@ PER_RUN = {
     "csv_merge_load": "action",
     "dedupe_employees": "row_count",
     "insert_upsert_tables": "action",
-    "restore_missing_rows": "is_restored",
 }
 
 

@@ -3,23 +3,32 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake.operators import joins
-from tests.support import at, bag, frame
+from tests.support import at, bag, frame, plan_of, settings
+
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="module")
 def timeline() -> tuple[list[tuple], list[tuple]]:
     """Rows and events with ties, null keys, and times on either side of a minute's edge."""
     draw = random.Random(1)
-    times = [at(minute * 60 + nudge) for minute in (-9, 0, 1, 2, 999) for nudge in (-1e-6, 0, 1e-6, 30)]
+    times = [
+        at(minute * 60 + nudge) for minute in (-9, 0, 1, 2, 999) for nudge in (-1e-6, 0, 1e-6, 30)
+    ]
     rows = [(draw.choice([1, 2, 3, None]), draw.choice(times)) for _ in range(200)]
     events = [(draw.choice([1, 1, 2, None]), draw.choice(times), number) for number in range(30)]
     return rows, events
 
 
 def joined(join, rows: list[tuple], events: list[tuple]):
-    asked, happened = frame("k int, t timestamp_ntz", rows), frame("k int, t timestamp_ntz, n int", events)
+    asked = frame("k int, t timestamp_ntz", rows)
+    happened = frame("k int, t timestamp_ntz, n int", events)
     return bag(join(asked, happened, "k", "t", "t"))
 
 
@@ -30,7 +39,9 @@ def test_first_event_after_agrees_with_a_full_search(timeline):
         later = [(t, n) for k, t, n in events if key and k == key and t > time]
         return min(later, default=None)
 
-    assert joined(joins.first_event_after, rows, events) == bag((*row, search(*row)) for row in rows)
+    assert joined(joins.first_event_after, rows, events) == bag(
+        (*row, search(*row)) for row in rows
+    )
 
 
 def test_last_event_until_agrees_with_a_full_search(timeline):
@@ -41,3 +52,30 @@ def test_last_event_until_agrees_with_a_full_search(timeline):
         return max(earlier, key=lambda event: (event[0], -event[1]), default=None)
 
     assert joined(joins.last_event_until, rows, events) == bag((*row, search(*row)) for row in rows)
+
+
+def test_a_small_table_is_looked_up_without_shuffling_the_rows(spark):
+    plan = plan_of(joins.lookup(spark.range(1000), frame("id bigint, v int", [(1, 1)]), "id"))
+
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS k"
+    rows = spark.range(400).selectExpr("id % 9 AS n", key)
+    table = frame("k bigint, v string", [(7, "a"), (7, "b"), (11, "c"), (None, "d"), (999, "e")])
+
+    with settings(NO_BROADCASTS):
+        assert bag(joins.lookup(rows, table, "k", how)) == bag(rows.join(table, "k", how))
+
+
+def test_a_salted_lookup_spreads_even_exact_copies_over_many_tasks(spark):
+    rows = spark.range(0, 90_000, 1, 64).selectExpr("if(id % 3 = 0, 7, id) AS id")
+
+    with settings(NO_BROADCASTS | {"spark.sql.shuffle.partitions": "32"}):
+        joined = joins.lookup(rows, spark.range(90_000).withColumn("v", F.lit(1)), "id")
+        per_task = dict(joined.groupBy(F.spark_partition_id()).sum("v").collect())
+
+    assert sum(per_task.values()) == 90_000
+    assert max(per_task.values()) < 15_000

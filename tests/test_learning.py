@@ -26,11 +26,12 @@ def people(count: int, seed: int, first_id: int = 0) -> list[tuple]:
         return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(5, 8))).title()
 
     def hired_at() -> str:
-        return f"{(datetime(2020, 1, 1) + timedelta(seconds=draw.randrange(6 * 10**7))).isoformat()}Z"
+        moment = datetime(2020, 1, 1) + timedelta(seconds=draw.randrange(6 * 10**7))
+        return f"{moment.isoformat()}Z"
 
     return [
-        (first_id + number, f"{word()} {word()}", hired_at(), number % 5, number % 5 * 2 + number % 2)
-        for number in range(count)
+        (first_id + n, f"{word()} {word()}", hired_at(), n % 5, n % 5 * 2 + n % 2)
+        for n in range(count)
     ]
 
 
@@ -38,16 +39,19 @@ def test_suggested_departments_are_about_as_accurate_as_the_baseline(spark, samp
     ((test_rows, baseline),) = ask_duckdb(
         sample_dir,
         """
-        WITH labelled AS (SELECT DISTINCT * FROM hires WHERE department_id IN (SELECT id FROM departments)),
-        counts AS (
+        WITH labelled AS (
+            SELECT DISTINCT * FROM hires WHERE department_id IN (SELECT id FROM departments)
+        ), counts AS (
             SELECT grouping(job_id) AS overall, job_id, department_id, count(*) AS n
             FROM labelled WHERE year < 2021 GROUP BY department_id, ROLLUP (job_id)
         ), best AS (
             SELECT overall, job_id, first(department_id ORDER BY n DESC, department_id) AS guess
             FROM counts GROUP BY ALL
         )
-        SELECT count(*), avg((department_id = coalesce(guess, (SELECT guess FROM best WHERE overall)))::INT)
-        FROM labelled LEFT JOIN best ON NOT overall AND best.job_id IS NOT DISTINCT FROM labelled.job_id
+        SELECT count(*),
+               avg((department_id = coalesce(guess, (SELECT guess FROM best WHERE overall)))::INT)
+        FROM labelled
+        LEFT JOIN best ON NOT overall AND best.job_id IS NOT DISTINCT FROM labelled.job_id
         WHERE year >= 2021
         """,
     )
@@ -86,7 +90,9 @@ def test_the_forecast_beats_repeating_last_year(spark, sample_dir, warehouse):
     rows = learning.forecast_department_hires(spark, sample_dir, warehouse.folder.path).collect()
 
     assert bag(row[:4] for row in rows) == bag(counts)
-    errors = [sum(abs(row[guess] - row.actual) for row in rows) for guess in ("forecast", "baseline")]
+    errors = [
+        sum(abs(row[guess] - row.actual) for row in rows) for guess in ("forecast", "baseline")
+    ]
     assert errors[0] <= 0.9 * errors[1]
     assert list(warehouse.table("forecast_errors").read().first()) == pytest.approx(errors)
 
@@ -105,7 +111,8 @@ def test_the_forecast_does_not_see_its_own_year(spark, small_dir):
 def test_every_department_is_nearest_to_the_centre_of_its_own_family(spark, sample_dir):
     counts = ask_duckdb(
         sample_dir,
-        "SELECT department_id, dense_rank() OVER (ORDER BY job_id) - 1, count(*) FROM hired_employees "
+        "SELECT department_id, dense_rank() OVER (ORDER BY job_id) - 1, count(*) "
+        "FROM hired_employees "
         "WHERE department_id IN (SELECT id FROM departments) AND job_id IN (SELECT id FROM jobs) "
         "GROUP BY department_id, job_id",
     )
@@ -119,11 +126,17 @@ def test_every_department_is_nearest_to_the_centre_of_its_own_family(spark, samp
     families = defaultdict(list)
     for row in rows:
         families[row.cluster_id].append(row.department_id)
-    centres = {name: np.mean([profiles[n] for n in each], axis=0) for name, each in families.items()}
-    assert {row.department_id: row.hires for row in rows} == {n: each.sum() for n, each in hired.items()}
+    centres = {
+        name: np.mean([profiles[n] for n in each], axis=0) for name, each in families.items()
+    }
+    assert {row.department_id: row.hires for row in rows} == {
+        n: each.sum() for n, each in hired.items()
+    }
     assert len(families) == 6 and all(name == min(each) for name, each in families.items())
     for row in rows:
-        distances = {n: np.linalg.norm(profiles[row.department_id] - each) for n, each in centres.items()}
+        distances = {
+            n: np.linalg.norm(profiles[row.department_id] - each) for n, each in centres.items()
+        }
         assert row.distance == pytest.approx(distances[row.cluster_id], abs=1e-7)
         assert row.distance <= min(distances.values()) + 1e-6
 
@@ -155,9 +168,12 @@ def test_linkage_finds_people_posted_again_and_leaves_strangers_alone(warehouse)
 
     links = learning.link_posted_employees(warehouse, posted, frame("hired_employees", live * 2))
 
-    assert bag(links.select("posted_id", "live_id")) == bag((row[0], row[0] - 5000) for row in again)
+    assert bag(links.select("posted_id", "live_id")) == bag(
+        (row[0], row[0] - 5000) for row in again
+    )
     weights = {row[:2]: row.weight for row in warehouse.table("linkage_weights").read().collect()}
-    assert weights["name", "equal"] > weights["department", "equal"] > 0 > weights["job", "different"]
+    assert weights["name", "equal"] > weights["department", "equal"] > 0
+    assert weights["job", "different"] < 0
 
 
 def test_planted_oddities_score_above_all_ordinary_rows(spark, tmp_path):

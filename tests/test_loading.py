@@ -36,7 +36,9 @@ def fields_by_hand(line: str) -> list[str | None] | None:
 def test_every_short_line_splits_as_it_does_by_hand():
     lines = ["".join(line) for size in range(8) for line in itertools.product(';"\\', repeat=size)]
 
-    split = evaluate(lambda line: F.transform(csv_fields.split_fields(line), csv_fields.field_text), lines)
+    split = evaluate(
+        lambda line: F.transform(csv_fields.split_fields(line), csv_fields.field_text), lines
+    )
 
     assert split == {line: fields_by_hand(line) for line in lines}
 
@@ -103,12 +105,14 @@ def test_a_merge_quarantines_bad_lines_and_lines_without_an_id(spark, warehouse,
         tmp_path,
         hired_employees=[employee(1), employee(1), employee(2)],
         upload_files=[(7, "hired_employees.csv", "hired_employees", at(0))],
-        upload_lines=[(7, 1, "1;First;;;"), (7, 2, "1;Last;;;"), (7, 3, ";Nobody;;;"), (7, 4, "2;")],
+        upload_lines=[(7, 1, "1;Old;;;"), (7, 2, "1;Last;;;"), (7, 3, ";Nobody;;;"), (7, 4, "2;")],
     )
 
     merged = loading.csv_merge_load(spark, inputs, warehouse.folder.path)
 
-    assert bag(merged.select("id", "name", "action")) == bag([(1, "Last", "updated"), (2, "Ada", "kept")])
+    assert bag(merged.select("id", "name", "action")) == bag(
+        [(1, "Last", "updated"), (2, "Ada", "kept")]
+    )
     quarantine = warehouse.table("hired_employees_merge_quarantine").read()
     assert bag(quarantine) == bag([(7, 3, ";Nobody;;;", "no_id"), (7, 4, "2;", "shape")])
 
@@ -134,7 +138,9 @@ def test_a_watched_folder_keeps_each_table_at_its_newest_good_file(warehouse, tm
             os.utime(uploads / name, (modified, modified))
         ingest.start_csv_folder_loads(warehouse, str(uploads)).awaitTermination()
 
-    arrive(("jobs [2].csv", "2;New", 2_000_000), ("departments.csv", "1;Sales", 1), ("x.csv", "1;X", 1))
+    arrive(
+        ("jobs [2].csv", "2;New", 2_000_000), ("departments.csv", "1;Sales", 1), ("x.csv", "1;X", 1)
+    )
     arrive(("jobs-1.csv", "1;Late", 1), ("jobs-3.csv", "3;Good\nthree;Bad", 3_000_000))
 
     assert warehouse.live(JOBS).read().collect() == [(2, "New")]

@@ -15,7 +15,7 @@ def test_a_migration_that_is_stopped_again_and_again_applies_everything_once(
 
     assert_matches_sql(reports, "migration_end_to_end", small_dir)
     employees = warehouse.live(EMPLOYEES)
-    snapshot = BackupFolder(spark, (warehouse.folder / "backups").path).latest(EMPLOYEES)
+    snapshot = BackupFolder.within(warehouse.folder).latest(EMPLOYEES)
     assert list(employees.batches()) == ["restore-20220201"]
     assert bag(employees.read()) == bag(snapshot.rows)
     [(rejects,)] = ask_duckdb(small_dir, "SELECT count(errors) FROM judged_records")

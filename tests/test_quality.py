@@ -27,7 +27,9 @@ def test_clean_and_quarantined_rows_make_up_the_input(spark, inputs, warehouse):
 
 
 def test_kept_and_removed_rows_make_up_the_input_despite_interruptions(spark, inputs, warehouse):
-    kept = despite_interruptions(lambda: quality.dedupe_employees(spark, inputs, warehouse.folder.path))
+    kept = despite_interruptions(
+        lambda: quality.dedupe_employees(spark, inputs, warehouse.folder.path)
+    )
 
     removed = Counter()
     for *row, copies in warehouse.table("removed_employees").read().collect():

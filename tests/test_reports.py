@@ -89,7 +89,7 @@ def test_strict_mode_accepts_null_times():
 def test_strict_mode_fails_on_an_unreadable_time_in_any_row(spark, tmp_path, job):
     unreadable = employee(20, datetime="2019-11-07", department_id=None, job_id=None)
     inputs = deliver(
-        tmp_path, hired_employees=[*HIRES, unreadable], departments=[(1, "Sales")], jobs=[(1, "Dev")]
+        tmp_path, hired_employees=[*HIRES, unreadable], departments=[(1, "Ops")], jobs=[(1, "Dev")]
     )
 
     assert job(spark, inputs).collect()
@@ -113,7 +113,9 @@ def test_views_follow_later_writes_and_survive_a_second_setup(spark, warehouse):
     warehouse = warehouse.with_own_database()
 
     def read_views() -> tuple[list, ...]:
-        return tuple(spark.table(f"{warehouse.database}.{name}").collect() for name in dataset.VIEWS)
+        return tuple(
+            spark.table(f"{warehouse.database}.{name}").collect() for name in dataset.VIEWS
+        )
 
     dataset.set_up(warehouse)
     assert read_views() == ([], [])
@@ -142,7 +144,9 @@ def test_one_year_of_hire_details_is_republished_alone(warehouse):
 
 def test_an_interrupted_refresh_counts_no_month_twice(spark, tmp_path):
     backdated = record(2, datetime="2020-12-01T00:00:00Z")
-    log = [request(month, month * 32 * 86_400, employees=[record(1), backdated]) for month in range(3)]
+    log = [
+        request(month, month * 32 * 86_400, employees=[record(1), backdated]) for month in range(3)
+    ]
     inputs = deliver(tmp_path, hired_employees=HIRES, insert_requests=log)
 
     counts = despite_interruptions(
@@ -156,8 +160,8 @@ def test_a_day_exactly_on_the_threshold_is_no_spike():
     # Alternating 1 and 3 gives a mean of 2 and a deviation of 1, so the threshold is 5.
     daily = {department: [1, 3] * 14 + [last] for department, last in ((1, 5), (2, 6))}
     rows = [
-        employee(1, datetime=f"{date(2021, 1, 1) + timedelta(day)}T12:00:00Z", department_id=department)
-        for department, counts in daily.items()
+        employee(1, datetime=f"{date(2021, 1, 1) + timedelta(day)}T12:00:00Z", department_id=key)
+        for key, counts in daily.items()
         for day, count in enumerate(counts)
         for _ in range(count)
     ]

@@ -51,11 +51,12 @@ def test_shuffled_redelivered_and_interrupted_input(spark, small_dir, tmp_path,
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def feed(spark, warehouse, tmp_path):
     """Start a polling stream over an input, and return a function that delivers rows to it."""
 
-    def start(start_stream, name: str):
-        query = start_stream(Inputs(spark, deliver(tmp_path)).stream(name))
+    def start(start_stream, name: str, *static):
+        stream = Inputs(spark, deliver(tmp_path)).stream(name)
+        query = start_stream(warehouse, stream, *static, every="0 seconds")
 
         def send(*rows: tuple) -> None:
             deliver(tmp_path, **{name: rows})
@@ -69,7 +70,7 @@ def feed(spark, tmp_path):
 
 
 def test_a_late_request_joins_two_bursts_or_becomes_their_first(warehouse, feed):
-    send = feed(lambda log: monitors.start_retry_bursts(warehouse, log, "0 seconds"), "insert_requests")
+    send = feed(monitors.start_retry_bursts, "insert_requests")
 
     send(request(1, 0), request(2, 600), request(3, 1800), request(4, 1801), request(5, 1, "other"))
     assert sorted(monitors.retry_bursts(warehouse).collect()) == [
@@ -85,9 +86,7 @@ def test_a_late_request_joins_two_bursts_or_becomes_their_first(warehouse, feed)
 
 
 def test_a_late_request_changes_which_one_exceeded_the_quota(warehouse, feed):
-    send = feed(
-        lambda log: monitors.start_quota_breaches(warehouse, log, every="0 seconds"), "insert_requests"
-    )
+    send = feed(monitors.start_quota_breaches, "insert_requests")
 
     send(*(request(number, number, None) for number in (10, 20, 30, 40, 60)))
     assert monitors.quota_breaches(warehouse).read().collect() == [(None, at(0), 4, 30)]
@@ -98,10 +97,7 @@ def test_a_late_request_changes_which_one_exceeded_the_quota(warehouse, feed):
 
 def test_a_department_leaves_the_list_when_the_average_overtakes_it(warehouse, feed):
     departments = frame("departments", [(1, "Sales"), (2, "Eng")])
-    send = feed(
-        lambda rows: reports.start_above_average_report(warehouse, rows, departments, every="0 seconds"),
-        "hired_employees",
-    )
+    send = feed(reports.start_above_average_report, "hired_employees", departments)
 
     send(employee(1), employee(2), employee(3, department_id=2))
     assert reports.above_average_report(warehouse).read().collect() == [(1, "Sales", 2)]

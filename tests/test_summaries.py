@@ -20,7 +20,9 @@ from tests.support import ask_duckdb, bag, deliver
 def inputs(request, sample_dir, tmp_path_factory) -> str:
     if request.param == "sample":
         return sample_dir
-    return deliver(tmp_path_factory.mktemp("inputs"), **(ODD_INPUTS if request.param == "odd" else {}))
+    return deliver(
+        tmp_path_factory.mktemp("inputs"), **(ODD_INPUTS if request.param == "odd" else {})
+    )
 
 
 def test_distinct_employees_are_within_five_percent(spark, inputs):
@@ -40,11 +42,15 @@ def test_distinct_employees_are_within_five_percent(spark, inputs):
 
 def test_lag_quantiles_are_real_lags_within_one_percent_of_their_rank(spark, inputs):
     lag = "date_diff('second', hired_at, date_trunc('second', received_at))"
-    lags = dict(ask_duckdb(inputs, f"SELECT caller, list_sort(list({lag})) FROM posted_hires GROUP BY 1"))
+    lags = dict(
+        ask_duckdb(inputs, f"SELECT caller, list_sort(list({lag})) FROM posted_hires GROUP BY 1")
+    )
 
     rows = summaries.approx_reporting_lag(spark, inputs).collect()
 
-    assert {row.caller: row.records for row in rows} == {key: len(each) for key, each in lags.items()}
+    assert {row.caller: row.records for row in rows} == {
+        key: len(each) for key, each in lags.items()
+    }
     for row in rows:
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             first, last = lags[row.caller].index(value) + 1, bisect.bisect(lags[row.caller], value)
@@ -53,7 +59,9 @@ def test_lag_quantiles_are_real_lags_within_one_percent_of_their_rank(spark, inp
 
 
 def test_frequent_names_are_all_found_and_rare_ones_never(spark, inputs):
-    counts = dict(ask_duckdb(inputs, "SELECT name, count(name) FROM backup_employees GROUP BY name"))
+    counts = dict(
+        ask_duckdb(inputs, "SELECT name, count(name) FROM backup_employees GROUP BY name")
+    )
     unit = sum(counts.values()) / 1000
 
     found = dict(summaries.approx_frequent_names(spark, inputs).collect())
@@ -105,7 +113,9 @@ def test_the_audit_sample_is_complete_unbiased_and_repeatable(spark, inputs):
     sample = summaries.audit_sample(spark, inputs).collect()
 
     assert len(set(sample)) == len(sample)
-    assert Counter(row.department_id for row in sample) == {row[3]: min(20, row[5]) for row in ranked}
+    assert Counter(row.department_id for row in sample) == {
+        row[3]: min(20, row[5]) for row in ranked
+    }
     assert abs(sum(places[row] - 0.5 for row in sample)) <= 2 * math.sqrt(len(sample))
     employees = Inputs(spark, inputs).employees()
     reshuffled = employees.union(employees).repartition(5)

@@ -1,4 +1,4 @@
-"""JSON validation against a record-by-record version. The broken bodies are made up for the tests."""
+"""JSON validation against a plain Python version. The broken bodies are made up for the tests."""
 
 from __future__ import annotations
 
@@ -105,7 +105,9 @@ def sent(request, sample_dir, tmp_path_factory) -> tuple[str, dict]:
         bodies = BROKEN_BODIES + [random_body(random.Random(seed)) for seed in range(400)]
         log = [(number, at(0), None, body) for number, body in enumerate(bodies)]
         folder = deliver(tmp_path_factory.mktemp("requests"), insert_requests=log + log[::7])
-    return folder, dict(records_of(ask_duckdb(folder, "SELECT request_id, body FROM insert_requests")))
+    return folder, dict(
+        records_of(ask_duckdb(folder, "SELECT request_id, body FROM insert_requests"))
+    )
 
 
 def test_bodies_split_into_records_with_their_exact_values(spark, sent):
