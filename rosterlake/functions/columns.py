@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 def fold_text(text: Column) -> Column:
     """Trim spaces, collapse inner runs of them and lower-case. Accents and tabs stay."""
-    return F.lower(F.regexp_replace(F.trim(text), "  +", " "))
+    collapsed = F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text)
+    return F.lower(F.trim(collapsed))
 
 
 def row_hash(columns: Iterable[str | Column], seed: int = 0) -> Column:

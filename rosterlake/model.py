@@ -31,6 +31,10 @@ class Entity:
             for column in self.columns
         )
 
+    def stacked_name(self, column: str) -> str:
+        """What one of the table's columns is called in the stacked layout."""
+        return "label" if column == self.label else column
+
 
 EMPLOYEES = Entity("hired_employees", ("id", "name", "datetime", "department_id", "job_id"), "name")
 DEPARTMENTS = Entity("departments", ("id", "department"), "department", "department_id")

@@ -109,7 +109,7 @@ def one_edit_pairs(names: DataFrame, block: Sequence[str] = ()) -> DataFrame:
         .agg(((F.count("*") > 1) & (F.min("surplus") == 0)).alias("is_shared"))
         .where("is_shared")
     )
-    suspects = materialize(lookup(segments, shared, "mask", "left_semi"))
+    suspects = materialize(lookup(segments, materialize(shared), "mask", "left_semi"))
 
     # A replacement hides one character of the shorter name; an insertion hides none of it.
     position = F.col("position")

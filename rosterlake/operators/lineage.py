@@ -42,7 +42,9 @@ def follow_up_rejects(requests: DataFrame) -> DataFrame:
     )
 
 
-def unlisted_dimension_use(requests: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+def unlisted_dimension_use(
+    requests: DataFrame, departments: DataFrame, jobs: DataFrame
+) -> DataFrame:
     """Unlisted departments and jobs that posted employees use, and when each was announced."""
     is_use = F.col("table_name") == EMPLOYEES.name
     uses = [_mention(F.lit(entity.name), entity.foreign_key) for entity in DIMENSIONS]

@@ -113,7 +113,7 @@ def link(people: People, model: LinkageModel, min_probability: float = 0.9) -> D
     )
     agreements = [f"{field}_agreement" for field in LEVELS]
     candidates = (
-        lookup(materialize(probes), groups, "group", "inner")
+        lookup(probes, materialize(groups), "group", "inner")
         .withColumn("live_id", F.coalesce(F.nullif("first_id", "posted_id"), "last_id"))
         .where(F.col("live_id") != F.col("posted_id"))
     )

@@ -71,8 +71,7 @@ def rebuilds(old: DataFrame, changes: DataFrame, new: DataFrame) -> bool:
     balance = union_all(
         [old.withColumn("delta", F.lit(1)), changes, new.withColumn("delta", F.lit(-1))]
     )
-    remainder = fingerprint(old.columns, F.col("delta"))
-    return balance.agg(remainder == _digest([F.lit(0)] * len(_SEEDS))).first()[0]
+    return not any(balance.agg(*_hash_sums(old.columns, F.col("delta"))).first())
 
 
 def fingerprint(columns: Sequence[str], copies: Column) -> Column:
@@ -81,9 +80,13 @@ def fingerprint(columns: Sequence[str], copies: Column) -> Column:
     It adds up two independent 64-bit hashes of every row. Sums need no order, can be taken per
     partition, and unlike XOR do not let two copies cancel. `copies` weighs each row.
     """
-    hashes = [row_hash(columns, seed).cast("decimal(19,0)") for seed in _SEEDS]
-    return _digest([F.coalesce(F.sum(hashed * copies), F.lit(0)) for hashed in hashes])
+    return F.sha2(F.concat_ws(":", *_hash_sums(columns, copies)), 256)
 
 
-def _digest(sums: Sequence[Column]) -> Column:
-    return F.sha2(F.concat_ws(":", *sums), 256)
+def _hash_sums(columns: Sequence[str], copies: Column) -> list[Column]:
+    """Hashes are summed in pieces of 16 bits, so that plain integers hold up to 2^48 rows."""
+    return [
+        F.sum(F.shiftright(F.shiftleft(hashed, skipped), 48) * copies)
+        for hashed in (row_hash(columns, seed) for seed in _SEEDS)
+        for skipped in range(0, 64, 16)
+    ]

@@ -8,20 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import all_matches, evaluated_once, first_match, fold_text
-from rosterlake.functions.datetimes import is_iso_datetime, to_utc_form
+from rosterlake.functions.datetimes import to_utc_form
+from rosterlake.functions.rules import STANDARD_RULES, Rules
 from rosterlake.model import DIMENSIONS, EMPLOYEES, INTEGER_COLUMNS, Entity, stack, union_all
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.multisets import count_copies, difference
 
 
-def with_errors(rows: DataFrame, entity: Entity) -> DataFrame:
+def with_errors(rows: DataFrame, entity: Entity, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add the `errors` for which an insert would refuse a stored row; empty if there are none."""
-    rules = {}
+    errors = []
     for column in entity.columns:
-        rules[f"{column}:null"] = F.isnull(column)
-        if column == "datetime":
-            rules[f"{column}:datetime_iso"] = F.isnotnull(column) & ~is_iso_datetime(F.col(column))
-    return rows.withColumn("errors", all_matches(rules))
+        own = [rule for rule in rules if (rule.entity, rule.column) == (entity, column)]
+        broken = {f"{column}:{rule.code}": ~rule.holds(F.col(column)) for rule in own}
+        errors.append(first_match({f"{column}:null": F.isnull(column)} | broken))
+    return rows.withColumn("errors", F.concat_ws(",", *errors))
 
 
 def profile(rows: DataFrame, entity: Entity) -> DataFrame:

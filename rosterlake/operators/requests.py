@@ -7,7 +7,7 @@ redelivered requests, nothing here shuffles, and everything works on streams as
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions import json_values
 from rosterlake.functions.columns import evaluated_once, first_match
-from rosterlake.functions.datetimes import is_iso_datetime
+from rosterlake.functions.rules import STANDARD_RULES, Rule, Rules
 from rosterlake.model import (
     DEPARTMENTS,
     EMPLOYEES,
@@ -103,7 +103,9 @@ def describe_records(requests: DataFrame) -> DataFrame:
     return records.select(*RECORD_KEY, "table_name", json_type, "record_json")
 
 
-def judge_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
+def judge_records(
+    requests: DataFrame, keep_empty: bool = False, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """`split_records`, with each record's values in the stacked layout and its `errors`.
 
     `errors` lists the broken rules as `column:code` and is empty for a valid record. A rejected
@@ -111,7 +113,7 @@ def judge_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     records = split_records(requests, keep_empty)
     kept = [column for column in records.columns if column != "record"]
-    for step in _validation_steps():
+    for step in _validation_steps(rules):
         records = records.withColumns(step)
     return records.select(*kept, *STACKED_COLUMNS, "errors", "record_json")
 
@@ -236,48 +238,57 @@ def _parse_bodies(requests: DataFrame, as_type: str) -> DataFrame:
     )
 
 
-@cache
-def _validation_steps() -> tuple[dict[str, Column], ...]:
+@lru_cache
+def _validation_steps(rules: Rules) -> tuple[dict[str, Column], ...]:
     """The columns that judge a record, each step using those before it. Built once, being many."""
     members = F.col("members")
     sent = {column: members[column] for column in STACKED_COLUMNS if column != "label"}
     sent["label"] = F.coalesce(*(F.when(_is_of(each), members[each.label]) for each in ENTITIES))
-    values = {
-        column: _digits(column).try_cast("bigint")
-        if column in INTEGER_COLUMNS
-        else json_values.string_value(_field(column))
-        for column in STACKED_COLUMNS
-    }
     # Both are interpreted for odd values. Sharing a step lets all other steps be compiled together.
-    coercions = {
+    checks = {
         **{f"{each}_digits": json_values.integer_digits(_field(each)) for each in INTEGER_COLUMNS},
-        "is_iso_datetime": F.when(_is_of(EMPLOYEES), is_iso_datetime(_field("datetime").text)),
+        **{f"breaks_rule_{number}": _breaks(rule) for number, rule in enumerate(rules)},
     }
-    errors = F.when(members.isNotNull(), F.concat_ws(",", *map(_broken_rule, STACKED_COLUMNS)))
+    errors = F.concat_ws(",", *(_error(column, rules) for column in STACKED_COLUMNS))
+    errors = F.when(members.isNotNull(), errors).when(F.isnotnull("record_no"), "record_type")
     return (
         {"members": F.col("record").try_cast(_MEMBERS)},
         {f"{column}_field": json_values.unpack(value) for column, value in sent.items()},
-        coercions,
-        values,
-        {"errors": evaluated_once(errors.when(F.isnotnull("record_no"), "record_type"))},
+        checks,
+        {column: _value(column, _digits(column)) for column in STACKED_COLUMNS},
+        {"errors": evaluated_once(errors)},
         {"record_json": F.when(is_rejected(), json_values.json_text(F.col("record")))},
     )
 
 
-def _broken_rule(column: str) -> Column:
+def _value(column: str, digits: Column) -> Column:
+    """A stacked column's typed value; null if it is refused."""
+    if column in INTEGER_COLUMNS:
+        return digits.try_cast("bigint")
+    return json_values.string_value(_field(column))
+
+
+def _breaks(rule: Rule) -> Column:
+    column = rule.entity.stacked_name(rule.column)
+    value = _value(column, json_values.integer_digits(_field(column)))
+    return F.when(_is_of(rule.entity), ~rule.holds(value))
+
+
+def _error(column: str, rules: Rules) -> Column:
     """`column:code` for a stacked column that is refused, under its table's own column name."""
     if column in INTEGER_COLUMNS:
         code = F.when(F.isnull(column), json_values.integer_error(_field(column), _digits(column)))
     else:
         code = F.when(F.isnull(column), json_values.string_error(_field(column)))
-    if column == "datetime":
-        code = code.when(~F.col("is_iso_datetime"), "datetime_iso")
+    for number, rule in enumerate(rules):
+        if rule.entity.stacked_name(rule.column) == column:
+            code = code.when(F.col(f"breaks_rule_{number}"), rule.code)
     # The name, and with it the whole text, is null where the record's table lacks the column.
-    position = STACKED_COLUMNS.index(column)
     names = [
-        F.when(_is_of(entity), f"{entity.columns[position]}:")
+        F.when(_is_of(entity), f"{own_name}:")
         for entity in ENTITIES
-        if position < len(entity.columns)
+        for own_name in entity.columns
+        if entity.stacked_name(own_name) == column
     ]
     return F.concat(F.coalesce(*names), code)
 

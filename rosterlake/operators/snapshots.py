@@ -218,9 +218,8 @@ def plan_retention(backups: BackupListing, keep: Mapping[str, int]) -> DataFrame
         is_recent = F.dense_rank().over(Window.partitionBy(*peers).orderBy(period.desc())) <= count
         is_last = day == F.max(day).over(Window.partitionBy(*peers, period))
         reasons[unit] = (F.col("status") == "ok") & is_recent & is_last
-    return snapshot_health(backups).select(
-        "table_name", "stamp", "objects", "row_count", "status", all_matches(reasons).alias("kept_as")
-    )
+    planned = snapshot_health(backups).withColumn("kept_as", all_matches(reasons))
+    return planned.drop("backup_date", "newest")
 
 
 def fingerprint_copies(backups: BackupListing, live: Mapping[Entity, DataFrame]) -> DataFrame:

@@ -47,7 +47,7 @@ def employee_history(
 
 
 def dimension_changes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List departments and jobs added, removed or renamed between backups, and whom that affects."""
+    """List departments and jobs added, removed or renamed between backups, and who is affected."""
     inputs = Inputs(spark, input_dir)
     return history.label_changes(inputs.backups(), inputs.employees())
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import timestamp_literal
+from rosterlake.functions.rules import STANDARD_RULES, Rules
 from rosterlake.model import ENTITIES, STACKED_COLUMNS, Entity, unstack
 from rosterlake.operators import callers, lineage, merge
 from rosterlake.operators import requests as posted
@@ -44,7 +45,9 @@ def outcome_log(warehouse: Warehouse) -> Table:
     )
 
 
-def insert_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def insert_requests(
+    warehouse: Warehouse, requests: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Append the valid records of some requests, log the rejects, and return the responses.
 
     A request takes effect once, however often it is passed: one that was answered before only gets
@@ -62,7 +65,7 @@ def insert_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     if outcomes.batches():
         answered = outcomes.read().select("request_id")
         unanswered = posted.distinct_requests(requests).join(answered, "request_id", "left_anti")
-    journal.replace(posted.judge_records(unanswered, keep_empty=True))
+    journal.replace(posted.judge_records(unanswered, keep_empty=True, rules=rules))
     apply_journal()
     return outcomes.read().join(requests.select("request_id").distinct(), "request_id", "left_semi")
 
@@ -111,14 +114,16 @@ def consistent_cut(warehouse: Warehouse, until: datetime = datetime.max) -> Cut:
     return Cut(tables, outcomes.read_batches(complete.values()).where(in_time))
 
 
-def upsert_requests(warehouse: Warehouse, requests: DataFrame) -> None:
+def upsert_requests(
+    warehouse: Warehouse, requests: DataFrame, rules: Rules = STANDARD_RULES
+) -> None:
     """Merge valid records into the live tables by id, the last one sent winning; log the rest."""
 
     def merge_into(entity: Entity, changes: DataFrame) -> None:
         table = warehouse.live(entity)
         table.replace(merge.upsert(table.read(), unstack(changes, entity)))
 
-    with spooled(posted.judge_records(requests)) as judged:
+    with spooled(posted.judge_records(requests, rules=rules)) as judged:
         latest = merge.last_per_key(
             judged.where(posted.is_valid()),
             keys=["table_name", "id"],

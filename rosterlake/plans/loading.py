@@ -133,6 +133,12 @@ def export_csv(rows: DataFrame, entity: Entity, export_dir: str) -> Table:
     return export
 
 
+def transfer(rows: DataFrame, entity: Entity, export_dir: str, target: Warehouse) -> None:
+    """Move a table to another warehouse by way of CSV files."""
+    export = export_csv(rows, entity, export_dir)
+    load_csv(target, export_dir, f"{entity.name}/{export.location().name}", entity.name)
+
+
 def csv_truncate_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -191,6 +197,17 @@ def csv_export_table(
     )
 
 
+def csv_transfer_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move the three tables to a new warehouse through CSV files, and return what arrived."""
+    target = Warehouse(spark, output_dir)
+    move = partial(transfer, export_dir=(target.folder / "exports").path, target=target)
+    tables = Inputs(spark, input_dir).live_tables()
+    in_parallel(spark, [partial(move, rows, entity) for entity, rows in tables.items()])
+    return target.stacked()
+
+
 def reconcile_csv_to_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the employee ids whose live rows differ from the last extract that loaded."""
     inputs = Inputs(spark, input_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import is_iso_datetime, is_utc_form
+from rosterlake.functions.rules import STANDARD_RULES, Rules
 from rosterlake.model import EMPLOYEES, Entity, stack, union_all
 from rosterlake.operators import identity, quality
 from rosterlake.operators.joins import lookup
@@ -16,9 +17,11 @@ from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
 
-def quarantine_invalid_rows(warehouse: Warehouse, tables: Mapping[Entity, DataFrame]) -> DataFrame:
+def quarantine_invalid_rows(
+    warehouse: Warehouse, tables: Mapping[Entity, DataFrame], rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Write each table's clean rows to `clean_<table>`, and return the quarantined others."""
-    checked = {entity: quality.with_errors(rows, entity) for entity, rows in tables.items()}
+    checked = {entity: quality.with_errors(rows, entity, rules) for entity, rows in tables.items()}
     is_clean = F.col("errors") == ""
     outputs = {"invalid_rows": stack(checked).where(~is_clean)}
     for entity, rows in checked.items():

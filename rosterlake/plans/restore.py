@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.functions.rules import STANDARD_RULES, Rules
 from rosterlake.model import EMPLOYEES, ENTITIES, TABLE_NAMES, Entity, entity_named, union_all
 from rosterlake.operators import merge, multisets, snapshots
 from rosterlake.operators.joins import lookup
@@ -116,7 +117,11 @@ def restore_changes(
 
 
 def recover(
-    warehouse: Warehouse, backups: BackupFolder, run_date: date, requests: DataFrame
+    warehouse: Warehouse,
+    backups: BackupFolder,
+    run_date: date,
+    requests: DataFrame,
+    rules: Rules = STANDARD_RULES,
 ) -> None:
     """Fill a new warehouse from a date's `export_cut`, then apply the requests that it lacks."""
     stamp = date_stamp(run_date)
@@ -124,7 +129,8 @@ def recover(
     if not covered.batches():
         raise FileNotFoundError(f"{backups.folder.path} has no consistent backup of {stamp}")
     warehouse.seed({entity: backups.rows(entity, stamp) for entity in ENTITIES})
-    inserting.insert_requests(warehouse, covered.lacking(distinct_requests(requests), "request_id"))
+    uncovered = covered.lacking(distinct_requests(requests), "request_id")
+    inserting.insert_requests(warehouse, uncovered, rules)
 
 
 def restore_archives(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlake.functions.rules import STANDARD_RULES, Rules
 from rosterlake.model import EMPLOYEES
 from rosterlake.operators import requests as posted
 from rosterlake.operators.uploads import Uploads, table_of_file
@@ -57,14 +58,17 @@ def start_csv_folder_loads(
 
 
 def start_inserts(
-    warehouse: Warehouse, requests: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    requests: DataFrame,
+    rules: Rules = STANDARD_RULES,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Apply each request of a stream once: its valid records, its rejects and its outcome."""
 
     def store(judged: DataFrame, number: int) -> None:
         inserting.store_judged(warehouse, judged, f"stream-{number}")
 
-    judged = posted.judge_records(requests, keep_empty=True)
+    judged = posted.judge_records(requests, keep_empty=True, rules=rules)
     return runner.start(warehouse, "inserts", judged, store, every)
 
 

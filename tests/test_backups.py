@@ -13,7 +13,7 @@ from rosterlake.plans.restore import Restored
 from rosterlake.sources.backups import BackupFolder, FlatBackupFolder, date_stamp
 from tests.avro_writer import container
 from tests.odd_inputs import ODD_INPUTS
-from tests.support import Interrupted, bag, employee, frame, interrupted_after
+from tests.support import Interrupted, at, bag, deliver, employee, frame, interrupted_after
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -164,3 +164,47 @@ def test_very_many_copies_of_a_row_are_expanded_exactly():
     rebuilt = multisets.apply_difference(frame("id bigint", [(1,), (2,)]), changes)
 
     assert rebuilt.groupBy("id").count().collect() == [(1, 250_001)]
+
+
+def test_fingerprints_are_equal_exactly_for_equal_multisets(spark, tmp_path):
+    ada, bo = employee(1), employee(2, "Bo")
+    lookalikes = [employee(1, name) for name in ("ada", "Ada ", "", None)]
+    lookalikes += [employee(1, department_id=None), employee(1, job_id=None)]
+    copies = [[], [], [ada, bo], [bo, ada], [ada], [ada] * 2, [ada] * 3, [(None,) * 5]]
+    copies += [[employee(1, "Bo"), employee(2)], *([row] for row in lookalikes)]
+    snapshots = {f"202201{day:02d}": rows for day, rows in enumerate(copies, 1)}
+    prefix = "backups/hired_employees/hired_employees"
+    inputs = deliver(
+        tmp_path,
+        hired_employees=[bo, ada],
+        backup_objects=[
+            (int(stamp) * 2 + shard, f"{prefix}_{stamp}_{shard}.avro", at(0))
+            for stamp in snapshots
+            for shard in (0, 1)
+        ],
+        backup_employees=[
+            (int(stamp) * 2 + number % 2, *row)
+            for stamp, rows in snapshots.items()
+            for number, row in enumerate(rows)
+        ],
+    )
+
+    found = backup.backup_fingerprints(spark, inputs).where("table_name = 'hired_employees'")
+
+    snapshots["live"] = [bo, ada]
+    assert bag(found.select("stamp", "row_count", "same_as")) == bag(
+        (stamp, len(rows), min(other for other in snapshots if bag(snapshots[other]) == bag(rows)))
+        for stamp, rows in snapshots.items()
+    )
+
+
+def test_retention_keeps_sound_snapshots_and_the_one_that_a_restore_would_use(spark, tmp_path):
+    stamps = ["20211130", "20211230", "20211231", "20220103", "20220104", "20220105"]
+    objects = [(n, f"backups/jobs/jobs_{stamp}_0.avro", at(n)) for n, stamp in enumerate(stamps)]
+    rows = [(number, 1, "Dev") for number in (0, 1, 3, 4)]
+    inputs = deliver(tmp_path, backup_objects=objects, backup_jobs=rows)
+
+    plan = backup.backup_retention_plan(spark, inputs, {"day": 1, "month": 2})
+
+    reasons = [row.kept_as for row in plan.orderBy("stamp").collect()]
+    assert reasons == ["", "month", "", "", "day,month", "latest"]

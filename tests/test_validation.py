@@ -11,7 +11,9 @@ from decimal import Decimal
 
 import pytest
 
-from rosterlake.model import INTEGER_COLUMNS
+from rosterlake.functions.rules import STANDARD_RULES, Rule
+from rosterlake.model import EMPLOYEES, INTEGER_COLUMNS, JOBS
+from rosterlake.operators import quality
 from rosterlake.operators import requests as posted
 from rosterlake.plans import inserting
 from tests.support import HIRED_AT, ask_duckdb, at, bag, deliver, frame, record, request
@@ -154,6 +156,30 @@ def test_valid_records_keep_their_text_and_lose_extra_keys():
     assert valid.collect() == [(10, " Zoë\n", HIRED_AT, 1, 1)]
 
 
+def test_own_rules_judge_posted_and_stored_rows_alike():
+    rules = (
+        *STANDARD_RULES,
+        Rule(EMPLOYEES, "id", "not_positive", lambda value: value > 0),
+        Rule(EMPLOYEES, "name", "empty", lambda value: value != ""),
+        Rule(EMPLOYEES, "datetime", "too_early", lambda value: value > "2000"),
+        Rule(JOBS, "id", "reserved", lambda value: value > 100),
+    )
+    records = [record(1), record(0, name=""), record(None, datetime="1970-01-01")]
+    records.append(record(2, datetime="1970"))
+    log = frame("insert_requests", [request(1, employees=records)])
+    stored = frame("hired_employees", [tuple(each.values()) for each in records])
+
+    judged = posted.judge_records(log, rules=rules), quality.with_errors(stored, EMPLOYEES, rules)
+
+    for rows in judged:
+        assert dict(rows.select("id", "errors").collect()) == {
+            1: "",
+            0: "id:not_positive,name:empty",
+            None: "id:null,datetime:too_early",
+            2: "datetime:datetime_iso",
+        }
+
+
 def test_only_tables_without_rejects_count_as_successful():
     job = {"id": 1, "job": "Dev"}
     log = [
