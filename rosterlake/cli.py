@@ -21,6 +21,31 @@ from rosterlake.sources.raw_files import read_request_bodies
 from rosterlake.sources.warehouse import Warehouse
 from rosterlake.streaming import ingest
 
+_ARGUMENTS = {
+    "warehouse": {"help": "the folder that holds the tables"},
+    "table": {"choices": TABLE_NAMES},
+    "upload_dir": {"help": "the folder that receives the files"},
+    "file_name": {"help": "a file or folder whose name mentions its table"},
+    "bodies": {"help": "a JSON file, or a folder or pattern of them"},
+    "export_dir": {"help": "the folder to write below"},
+    "backup_dir": {"help": "the folder that holds the snapshots"},
+    "input_dir": {"help": "the folder that holds the input tables as Parquet"},
+    "report": {"choices": ["per-quarter", "above-average"]},
+    "job": {"choices": jobs.all_jobs(), "metavar": "job", "help": "see the command `jobs`"},
+    "--database": {"help": "the catalog database that mirrors the warehouse"},
+    "--result": {"help": "write all rows to this new folder instead of showing the first"},
+    "--output-dir": {"help": "where the job stores its tables; scratch space by default"},
+    "--every": {"help": "keep polling at an interval such as '1 minute'"},
+    "--caller": {"help": "the system that sent the bodies"},
+    "--table": {"choices": TABLE_NAMES},
+    "--run-date": {"type": date.fromisoformat, "help": "the date to stamp the snapshots with"},
+    "--moment": {"type": datetime.fromisoformat, "help": "act as of this time, in UTC"},
+    "--mode": {"choices": get_args(restore.Mode), "default": "append"},
+    "--flat": {"action": "store_true", "help": "read files named <table>_<stamp>_<n>.avro"},
+    "--year": {"type": int, "help": "the year to report on"},
+    "--strict": {"action": "store_true", "help": "fail on a hire time that cannot be read"},
+}
+
 _JOB_OPTIONS = ("output_dir", "year", "strict", "run_date", "moment")
 
 
@@ -70,13 +95,13 @@ def _insert(args: Namespace) -> DataFrame:
 def _export(args: Namespace) -> str:
     """Write a table as semicolon files that load again."""
     entity = entity_named(args.table)
-    rows = _warehouse(args).live(entity).read()
+    rows = _existing_warehouse(args).live(entity).read()
     return loading.export_csv(rows, entity, args.export_dir).location().uri
 
 
 def _backup(args: Namespace) -> DataFrame | str:
     """Write a dated Avro snapshot of one table, or consistent ones of all three."""
-    warehouse = _warehouse(args)
+    warehouse = _existing_warehouse(args)
     backups = BackupFolder(warehouse.spark, args.backup_dir)
     if args.table:
         tables = warehouse.live_tables()
@@ -96,7 +121,7 @@ def _restore(args: Namespace) -> str:
 
 def _report(args: Namespace) -> DataFrame:
     """Show the hires per quarter, or the departments above average."""
-    tables = _warehouse(args).live_tables()
+    tables = _existing_warehouse(args).live_tables()
     employees, departments = tables[EMPLOYEES], tables[DEPARTMENTS]
     if args.report == "above-average":
         return reports.above_average_departments(employees, departments, args.year, args.strict)
@@ -132,38 +157,22 @@ def _warehouse(args: Namespace) -> Warehouse:
     return warehouse
 
 
+def _existing_warehouse(args: Namespace) -> Warehouse:
+    """A mistyped path would pass for three empty tables, and be backed up as such."""
+    warehouse = Warehouse(get_session(), args.warehouse)
+    if not warehouse.folder.exists():
+        raise CommandError(f"there is no warehouse at {args.warehouse}")
+    return warehouse
+
+
 def _parser() -> ArgumentParser:
-    arguments = {
-        "warehouse": {"help": "the folder that holds the tables"},
-        "table": {"choices": TABLE_NAMES},
-        "upload_dir": {"help": "the folder that receives the files"},
-        "file_name": {"help": "a file or folder whose name mentions its table"},
-        "bodies": {"help": "a JSON file, or a folder or pattern of them"},
-        "export_dir": {"help": "the folder to write below"},
-        "backup_dir": {"help": "the folder that holds the snapshots"},
-        "input_dir": {"help": "the folder that holds the input tables as Parquet"},
-        "report": {"choices": ["per-quarter", "above-average"]},
-        "job": {"choices": jobs.all_jobs(), "metavar": "job", "help": "see the command `jobs`"},
-        "--database": {"help": "the catalog database that mirrors the warehouse"},
-        "--result": {"help": "write all rows to this new folder instead of showing the first"},
-        "--output-dir": {"help": "where the job stores its tables; scratch space by default"},
-        "--every": {"help": "keep polling at an interval such as '1 minute'"},
-        "--caller": {"help": "the system that sent the bodies"},
-        "--table": {"choices": TABLE_NAMES},
-        "--run-date": {"type": date.fromisoformat, "help": "the date to stamp the snapshots with"},
-        "--moment": {"type": datetime.fromisoformat, "help": "act as of this time, in UTC"},
-        "--mode": {"choices": get_args(restore.Mode), "default": "append"},
-        "--flat": {"action": "store_true", "help": "read files named <table>_<stamp>_<n>.avro"},
-        "--year": {"type": int, "help": "the year to report on"},
-        "--strict": {"action": "store_true", "help": "fail on a hire time that cannot be read"},
-    }
     parser = ArgumentParser(prog="rosterlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, usage: str, **defaults: object) -> None:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for argument in usage.split():
-            subparser.add_argument(argument, **arguments[argument])
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
         subparser.set_defaults(command=command, **defaults)
 
     year = reports.REPORT_YEAR
@@ -171,10 +180,10 @@ def _parser() -> ArgumentParser:
     add("load", _load, "warehouse upload_dir file_name table --database")
     add("watch", _watch, "warehouse upload_dir --every --database --result")
     add("insert", _insert, "warehouse bodies --caller --database --result")
-    add("export", _export, "warehouse table export_dir --database")
-    add("backup", _backup, "warehouse backup_dir --table --run-date --database --result")
+    add("export", _export, "warehouse table export_dir")
+    add("backup", _backup, "warehouse backup_dir --table --run-date --result")
     add("restore", _restore, "warehouse backup_dir table --mode --moment --flat --database")
-    add("report", _report, "warehouse report --year --strict --database --result", year=year)
+    add("report", _report, "warehouse report --year --strict --result", year=year)
     add("jobs", _jobs, "")
     add("run", _run, "job input_dir --output-dir --year --strict --run-date --moment --result")
     return parser

@@ -18,11 +18,10 @@ _NUMBER_MARK = "\ufdd0number\ufdd1"
 _END_MARK = "\ufdd0end\ufdd1"
 
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
-_SHORT_INTEGER = r"-?[0-9]{1,18}+(?![0-9.eE])"
+_SHORT_INTEGER = r"[0-9]{1,18}+(?![0-9.eE])"
+_PASSED_OVER = rf'(?:[^"0-9]*(?:{_STRING}|{_SHORT_INTEGER}))*+[^"0-9-]*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_NEXT_OTHER_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]+|{_SHORT_INTEGER})*+)({_NUMBER})(?=\s*[,\]}}])'
-# Blind to strings and so often wrong, but never misses one, and is several times faster.
-_MAYBE_OTHER_NUMBER = r"[0-9](?:[.eE][+-]?[0-9]+|[0-9]{18})\s*[,\]}]"
+_NEXT_OTHER_NUMBER = rf"\G({_PASSED_OVER})({_NUMBER})(?=\s*[,\]}}])"
 
 _SPACE = r"\p{IsWhite_Space}*+"
 _INTEGER_STRING = rf"\A{_SPACE}([+-]?[0-9]++(?:_[0-9]++)*+)(?:\.0++)?{_SPACE}\z"
@@ -36,7 +35,6 @@ def let_last_key_win(spark: SparkSession) -> None:
 def parse_document(text: Column) -> Column:
     """Parse JSON text without loss. Pass the result to `document_content`."""
     marked = F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    marked = F.when(text.rlike(_MAYBE_OTHER_NUMBER), marked).otherwise(text)
     return F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]')))
 
 

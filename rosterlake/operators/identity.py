@@ -91,47 +91,59 @@ def one_edit_pairs(names: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     searched character by character. That last equi-join meets true matches only. Names travel as
     hashes throughout, because a long text has thousands of variants.
     """
-    size, start, end = F.col("size"), F.col("start"), F.col("end")
+    suspects = materialize(_segments_with_company(names, block))
+    replaced = _variants(suspects.where("surplus = 0 AND shorter > 1"), width=1)
+    with_gap = _variants(suspects.where("surplus = 0 AND longer > 0"), width=0)
+    with_extra = _variants(suspects.where("surplus = 1"), width=0)
+
+    def matches(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.withColumnRenamed("key", "other_key"), "mask").drop("mask")
+
+    replacements = matches(replaced, replaced).where("key < other_key")
+    pairs = replacements.union(matches(with_gap, with_extra).distinct())
+    texts = names.withColumn("key", F.xxhash64(*block, "name"))
+    return (
+        pairs.join(texts, "key")
+        .join(texts.selectExpr("key AS other_key", "name AS other_name"), "other_key")
+        .where(F.levenshtein("name", "other_name", 1) == 1)
+        .select(*block, "name", "other_name")
+    )
+
+
+def _segments_with_company(names: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The segments, `start` to `end`, outside of which a name agrees with another one.
+
+    `size` is the length of the shorter name of a pair, so each name takes part twice: with a
+    `surplus` of 0 and of 1. `shorter` and `longer` count the agreeing names of either kind.
+    """
     length = F.length("name")
-    # `size` is the length of the shorter name of a pair, so each name takes part under two sizes.
     segments = (
-        names.withColumns(
-            {"key": F.xxhash64(*block, "name"), "block": F.xxhash64(F.lit(0), *block)}
+        names.select(
+            "name",
+            F.xxhash64(*block, "name").alias("key"),
+            F.xxhash64(F.lit(0), *block).alias("block"),
+            F.posexplode(F.array(length, length - 1)).alias("surplus", "size"),
         )
-        .select("*", F.posexplode(F.array(length, length - 1)).alias("surplus", "size"))
         .withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
         .withColumn("start", F.expr(f"int(size * segment / {_SEGMENTS})"))
         .withColumn("end", F.expr(f"int(size * (segment + 1) / {_SEGMENTS})"))
-        .withColumn("mask", _masked(start, end))
+        .withColumn("mask", _masked(F.col("start"), F.col("end")))
     )
     shared = (
         segments.groupBy("mask")
-        .agg(((F.count("*") > 1) & (F.min("surplus") == 0)).alias("is_shared"))
-        .where("is_shared")
-    )
-    suspects = materialize(lookup(segments, materialize(shared), "mask", "left_semi"))
-
-    # A replacement hides one character of the shorter name; an insertion hides none of it.
-    position = F.col("position")
-    widest = F.when((F.col("surplus") == 0) & (position < end), 1).otherwise(0)
-    variants = (
-        suspects.withColumn("position", F.explode(F.sequence(start, end)))
-        .withColumn("width", F.explode(F.sequence(F.lit(0), widest)))
-        .select("key", "surplus", _masked(position, position + F.col("width")).alias("mask"))
+        .agg(F.sum(1 - F.col("surplus")).alias("shorter"), F.sum("surplus").alias("longer"))
+        .where("shorter > 0 AND shorter + longer > 1")
     )
-    pairs = (
-        variants.where("surplus = 0")
-        .join(variants.toDF("other_key", "other_surplus", "mask"), "mask")
-        .where("other_surplus = 1 OR key < other_key")
-        .select("key", "other_key")
-        .distinct()
-    )
-    texts = suspects.select("key", *block, "name").distinct()
+    return lookup(segments, materialize(shared), "mask", "inner").drop("mask")
+
+
+def _variants(segments: DataFrame, width: int) -> DataFrame:
+    """A `mask` for each way to hide `width` characters of the shorter name within a segment."""
+    position, end = F.col("position"), F.col("end")
     return (
-        pairs.join(texts, "key")
-        .join(texts.selectExpr("key AS other_key", "name AS other_name"), "other_key")
-        .where(F.levenshtein("name", "other_name", 1) == 1)
-        .select(*block, "name", "other_name")
+        segments.withColumn("position", F.explode(F.sequence("start", end)))
+        .where(position + width <= end)
+        .select("key", _masked(position, position + width).alias("mask"))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.datetimes import MICROS_PER_SECOND, epoch_micros, floor_divide
 from rosterlake.runtime import fits_broadcast, materialize, shuffle_partitions
 
+_KEY_SAMPLE = 0.02
 _SLICE_MICROS = 60 * MICROS_PER_SECOND
 
 
@@ -30,6 +31,18 @@ def lookup(
     return _salted_join(rows, table, keys, how)
 
 
+def shared_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The keys of a batch that a larger table has too. A small batch spares it the shuffle."""
+    return lookup(history.select(key), batch.select(key).distinct(), key, "left_semi").distinct()
+
+
+def within_key_range(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows between a table's least and greatest key. Unlike a join, this can skip files."""
+    # Fetched first, because a pair of subqueries does not reach the Parquet reader.
+    first, last = table.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(first, last))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -66,7 +79,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     step groups by it. There are fewer such keys than tasks, and only their table rows are copied.
     """
     key = F.xxhash64(*keys)
-    counts = rows.groupBy(key.alias("_key")).count()
+    # The sample only decides how the work is spread; every row takes part in the join.
+    counts = rows.sample(_KEY_SAMPLE, seed=0).groupBy(key.alias("_key")).count()
     fair_share = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
     hot = counts.select("_key", F.ceil(F.col("count") / fair_share).alias("_salts"))
     hot = F.broadcast(materialize(hot.where(F.col("_salts") > 1)))

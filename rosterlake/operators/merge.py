@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import lookup
+from rosterlake.operators.joins import lookup, shared_keys
 from rosterlake.operators.multisets import count_copies
 
 
@@ -29,7 +29,7 @@ def upsert(live: DataFrame, changes: DataFrame) -> DataFrame:
     a resulting row was 'kept', 'updated' or 'inserted'.
     """
     kept = lookup(live, changes.select("id"), "id", "left_anti").withColumn("action", F.lit("kept"))
-    known = live.select("id").distinct().withColumn("action", F.lit("updated"))
+    known = shared_keys(live, changes, "id").withColumn("action", F.lit("updated"))
     return kept.unionByName(changes.join(known, "id", "left").fillna({"action": "inserted"}))
 
 

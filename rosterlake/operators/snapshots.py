@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import all_matches, first_match
 from rosterlake.functions.datetimes import epoch_micros, timestamp_literal
 from rosterlake.model import TABLE_NAMES, Entity, union_all
-from rosterlake.operators.joins import last_event_until, lookup
+from rosterlake.operators.joins import last_event_until, lookup, within_key_range
 from rosterlake.operators.multisets import fingerprint
 from rosterlake.runtime import materialize
 
@@ -67,9 +67,7 @@ class BackupListing:
         return self._rows_in(entity, self.shards(entity).where(F.col("stamp") == stamp))
 
     def _rows_in(self, entity: Entity, shards: DataFrame) -> DataFrame:
-        # Unlike the join, the range reaches the reader, which then skips other snapshots' files.
-        first, last = (shards.agg(end("object_id")).scalar() for end in (F.min, F.max))
-        rows = self.records[entity].where(F.col("object_id").between(first, last))
+        rows = within_key_range(self.records[entity], shards, "object_id")
         return lookup(rows, shards.select("object_id"), "object_id", "left_semi").drop("object_id")
 
 

@@ -61,10 +61,7 @@ def insert_requests(
             store_judged(warehouse, journal.read(), batch)
 
     apply_journal()
-    unanswered = requests
-    if outcomes.batches():
-        answered = outcomes.read().select("request_id")
-        unanswered = posted.distinct_requests(requests).join(answered, "request_id", "left_anti")
+    unanswered = outcomes.lacking(requests, "request_id")
     journal.replace(posted.judge_records(unanswered, keep_empty=True, rules=rules))
     apply_journal()
     return outcomes.read().join(requests.select("request_id").distinct(), "request_id", "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.model import EMPLOYEES, STACKED_COLUMNS, Entity, union_all, unstack
 from rosterlake.operators import merge, quality
+from rosterlake.operators.joins import within_key_range
 from rosterlake.operators.uploads import (
     LOAD_ORDER,
     Uploads,
@@ -52,7 +53,13 @@ def load_log(warehouse: Warehouse) -> Table:
 def load_csv(warehouse: Warehouse, upload_dir: str, file_name: str, table_id: str) -> int:
     """Replace a table by a file, or a folder of files, and return the number of rows loaded."""
     _target_of(file_name, table_id)
-    lines = read_lines(warehouse.spark, [f"{upload_dir}/{file_name}"])
+    upload = Folder(warehouse.spark, upload_dir) / file_name
+    if not upload.exists():
+        raise LoadError("missing_file", f"{upload.path} does not exist")
+    lines = read_lines(warehouse.spark, [upload.path])
+    # Spark passes over names that start with a dot or an underscore, which would empty the table.
+    if not lines.inputFiles():
+        raise LoadError("missing_file", f"{upload.path} has no file that Spark reads")
     return load_file(warehouse, file_name, table_id, lines)
 
 
@@ -86,8 +93,10 @@ def load_file(
 def log_uploads(warehouse: Warehouse, uploads: Uploads) -> DataFrame:
     """Judge the uploads that the load log lacks, add their outcomes, and return the whole log."""
     outcomes = load_log(warehouse)
-    unseen = outcomes.lacking(uploads.files, "file_id")
-    outcomes.append(load_outcomes(Uploads(unseen, uploads.lines)))
+    if outcomes.batches():
+        unseen = outcomes.lacking(uploads.files, "file_id")
+        uploads = Uploads(unseen, within_key_range(uploads.lines, unseen, "file_id"))
+    outcomes.append(load_outcomes(uploads))
     return outcomes.read()
 
 

@@ -16,7 +16,6 @@ from rosterlake.functions.rules import STANDARD_RULES, Rules
 from rosterlake.model import EMPLOYEES, ENTITIES, TABLE_NAMES, Entity, entity_named, union_all
 from rosterlake.operators import merge, multisets, snapshots
 from rosterlake.operators.joins import lookup
-from rosterlake.operators.requests import distinct_requests
 from rosterlake.plans import backup, inserting
 from rosterlake.runtime import in_parallel, spooled
 from rosterlake.sources.archives import decode_archives
@@ -129,8 +128,7 @@ def recover(
     if not covered.batches():
         raise FileNotFoundError(f"{backups.folder.path} has no consistent backup of {stamp}")
     warehouse.seed({entity: backups.rows(entity, stamp) for entity in ENTITIES})
-    uncovered = covered.lacking(distinct_requests(requests), "request_id")
-    inserting.insert_requests(warehouse, uncovered, rules)
+    inserting.insert_requests(warehouse, covered.lacking(requests, "request_id"), rules)
 
 
 def restore_archives(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 _MAGIC = b"Obj\x01"
@@ -35,14 +35,16 @@ class _Cursor:
 
     def long(self) -> int:
         """A zigzag number, seven bits to a byte."""
-        value = 0
-        for shift in range(0, 70, 7):
-            byte = self.data[self.position]
-            self.position += 1
+        value = shift = 0
+        while (byte := self.data[self.position]) >= 0x80 and shift < 64:
             value |= (byte & 0x7F) << shift
-            if byte < 0x80 and value < 1 << 64:
-                return (value >> 1) ^ -(value & 1)
-        raise ValueError("number exceeds 64 bits")
+            shift += 7
+            self.position += 1
+        value |= byte << shift
+        self.position += 1
+        if value >> 64:
+            raise ValueError("number exceeds 64 bits")
+        return (value >> 1) ^ -(value & 1)
 
     def count(self) -> int:
         if (value := self.long()) < 0:
@@ -52,6 +54,9 @@ class _Cursor:
     def sized(self) -> bytes:
         return self.take(self.long())
 
+    def text(self) -> str:
+        return self.take(self.long()).decode()
+
     def items(self) -> Iterator[int]:
         """Step through an array or map; the caller reads each item."""
         while count := self.long():
@@ -60,6 +65,9 @@ class _Cursor:
             yield from range(abs(count))
 
 
+_Reader = Callable[[_Cursor], Any]
+
+
 def split_container(content: bytes, wanted: dict[str, str]) -> list[dict[str, Any]]:
     """A container's blocks, each with all that is needed to decode it elsewhere."""
     cursor = _Cursor(content)
@@ -87,15 +95,13 @@ def split_container(content: bytes, wanted: dict[str, str]) -> list[dict[str, An
 def decode_block(block: dict[str, Any], wanted: dict[str, str]) -> list[dict[str, Any]]:
     """The wanted fields of a block's records, and each record's `record_no` in its file."""
     data = block["data"]
-    cursor = _Cursor(
-        zlib.decompress(data, -zlib.MAX_WBITS) if block["codec"] == "deflate" else data
-    )
-    schema = json.loads(block["schema"])
-    named = dict(_named_types(schema))
+    if block["codec"] == "deflate":
+        data = zlib.decompress(data, -zlib.MAX_WBITS)
+    cursor, read_record = _Cursor(data), _reader(json.loads(block["schema"]), {})
     records = []
     for record_no in range(block["first"], block["first"] + block["count"]):
-        values = _read(cursor, schema, named)
-        records.append({"record_no": record_no} | {name: values.get(name) for name in wanted})
+        values = read_record(cursor)
+        records.append({name: values.get(name) for name in wanted} | {"record_no": record_no})
     if not cursor.at_end():
         raise ValueError("bytes left over in a block")
     return records
@@ -110,36 +116,37 @@ def _check_types(schema: dict[str, Any], wanted: dict[str, str]) -> None:
                 raise ValueError(f"field {field['name']} has the wrong type")
 
 
-def _named_types(schema: Any) -> Iterator[tuple[str, Any]]:
-    """The records, enums and fixed types that a schema defines, by their short names."""
-    if isinstance(schema, dict):
-        if schema.get("type") in ("record", "enum", "fixed"):
-            yield schema["name"].rpartition(".")[2], schema
-        schema = list(schema.values())
-    if isinstance(schema, list):
-        for part in schema:
-            yield from _named_types(part)
-
+def _reader(schema: Any, named: dict[str, _Reader]) -> _Reader:
+    """A function that reads one value of a schema. Types that it defines are added to `named`.
 
-def _read(cursor: _Cursor, schema: Any, named: dict[str, Any]) -> Any:
-    """The next value. Types that no table has are only stepped over, and returned raw."""
+    Types that no table has are only stepped over, and returned raw.
+    """
     if isinstance(schema, list):
-        schema = schema[cursor.count()]
+        branches = [_reader(branch, named) for branch in schema]
+        return lambda cursor: branches[cursor.count()](cursor)
     kind = schema if isinstance(schema, str) else schema["type"]
+    reader = _reader_of_kind(kind, schema, named)
+    if kind in ("record", "enum", "fixed"):
+        named[schema["name"].rpartition(".")[2]] = reader
+    return reader
+
+
+def _reader_of_kind(kind: str, schema: Any, named: dict[str, _Reader]) -> _Reader:
     if kind in ("long", "int", "enum"):
-        return cursor.long()
-    if kind == "string":
-        return cursor.sized().decode()
+        return _Cursor.long
+    if kind in ("string", "bytes"):
+        return _Cursor.text if kind == "string" else _Cursor.sized
+    if kind == "fixed" or kind in _FIXED_WIDTHS:
+        width = schema["size"] if kind == "fixed" else _FIXED_WIDTHS[kind]
+        return lambda cursor: cursor.take(width) or None
     if kind == "record":
-        return {field["name"]: _read(cursor, field["type"], named) for field in schema["fields"]}
-    if kind in _FIXED_WIDTHS:
-        return cursor.take(_FIXED_WIDTHS[kind]) or None
-    if kind == "bytes":
-        return cursor.sized()
-    if kind == "fixed":
-        return cursor.take(schema["size"])
+        fields = [(field["name"], _reader(field["type"], named)) for field in schema["fields"]]
+        return lambda cursor: {name: read(cursor) for name, read in fields}
     if kind == "array":
-        return [_read(cursor, schema["items"], named) for _ in cursor.items()]
+        read_item = _reader(schema["items"], named)
+        return lambda cursor: [read_item(cursor) for _ in cursor.items()]
     if kind == "map":
-        return {cursor.sized(): _read(cursor, schema["values"], named) for _ in cursor.items()}
-    return _read(cursor, named[kind.rpartition(".")[2]], named)
+        read_value = _reader(schema["values"], named)
+        return lambda cursor: {cursor.text(): read_value(cursor) for _ in cursor.items()}
+    # Looked up late, since a record may contain itself.
+    return lambda cursor: named[kind.rpartition(".")[2]](cursor)

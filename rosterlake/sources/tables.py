@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlake.operators.joins import lookup, shared_keys
 from rosterlake.runtime import observed
 from rosterlake.sources.folders import Folder
 
@@ -62,7 +63,9 @@ class Table:
 
     def lacking(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of the rows whose key the table does not hold yet."""
-        return rows.join(self.read().select(key), key, "left_anti") if self.batches() else rows
+        if not self.batches():
+            return rows
+        return lookup(rows, shared_keys(self.read(), rows, key), key, "left_anti")
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return their number, or 0 if the batch was written before."""
@@ -171,8 +174,8 @@ class KeyedTable:
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows, or those that meet a condition.
 
-        The condition is applied while reading, so that it can skip files. Once it holds for a key,
-        it must hold for all later rows of that key.
+        The condition is applied before the rows are shuffled. Once it holds for a key, it must
+        therefore hold for all later rows of that key.
         """
         return self._newest(where).drop("revision")
 

@@ -46,6 +46,8 @@ def test_a_day_of_loading_inserting_backing_up_and_restoring(spark, run, tmp_pat
     ("line", "message"),
     [
         ("load @hr @ staff.csv jobs", "staff.csv names none of the tables"),
+        ("load @hr @ jobs.csv jobs", "jobs.csv does not exist"),
+        ("backup @hr @backups", "there is no warehouse"),
         ("restore @hr @backups jobs", "jobs has no backup"),
         ("run table_profile @ --year 2020", "table_profile takes no year"),
         ("setup @hr", "setup needs --database"),

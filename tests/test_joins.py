@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.operators import joins
+from rosterlake.runtime import materialize
 from tests.support import at, bag, frame, plan_of, settings
 
 NO_BROADCASTS = {
@@ -79,3 +80,10 @@ def test_a_salted_lookup_spreads_even_exact_copies_over_many_tasks(spark):
 
     assert sum(per_task.values()) == 90_000
     assert max(per_task.values()) < 15_000
+
+
+def test_a_key_range_reaches_the_parquet_reader(spark):
+    rows = joins.within_key_range(materialize(spark.range(100)), spark.range(40, 60, 10), "id")
+
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,50)" in plan_of(rows)

@@ -73,6 +73,7 @@ def test_an_empty_file_empties_the_table(warehouse, tmp_path):
     [
         ("Jobs.csv", "1;Dev", "unknown_file"),
         ("jobs_of_departments.csv", "1;Dev", "wrong_table"),
+        ("_jobs.csv", "1;Dev", "missing_file"),
         ("jobs.csv", "id;job\n1;Dev", "bad_rows"),
         ("jobs.csv", "1;Dev\n2;Lead;", "bad_rows"),
     ],
