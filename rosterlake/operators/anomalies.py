@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import all_matches, fold_text
 from rosterlake.functions.datetimes import to_utc_form
 from rosterlake.model import DIMENSIONS, EMPLOYEES, Entity
-from rosterlake.operators.joins import lookup
+from rosterlake.operators.joins import lookup, lookup_all
 from rosterlake.operators.quality import with_errors
-from rosterlake.operators.reports import keyed
+from rosterlake.operators.reports import listing_counts
 from rosterlake.runtime import materialize
 
 # A signal below this is ordinary variation and adds nothing.
@@ -46,19 +46,18 @@ def score_rows(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     rows = materialize(valid.distinct().withColumns(traits))
     surprises = materialize(_surprising_traits(rows, signals))
 
+    findings, bits = {}, {}
     for name in signals:
-        own = surprises.where(F.col("signal") == name)
-        own = own.select(F.col("trait").alias(f"{name}_trait"), F.col("bits").alias(name))
-        rows = lookup(rows, own, f"{name}_trait")
-    bits = {name: F.col(name) for name in signals}
+        own = surprises.where(F.col("signal") == name).select("trait", "bits")
+        findings[f"{name}_trait"] = own.toDF(f"{name}_trait", name)
+        bits[name] = F.col(name)
     for entity in DIMENSIONS:
-        listed = keyed(tables[entity], entity).select(entity.foreign_key).distinct()
-        rows = lookup(rows, listed.withColumn(entity.name, F.lit(True)), entity.foreign_key)
+        findings[entity.foreign_key] = listing_counts(tables[entity], entity)
         bits[f"unlisted_{entity.label}"] = F.when(F.isnull(entity.name), _UNLISTED_BITS)
 
     score = sum(F.coalesce(value, F.lit(0.0)) for value in bits.values())
     reasons = all_matches({name: value.isNotNull() for name, value in bits.items()})
-    return rows.select(
+    return lookup_all(rows, findings).select(
         *EMPLOYEES.columns, F.round(score, 3).alias("score"), reasons.alias("reasons")
     )
 

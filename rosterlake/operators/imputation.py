@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import first_match, sum_where
 from rosterlake.model import DEPARTMENTS, union_all
-from rosterlake.operators.joins import lookup
+from rosterlake.operators.joins import lookup, lookup_all
 from rosterlake.operators.reports import hires, keyed
 from rosterlake.runtime import materialize
 
@@ -65,7 +65,7 @@ def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     by_job = model.where(~F.col("is_fallback")).select(features, answer.alias("by_job"))
     overall = model.where("is_fallback").select("quarter", answer.alias("overall"))
     return (
-        lookup(lookup(rows.select("*", features), by_job, "features"), overall, "quarter")
+        lookup_all(rows.select("*", features), {"features": by_job, "quarter": overall})
         .withColumn("answer", F.coalesce("by_job", "overall"))
         .select(*rows.columns, "answer.*")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from rosterlake.functions.datetimes import MICROS_PER_SECOND, epoch_micros, floo
 from rosterlake.runtime import fits_broadcast, materialize, shuffle_partitions
 
 _KEY_SAMPLE = 0.02
+# Pieces are hashed to tasks, so they must be small for the tasks to come out even.
+_PIECES_PER_TASK = 8
+
 _SLICE_MICROS = 60 * MICROS_PER_SECOND
 
 
@@ -23,12 +26,15 @@ def lookup(
     that may exceed it is written out first to learn its true size. If that is still too large, the
     join is salted.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(table):
-        table = materialize(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+    return _lookup(rows, table, [on] if isinstance(on, str) else list(on), how, rows)
+
+
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A left `lookup` on each of several columns, without running a join to prepare the next."""
+    joined = rows
+    for key, table in tables.items():
+        joined = _lookup(joined, table, [key], "left", rows)
+    return joined
 
 
 def shared_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -72,21 +78,40 @@ def last_event_until(
     return _next_event(rows, events, key, -row_position, -event_position)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each key with more than one task's share of the rows over as many tasks as it needs.
+def _lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_from: DataFrame
+) -> DataFrame:
+    if not fits_broadcast(table):
+        table = materialize(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, how, _hot_keys(keys_from, keys))
 
-    Adaptive execution cannot be left to do this, as it keeps a hot key whole whenever the next
-    step groups by it. There are fewer such keys than tasks, and only their table rows are copied.
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The hashed `_key`s that exceed one piece of the rows, with the `_salts` that each needs.
+
+    Their number is below that of the pieces, which depends on the session and not on the data.
     """
-    key = F.xxhash64(*keys)
+    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
     # The sample only decides how the work is spread; every row takes part in the join.
-    counts = rows.sample(_KEY_SAMPLE, seed=0).groupBy(key.alias("_key")).count()
-    fair_share = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
-    hot = counts.select("_key", F.ceil(F.col("count") / fair_share).alias("_salts"))
-    hot = F.broadcast(materialize(hot.where(F.col("_salts") > 1)))
+    counts = rows.sample(_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*keys).alias("_key")).count()
+    piece = counts.agg(F.ceil(F.sum("count") / pieces)).scalar()
+    salts = counts.select("_key", F.ceil(F.col("count") / piece).alias("_salts"))
+    return materialize(salts.where(F.col("_salts") > 1))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame
+) -> DataFrame:
+    """Spread the rows of the `_hot_keys` over their salts, and copy only those keys' table rows.
+
+    Adaptive execution cannot be left to do this, as it keeps a hot key whole whenever the next
+    step groups by it.
+    """
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.join(hot, key == F.col("_key"), "left")
+        side = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
         return side.withColumn("_salt", salt).drop("_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))

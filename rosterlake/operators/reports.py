@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import first_match, sum_where
 from rosterlake.functions.datetimes import is_utc_form, leading_date, utc_time
 from rosterlake.model import DEPARTMENTS, JOBS, Entity
-from rosterlake.operators.joins import join_null_safe, lookup
+from rosterlake.operators.joins import join_null_safe, lookup_all
 
 REPORT_YEAR = 2021
 QUARTERS = ("q1", "q2", "q3", "q4")
@@ -119,9 +119,11 @@ def explain_coverage(
         }
     )
     cells = employees.groupBy("department_id", "job_id", time_reason.alias("time_reason")).count()
-    for entity, rows in ((DEPARTMENTS, departments), (JOBS, jobs)):
-        listed = keyed(rows, entity).groupBy(entity.foreign_key)
-        cells = cells.join(listed.agg(F.count("*").alias(entity.name)), entity.foreign_key, "left")
+    listed = {
+        entity.foreign_key: listing_counts(rows, entity)
+        for entity, rows in ((DEPARTMENTS, departments), (JOBS, jobs))
+    }
+    cells = lookup_all(cells, listed)
     matches = F.col(DEPARTMENTS.name) * F.col(JOBS.name)
     join_reason = first_match(
         {
@@ -143,12 +145,11 @@ def hire_details(
     employees: DataFrame, departments: DataFrame, jobs: DataFrame, year: int | None = None
 ) -> DataFrame:
     """Exactly one typed row per hire, with the smallest name of its department and job ids."""
-    details = hires(employees, year)
-    for entity, rows in ((DEPARTMENTS, departments), (JOBS, jobs)):
-        listed = keyed(rows, entity).groupBy(entity.foreign_key)
-        names = listed.agg(F.min(entity.label).alias(entity.label))
-        details = lookup(details, names, entity.foreign_key)
-    return details.select(
+    names = {
+        entity.foreign_key: _per_id(rows, entity, F.min(entity.label).alias(entity.label))
+        for entity, rows in ((DEPARTMENTS, departments), (JOBS, jobs))
+    }
+    return lookup_all(hires(employees, year), names).select(
         "id",
         "name",
         utc_time(F.col("datetime")).alias("hired_at"),
@@ -164,3 +165,12 @@ def hire_details(
 def keyed(dimension: DataFrame, entity: Entity) -> DataFrame:
     """A dimension with its id named like the employee column that points to it."""
     return dimension.withColumnRenamed("id", entity.foreign_key)
+
+
+def listing_counts(dimension: DataFrame, entity: Entity) -> DataFrame:
+    """How many rows list each id of a dimension, in a column named after the dimension."""
+    return _per_id(dimension, entity, F.count("*").alias(entity.name))
+
+
+def _per_id(dimension: DataFrame, entity: Entity, aggregate: Column) -> DataFrame:
+    return keyed(dimension, entity).groupBy(entity.foreign_key).agg(aggregate)

@@ -64,7 +64,7 @@ def test_a_small_table_is_looked_up_without_shuffling_the_rows(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how):
     key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS k"
-    rows = spark.range(400).selectExpr("id % 9 AS n", key)
+    rows = spark.range(4000).selectExpr("id % 9 AS n", key)
     table = frame("k bigint, v string", [(7, "a"), (7, "b"), (11, "c"), (None, "d"), (999, "e")])
 
     with settings(NO_BROADCASTS):
@@ -79,7 +79,16 @@ def test_a_salted_lookup_spreads_even_exact_copies_over_many_tasks(spark):
         per_task = dict(joined.groupBy(F.spark_partition_id()).sum("v").collect())
 
     assert sum(per_task.values()) == 90_000
-    assert max(per_task.values()) < 15_000
+    assert max(per_task.values()) < 7500
+
+
+def test_several_salted_lookups_give_the_rows_of_plain_joins(spark):
+    rows = spark.range(2000).selectExpr("id % 2 AS a", "nullif(id % 3, 0) AS b")
+    tables = {key: frame(f"{key} bigint, {key}_name string", [(1, key)]) for key in "ab"}
+    plain = rows.join(tables["a"], "a", "left").join(tables["b"], "b", "left")
+
+    with settings(NO_BROADCASTS):
+        assert bag(joins.lookup_all(rows, tables)) == bag(plain)
 
 
 def test_a_key_range_reaches_the_parquet_reader(spark):
