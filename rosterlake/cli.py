@@ -85,6 +85,13 @@ def _watch(args: Namespace) -> DataFrame:
     return loading.load_log(warehouse).read()
 
 
+def _sweep(args: Namespace) -> DataFrame:
+    """Load the semicolon files of a folder that are new or have been overwritten."""
+    warehouse = _warehouse(args)
+    loading.sweep_folder(warehouse, args.upload_dir)
+    return loading.load_log(warehouse).read()
+
+
 def _insert(args: Namespace) -> DataFrame:
     """Append the valid records of JSON request bodies, one to a file."""
     warehouse = _warehouse(args)
@@ -179,6 +186,7 @@ def _parser() -> ArgumentParser:
     add("setup", _setup, "warehouse --database --year", year=year)
     add("load", _load, "warehouse upload_dir file_name table --database")
     add("watch", _watch, "warehouse upload_dir --every --database --result")
+    add("sweep", _sweep, "warehouse upload_dir --database --result")
     add("insert", _insert, "warehouse bodies --caller --database --result")
     add("export", _export, "warehouse table export_dir")
     add("backup", _backup, "warehouse backup_dir --table --run-date --result")

@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import EMPLOYEES, STACKED_COLUMNS, Entity, union_all, unstack
+from rosterlake.model import EMPLOYEES, STACKED_COLUMNS, Entity, entity_named, union_all, unstack
 from rosterlake.operators import merge, quality
 from rosterlake.operators.joins import within_key_range
 from rosterlake.operators.uploads import (
@@ -23,16 +23,19 @@ from rosterlake.operators.uploads import (
     parse_lines,
     parse_uploads,
     successful_loads,
+    table_of_file,
 )
 from rosterlake.runtime import in_parallel, observed, spooled
 from rosterlake.sources.folders import Folder
 from rosterlake.sources.inputs import Inputs
-from rosterlake.sources.raw_files import read_lines
+from rosterlake.sources.raw_files import list_files, number_lines, read_lines
 from rosterlake.sources.tables import PartitionedTable, Table
 from rosterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+FILES_PER_BATCH = 1000
+
 
 class LoadError(ValueError):
     """A file was refused, and its table is unchanged. `outcome` is the kind of failure."""
@@ -90,35 +93,55 @@ def load_file(
     return loaded
 
 
-def log_uploads(warehouse: Warehouse, uploads: Uploads) -> DataFrame:
-    """Judge the uploads that the load log lacks, add their outcomes, and return the whole log."""
-    outcomes = load_log(warehouse)
-    if outcomes.batches():
-        unseen = outcomes.lacking(uploads.files, "file_id")
-        uploads = Uploads(unseen, within_key_range(uploads.lines, unseen, "file_id"))
-    outcomes.append(load_outcomes(uploads))
-    return outcomes.read()
-
-
 def load_uploads(warehouse: Warehouse, uploads: Uploads) -> None:
-    """Log the outcome of each new upload, and bring every table to its newest loadable file.
+    """Bring every table to its newest loadable file, and log the outcome of each new upload.
 
     Since each load replaces its table, only the newest is written. The log is consulted as a
     whole, so a file that arrives late never displaces a newer one and a rerun changes nothing.
     """
-    outcomes = log_uploads(warehouse, uploads)
-    loads = [
-        partial(
-            load_file,
-            warehouse,
-            load.file_name,
-            load.table_name,
-            uploads.lines.where(F.col("file_id") == load.file_id),
-            batch=f"file-{load.file_id}",
-        )
-        for load in last_loads(successful_loads(outcomes)).collect()
-    ]
-    in_parallel(warehouse.spark, loads)
+    logged = load_log(warehouse)
+    if logged.batches():
+        unseen = logged.lacking(uploads.files, "file_id")
+        uploads = Uploads(unseen, within_key_range(uploads.lines, unseen, "file_id"))
+
+    def load(file: Row) -> None:
+        batch = f"file-{file.file_id}"
+        if not warehouse.live(entity_named(file.table_name)).has_batch(batch):
+            lines = uploads.lines.where(F.col("file_id") == file.file_id)
+            load_file(warehouse, file.file_name, file.table_name, lines, batch)
+
+    def load_newest(outcomes: DataFrame) -> None:
+        one_per_table = last_loads(successful_loads(outcomes.unionByName(logged.read()))).collect()
+        in_parallel(warehouse.spark, [partial(load, file) for file in one_per_table])
+
+    # Outcomes appear only after the loads, so that a logged file is a finished one.
+    logged.append(load_outcomes(uploads), before_publish=load_newest)
+
+
+def load_listed_files(warehouse: Warehouse, files: DataFrame) -> int:
+    """`load_uploads` for one batch of `raw_files.list_files`; returns the number of files.
+
+    A file's name selects its table, and its modification time counts as its upload time.
+    """
+    paths = [file.path for file in files.select("path").take(FILES_PER_BATCH + 1)]
+    if len(paths) > FILES_PER_BATCH:
+        raise ValueError(f"a batch may have at most {FILES_PER_BATCH} files")
+    if paths:
+        requests = files.withColumnRenamed("modified_at", "uploaded_at")
+        requests = requests.withColumn("table_id", table_of_file())
+        with spooled(read_lines(warehouse.spark, paths)) as lines:
+            load_uploads(warehouse, Uploads(requests, number_lines(lines)))
+    return len(paths)
+
+
+def sweep_folder(warehouse: Warehouse, upload_dir: str) -> None:
+    """Load all files of a folder that are new or have been overwritten since they were logged."""
+    listing = list_files(Folder(warehouse.spark, upload_dir))
+    while True:
+        unseen = load_log(warehouse).lacking(listing, "file_id")
+        with spooled(unseen.orderBy(F.desc("modified_at")).limit(FILES_PER_BATCH)) as files:
+            if load_listed_files(warehouse, files) < FILES_PER_BATCH:
+                return
 
 
 def merge_uploads(warehouse: Warehouse, uploads: Uploads, entity: Entity = EMPLOYEES) -> None:
@@ -174,7 +197,9 @@ def csv_load_outcomes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give every load request its outcome: the schema chosen, and the rows loaded or the fault."""
-    outcomes = log_uploads(Warehouse(spark, output_dir), Inputs(spark, input_dir).uploads())
+    outcomes = load_outcomes(Inputs(spark, input_dir).uploads())
+    # Kept apart from the `load_log`, which would then take these files for loaded.
+    outcomes = Warehouse(spark, output_dir).save("trial_load_log", outcomes)
     return outcomes.drop("file_name", "uploaded_at")
 
 

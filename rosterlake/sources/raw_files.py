@@ -15,7 +15,10 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def list_files(folder: Folder) -> DataFrame:
-    """The files below a folder: file_id, path, uri, file_name within the folder, modified_at."""
+    """The files below a folder: file_id, path, uri, file_name within the folder, modified_at.
+
+    Spark gives no row for a file of zero bytes.
+    """
     reader = folder.spark.read.option("recursiveFileLookup", True)
     return _described(reader.load(folder.pattern, "binaryFile"), folder)
 

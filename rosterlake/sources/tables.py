@@ -25,6 +25,8 @@ from rosterlake.operators.joins import lookup, shared_keys
 from rosterlake.runtime import observed
 from rosterlake.sources.folders import Folder
 
+Hook = Callable[[DataFrame], object]
+
 
 class Table:
     """A folder of batches. Without a `schema`, the files supply it."""
@@ -67,33 +69,29 @@ class Table:
             return rows
         return lookup(rows, shared_keys(self.read(), rows, key), key, "left_anti")
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Add rows and return their number, or 0 if the batch was written before."""
+    def append(
+        self, rows: DataFrame, batch: str | None = None, before_publish: Hook | None = None
+    ) -> int:
+        """Add rows and return their number, or 0 if the batch was written before.
+
+        `before_publish` is given the rows as they were written, and can discard them by raising.
+        """
         if batch and self.has_batch(batch):
             return 0
         with self.folder.staging() as staged:
-            written = self._write(rows, staged)
-            self._publish(staged, self.location() / _batch_folder(batch))
+            files = staged / _batch_folder(batch)
+            written = self._write(rows, files, before_publish)
+            self._publish(files, self.location() / files.name)
         return written
 
     def replace(
-        self,
-        rows: DataFrame,
-        batch: str | None = None,
-        before_publish: Callable[[DataFrame], object] | None = None,
+        self, rows: DataFrame, batch: str | None = None, before_publish: Hook | None = None
     ) -> int:
-        """Replace all rows and return their number, or 0 if the batch was written before.
-
-        `rows` may be derived from this table. `before_publish` is given the rows as they were
-        written, and can keep the previous ones by raising.
-        """
+        """Like `append`, but in place of all present rows, from which `rows` may be derived."""
         if batch and self.has_batch(batch):
             return 0
         with self.folder.staging() as staged:
-            files = staged / _batch_folder(batch)
-            written = self._write(rows, files)
-            if before_publish:
-                before_publish(self._load([files], rows.schema))
+            written = self._write(rows, staged / _batch_folder(batch), before_publish)
             self._publish(staged, self._version(self._newest_version() + 1))
         return written
 
@@ -112,9 +110,11 @@ class Table:
         reader = self.folder.spark.read.option("recursiveFileLookup", True)
         return reader.load([folder.pattern for folder in folders], self.file_format, schema)
 
-    def _write(self, rows: DataFrame, target: Folder) -> int:
+    def _write(self, rows: DataFrame, target: Folder, then: Hook | None) -> int:
         rows, observation = observed(rows, written=F.count("*"))
         rows.write.save(target.path, self.file_format)
+        if then:
+            then(self._load([target], rows.schema))
         return observation.get["written"]
 
     def _publish(self, staged: Folder, target: Folder) -> None:

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlake.functions.rules import STANDARD_RULES, Rules
 from rosterlake.model import EMPLOYEES
 from rosterlake.operators import requests as posted
-from rosterlake.operators.uploads import Uploads, table_of_file
+from rosterlake.operators.uploads import Uploads
 from rosterlake.plans import inserting, loading
-from rosterlake.runtime import spooled
 from rosterlake.sources import raw_files
 from rosterlake.sources.folders import Folder
 from rosterlake.sources.inputs import Inputs
@@ -19,8 +18,6 @@ from rosterlake.sources.tables import KeyedTable
 from rosterlake.sources.warehouse import Warehouse
 from rosterlake.streaming import runner
 
-_FILES_PER_BATCH = 1000
-
 
 def start_upload_loads(
     warehouse: Warehouse, upload_area: Inputs, every: str | None = None
@@ -42,18 +39,13 @@ def start_csv_folder_loads(
 ) -> StreamingQuery:
     """Like `start_upload_loads`, for a folder into which plain CSV files are moved.
 
-    A file's name selects its table, and its modification time counts as its upload time. Each
-    upload needs a path of its own, since Spark looks at a path only once.
+    Spark looks at a path only once, so use `loading.sweep_folder` if files are overwritten.
     """
 
     def load(files: DataFrame, _: int) -> None:
-        paths = [file.path for file in files.select("path").take(_FILES_PER_BATCH)]
-        requests = files.withColumnRenamed("modified_at", "uploaded_at")
-        requests = requests.withColumn("table_id", table_of_file())
-        with spooled(raw_files.read_lines(warehouse.spark, paths)) as lines:
-            loading.load_uploads(warehouse, Uploads(requests, raw_files.number_lines(lines)))
+        loading.load_listed_files(warehouse, files)
 
-    arrivals = raw_files.watch_files(Folder(warehouse.spark, upload_dir), _FILES_PER_BATCH)
+    arrivals = raw_files.watch_files(Folder(warehouse.spark, upload_dir), loading.FILES_PER_BATCH)
     return runner.start(warehouse, "csv_folder_loads", arrivals, load, every)
 
 

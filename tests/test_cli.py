@@ -30,6 +30,7 @@ def test_a_day_of_loading_inserting_backing_up_and_restoring(spark, run, tmp_pat
     assert run("setup @hr --database cli_hr") == (0, "cli_hr is set up\n")
     assert run("load @hr @ jobs.csv jobs --database cli_hr") == (0, "loaded 2 rows into jobs\n")
     assert "loaded" in run("watch @hr @in --database cli_hr")[1]
+    assert run("sweep @hr @in --database cli_hr")[1].count("departments.csv") == 1
     assert "failed" in run("insert @hr @body.json --database cli_hr")[1]
     assert "20240101" in run("backup @hr @backups --run-date 2024-01-01")[1]
     assert "jobs_20240102" in run("backup @hr @backups --table jobs --run-date 2024-01-02")[1]

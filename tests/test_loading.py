@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions import csv_fields
 from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS
+from rosterlake.operators.uploads import Uploads
 from rosterlake.plans import loading
 from rosterlake.runtime import materialize
 from rosterlake.sources import raw_files
 from rosterlake.streaming import ingest
-from tests.support import at, bag, deliver, employee, evaluate, frame, settings
+from tests.support import (
+    Interrupted,
+    at,
+    bag,
+    deliver,
+    employee,
+    evaluate,
+    frame,
+    interrupted_after,
+    settings,
+)
 
 
 def fields_by_hand(line: str) -> list[str | None] | None:
@@ -154,3 +165,39 @@ def test_a_watched_folder_keeps_each_table_at_its_newest_good_file(warehouse, tm
         ("jobs-3.csv", "bad_rows", 2),
         ("x.csv", "unknown_file", None),
     ]
+
+
+def test_a_sweep_loads_overwritten_files_in_as_many_batches_as_it_takes(
+    warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(loading, "FILES_PER_BATCH", 2)
+    uploads = tmp_path / "uploads"
+    uploads.mkdir()
+    for name, text in {"jobs.csv": "1;Old", "departments.csv": "1;Sales", "x.csv": "1;X"}.items():
+        (uploads / name).write_text(text)
+    loading.sweep_folder(warehouse, str(uploads))
+    assert bag(warehouse.stacked().select("label")) == bag([("Old",), ("Sales",)])
+
+    (uploads / "jobs.csv").write_text("2;New")
+    (uploads / "departments.csv").write_text("")
+    loading.sweep_folder(warehouse, str(uploads))
+    # Spark does not list a file of no bytes. One that has only a blank line does empty its table.
+    assert bag(warehouse.stacked().select("label")) == bag([("New",), ("Sales",)])
+
+    (uploads / "departments.csv").write_text("\n")
+    loading.sweep_folder(warehouse, str(uploads))
+    assert warehouse.stacked().select("label").collect() == [("New",)]
+    assert loading.load_log(warehouse).read().count() == 5
+
+
+def test_other_uploads_after_an_interrupted_load_do_not_empty_its_table(warehouse):
+    def upload(file_id: int, table: str) -> Uploads:
+        files = frame("upload_files", [(file_id, f"{table}.csv", table, at(file_id))])
+        return Uploads(files, frame("upload_lines", [(file_id, 1, "1;Kept")]))
+
+    with pytest.raises(Interrupted), interrupted_after(1):
+        loading.load_uploads(warehouse, upload(1, "jobs"))
+    loading.load_uploads(warehouse, upload(2, "departments"))
+    loading.load_uploads(warehouse, upload(1, "jobs"))
+
+    assert warehouse.live(JOBS).read().collect() == [(1, "Kept")]
