@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, so any use of the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
