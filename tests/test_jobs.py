@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -63,3 +65,9 @@ def test_job(checks, name, inputs):
 
 def test_every_statement_belongs_to_a_job():
     assert STATEMENTS.keys() <= JOBS.keys()
+
+
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+
+    assert set(re.findall(r"^- `(\w+)`", listing, re.MULTILINE)) == JOBS.keys()
