@@ -58,6 +58,20 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add, as `name`, the smallest non-null `value` among the rows of each row's key.
+
+    Ordinary keys take one shuffle and a window. The few hot ones are aggregated first, so that
+    their rows need not meet.
+    """
+    hot = rows.join(F.broadcast(_hot_keys(rows, [key])), F.xxhash64(key) == F.col("_key"))
+    known = materialize(hot.groupBy(key).agg(F.min(value).alias(name)))
+    group = Window.partitionBy(key, F.when(F.isnotnull(name), F.col(value)))
+    return rows.join(F.broadcast(known), key, "left").withColumn(
+        name, F.coalesce(name, F.min(value).over(group))
+    )
+
+
 def first_event_after(
     rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str
 ) -> DataFrame:

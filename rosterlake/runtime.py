@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -19,6 +21,8 @@ T = TypeVar("T")
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_TEMPORARY_FOLDER: ContextVar[Folder | None] = ContextVar("temporary_folder", default=None)
+
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or else a new one. Master and sizing are left to `spark-submit`."""
@@ -56,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy is computed once however often it is read, has no lineage, survives the loss of any
     executor, and has a measured size from which Spark can decide whether to broadcast it.
     """
-    return _write_and_reread(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _write_and_reread(rows, _new_table_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -72,6 +76,29 @@ def spooled(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[Data
         yield _write_and_reread(rows, folder / "rows")
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, discard the tables that `materialize` wrote during it."""
+    with scratch_root(spark).staging() as folder:
+        token = _TEMPORARY_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _TEMPORARY_FOLDER.reset(token)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator `materialize` its result and discard the tables that led to it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: Any, **options: Any) -> DataFrame:
+        target = _new_table_folder(rows.sparkSession)
+        with temporary_tables(rows.sparkSession):
+            return _write_and_reread(operator(rows, *args, **options), target)
+
+    return run
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size for some rows is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -92,7 +119,10 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
 def in_parallel(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side; a failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
     return [future.result() for future in futures]
 
 
@@ -101,6 +131,11 @@ def small_frame(spark: SparkSession, rows: list[dict[str, Any]], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(rows), schema).coalesce(1)
 
 
+def _new_table_folder(spark: SparkSession) -> Folder:
+    parent = _TEMPORARY_FOLDER.get() or scratch_root(spark)
+    return Folder(spark, parent.path) / f"rows-{uuid.uuid4().hex}"
+
+
 def _write_and_reread(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.pattern)
