@@ -8,7 +8,8 @@ harmless words can neither excuse an insult nor, in a long text, add up to one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,17 @@ from rosterlake.llm.rows import labelled_sample, whole_text
 from rosterlake.runtime import materialize_measured, temporary_tables
 
 _STEM_BYTES = 4
-_STEPS = 300
-_LEARNING_RATES = {"bias": 0.1, "weights": 0.3, "factors": 0.05}
+_PAIRED_TERMS = 256
+_STEPS = 150
+_LEARNING_RATES = {"bias": 0.3, "weights": 0.5, "factors": 0.15}
+
+
+class _Sample(NamedTuple):
+    """The text and term number of each occurrence, and each text's label."""
+
+    texts: np.ndarray
+    terms: np.ndarray
+    labels: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -47,7 +57,7 @@ class FactorizationMachine:
         self, texts: np.ndarray, terms: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """For distinct pairs of text and term numbers: each text's log-odds and sum of factors."""
-        sums = _sum_rows(self.factors[terms], texts, count)
+        sums = _sum_rows(self.factors, terms, texts, count)
         # All pairs in linear time: half of the squared sum, less each term's product with itself.
         own = self.weights - (self.factors**2).sum(axis=1) / 2
         return self.bias + np.bincount(texts, own[terms], count) + (sums**2).sum(axis=1) / 2, sums
@@ -71,7 +81,7 @@ def fit_toxicity(
     """Learn from `labels` (`doc_id`, `label`), where 1 is toxic and 0 is not.
 
     The fit uses the whole texts of at most `rows_per_label` documents of each label, and the
-    `max_terms` terms that go with toxic ones most. `penalty` is the L1 cost of a unit of weight.
+    `max_terms` terms that go with toxic ones most. `penalty` is the L1 cost of any unit of weight.
     Other labels, null ids and ids without a document are ignored, and an id with both labels
     teaches both. Without toxic examples every text gets the same score, below one half.
     """
@@ -141,38 +151,80 @@ def _telling_terms(occurrences: DataFrame, toxic: int, total: int, limit: int) -
 def _fit(
     term_lists: pa.ListArray, labels: np.ndarray, rank: int, penalty: float
 ) -> FactorizationMachine:
-    """Minimise the penalised logistic loss by Adam, projecting onto nonnegative values."""
+    """Fit the weights alone, start the factors from what those miss, and then fit both."""
     hashes, terms = np.unique(term_lists.flatten().to_numpy(), return_inverse=True)
-    texts = pc.list_parent_indices(term_lists).to_numpy()
-    model = FactorizationMachine(
-        terms=hashes,
-        bias=np.log([(labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)]),
-        weights=np.zeros(len(hashes)),
-        factors=np.random.default_rng(0).uniform(0, 0.05, (len(hashes), rank)),
-    )
+    sample = _Sample(pc.list_parent_indices(term_lists).to_numpy(), terms, labels)
+    bias = np.log([(labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)])
+    linear = FactorizationMachine(hashes, bias, np.zeros(len(hashes)), np.zeros((len(hashes), 0)))
+    _descend(linear, sample, penalty)
+    machine = replace(linear, factors=_starting_factors(linear, sample, rank))
+    _descend(machine, sample, penalty)
+    return replace(machine, weights=_sufficient_weights(machine, sample))
+
+
+def _sufficient_weights(machine: FactorizationMachine, sample: _Sample) -> np.ndarray:
+    """Let a useful term that hardly any harmless text has be enough by itself.
+
+    Insults come in company, so the penalised fit gives each only a share of the needed weight.
+    """
+    total = np.bincount(sample.terms, minlength=len(machine.terms))
+    toxic = np.bincount(sample.terms, sample.labels[sample.texts], len(machine.terms))
+    alone = np.log((toxic + 1) / (total - toxic + 3.5)) - machine.bias
+    is_sufficient = (machine.weights > 0.1) & (toxic >= 0.98 * total)
+    return np.maximum(machine.weights, np.where(is_sufficient, alone, 0))
+
+
+def _starting_factors(linear: FactorizationMachine, sample: _Sample, rank: int) -> np.ndarray:
+    """One factor for each of the pairs of terms whose texts are most toxic beyond their weights.
+
+    A start near zero would not do: there the penalty outweighs every gradient.
+    """
+    texts, terms, labels = sample
+    misses = labels - sigmoid(linear.log_odds(texts, terms, len(labels))[0])
+    suspicion = np.bincount(terms, misses.clip(min=0)[texts], len(linear.terms))
+    suspects = np.argsort(-suspicion, kind="stable")[:_PAIRED_TERMS]
+    columns = np.full(len(linear.terms), len(suspects))
+    columns[suspects] = np.arange(len(suspects))
+    present = np.zeros((len(labels), len(suspects) + 1), np.float32)
+    present[texts, columns[terms]] = 1
+    gains = np.triu((present.T * misses.astype(np.float32)) @ present, 1)[:-1, :-1]
+
+    factors = np.zeros((len(linear.terms), rank))
+    for factor in factors.T:
+        if gains.max(initial=0) > 0:
+            pair = list(np.unravel_index(gains.argmax(), gains.shape))
+            factor[suspects[pair]] = 1
+            gains[pair], gains[:, pair] = 0, 0
+    return factors
+
+
+def _descend(model: FactorizationMachine, sample: _Sample, penalty: float) -> None:
+    """Lower the penalised logistic loss by Adam, projecting onto nonnegative values."""
+    texts, terms, labels = sample
     means, variances = dict.fromkeys(_LEARNING_RATES, 0.0), dict.fromkeys(_LEARNING_RATES, 0.0)
     for step in range(1, _STEPS + 1):
         log_odds, sums = model.log_odds(texts, terms, len(labels))
         errors = sigmoid(log_odds) - labels
-        by_term = np.bincount(terms, errors[texts], len(hashes))
-        by_factor = _sum_rows((errors[:, None] * sums)[texts], terms, len(hashes))
+        by_term = np.bincount(terms, errors[texts], len(model.terms))
+        by_factor = _sum_rows(errors[:, None] * sums, texts, terms, len(model.terms))
+        partners = model.factors.sum(axis=0) - model.factors
         gradients = {
             "bias": errors.sum(),
             "weights": by_term + penalty,
-            "factors": by_factor - by_term[:, None] * model.factors + penalty,
+            "factors": by_factor - by_term[:, None] * model.factors + penalty * (partners + 1),
         }
         for name, gradient in gradients.items():
             means[name] += (gradient - means[name]) * max(0.1, 1 / step)
             variances[name] += (gradient**2 - variances[name]) * max(0.05, 1 / step)
             rate, values = _LEARNING_RATES[name] * (1 - step / _STEPS), getattr(model, name)
-            values -= rate * means[name] / (np.sqrt(variances[name]) + penalty + 1e-9)
+            values -= rate * means[name] / (np.sqrt(variances[name]) + 1e-3)
             if name != "bias":
                 values.clip(min=0, out=values)
-    return model
 
 
-def _sum_rows(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+def _sum_rows(values: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The sums of `values[rows]` by group, one column at a time."""
     sums = np.zeros((count, values.shape[1]))
-    for column in range(values.shape[1]):
-        sums[:, column] = np.bincount(groups, values[:, column], count)
+    for column in np.flatnonzero(values.any(axis=0)):
+        sums[:, column] = np.bincount(groups, values[:, column].take(rows), count)
     return sums
