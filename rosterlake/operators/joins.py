@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -130,7 +131,9 @@ def _salted_join(
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition tells exact copies apart. Unlike a random salt, it is the same in a retry.
-    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map|variant)\b", kind)]
+    draw = F.xxhash64(F.spark_partition_id(), *hashable)
+    own_salt = F.when(salts > 1, F.pmod(draw, salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     joined = salted(rows, own_salt).join(salted(table, every_salt), [*keys, "_salt"], how)
     return joined.drop("_salt")
