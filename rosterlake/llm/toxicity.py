@@ -33,6 +33,8 @@ from rosterlake.runtime import materialize_measured, temporary_tables
 _STEM_BYTES = 4
 _PAIRED_TERMS = 256
 _STEPS = 150
+# A term needs this many more toxic texts than harmless ones to be enough by itself.
+_DOUBT = 6
 _LEARNING_RATES = {"bias": 0.3, "weights": 0.5, "factors": 0.15}
 
 
@@ -169,7 +171,7 @@ def _sufficient_weights(machine: FactorizationMachine, sample: _Sample) -> np.nd
     """
     total = np.bincount(sample.terms, minlength=len(machine.terms))
     toxic = np.bincount(sample.terms, sample.labels[sample.texts], len(machine.terms))
-    alone = np.log((toxic + 1) / (total - toxic + 3.5)) - machine.bias
+    alone = np.log((toxic + 0.5) / (total - toxic + _DOUBT)) - machine.bias
     is_sufficient = (machine.weights > 0.1) & (toxic >= 0.98 * total)
     return np.maximum(machine.weights, np.where(is_sufficient, alone, 0))
 
