@@ -9,6 +9,10 @@
    "Bitmap Filter", 2020).
 4. Only nodes that keep a possible partner fetch their sorted shingles, and those are intersected.
    A tile returns one row per node: its count of links, and a node that it is connected to.
+
+Counting links means comparing all near copies with each other. Components need less: the members
+of a large neighbourhood are first compared with its anchor, and those that link to it are *settled*
+and never meet each other. A group of near copies of any size then takes linear time.
 """
 
 from __future__ import annotations
@@ -22,11 +26,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlake.llm import shingles
 from rosterlake.llm.batches import Batches, batched, offsets_of, rows_of
 from rosterlake.llm.rows import id_filter, pack, split_by_filter, unpack
 from rosterlake.llm.shingles import Similarity
+from rosterlake.model import union_all
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.joins import lookup, with_group_minimum
 from rosterlake.runtime import keeps_only_result, materialize
@@ -35,6 +41,9 @@ BLOCK_NODES = 512
 _BLOCK_SHINGLES = 1 << 20
 _RESULT_ROWS = 1 << 16
 
+_PLAUSIBLE = "anchor bigint, node bigint, size bigint, is_settled boolean"
+_LINKED = "anchor bigint, node bigint, root bigint, links bigint"
+
 
 class _Member(NamedTuple):
     """A node in a tile. The last three fields are fetched only for the exact comparison."""
@@ -43,6 +52,7 @@ class _Member(NamedTuple):
     node: int
     size: int
     bitmap: bytes
+    is_settled: bool
     copies: int = 0
     earlier_anchors: list[int] | None = None
     shingles: bytes = b""
@@ -57,18 +67,22 @@ class _Tile(NamedTuple):
 
 
 def jaccard_components(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_nodes: int = BLOCK_NODES,
+    count_links: bool = True,
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """One row per input row: `doc_id`, `n_shingles`, `component_id` and, if counted, `n_links`.
 
     `component_id` is the smallest id reachable by links, and `n_links` the number of other rows
     that the row links to. Null and wordless texts link to nothing. Repeated rows link to each
     other. Rows with a null or repeated id are compared like any others; a component of null ids
     alone has a null id. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _join(documents, similarity, block_nodes, count_links=True).select(
+    found = _join(documents, similarity, block_nodes, count_links).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(
@@ -116,13 +130,28 @@ def _join(
             F.first("bitmap").alias("bitmap"),
         )
     )
-    plausible = _screened_members(signed, nodes, similarity, block_nodes)
-    members = _with_shingles(plausible, nodes, documents, similarity)
-    verify = partial(_verify, similarity=similarity, count_links=count_links)
-    found = materialize(
-        _map_tiles(members, plausible, block_nodes, verify, ["node", "root", "links"])
-    )
-    results = lookup(signed.select("identity", "size", "digest"), _resolve(nodes, found), "digest")
+    members = _neighbourhoods(signed).join(nodes.select("node", "size", "bitmap"), "node")
+    members = members.withColumn("is_settled", F.lit(False))
+
+    def compare(some: DataFrame, only_once: bool) -> DataFrame:
+        complete = _with_shingles(some, nodes, documents, similarity, only_once)
+        verify = partial(_verify, similarity=similarity, count_links=count_links)
+        return materialize(_map_tiles(complete, _blocks(some, block_nodes), verify, _LINKED))
+
+    found, blocks = [], _blocks(members, block_nodes)
+    if not count_links and not blocks.isEmpty():
+        crowded = lookup(members.drop("bitmap"), blocks, "anchor", "left_semi")
+        # With all others taken for settled, each of them meets the anchor alone.
+        crowded = materialize(crowded.withColumn("is_settled", F.expr("node != anchor")))
+        found.append(compare(crowded, only_once=False))
+        settled = found[0].select("anchor", "node", F.lit(True).alias("is_settled")).distinct()
+        members = members.drop("is_settled").join(settled, ["node", "anchor"], "left").fillna(False)
+        blocks = _blocks(members, block_nodes)
+    plausible = _map_tiles(members, blocks, partial(_screen, similarity=similarity), _PLAUSIBLE)
+    found.append(compare(materialize(plausible.distinct()), only_once=True))
+
+    groups = _resolve(nodes, union_all(found))
+    results = lookup(signed.select("identity", "size", "digest"), groups, "digest")
     return results.select(
         "identity.doc_id",
         "identity",
@@ -132,36 +161,35 @@ def _join(
     )
 
 
-def _screened_members(
-    signed: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int
-) -> DataFrame:
-    """The (`anchor`, `node`, `size`) for which the bitmaps leave a partner in the neighbourhood."""
+def _neighbourhoods(signed: DataFrame) -> DataFrame:
+    """Each `anchor` with every `node` of its keys, itself included unless it is alone."""
     postings = signed.select("node", F.explode("keys").alias("key"))
-    members = materialize(
+    return materialize(
         with_group_minimum(postings, "key", "node", "anchor")
         .where("node != anchor")
         .select("anchor", F.explode(F.array("anchor", "node")).alias("node"))
         .distinct()
     )
-    members = members.join(nodes.select("node", "size", "bitmap"), "node")
-    screen = partial(_screen, similarity=similarity)
-    screened = _map_tiles(members, members, block_nodes, screen, ["anchor", "node", "size"])
-    return materialize(screened.distinct())
 
 
 def _with_shingles(
-    members: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: Similarity
+    members: DataFrame,
+    nodes: DataFrame,
+    documents: DataFrame,
+    similarity: Similarity,
+    only_once: bool,
 ) -> DataFrame:
     """Complete the members for the exact comparison, from the text of one document per node."""
     # A node has fewer anchors than shingles.
-    anchors = members.groupBy("node").agg(F.collect_set("anchor").alias("anchors"))
-    wanted = materialize(nodes.join(anchors, "node"))
+    places = F.collect_set(F.struct("anchor", "is_settled")).alias("places")
+    wanted = materialize(nodes.join(members.groupBy("node").agg(places), "node"))
     texts, _ = split_by_filter(documents, id_filter(wanted.select("first.doc_id")))
     sets = texts.select(shingles.whole_set(similarity).alias("set")).select("set.*")
+    earlier = F.filter("places.anchor", lambda other: (other < F.col("anchor")) & only_once)
     return (
         wanted.join(sets.dropDuplicates(["digest"]), "digest")
-        .withColumn("anchor", F.explode("anchors"))
-        .withColumn("earlier_anchors", F.filter("anchors", lambda other: other < F.col("anchor")))
+        .select("*", F.inline("places"))
+        .withColumn("earlier_anchors", earlier)
     )
 
 
@@ -183,22 +211,30 @@ def _resolve(nodes: DataFrame, found: DataFrame) -> DataFrame:
     return lookup(linked.drop("first"), firsts, "root").drop("root")
 
 
+def _blocks(members: DataFrame, block_nodes: int) -> DataFrame:
+    """The numbers of `open` and `settled` blocks, for anchors that need more than one open."""
+
+    def needed(is_in: Column) -> Column:
+        shingle_count = F.sum(F.when(is_in, F.col("size")))
+        return F.ceil(F.greatest(F.count_if(is_in) / block_nodes, shingle_count / _BLOCK_SHINGLES))
+
+    sizes = members.groupBy("anchor").agg(
+        needed(~F.col("is_settled")).alias("open"), needed(F.col("is_settled")).alias("settled")
+    )
+    return materialize(sizes.where("open > 1 OR settled > 0"))
+
+
 def _map_tiles(
-    members: DataFrame,
-    sizes: DataFrame,
-    block_nodes: int,
-    work: Callable[[_Tile], Iterator[tuple]],
-    results: list[str],
+    members: DataFrame, blocks: DataFrame, work: Callable[[_Tile], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Run `work` on tiles in which every two members of a neighbourhood meet exactly once."""
-    needed = F.greatest(F.count("*") / block_nodes, F.sum("size") / _BLOCK_SHINGLES)
-    large = sizes.groupBy("anchor").agg(F.ceil(needed).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
+    """Run `work` on tiles, in which any two neighbours meet once, unless both are settled."""
+    block = "if(is_settled, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open))"
+    met, names = F.expr("if(is_settled, open, open + settled)"), StructType.fromDDL(schema).names
     placed = (
-        # Only the blocks of a large neighbourhood multiply; adaptive execution splits its join.
-        members.join(materialize(large), "anchor", "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        lookup(members, blocks, "anchor")
+        .fillna({"open": 1, "settled": 0})
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
         .select(
             "anchor",
             F.least("block", "other").alias("low"),
@@ -214,11 +250,11 @@ def _map_tiles(
             for (anchor, low, high), group in itertools.groupby(rows_of(rows), lambda row: row[:3])
         )
         for some in batched(itertools.chain.from_iterable(map(work, tiles)), _RESULT_ROWS):
-            yield pa.record_batch(list(np.array(some, np.int64).T), names=results)
+            yield pa.record_batch(list(map(pa.array, zip(*some))), names=names)
 
     tile = ["anchor", "low", "high"]
     ordered = placed.repartition(*tile).sortWithinPartitions(*tile, "size")
-    return ordered.mapInArrow(run, ", ".join(f"{name} bigint" for name in results))
+    return ordered.mapInArrow(run, schema)
 
 
 def _possible_partners(tile: _Tile, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
@@ -250,7 +286,7 @@ def _screen(tile: _Tile, similarity: Similarity) -> Iterator[tuple]:
     for own, others in _possible_partners(tile, similarity):
         has_partner[own] = has_partner[others] = True
     for member in itertools.compress(tile.members, has_partner):
-        yield tile.anchor, member.node, member.size
+        yield tile.anchor, member.node, member.size, member.is_settled
 
 
 def _verify(tile: _Tile, similarity: Similarity, count_links: bool) -> Iterator[tuple]:
@@ -269,7 +305,8 @@ def _verify(tile: _Tile, similarity: Similarity, count_links: bool) -> Iterator[
         links[linked] += copies[own]
         roots[np.isin(roots, roots[linked])] = roots[own]
     for number in np.flatnonzero(links):
-        yield tile.members[number].node, tile.members[roots[number]].node, links[number]
+        member, root = tile.members[number], tile.members[roots[number]]
+        yield tile.anchor, member.node, root.node, int(links[number])
 
 
 def _met_before(members: list[_Member]) -> np.ndarray:

@@ -88,7 +88,8 @@ def encoded_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
 def near_copy_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group under links of 90% Jaccard similarity of three-word shingles."""
     documents = read_table(spark, input_dir, "documents")
-    return jaccard_join.jaccard_components(documents, Similarity(words=3, percent=90))
+    similarity = Similarity(words=3, percent=90)
+    return jaccard_join.jaccard_components(documents, similarity, count_links=False)
 
 
 def hilbert_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
