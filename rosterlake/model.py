@@ -68,6 +68,13 @@ def stack(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
+def for_any_table(rows: DataFrame) -> DataFrame:
+    """Stacked rows with the columns of all tables, so that files of them suit their own table."""
+    table_name = F.col("table_name")
+    labels = {each.label: F.when(table_name == each.name, F.col("label")) for each in ENTITIES}
+    return rows.withColumns(labels).drop("label")
+
+
 def unstack(rows: DataFrame, entity: Entity, *extra: str) -> DataFrame:
     """The stacked rows of one table under that table's own columns, followed by `extra`."""
     return (

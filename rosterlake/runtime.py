@@ -14,6 +14,8 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rosterlake.sources.folders import Folder
 
@@ -87,6 +89,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _TEMPORARY_FOLDER.reset(token)
 
 
+def stores_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job with `temporary_tables`. What it returns must be read from stored tables alone."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Any, **options: Any) -> DataFrame:
+        with temporary_tables(spark):
+            return job(spark, *args, **options)
+
+    return run
+
+
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator `materialize` its result and discard the tables that led to it."""
 
@@ -126,9 +139,13 @@ def in_parallel(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T
     return [future.result() for future in futures]
 
 
-def small_frame(spark: SparkSession, rows: list[dict[str, Any]], schema: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: list[dict[str, Any]], schema: StructType | str
+) -> DataFrame:
     """A few rows, such as a manifest, sent through Arrow so that no Python worker starts."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows), schema).coalesce(1)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def _new_table_folder(spark: SparkSession) -> Folder:

@@ -54,6 +54,10 @@ class Folder:
         millis = self._fs.getFileStatus(self._hadoop_path).getModificationTime()
         return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def glob(self, pattern: str) -> list[Folder]:
         """The folders below this one that match a pattern, in path order."""
         wanted = Folder(self.spark, f"{self.pattern}/{pattern}")
@@ -78,6 +82,13 @@ class Folder:
         finally:
             self._fs.delete(staged._hadoop_path, True)
 
+    @contextmanager
+    def until_done(self) -> Iterator[Folder]:
+        """A new subfolder that is discarded if the block ends well, and otherwise stays."""
+        pending = self / f"pending-{uuid.uuid4().hex}"
+        yield pending
+        self._fs.delete(pending._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.model import DEPARTMENTS, EMPLOYEES, ENTITIES, JOBS, Entity
 from rosterlake.operators.snapshots import BackupListing
 from rosterlake.operators.uploads import Uploads
 from rosterlake.sources.folders import Folder
-from rosterlake.sources.raw_files import ANY_FILE_AGE
+
+# By default a stream skips files that are a week older than the newest one that it has seen.
+_ANY_FILE_AGE = "36500d"
+
+# A backlog is drained in micro-batches of about this much input, and at least one file.
+BYTES_PER_BATCH = 8 << 30
 
 _BACKUP_RECORDS = {
     EMPLOYEES: "backup_employees",
@@ -38,11 +45,11 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """The rows of an input as a stream, which picks up files as they are added."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(
+            maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch
+        )
         # Written as a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
 
@@ -64,6 +71,6 @@ class Inputs:
     def uploads(self) -> Uploads:
         return Uploads(self.read("upload_files"), self.read("upload_lines"))
 
-    def backups(self) -> BackupListing:
-        records = {entity: self.read(name) for entity, name in _BACKUP_RECORDS.items()}
+    def backups(self, entities: Sequence[Entity] = ENTITIES) -> BackupListing:
+        records = {entity: self.read(_BACKUP_RECORDS[entity]) for entity in entities}
         return BackupListing(self.read("backup_objects"), records)

@@ -21,12 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlake.operators.joins import lookup, shared_keys
+from rosterlake.operators.joins import lookup, shared_keys, within_key_range
 from rosterlake.runtime import observed
 from rosterlake.sources.folders import Folder
 
 Hook = Callable[[DataFrame], object]
 
+# `compact` leaves a table this many batches, and one more for every so many bytes that it holds.
+SPARE_BATCHES, _BYTES_PER_BATCH = 32, 128 << 20
+
 
 class Table:
     """A folder of batches. Without a `schema`, the files supply it."""
@@ -48,6 +51,10 @@ class Table:
         """Whether a batch of this name was ever written, even if it was replaced since."""
         return bool(self.folder.glob(f"version=*/{_batch_folder(batch)}"))
 
+    def batch_history(self) -> list[str]:
+        """All names for which `has_batch` holds."""
+        return [_value(folder) for folder in self.folder.glob("version=*/batch=*")]
+
     def read(self, audit_columns: str | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame.
 
@@ -57,6 +64,10 @@ class Table:
         location = self.location()
         return self.read_batches([location] if location.exists() else [], audit_columns)
 
+    def read_version(self, name: str) -> DataFrame:
+        """The rows of the version that once was the `location`, by its folder's name."""
+        return self.read_batches([self.folder / name])
+
     def read_batches(
         self, batches: Collection[Folder], audit_columns: str | None = None
     ) -> DataFrame:
@@ -67,7 +78,8 @@ class Table:
         """Those of the rows whose key the table does not hold yet."""
         if not self.batches():
             return rows
-        return lookup(rows, shared_keys(self.read(), rows, key), key, "left_anti")
+        nearby = within_key_range(self.read(), rows, key)
+        return lookup(rows, shared_keys(nearby, rows, key), key, "left_anti")
 
     def append(
         self, rows: DataFrame, batch: str | None = None, before_publish: Hook | None = None
@@ -81,7 +93,8 @@ class Table:
         with self.folder.staging() as staged:
             files = staged / _batch_folder(batch)
             written = self._write(rows, files, before_publish)
-            self._publish(files, self.location() / files.name)
+            if written or not self.schema:
+                self._publish(files, self.location() / files.name)
         return written
 
     def replace(
@@ -95,14 +108,29 @@ class Table:
             self._publish(staged, self._version(self._newest_version() + 1))
         return written
 
-    def adopt(self, files: Folder | None) -> None:
-        """Replace all rows by files that the caller has just staged, or by none."""
+    def take_in(self, files: Folder, batch: str) -> None:
+        """Append files that the caller has staged, by moving them."""
+        self._publish(files, self.location() / _batch_folder(batch))
+
+    def adopt(
+        self, files: Folder | None, batch: str | None = None, keeping: DataFrame | None = None
+    ) -> None:
+        """Replace all rows by files that the caller has staged, if any, and those of `keeping`."""
         with self.folder.staging() as staged:
-            staged.create()
+            if keeping is not None:
+                self._write(keeping, staged / _batch_folder(None), None)
             if files:
-                files.publish_as(staged / _batch_folder(None))
+                files.publish_as(staged / _batch_folder(batch))
+            else:
+                (staged / _batch_folder(batch)).create()
             self._publish(staged, self._version(self._newest_version() + 1))
 
+    def compact(self, audit_columns: str | None = None) -> None:
+        """Rewrite the table as one batch once it has far more of them than its size calls for."""
+        surplus = len(self.batches()) - SPARE_BATCHES
+        if surplus > 0 and surplus * _BYTES_PER_BATCH > self.location().size():
+            self.replace(self.read(audit_columns))
+
     def truncate(self) -> None:
         self.adopt(None)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from rosterlake.runtime import in_parallel, scratch_folder
 from rosterlake.sources.folders import Folder
 from rosterlake.sources.tables import Table
 
+# What loads and inserts store beside a live row to tell where it came from.
+ORIGIN_COLUMNS = "file_id bigint, request_id bigint, received_at timestamp_ntz"
+
 
 class CatalogTable(Table):
     """A `Table` that SQL users see under a name, repointed after every write."""
@@ -87,6 +91,19 @@ class Warehouse:
         in_parallel(self.spark, writes)
         return self
 
+    @contextmanager
+    def new_release(self, name: str) -> Iterator[Warehouse]:
+        """An empty warehouse whose tables all become the `release` together when the block ends."""
+        with self.folder.staging() as staged:
+            yield Warehouse(self.spark, staged.path)
+            self.table(name).adopt(staged)
+
+    def release(self, name: str) -> Warehouse:
+        """The tables that the last finished `new_release` of this name published."""
+        for folder in self.table(name).batches().values():
+            return Warehouse(self.spark, folder.path)
+        raise FileNotFoundError(f"{self.folder.path} has no release of {name}")
+
     def live_tables(self, audit_columns: str | None = None) -> dict[Entity, DataFrame]:
         return {entity: self.live(entity).read(audit_columns) for entity in ENTITIES}
 

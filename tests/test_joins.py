@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.operators import joins
+from rosterlake.operators.running import with_preceding
 from rosterlake.runtime import materialize
 from tests.support import at, bag, frame, plan_of, settings
 
@@ -96,3 +97,23 @@ def test_a_key_range_reaches_the_parquet_reader(spark):
 
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,50)" in plan_of(rows)
+
+
+def test_a_group_minimum_does_not_gather_a_hot_key(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id DIV 7) AS key", "id AS value")
+
+    with settings(NO_BROADCASTS):
+        found = joins.with_group_minimum(rows, "key", "value", "least")
+        largest_task = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    assert bag(found.select("key", "least").distinct()) == bag(rows.groupBy("key").min("value"))
+    assert largest_task < 5000
+
+
+def test_a_running_sum_carries_across_ranges(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 2, 0) AS key", "id", "1 AS one")
+
+    with settings(NO_BROADCASTS):
+        found = with_preceding(rows, ["key"], ["id"], F.sum, "one", "before").collect()
+
+    assert {row.id: row.before for row in found} == {n: n // 2 or None for n in range(3000)}
