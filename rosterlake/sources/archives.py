@@ -2,62 +2,119 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import islice
-from typing import Any
+import itertools
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rosterlake.functions.columns import any_of
 from rosterlake.model import INTEGER_COLUMNS, Entity
 from rosterlake.sources import avro_blocks
+from rosterlake.sources.avro_blocks import DAMAGE, Block
 
 # Shipped with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(avro_blocks)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK = "schema string, codec string, first bigint, count bigint, data binary"
-_ROWS_PER_BATCH = 4096
 
-Record = dict[str, Any]
+Batches = Iterator[pa.RecordBatch]
 
 
-def decode_archives(files: DataFrame, entity: Entity) -> DataFrame:
+def decode_archives(
+    files: DataFrame, entity: Entity, batch_bytes: int = 16 << 20, max_block_bytes: int = 1 << 30
+) -> DataFrame:
     """The records in each file's `content`, read under the schema that the file itself stores.
 
     Files are first cut into their blocks, which are decoded after a shuffle, so a large file is
-    shared among many tasks. Whatever cannot be read leaves a row that says why in `damage`.
+    shared among many tasks. A task works on about `batch_bytes` of blocks at a time. Whatever
+    cannot be read leaves a row that says why in `damage`.
     """
     wanted = {name: "long" if name in INTEGER_COLUMNS else "string" for name in entity.columns}
-    blocks = _expand(
-        files.select("object_name", "content"),
-        lambda file: avro_blocks.split_container(file["content"], wanted),
-        _BLOCK,
-    )
-    return _expand(
-        blocks.repartition("object_name", "first"),
-        lambda block: avro_blocks.decode_block(block, wanted),
-        f"record_no bigint, {entity.schema}",
+    texts = [name for name, kind in wanted.items() if kind == "string"]
+    block_type, record_type = (
+        StructType.fromDDL(f"object_name string, damage string, {columns}")
+        for columns in (_BLOCK, f"record_no bigint, {entity.schema.replace('string', 'binary')}")
     )
+    block_schema, record_schema = to_arrow_schema(block_type), to_arrow_schema(record_type)
+
+    def split(batches: Batches) -> Batches:
+        blocks = (block for file in _rows(batches) for block in _blocks_of(file, wanted))
+        for some in _by_bytes(blocks, batch_bytes):
+            yield pa.RecordBatch.from_pylist(some, block_schema)
+
+    def decode(batches: Batches) -> Batches:
+        inflated = map(partial(_inflated, max_bytes=max_block_bytes), _rows(batches))
+        for _, alike in itertools.groupby(inflated, itemgetter("schema")):
+            for some in _by_bytes(alike, batch_bytes):
+                yield from _records(some, wanted, record_schema)
+
+    blocks = files.select("object_name", "content").mapInArrow(split, block_type)
+    blocks = blocks.repartition("object_name", "first").sortWithinPartitions(F.xxhash64("schema"))
+    records = blocks.mapInArrow(decode, record_type)
+    records = records.withColumns({name: F.col(name).cast("string") for name in texts})
+    bad_text = F.when(any_of(~F.is_valid_utf8(name) for name in texts), "text is not UTF-8")
+    return records.withColumn("damage", F.coalesce("damage", bad_text))
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+
 
+def _by_bytes(blocks: Iterable[dict], limit: int) -> Iterator[list[dict]]:
+    some, size = [], 0
+    for block in blocks:
+        some.append(block)
+        size += sum(len(block.get(part) or "") for part in ("data", "schema", "damage"))
+        if size >= limit:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
-def _expand(rows: DataFrame, parts_of: Callable[[Record], list[Record]], columns: str) -> DataFrame:
-    """Replace each row by its parts, or by one row with the `damage` that it has or runs into."""
-    schema = StructType.fromDDL(f"object_name string, damage string, {columns}")
-    arrow_schema = to_arrow_schema(schema)
 
-    def expand_row(row: Record) -> Iterator[Record]:
+def _blocks_of(file: dict, wanted: dict[str, str]) -> Iterator[dict]:
+    try:
+        for block in avro_blocks.split_container(file["content"], wanted):
+            yield block._asdict() | {"object_name": file["object_name"]}
+    except DAMAGE as error:
+        yield _damaged(file, repr(error))
+
+
+def _inflated(row: dict, max_bytes: int) -> dict:
+    try:
+        return row if row["damage"] else row | _block(row).inflated(max_bytes)._asdict()
+    except DAMAGE as error:
+        return row | _damaged(row, repr(error))
+
+
+def _records(rows: list[dict], wanted: dict[str, str], schema: pa.Schema) -> Batches:
+    damaged = [_damaged(row, row["damage"]) for row in rows if row["damage"]]
+    if rows := [row for row in rows if not row["damage"]]:
         try:
-            parts = [{"damage": row["damage"]}] if row.get("damage") else parts_of(row)
-        except avro_blocks.DAMAGE as error:
-            parts = [{"damage": f"{type(error).__name__}: {error}"}]
-        return (part | {"object_name": row["object_name"]} for part in parts)
+            is_sound, columns = avro_blocks.decode_blocks(list(map(_block, rows)), wanted)
+        except DAMAGE as error:
+            damaged += [_damaged(row, repr(error)) for row in rows]
+        else:
+            unsound = itertools.compress(rows, ~is_sound)
+            damaged += [_damaged(row, "records do not fill their block") for row in unsound]
+            names = pa.array([row["object_name"] for row in rows]).take(columns.pop("block"))
+            arrays = [names, pa.nulls(len(names)), *columns.values()]
+            yield pa.record_batch(arrays, names=schema.names).cast(schema)
+    yield pa.RecordBatch.from_pylist(damaged, schema)
+
+
+def _block(row: dict) -> Block:
+    return Block(*(row[field] for field in Block._fields))
 
-    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for row in batch.to_pylist() for part in expand_row(row))
-        while chunk := list(islice(parts, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return rows.mapInArrow(expand_batches, schema)
+def _damaged(row: dict, cause: str) -> dict:
+    return {"object_name": row["object_name"], "damage": cause}

@@ -1,110 +1,213 @@
-"""Framing and decoding of Avro object containers, run inside Spark tasks.
+"""Checking the framing of Avro object containers, and decoding many of their blocks at once.
 
 Spark reads Avro only from files, and cannot tell which file was damaged. Archived backups sit in a
-binary column and must be judged one by one, so this follows the Avro specification directly.
+binary column and must be judged one by one.
 """
 
 from __future__ import annotations
 
+import io
 import json
 import zlib
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
 
 _MAGIC = b"Obj\x01"
 _SYNC_BYTES = 16
 _FIXED_WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 
 # What reading arbitrary bytes under an arbitrary schema can raise.
-DAMAGE = (ValueError, LookupError, TypeError, AttributeError, RecursionError, zlib.error)
-
-
-class _Cursor:
-    def __init__(self, data: bytes):
-        self.data = data
-        self.position = 0
-
-    def at_end(self) -> bool:
-        return self.position == len(self.data)
-
-    def take(self, size: int) -> bytes:
-        start, self.position = self.position, self.position + size
-        if size < 0 or self.position > len(self.data):
+DAMAGE = (
+    ValueError,
+    LookupError,
+    TypeError,
+    AttributeError,
+    OverflowError,
+    RecursionError,
+    zlib.error,
+)
+
+
+class Block(NamedTuple):
+    """`count` records, numbered from `first`, with all that is needed to decode them anywhere."""
+
+    schema: str
+    codec: str
+    first: int
+    count: int
+    data: bytes
+
+    def inflated(self, max_bytes: int) -> Block:
+        """A block that is too large fails the job instead of passing for a damaged one."""
+        if self.codec == "null":
+            return self
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+        data = inflater.decompress(self.data, max_bytes + 1)
+        if len(data) > max_bytes:
+            raise MemoryError(f"an Avro block holds more than max_block_bytes={max_bytes}")
+        if not inflater.eof:
             raise ValueError("cut short")
-        return self.data[start : self.position]
-
-    def long(self) -> int:
-        """A zigzag number, seven bits to a byte."""
-        value = shift = 0
-        while (byte := self.data[self.position]) >= 0x80 and shift < 64:
-            value |= (byte & 0x7F) << shift
-            shift += 7
-            self.position += 1
-        value |= byte << shift
-        self.position += 1
-        if value >> 64:
-            raise ValueError("number exceeds 64 bits")
-        return (value >> 1) ^ -(value & 1)
-
-    def count(self) -> int:
-        if (value := self.long()) < 0:
-            raise ValueError("negative count")
-        return value
-
-    def sized(self) -> bytes:
-        return self.take(self.long())
-
-    def text(self) -> str:
-        return self.take(self.long()).decode()
+        return self._replace(codec="null", data=data)
 
-    def items(self) -> Iterator[int]:
-        """Step through an array or map; the caller reads each item."""
-        while count := self.long():
-            if count < 0:
-                self.long()
-            yield from range(abs(count))
 
+def split_container(content: bytes, wanted: dict[str, str]) -> Iterator[Block]:
+    source = io.BytesIO(content)
 
-_Reader = Callable[[_Cursor], Any]
+    def number() -> int:
+        value = 0
+        for shift in range(0, 63, 7):
+            (byte,) = source.read(1)
+            value |= (byte & 0x7F) << shift
+            if byte < 0x80:
+                return (value >> 1) ^ -(value & 1)
+        raise ValueError("number too large")
 
+    def sized() -> bytes:
+        if len(data := source.read(size := number())) != size:
+            raise ValueError("cut short")
+        return data
 
-def split_container(content: bytes, wanted: dict[str, str]) -> list[dict[str, Any]]:
-    """A container's blocks, each with all that is needed to decode it elsewhere."""
-    cursor = _Cursor(content)
-    if cursor.take(len(_MAGIC)) != _MAGIC:
+    if source.read(len(_MAGIC)) != _MAGIC:
         raise ValueError("not an Avro container")
-    header = {cursor.sized(): cursor.sized() for _ in cursor.items()}
-    sync = cursor.take(_SYNC_BYTES)
+    header = {}
+    while entries := number():
+        if entries < 0:
+            number()
+        header |= {sized(): sized() for _ in range(abs(entries))}
     schema, codec = header[b"avro.schema"].decode(), header.get(b"avro.codec", b"null").decode()
     if codec not in ("null", "deflate"):
         raise ValueError(f"unsupported codec {codec}")
     _check_types(json.loads(schema), wanted)
-
-    blocks, first = [], 1
-    while not cursor.at_end():
-        count, data = cursor.count(), cursor.sized()
-        if cursor.take(_SYNC_BYTES) != sync:
-            raise ValueError("wrong sync marker")
-        blocks.append(
-            {"schema": schema, "codec": codec, "first": first, "count": count, "data": data}
-        )
+    if len(sync := source.read(_SYNC_BYTES)) < _SYNC_BYTES:
+        raise ValueError("cut short")
+
+    first = 1
+    while source.tell() < len(content):
+        count, data = number(), sized()
+        if not 0 <= count < 2**31 or source.read(_SYNC_BYTES) != sync:
+            raise ValueError("wrong count or sync marker")
+        yield Block(schema, codec, first, count, data)
         first += count
-    return blocks
 
 
-def decode_block(block: dict[str, Any], wanted: dict[str, str]) -> list[dict[str, Any]]:
-    """The wanted fields of a block's records, and each record's `record_no` in its file."""
-    data = block["data"]
-    if block["codec"] == "deflate":
-        data = zlib.decompress(data, -zlib.MAX_WBITS)
-    cursor, read_record = _Cursor(data), _reader(json.loads(block["schema"]), {})
-    records = []
-    for record_no in range(block["first"], block["first"] + block["count"]):
-        values = read_record(cursor)
-        records.append({name: values.get(name) for name in wanted} | {"record_no": record_no})
-    if not cursor.at_end():
-        raise ValueError("bytes left over in a block")
-    return records
+def decode_blocks(blocks: list[Block], wanted: dict[str, str]) -> tuple[np.ndarray, dict[str, Any]]:
+    """Which of some inflated blocks of one schema are sound, and the columns of their records.
+
+    All blocks advance together, so a step of the loop reads one field of a record of each. Beside
+    the wanted fields, with strings as bytes, there are the columns `block` and `record_no`.
+    """
+    cursors, fields = _Cursors(blocks), json.loads(blocks[0].schema)["fields"]
+    counts = np.array([block.count for block in blocks])
+    found = {name: [np.zeros((4, 0), np.int64)] for name in wanted}
+    for step in range(counts.max()):
+        if not len(lanes := np.flatnonzero((counts > step) & ~cursors.failed)):
+            break
+        for field in fields:
+            for some, values in cursors.read(field["type"], lanes):
+                if field["name"] in wanted:
+                    cells = [some, np.full(len(some), step), values, cursors.at[some]]
+                    found[field["name"]].append(np.stack(cells))
+
+    is_sound = ~cursors.failed & (cursors.at == cursors.ends)
+    counts *= is_sound
+    first_rows, owners = np.cumsum(counts) - counts, np.repeat(np.arange(len(blocks)), counts)
+    offsets = np.array([block.first for block in blocks]) - first_rows
+    columns = {"block": owners, "record_no": np.arange(len(owners)) + offsets[owners]}
+    for name, kind in wanted.items():
+        cells = np.hstack(found[name])
+        lanes, steps, values, ends = cells[:, is_sound[cells[0]]]
+        by_row = np.full((2, len(owners)), -1)
+        by_row[:, first_rows[lanes] + steps] = values, ends
+        if kind == "string":
+            columns[name] = cursors.texts(*by_row)
+        else:
+            columns[name] = pa.array(by_row[0], mask=by_row[1] < 0)
+    return is_sound, columns
+
+
+class _Cursors:
+    """A position in each of many blocks. `lanes` are the numbers of those that are to move."""
+
+    def __init__(self, blocks: list[Block]):
+        sizes = np.array([len(block.data) for block in blocks])
+        self.data = np.frombuffer(b"".join([*(block.data for block in blocks), b"\0"]), np.uint8)
+        self.ends = np.cumsum(sizes)
+        self.at, self.failed = self.ends - sizes, np.zeros(len(blocks), bool)
+        self.named = {}
+        json.loads(blocks[0].schema, object_hook=self._note_name)
+
+    def read(self, schema: Any, lanes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Pass one value. Returns the lanes that had a number or a string, with it or its size."""
+        if not len(lanes := lanes[~self.failed[lanes]]):
+            return []
+        if isinstance(schema, list):
+            choices = self._numbers(lanes)
+            self.failed[lanes[(choices < 0) | (choices >= len(schema))]] = True
+            return sum((self.read(each, lanes[choices == n]) for n, each in enumerate(schema)), [])
+        kind = schema if isinstance(schema, str) else schema["type"]
+        if kind in ("long", "int", "enum", "string", "bytes"):
+            values = self._numbers(lanes)
+            if kind in ("string", "bytes"):
+                self._skip(lanes, values)
+            return [(lanes, values)]
+        if kind == "fixed" or kind in _FIXED_WIDTHS:
+            self._skip(lanes, schema["size"] if kind == "fixed" else _FIXED_WIDTHS[kind])
+        elif kind == "record":
+            for field in schema["fields"]:
+                self.read(field["type"], lanes)
+        elif kind == "array":
+            self._skip_items([schema["items"]], lanes)
+        elif kind == "map":
+            self._skip_items(["string", schema["values"]], lanes)
+        else:
+            self.read(self.named[kind.rpartition(".")[2]], lanes)
+        return []
+
+    def texts(self, sizes: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The bytes that end at ascending positions; null where the position is negative."""
+        is_null = ends < 0
+        bounds = np.column_stack([ends - sizes, ends])[~is_null].ravel()
+        buffers = [None, pa.py_buffer(np.append(bounds, len(self.data))), pa.py_buffer(self.data)]
+        with_gaps = pa.Array.from_buffers(pa.large_binary(), len(bounds), buffers)
+        return with_gaps.take(pa.array(2 * np.cumsum(~is_null) - 2, mask=is_null))
+
+    def _numbers(self, lanes: np.ndarray) -> np.ndarray:
+        """Zigzag numbers, seven bits to a byte."""
+        values, open_ones = np.zeros(len(lanes), np.uint64), np.arange(len(lanes))
+        for shift in range(0, 64, 7):
+            moving = lanes[open_ones]
+            byte = self.data[self.at[moving]]
+            self._skip(moving, 1)
+            values[open_ones] |= (byte & 0x7F).astype(np.uint64) << shift
+            if shift == 63:
+                self.failed[moving[byte > 1]] = True
+            if not len(open_ones := open_ones[byte >= 0x80]):
+                break
+        return ((values >> 1) ^ -(values & 1)).view(np.int64)
+
+    def _skip(self, lanes: np.ndarray, sizes: np.ndarray | int) -> None:
+        fits = (sizes >= 0) & (sizes <= self.ends[lanes] - self.at[lanes])
+        self.at[lanes] += sizes * fits
+        self.failed[lanes[~fits]] = True
+
+    def _skip_items(self, parts: list, lanes: np.ndarray) -> None:
+        left = np.zeros(len(lanes), np.int64)
+        while len(lanes):
+            counts = self._numbers(lanes[left == 0])
+            self._numbers(lanes[left == 0][counts < 0])
+            left[left == 0] = np.abs(counts)
+            goes_on = (left > 0) & ~self.failed[lanes]
+            lanes, left = lanes[goes_on], left[goes_on] - 1
+            for part in parts:
+                self.read(part, lanes)
+
+    def _note_name(self, schema: dict) -> dict:
+        if schema.get("type") in ("record", "enum", "fixed") and "name" in schema:
+            self.named[schema["name"].rpartition(".")[2]] = schema
+        return schema
 
 
 def _check_types(schema: dict[str, Any], wanted: dict[str, str]) -> None:
@@ -114,39 +217,3 @@ def _check_types(schema: dict[str, Any], wanted: dict[str, str]) -> None:
             kinds = {b if isinstance(b, str) else b.get("logicalType", b["type"]) for b in branches}
             if kinds - {"null"} != {wanted[field["name"]]}:
                 raise ValueError(f"field {field['name']} has the wrong type")
-
-
-def _reader(schema: Any, named: dict[str, _Reader]) -> _Reader:
-    """A function that reads one value of a schema. Types that it defines are added to `named`.
-
-    Types that no table has are only stepped over, and returned raw.
-    """
-    if isinstance(schema, list):
-        branches = [_reader(branch, named) for branch in schema]
-        return lambda cursor: branches[cursor.count()](cursor)
-    kind = schema if isinstance(schema, str) else schema["type"]
-    reader = _reader_of_kind(kind, schema, named)
-    if kind in ("record", "enum", "fixed"):
-        named[schema["name"].rpartition(".")[2]] = reader
-    return reader
-
-
-def _reader_of_kind(kind: str, schema: Any, named: dict[str, _Reader]) -> _Reader:
-    if kind in ("long", "int", "enum"):
-        return _Cursor.long
-    if kind in ("string", "bytes"):
-        return _Cursor.text if kind == "string" else _Cursor.sized
-    if kind == "fixed" or kind in _FIXED_WIDTHS:
-        width = schema["size"] if kind == "fixed" else _FIXED_WIDTHS[kind]
-        return lambda cursor: cursor.take(width) or None
-    if kind == "record":
-        fields = [(field["name"], _reader(field["type"], named)) for field in schema["fields"]]
-        return lambda cursor: {name: read(cursor) for name, read in fields}
-    if kind == "array":
-        read_item = _reader(schema["items"], named)
-        return lambda cursor: [read_item(cursor) for _ in cursor.items()]
-    if kind == "map":
-        read_value = _reader(schema["values"], named)
-        return lambda cursor: {cursor.text(): read_value(cursor) for _ in cursor.items()}
-    # Looked up late, since a record may contain itself.
-    return lambda cursor: named[kind.rpartition(".")[2]](cursor)

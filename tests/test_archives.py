@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import PySparkException
+
 from rosterlake.model import EMPLOYEES
 from rosterlake.plans import restore
+from rosterlake.sources.archives import decode_archives
 from rosterlake.sources.backups import AVRO
 from tests.avro_writer import EMPLOYEE_FIELDS, SYNC, container, long, sized
-from tests.support import ask_duckdb, at, bag, deliver, employee
+from tests.support import ask_duckdb, at, bag, deliver, employee, frame
 
 DAMAGED = (0, None, None, None, None, None, True)
 
@@ -78,3 +82,15 @@ def test_sound_files_decode_as_they_do_in_sparks_own_reader(spark, sample_dir, w
     assert 0 < len(damaged) < len(files) / 4
     assert bag(rows.where("NOT is_damaged").select(*EMPLOYEES.columns)) == bag(by_spark)
     assert {row.object_name for row in rows.where("is_damaged").collect()} == damaged
+
+
+def test_the_size_of_batches_changes_no_record():
+    rows = [employee(number, "x" * number) for number in range(300)]
+    blocks = [rows[start : start + 30] for start in range(0, 300, 30)]
+    files = frame("archive_files", [("large", at(0), container(*blocks, codec="deflate"))])
+
+    found = decode_archives(files, EMPLOYEES, batch_bytes=100).drop("object_name", "damage")
+
+    assert bag(found) == bag((number, *row) for number, row in enumerate(rows, 1))
+    with pytest.raises(PySparkException, match="max_block_bytes"):
+        decode_archives(files, EMPLOYEES, max_block_bytes=5000).collect()
