@@ -3,19 +3,24 @@
 Spark's parser has two habits that validation cannot accept. It ignores text after the first
 value, and it reads numbers with exponents or many digits as doubles, which changes them. So a
 document is parsed together with an end mark, and each number other than a short integer travels
-as a marked string that holds its original spelling.
+as a marked string that holds its original spelling. Text that holds a mark of its own is refused
+here and left to `exact_json`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import let
 
 # Unicode noncharacters, which are reserved for use inside a program.
-_NUMBER_MARK = "\ufdd0number\ufdd1"
+NUMBER_MARK = "\ufdd0number\ufdd1"
 _END_MARK = "\ufdd0end\ufdd1"
+_ESCAPED_MARK = r"\\u[fF][dD][dD]0"
+
+# The `kind` of a string that is known not to stand for a number, whatever it begins with.
+PLAIN_TEXT = "TEXT"
 
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _SHORT_INTEGER = r"[0-9]{1,18}+(?![0-9.eE])"
@@ -27,15 +32,12 @@ _SPACE = r"\p{IsWhite_Space}*+"
 _INTEGER_STRING = rf"\A{_SPACE}([+-]?[0-9]++(?:_[0-9]++)*+)(?:\.0++)?{_SPACE}\z"
 
 
-def let_last_key_win(spark: SparkSession) -> None:
-    """Have the session's parser keep the last of repeated keys instead of refusing the text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def parse_document(text: Column) -> Column:
     """Parse JSON text without loss. Pass the result to `document_content`."""
-    marked = F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    return F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]')))
+    marked = F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    document = F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]'))
+    has_mark = text.contains(NUMBER_MARK[0]) | (text.contains("\\u") & text.rlike(_ESCAPED_MARK))
+    return F.when(~has_mark, F.try_parse_json(document))
 
 
 def document_content(document: Column, as_type: str) -> Column:
@@ -51,7 +53,7 @@ def is_empty_object(text: Column) -> Column:
 
 def json_text(value: Column) -> Column:
     """A value written as JSON, with numbers spelled as they were sent."""
-    return F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.regexp_replace(F.to_json(value), f'"{NUMBER_MARK}([^"]*)"', "$1")
 
 
 def json_type(text: Column) -> Column:
@@ -80,7 +82,7 @@ def unpack(value: Column) -> Column:
 
 def string_value(field: Column) -> Column:
     """The text of an unpacked JSON string; null for every other value."""
-    return F.when((field.kind == "STRING") & ~field.text.startswith(_NUMBER_MARK), field.text)
+    return F.when(field.kind.isin("STRING", PLAIN_TEXT) & ~_is_marked_number(field), field.text)
 
 
 def string_error(field: Column) -> Column:
@@ -107,17 +109,21 @@ def integer_error(field: Column, digits: Column) -> Column:
     )
 
 
+def _is_marked_number(field: Column) -> Column:
+    return (field.kind == "STRING") & field.text.startswith(NUMBER_MARK)
+
+
 def _absence(field: Column) -> Column:
     return F.when(field.kind.isNull(), "missing").when(field.kind == "VOID", "null")
 
 
 def _coerced_digits(field: Column) -> Column:
     text = field.text
-    literal = F.substring_index(text, _NUMBER_MARK, -1)
+    literal = F.substring_index(text, NUMBER_MARK, -1)
     spelled = F.translate(F.regexp_extract(text, _INTEGER_STRING, 1), "_", "")
     return (
         F.when(field.kind == "BOOLEAN", F.when(text == "true", "1").otherwise("0"))
-        .when(text.startswith(_NUMBER_MARK), _whole_number_digits(literal))
+        .when(_is_marked_number(field), _whole_number_digits(literal))
         .when(spelled != "", spelled)
     )
 

@@ -6,7 +6,6 @@ redelivered requests, nothing here shuffles, and everything works on streams as
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions import json_values
+from rosterlake.functions import exact_json, json_values
 from rosterlake.functions.columns import evaluated_once, first_match
 from rosterlake.functions.rules import STANDARD_RULES, Rule, Rules
 from rosterlake.model import (
@@ -49,21 +48,24 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
     In a batch, Spark drops copies before the shuffle. In a stream it does not, so a request that
     is redelivered without end would swamp one task unless it is thinned out where it is read.
+    Only the ids leave the JVM for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_copies = np.unique(batch["request_id"], return_index=True)
-            yield batch.take(first_copies)
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids, return_index=True)[1]] = True
+        return pa.array(is_first)
 
     if requests.isStreaming:
-        requests = requests.mapInArrow(thin_out, requests.schema)
+        is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+        requests = requests.where(is_first("request_id"))
     return requests.dropDuplicates(["request_id"])
 
 
 def split_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of each record list, with its table and the VARIANT `record`.
 
+    In a body that took the second reading, the element is in `exact_record` instead.
     `is_readable` tells whether the body was a JSON object with some key. With `keep_empty`, every
     request has exactly one row marked `opens_request`, if need be one with a null `record_no`.
     """
@@ -71,18 +73,20 @@ def split_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.struct(
             F.lit(name).alias("list_name"),
             F.lit(entity.name).alias("table_name"),
-            F.col("content")[name].alias("elements"),
+            _elements(F.col("content")[name], F.col("exact_content")[name]).alias("elements"),
         )
         for name, entity in LIST_TABLES.items()
     ]
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    is_readable = F.isnotnull("content") & ~json_values.is_empty_object(F.col("body"))
+    is_object = F.isnotnull("content") | F.isnotnull("exact_content")
+    is_readable = is_object & ~json_values.is_empty_object(F.col("body"))
     is_first_list = F.col("list_name") == next(iter(LIST_TABLES))
     return (
         _parse_bodies(requests, _LISTS)
         .withColumn("is_readable", is_readable)
         .select("request_id", "received_at", "caller", "is_readable", F.inline(F.array(*lists)))
-        .select("*", explode("elements").alias("index", "record"))
+        .select("*", explode("elements").alias("index", "element"))
+        .select("*", "element.*")
         .withColumns(
             {
                 "record_no": F.col("index") + 1,
@@ -90,32 +94,35 @@ def split_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
             }
         )
         .where(F.isnotnull("record_no") | F.col("opens_request"))
-        .drop("elements", "index")
+        .drop("elements", "element", "index")
     )
 
 
 def describe_records(requests: DataFrame) -> DataFrame:
     """Every record as JSON text with its JSON type and target table."""
-    records = split_records(requests).withColumn(
-        "record_json", json_values.json_text(F.col("record"))
-    )
+    records = split_records(requests).withColumn("record_json", _record_json())
     json_type = json_values.json_type(F.col("record_json")).alias("json_type")
     return records.select(*RECORD_KEY, "table_name", json_type, "record_json")
 
 
 def judge_records(
-    requests: DataFrame, keep_empty: bool = False, rules: Rules = STANDARD_RULES
+    requests: DataFrame,
+    keep_empty: bool = False,
+    rules: Rules = STANDARD_RULES,
+    spell_out_all: bool = False,
 ) -> DataFrame:
     """`split_records`, with each record's values in the stacked layout and its `errors`.
 
     `errors` lists the broken rules as `column:code` and is empty for a valid record. A rejected
-    record keeps the values that could be read, and its JSON text in `record_json`.
+    record keeps the values that could be read, and its JSON text in `record_json`; with
+    `spell_out_all`, a valid one has that text too.
     """
     records = split_records(requests, keep_empty)
-    kept = [column for column in records.columns if column != "record"]
+    kept = [column for column in records.columns if column not in ("record", "exact_record")]
     for step in _validation_steps(rules):
         records = records.withColumns(step)
-    return records.select(*kept, *STACKED_COLUMNS, "errors", "record_json")
+    text = _record_json() if spell_out_all else F.when(is_rejected(), _record_json())
+    return records.select(*kept, *STACKED_COLUMNS, "errors", text.alias("record_json"))
 
 
 def is_valid() -> Column:
@@ -141,12 +148,13 @@ def rejected_records(judged: DataFrame) -> DataFrame:
 
 def coerce_integer_fields(requests: DataFrame) -> DataFrame:
     """One row per integer column of each object record: its value, or why it is refused."""
+    members = F.col("members")
     values = [
-        F.struct(F.lit(name).alias("field_name"), F.col("members")[name].alias("value"))
+        F.struct(F.lit(name).alias("field_name"), _sent(members[name], name).alias("field"))
         for name in INTEGER_COLUMNS
     ]
     own_values = (
-        F.when(F.isnull("members"), None)
+        F.when(~_is_object(), None)
         .when(F.col("table_name") == EMPLOYEES.name, F.array(*values))
         .otherwise(F.array(values[0]))
     )
@@ -156,15 +164,14 @@ def coerce_integer_fields(requests: DataFrame) -> DataFrame:
         split_records(requests)
         .withColumn("members", F.col("record").try_cast(_MEMBERS))
         .select(*RECORD_KEY, F.inline(own_values))
-        .withColumn("field", json_values.unpack(F.col("value")))
         .withColumn("digits", json_values.integer_digits(field))
         .withColumn("int_value", digits.try_cast("bigint"))
         .select(*RECORD_KEY, "field_name", "int_value", error.alias("error"))
     )
 
 
-def responses(judged: DataFrame) -> DataFrame:
-    """The status of each request, from `judge_records` with `keep_empty`.
+def responses(judged: DataFrame, **more: Column) -> DataFrame:
+    """The status of each request, from `judge_records` with `keep_empty`, and `more` aggregates.
 
     A table's records count as successful only if the request has no reject for that table, though
     they are inserted anyway. So even a failed request may have added rows; `inserted` shows it.
@@ -179,6 +186,7 @@ def responses(judged: DataFrame) -> DataFrame:
         successful.alias("successful_records"),
         F.count_if(is_valid()).alias("inserted"),
         F.count_if(is_rejected()).alias("rejected"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     outcome = first_match(
         {
@@ -195,25 +203,29 @@ def responses(judged: DataFrame) -> DataFrame:
         "successful_records",
         "inserted",
         "rejected",
+        *more,
     )
 
 
 def ignored_keys(requests: DataFrame) -> DataFrame:
     """The keys of bodies and records that match no list or column, with how often they come."""
     scopes = [F.when(F.col("name") == name, entity.name) for name, entity in LIST_TABLES.items()]
-    members = (
+    names = F.coalesce(F.map_keys("content"), F.map_keys("exact_content"))
+    is_list, name = F.col("scope") != "request", F.col("name")
+    values, exact_values = F.col("content")[name], F.col("exact_content")[name]
+    elements = _elements(values.try_cast("array<variant>"), exact_values)
+    records = (
         _parse_bodies(requests, "map<string,variant>")
-        .select("request_id", "received_at", F.explode("content").alias("name", "value"))
+        .withColumn("name", F.explode(names))
         .withColumn("scope", F.coalesce(*scopes, F.lit("request")))
-    )
-    is_list = F.col("scope") != "request"
-    records = members.withColumn(
-        "record", F.explode_outer(F.when(is_list, F.col("value").try_cast("array<variant>")))
+        .withColumn("elements", F.when(is_list, elements))
+        .select("request_id", "received_at", "name", "scope", F.inline_outer("elements"))
     )
     known = F.coalesce(
         *(F.when(F.col("scope") == entity.name, F.lit(list(entity.columns))) for entity in ENTITIES)
     )
-    unknown = F.array_except(F.map_keys(F.col("record").try_cast("map<string,variant>")), known)
+    sent = F.map_keys(F.col("record").try_cast("map<string,variant>"))
+    unknown = F.array_except(F.coalesce(sent, F.map_keys("exact_record.fields")), known)
     keys = F.when(is_list, unknown).otherwise(F.array("name"))
     return (
         records.withColumn("key_name", F.explode(keys))
@@ -228,36 +240,62 @@ def ignored_keys(requests: DataFrame) -> DataFrame:
 
 
 def _parse_bodies(requests: DataFrame, as_type: str) -> DataFrame:
-    """Each request once, with its `content` as a map or struct; null unless it is a JSON object."""
-    json_values.let_last_key_win(requests.sparkSession)
+    """Each request once. If it is a JSON object, it has either `content` or `exact_content`.
+
+    Only a body that Spark's parser refuses is sent to Python for the second reading.
+    """
     content = json_values.document_content(F.col("document"), as_type)
+    refused = F.when(F.isnull("content"), F.col("body"))
     return (
         distinct_requests(requests)
         .withColumn("document", json_values.parse_document(F.col("body")))
         .withColumn("content", evaluated_once(content))
+        .withColumn("exact_content", exact_json.read_body(refused))
+    )
+
+
+def _elements(records: Column, exact_records: Column) -> Column:
+    return F.arrays_zip(
+        F.coalesce(records, F.array()).alias("record"),
+        F.coalesce(exact_records, F.array()).alias("exact_record"),
     )
 
 
+def _record_json() -> Column:
+    return F.coalesce("exact_record.json", json_values.json_text(F.col("record")))
+
+
+def _is_object() -> Column:
+    return F.isnotnull("members") | F.isnotnull("exact_record.fields")
+
+
+def _sent(member: Column, key: Column | str) -> Column:
+    """A record's field from either reading, unpacked."""
+    return F.coalesce(F.col("exact_record.fields")[key], json_values.unpack(member))
+
+
 @lru_cache
 def _validation_steps(rules: Rules) -> tuple[dict[str, Column], ...]:
     """The columns that judge a record, each step using those before it. Built once, being many."""
     members = F.col("members")
-    sent = {column: members[column] for column in STACKED_COLUMNS if column != "label"}
-    sent["label"] = F.coalesce(*(F.when(_is_of(each), members[each.label]) for each in ENTITIES))
+    sent = {each: _sent(members[each], each) for each in STACKED_COLUMNS if each != "label"}
+    sent["label"] = _sent(
+        F.coalesce(*(F.when(_is_of(each), members[each.label]) for each in ENTITIES)),
+        F.coalesce(*(F.when(_is_of(each), each.label) for each in ENTITIES)),
+    )
     # Both are interpreted for odd values. Sharing a step lets all other steps be compiled together.
     checks = {
         **{f"{each}_digits": json_values.integer_digits(_field(each)) for each in INTEGER_COLUMNS},
         **{f"breaks_rule_{number}": _breaks(rule) for number, rule in enumerate(rules)},
     }
     errors = F.concat_ws(",", *(_error(column, rules) for column in STACKED_COLUMNS))
-    errors = F.when(members.isNotNull(), errors).when(F.isnotnull("record_no"), "record_type")
+    errors = F.when(_is_object(), errors).when(F.isnotnull("record_no"), "record_type")
     return (
         {"members": F.col("record").try_cast(_MEMBERS)},
-        {f"{column}_field": json_values.unpack(value) for column, value in sent.items()},
+        {f"{column}_field": field for column, field in sent.items()},
         checks,
         {column: _value(column, _digits(column)) for column in STACKED_COLUMNS},
         {"errors": evaluated_once(errors)},
-        {"record_json": F.when(is_rejected(), json_values.json_text(F.col("record")))},
     )
 
 

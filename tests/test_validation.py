@@ -24,6 +24,7 @@ VALUES = r"""
     9.223372036854775807e18 1.00000000000000000000000000000000000000000001 true false null
     "7" " +7\t" "1_000" "1__0" "_1" "12.00" "12." "1e2" "0x1" "٣" "" "true" "007"
     "99999999999999999999" "a\"1.5,\\" "😀" [] [1.5] {} {"id":1} "2021-W45" "2021-02-30"
+    "\ufdd0number\ufdd15" "\uFDD0number\uFDD1"
 """.split()
 
 BROKEN_BODIES = [
@@ -32,6 +33,8 @@ BROKEN_BODIES = [
     *('{"jobs": [NaN]}', '{"jobs": [01]}', '{"jobs": [1.]}', '{"jobs": [1,]}', "{'jobs': [1]}"),
     *('{"jobs": [1], 1.5: 2}', '{"jobs": ["line\nbreak"]}', '{"jobs": "[1]"}', '{"Jobs": [1]}'),
     *('{"jobs": [1], "jobs": [2, 3]}', '{"j\\u006fbs": [[]], "departments": {"id": 1}}'),
+    *('{"jobs": [{"id": "\ufdd0number\ufdd15", "job": "\ufdd0number\ufdd15"}]}', '{"a": 1,}'),
+    *('{"jobs": [1]},"\ufdd0end\ufdd1"]', '{"jobs": [1}]', '{"jobs" [1]}', '{"jobs": [1 2]}'),
 ]
 
 
@@ -87,10 +90,13 @@ def errors_of(sent: object, list_name: str) -> str:
 
 def random_body(draw: random.Random) -> str:
     usual = {key: json.dumps(value) for key, value in record(1, department="d", job="j").items()}
+    # A repeated key sends a body to the second reading, so both readings get their share.
+    repeats_keys = draw.random() < 0.5
 
     def element() -> str:
         members = [item for item in usual.items() if draw.random() < 0.95]
         members += [(key, draw.choice(VALUES)) for key in draw.sample([*usual, "ID", "a.b"], 2)]
+        members = members if repeats_keys else dict(members).items()
         pad = draw.choice(["", " ", "\n\t"])
         text = ",".join(f'"{key}"{pad}:{pad}{value}{pad}' for key, value in members)
         return "{" + text + "}" if draw.random() < 0.9 else draw.choice(VALUES)
@@ -104,7 +110,7 @@ def sent(request, sample_dir, tmp_path_factory) -> tuple[str, dict]:
     """An input folder, and the records of its requests by their keys."""
     folder = sample_dir
     if request.param == "generated":
-        bodies = BROKEN_BODIES + [random_body(random.Random(seed)) for seed in range(400)]
+        bodies = BROKEN_BODIES + [random_body(random.Random(seed)) for seed in range(800)]
         log = [(number, at(0), None, body) for number, body in enumerate(bodies)]
         folder = deliver(tmp_path_factory.mktemp("requests"), insert_requests=log + log[::7])
     return folder, dict(
@@ -208,3 +214,23 @@ def test_a_very_long_body_is_read_to_its_end():
     valid = posted.valid_employees(frame("insert_requests", [request(1, employees=records)]))
 
     assert bag(valid.select("id", "name")) == bag((sent["id"], sent["name"]) for sent in records)
+
+
+def test_no_size_or_depth_makes_a_well_formed_body_unreadable():
+    job, deep = '{"id": 1, "job": "Dev"}', "[" * 100_000 + "]" * 100_000
+    bodies = [
+        json.dumps({"jobs": [{"id": 1, "job": "x" * 20_100_000}]}),
+        f'{{"jobs": [{job}], "{"k" * 50_001}": 1}}',
+        f'{{"jobs": [{job}], "ignored": {deep}}}',
+        f'{{"jobs": [{deep}, {{"id": {deep}, "job": {"9" * 5000}}}]}}',
+        f'{{"jobs": [{job}], "ignored": {deep[:-1]}}}',
+    ]
+    log = frame("insert_requests", [(n, at(0), None, body) for n, body in enumerate(bodies)])
+
+    judged = posted.judge_records(log, keep_empty=True).where("record_no > 0 OR NOT is_readable")
+
+    assert bag(judged.selectExpr("request_id", "is_readable", "length(label)", "errors")) == bag(
+        [(0, True, 20_100_000, ""), (1, True, 3, ""), (2, True, 3, ""), (4, False, None, None)]
+        + [(3, True, None, "record_type"), (3, True, None, "id:int_type,job:string_type")]
+    )
+    assert bag(posted.ignored_keys(log).selectExpr("length(key_name)")) == bag([(7,), (50_001,)])
