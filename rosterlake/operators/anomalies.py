@@ -35,8 +35,11 @@ class _Signal(NamedTuple):
     peers: str | None = None
 
 
-def score_rows(tables: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Each distinct valid employee row with its `score`, and the `reasons` that add up to it."""
+def score_rows(tables: Mapping[Entity, DataFrame], review_bits: float = 8.0) -> DataFrame:
+    """Each distinct valid employee row with its `score`, and the `reasons` that add up to it.
+
+    A row `needs_review` from a score of `review_bits`.
+    """
     signals = _signals()
     valid = with_errors(tables[EMPLOYEES], EMPLOYEES).where(F.col("errors") == "").drop("errors")
     traits = {
@@ -57,9 +60,10 @@ def score_rows(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 
     score = sum(F.coalesce(value, F.lit(0.0)) for value in bits.values())
     reasons = all_matches({name: value.isNotNull() for name, value in bits.items()})
-    return lookup_all(rows, findings).select(
+    scored = lookup_all(rows, findings).select(
         *EMPLOYEES.columns, F.round(score, 3).alias("score"), reasons.alias("reasons")
     )
+    return scored.withColumn("needs_review", F.col("score") >= review_bits)
 
 
 def _signals() -> dict[str, _Signal]:
@@ -75,10 +79,14 @@ def _signals() -> dict[str, _Signal]:
 
 
 def _shape(name: Column) -> Column:
-    """A name with each run of capitals, other letters or digits as one symbol: `Aa Aa-Aa`."""
+    """The kinds of words in a name, with each run of capitals, letters or digits as one symbol.
+
+    How many words there are, and whether hyphens or apostrophes join them, makes no name odd.
+    """
     for run, symbol in ((r"[\p{L}\p{M}&&\P{Lu}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9")):
         name = F.regexp_replace(name, run, symbol)
-    return name
+    words = F.split(F.regexp_replace(name, "A['’]", ""), "[ '’-]")
+    return F.sort_array(F.array_distinct(words))
 
 
 def _peers(signal: _Signal) -> Column:

@@ -12,13 +12,14 @@ _QUARTERS = range(1, 5)
 # How many hires the company-wide growth and season are worth in a department's own estimates.
 _GROWTH_PRIOR = 50
 _SEASON_PRIOR = 40
-# A department that starts from nothing is not expected to keep multiplying without limit.
-_MAX_GROWTH = 3.0
 
 
-def forecast_quarters(hires: DataFrame, year: int) -> DataFrame:
+def forecast_quarters(hires: DataFrame, year: int, max_growth: float = 3.0) -> DataFrame:
     """Per department and quarter of `year`: the `actual` hires, last year's, and the `forecast`.
 
+    No department is expected to multiply by more than `max_growth` in a year, even one that has
+    just started from nothing.
+
     A department grows by a constant yearly factor and spreads its hires over the quarters in fixed
     shares. Both are pulled towards the company's, which matters for small departments only.
     """
@@ -51,7 +52,7 @@ def forecast_quarters(hires: DataFrame, year: int) -> DataFrame:
     total = F.expr("first_year + second_year + third_year")
     later = F.expr("second_year + third_year") + _GROWTH_PRIOR * company_growth
     earlier = F.expr("first_year + second_year") + _GROWTH_PRIOR
-    growth = F.least(later / earlier, F.lit(_MAX_GROWTH))
+    growth = F.least(later / earlier, F.lit(max_growth))
     next_year = total * growth**3 / (1 + growth + growth**2)
     quarters = [
         F.struct(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import fold_text
+from rosterlake.model import union_all
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.joins import lookup
 from rosterlake.runtime import materialize
@@ -60,22 +61,25 @@ def near_duplicates(employees: DataFrame) -> DataFrame:
     partners = same.unionByName(close).join(
         spellings.withColumnRenamed("name", "other_name"), [*block, "other_name"]
     )
+    # Ids of one spelling look only ahead, so that each of their pairs is formed once.
+    own_tile = F.pmod(F.xxhash64("id"), "tiles")
+    first_tile = F.when(F.col("name") == F.col("other_name"), own_tile).otherwise(0)
     left = lookup(entries, partners, spelling, "inner").select(
         *block,
         "other_name",
         "id",
         (F.col("name") != F.col("other_name")).cast("int").alias("distance"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        F.posexplode(F.sequence(first_tile, F.col("tiles") - 1)).alias("tiles_ahead", "tile"),
     )
     right = lookup(entries, spellings, spelling, "inner").select(
         *block,
         F.col("name").alias("other_name"),
         F.col("id").alias("other_id"),
-        F.pmod(F.xxhash64("id"), "tiles").alias("tile"),
+        own_tile.alias("tile"),
     )
     return (
         left.join(right, [*block, "other_name", "tile"])
-        .where(F.col("id") != F.col("other_id"))
+        .where("if(distance + tiles_ahead = 0, id < other_id, id != other_id)")
         .groupBy(
             F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b")
         )
@@ -110,14 +114,44 @@ def one_edit_pairs(names: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _segments_with_company(names: DataFrame, block: Sequence[str]) -> DataFrame:
-    """The segments, `start` to `end`, outside of which a name agrees with another one.
+def one_edit_matches(names: DataFrame, others: DataFrame) -> DataFrame:
+    """`one_edit_pairs` between two sets of distinct names. No pair within either set is formed."""
+    own, other = (
+        _segments(rows, ()).withColumn("side", F.lit(side))
+        for side, rows in enumerate([names, others])
+    )
+    segments = own.union(other)
+    has_company = F.expr("min(side) < max(side) AND min(key) < max(key) AND min(surplus) = 0")
+    shared = segments.groupBy("mask").agg(has_company.alias("is_shared")).where("is_shared")
+    suspects = materialize(lookup(segments, materialize(shared), "mask", "left_semi").drop("mask"))
+
+    def variants(side: int) -> DataFrame:
+        """A replacement is edit 2; an insertion is the number of the side with the longer name."""
+        rows = suspects.where(F.col("side") == side)
+        return union_all(
+            _variants(rows.where(F.col("surplus") == surplus), width).withColumn("edit", F.lit(n))
+            for n, surplus, width in ((2, 0, 1), (1 - side, 0, 0), (side, 1, 0))
+        )
+
+    pairs = variants(0).join(variants(1).withColumnRenamed("key", "other_key"), ["mask", "edit"])
+    return (
+        pairs.select("key", "other_key")
+        .distinct()
+        .join(names.select("name", F.xxhash64("name").alias("key")), "key")
+        .join(others.selectExpr("name AS other_name", "xxhash64(name) AS other_key"), "other_key")
+        .where(F.levenshtein("name", "other_name", 1) == 1)
+        .select("name", "other_name")
+    )
+
+
+def _segments(names: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each name's segments, `start` to `end`, with the `mask` of the name outside of them.
 
     `size` is the length of the shorter name of a pair, so each name takes part twice: with a
-    `surplus` of 0 and of 1. `shorter` and `longer` count the agreeing names of either kind.
+    `surplus` of 0 and of 1.
     """
     length = F.length("name")
-    segments = (
+    return (
         names.select(
             "name",
             F.xxhash64(*block, "name").alias("key"),
@@ -129,6 +163,11 @@ def _segments_with_company(names: DataFrame, block: Sequence[str]) -> DataFrame:
         .withColumn("end", F.expr(f"int(size * (segment + 1) / {_SEGMENTS})"))
         .withColumn("mask", _masked(F.col("start"), F.col("end")))
     )
+
+
+def _segments_with_company(names: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The `_segments` whose mask several names have, counted as `shorter` and `longer` ones."""
+    segments = _segments(names, block)
     shared = (
         segments.groupBy("mask")
         .agg(F.sum(1 - F.col("surplus")).alias("shorter"), F.sum("surplus").alias("longer"))

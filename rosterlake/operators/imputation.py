@@ -19,7 +19,6 @@ from rosterlake.runtime import materialize
 
 # Departments grow at different rates, so a hire's weight in P(department) halves with each year.
 _YEARLY_DECAY = 0.5
-_MAX_AGE = 10
 # Imaginary hires per quarter, which keep a small department's season close to flat.
 _SEASON_PRIOR = 10
 
@@ -35,13 +34,14 @@ def label_hires(employees: DataFrame, departments: DataFrame, test_year: int) ->
     )
 
 
-def fit(training: DataFrame, test_year: int) -> DataFrame:
+def fit(training: DataFrame, test_year: int, max_age: int = 10) -> DataFrame:
     """The best department per job and quarter, and per quarter alone as the `is_fallback` rows.
 
-    `baseline_id` is the commonest department, against which the model can be judged.
+    `baseline_id` is the commonest department, against which the model can be judged. Hires more
+    than `max_age` years old weigh as much as those of that age, so that none counts for nothing.
     """
     counts = materialize(training.groupBy("department_id", "job_id", "year", "quarter").count())
-    recency = F.pow(F.lit(_YEARLY_DECAY), F.least(test_year - F.col("year"), F.lit(_MAX_AGE)))
+    recency = F.pow(F.lit(_YEARLY_DECAY), F.least(test_year - F.col("year"), F.lit(max_age)))
     season = [
         (sum_where(F.col("quarter") == quarter, "count") + _SEASON_PRIOR)
         / (F.sum("count") + 4 * _SEASON_PRIOR)

@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import first_match, fold_text
 from rosterlake.functions.datetimes import to_utc_form
-from rosterlake.operators.identity import one_edit_pairs
+from rosterlake.model import union_all
+from rosterlake.operators.identity import one_edit_matches
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.merge import last_per_key
 from rosterlake.operators.multisets import count_copies
 from rosterlake.runtime import in_parallel, materialize
 
 # Each field's levels of agreement, strongest first, with the column that is equal at that level.
-# Names one edit apart become equal once the posted name is replaced by its live spelling.
+# Names that are not equal meet by a key instead: the live spelling, or a word.
 LEVELS = {
-    "name": {"equal": "name", "one_edit": "name", "different": None},
+    "name": {"equal": "name", "one_edit": "name", "shared_word": "name", "different": None},
     "time": {"equal": "instant", "same_day": "day", "different": None},
     "department": {"equal": "department_id", "different": None},
     "job": {"equal": "job_id", "different": None},
@@ -41,20 +42,24 @@ Level = tuple[str, str]
 class People:
     """Both sides, ready for comparison.
 
-    `spellings` has, for each posted `name`, every `live_name` within one edit, with the numbers of
-    `posted_rows` and `live_rows` that bear them.
+    `spellings` has, for each posted `name`, every `live_name` within one edit, and `words` each
+    `word` that names on both sides have. Both count the `posted_rows` and `live_rows` that bear it.
     """
 
     posted: DataFrame
     live: DataFrame
     spellings: DataFrame
+    words: DataFrame
 
     @classmethod
     def prepare(cls, posted: DataFrame, live: DataFrame) -> People:
         posted, live = in_parallel(
             live.sparkSession, [lambda: _comparable(posted), lambda: _comparable(live)]
         )
-        return cls(posted, live, materialize(_spellings(posted, live)))
+        words = _count_by_side(*(rows.select(_each_word()) for rows in (posted, live)))
+        shared = words.where("posted_rows > 0 AND live_rows > 0")
+        tasks = [lambda: materialize(_spellings(posted, live)), lambda: materialize(shared)]
+        return cls(posted, live, *in_parallel(live.sparkSession, tasks))
 
 
 @dataclass(frozen=True)
@@ -83,30 +88,36 @@ def fit(people: People) -> LinkageModel:
 def link(people: People, model: LinkageModel, min_probability: float = 0.9) -> DataFrame:
     """For each posted id, the live record under another id that is most likely the same person.
 
-    Their names must be within one edit. For each pattern of agreement strong enough to link, the
-    live records are grouped by the agreeing columns, and a posted record looks up its group. Two
-    ids per group suffice to name another id, so the best partner is found exactly and no pairs are
-    listed, however many people share a name or a hire time.
+    For each pattern of agreement strong enough to link, even one with different names, the live
+    records are grouped by the agreeing columns, and a posted record looks up its group. Two ids per
+    group suffice to name another id, so the best partner is found exactly and no pairs are listed,
+    however many people share a name or a hire time.
     """
     prior = -math.log2(max(model.live_rows, 1))
     needed = math.log2(min_probability / (1 - min_probability)) - prior
-    patterns = _patterns(model, needed - model.weight("name", "equal"))
-
-    level = F.when(F.col("name") == F.col("live_name"), "equal").otherwise("one_edit")
-    weight = F.when(level == "equal", model.weight("name", "equal"))
-    # Agreeing on a name that many share, such as a placeholder, says that much less.
-    commonness = F.log2(F.col("live_rows") / (max(model.live_rows, 1) * model.u["name", "equal"]))
-    weight = weight.otherwise(model.weight("name", "one_edit")) - F.greatest(commonness, F.lit(0))
+    patterns = _patterns(model, needed)
+
+    # Agreeing on a name or word that many share, such as a placeholder, says that much less.
+    usual_share = F.when(F.col("route") == "shared_word", model.u["name", "shared_word"])
+    usual_rows = usual_share.otherwise(model.u["name", "equal"]) * max(model.live_rows, 1)
+    commonness = F.greatest(F.log2(F.col("live_rows") / usual_rows), F.lit(0))
+    name_weight = F.coalesce(
+        *(F.when(F.col("name_agreement") == n, model.weight("name", n)) for n in LEVELS["name"])
+    )
+    # Those hired at one instant, at an intake or under a placeholder, also tend to share department
+    # and job. So all three together say no more than that someone is of that crowd.
+    crowds = people.live.groupBy("instant").agg((F.count("*") - 1).alias("others"))
+    of_crowd = F.when(F.col("time_agreement") != "different", -prior - F.log2("others"))
+    posted = lookup(people.posted, crowds.where("others > 0"), "instant")
     probes = (
-        lookup(people.posted, people.spellings, "name", "inner")
-        .withColumns({"name_agreement": level, "name_weight": weight, "name": F.col("live_name")})
-        .select(F.col("id").alias("posted_id"), "name_agreement", "name_weight", F.inline(patterns))
-        .withColumn("weight", F.round(F.col("name_weight") + F.col("weight"), 6))
-        .where(F.col("weight") >= needed)
+        _posted_by_name_key(posted, people)
+        .select("id", "name_agreement", "route", "live_rows", "others", F.inline(patterns))
+        .withColumn("weight", F.round(name_weight - commonness + F.least("weight", of_crowd), 6))
+        .where((F.col("weight") >= needed) & F.isnotnull("group"))
+        .withColumnRenamed("id", "posted_id")
     )
-    reachable = people.spellings.selectExpr("live_name AS name").distinct()
     groups = (
-        lookup(people.live, reachable, "name", "left_semi")
+        _live_by_name_key(people)
         .select("id", F.inline(patterns))
         .groupBy("group")
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -144,9 +155,10 @@ def _count_by_side(posted: DataFrame, live: DataFrame) -> DataFrame:
 
 def _spellings(posted: DataFrame, live: DataFrame) -> DataFrame:
     names = materialize(_count_by_side(posted.select("name"), live.select("name")))
+    sides = (names.where(f"{side}_rows > 0").select("name") for side in ("posted", "live"))
     close = (
-        one_edit_pairs(names.select("name"))
-        .selectExpr("stack(2, name, other_name, other_name, name) AS (name, live_name)")
+        one_edit_matches(*sides)
+        .withColumnRenamed("other_name", "live_name")
         .join(names.select("name", "posted_rows"), "name")
         .join(names.selectExpr("name AS live_name", "live_rows"), "live_name")
     )
@@ -154,6 +166,42 @@ def _spellings(posted: DataFrame, live: DataFrame) -> DataFrame:
     return same.unionByName(close).where("posted_rows > 0 AND live_rows > 0")
 
 
+def _words(name: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(name, F.lit(r"([\p{L}\p{M}]+)")))
+
+
+def _each_word() -> Column:
+    return F.explode(_words("name")).alias("word")
+
+
+def _keyed(rows: DataFrame, route: str, name_key: Column) -> DataFrame:
+    """A route is named after the strongest level of name agreement that it can find."""
+    return rows.withColumns({"route": F.lit(route), "name_key": name_key})
+
+
+def _posted_by_name_key(posted: DataFrame, people: People) -> DataFrame:
+    spelled = lookup(posted, people.spellings, "name", "inner")
+    worded = lookup(posted.select("*", _each_word()), people.words, "word", "inner")
+    routes = [
+        _keyed(spelled, "equal", F.col("live_name")),
+        _keyed(worded, "shared_word", F.col("word")),
+        _keyed(posted, "different", F.lit("")),
+    ]
+    level = F.when(F.col("name") != F.col("live_name"), "one_edit").otherwise(F.col("route"))
+    return union_all(routes).withColumn("name_agreement", level)
+
+
+def _live_by_name_key(people: People) -> DataFrame:
+    reachable = people.spellings.selectExpr("live_name AS name").distinct()
+    worded = lookup(people.live.select("*", _each_word()), people.words, "word", "left_semi")
+    routes = [
+        _keyed(lookup(people.live, reachable, "name", "left_semi"), "equal", F.col("name")),
+        _keyed(worded, "shared_word", F.col("word")),
+        _keyed(people.live, "different", F.lit("")),
+    ]
+    return union_all(routes)
+
+
 def _levels_under_same_id(people: People) -> dict[Level, float]:
     """How many live records show each level against one posted record with their id."""
     one_per_id = last_per_key(people.posted, ["id"], _COMPARED, ["id", *_COMPARED])
@@ -168,6 +216,7 @@ def _levels_under_same_id(people: People) -> dict[Level, float]:
         }
         if "one_edit" in tests:
             tests["one_edit"] = F.levenshtein("name", "posted.name", 1) == 1
+            tests["shared_word"] = F.arrays_overlap(_words("name"), _words("posted.name"))
         counts |= {(field, level): F.count_if(first_match(tests) == level) for level in levels}
     return dict(zip(counts, pairs.agg(*counts.values()).first()))
 
@@ -185,14 +234,16 @@ def _levels_of_all_pairs(people: People) -> tuple[dict[Level, float], int]:
         .collect()
     )
     agreeing = {(*_COMPARED, None)[row.position]: row.pairs for row in totals}
-    within_one_edit = people.spellings.agg(pairs).first().pairs or 0
+    # A pair is counted for each word that it shares, which errs a little towards a lower weight.
+    by_key = {"one_edit": people.spellings, "shared_word": people.words}
+    by_key = {level: keys.agg(pairs).first().pairs or 0 for level, keys in by_key.items()}
 
     counts = {}
     for field, levels in LEVELS.items():
         stronger = 0
         for level, column in levels.items():
-            at_least = within_one_edit if level == "one_edit" else agreeing.get(column, 0)
-            counts[field, level], stronger = max(at_least - stronger, 0), at_least
+            at_least = max(by_key.get(level, agreeing.get(column, 0)), stronger)
+            counts[field, level], stronger = at_least - stronger, at_least
     return counts, max((row.live_rows for row in totals), default=0)
 
 
@@ -205,24 +256,24 @@ def _shares(counts: dict[Level, float]) -> dict[Level, float]:
 
 
 def _patterns(model: LinkageModel, needed: float) -> Column:
-    """An array of the ways in which the fields besides the name can add `needed` bits.
+    """An array of the ways in which the other fields can bring a `route` to `needed` bits.
 
     `group` hashes a record's values in the columns that must then agree; it is null if the record
     lacks one of them. Full agreement is always included, so the array is never empty.
     """
     fields = [field for field in LEVELS if field != "name"]
-    patterns = []
+    patterns = {route: [] for route in ("equal", "shared_word", "different")}
     for number, levels in enumerate(itertools.product(*(LEVELS[field] for field in fields))):
         chosen = dict(zip(fields, levels))
         weight = sum(model.weight(field, level) for field, level in chosen.items())
-        if number == 0 or weight >= needed:
-            columns = ["name", *filter(None, (LEVELS[field][chosen[field]] for field in fields))]
-            is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-            patterns.append(
-                F.struct(
-                    F.when(is_complete, F.xxhash64(F.lit(number), *columns)).alias("group"),
-                    F.lit(weight).alias("weight"),
-                    *(F.lit(level).alias(f"{field}_agreement") for field, level in chosen.items()),
-                )
-            )
-    return F.array(*patterns)
+        columns = ["route", "name_key", *filter(None, (LEVELS[f][chosen[f]] for f in fields))]
+        is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+        pattern = F.struct(
+            F.when(is_complete, F.xxhash64(F.lit(number), *columns)).alias("group"),
+            F.lit(weight).alias("weight"),
+            *(F.lit(level).alias(f"{field}_agreement") for field, level in chosen.items()),
+        )
+        for route, possible in patterns.items():
+            if number == 0 or model.weight("name", route) + weight >= needed:
+                possible.append(pattern)
+    return F.coalesce(*(F.when(F.col("route") == key, F.array(*patterns[key])) for key in patterns))

@@ -11,7 +11,7 @@ from rosterlake.model import EMPLOYEES
 from rosterlake.operators import anomalies, clustering, forecasting, imputation, linkage
 from rosterlake.operators.reports import REPORT_YEAR, hires
 from rosterlake.operators.requests import valid_employees
-from rosterlake.runtime import small_frame, spooled
+from rosterlake.runtime import small_frame, spooled, stores_its_result
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
@@ -53,6 +53,7 @@ def link_posted_employees(warehouse: Warehouse, posted: DataFrame, live: DataFra
     return warehouse.save("employee_links", linkage.link(people, model))
 
 
+@stores_its_result
 def impute_department(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,6 +80,7 @@ def cluster_departments(spark: SparkSession, input_dir: str, families: int = 6)
     return clustering.cluster_profiles(profiles, families)
 
 
+@stores_its_result
 def learned_record_linkage(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

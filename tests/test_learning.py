@@ -176,8 +176,30 @@ def test_linkage_finds_people_posted_again_and_leaves_strangers_alone(warehouse)
     assert weights["job", "different"] < 0
 
 
+def test_linkage_follows_a_changed_name_but_not_a_crowded_hire_time(warehouse):
+    live = people(3000, seed=5)
+    crowds = {"1970-01-01T00:00:00Z": live[2000:2100], "2021-09-01T08:00:00Z": live[2100:2130]}
+    crowded = [(*row[:2], when, 1, 2) for when, rows in crowds.items() for row in rows]
+    live[2000:2130] = crowded
+
+    def married(row: tuple, offset: int) -> tuple:
+        return row[0] + offset, f"{row[1]}-Zheruskask", *row[2:]
+
+    known = live[:300] + [married(row, 0) for row in live[300:310]]
+    again = [married(row, 5000) for row in live[400:420]]
+    strangers = [(row[0] + 7000, f"{row[1].split()[0]} Stranger", *row[2:]) for row in crowded]
+    posted = frame("hired_employees", known + again + strangers)
+
+    links = learning.link_posted_employees(warehouse, posted, frame("hired_employees", live))
+
+    assert bag(links.select("posted_id", "live_id", "name_agreement")) == bag(
+        (row[0], row[0] - 5000, "shared_word") for row in again
+    )
+
+
 def test_planted_oddities_score_above_all_ordinary_rows(spark, tmp_path):
     ordinary = people(2000, seed=7)
+    ordinary[0] = (0, "Anna Maria O'Neil-Berg", *ordinary[0][2:])
     spare = people(100, seed=8, first_id=5000)
     planted = {
         "odd_name_shape": [(5000, "asdf_123456", *spare[0][2:])],
