@@ -7,14 +7,14 @@ counts after the join lets repeated dimension rows multiply them, as a row-level
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import first_match, sum_where
 from rosterlake.functions.datetimes import is_utc_form, leading_date, utc_time
-from rosterlake.model import DEPARTMENTS, JOBS, Entity
+from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS, Entity, union_all
 from rosterlake.operators.joins import join_null_safe, lookup_all
 
 REPORT_YEAR = 2021
@@ -70,6 +70,20 @@ def sum_quarters(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by, "department", "job").agg(*(F.sum(q).alias(q) for q in QUARTERS))
 
 
+def restatement(before: Mapping[Entity, DataFrame], after: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The quarterly report of every year over two states of the tables, side by side."""
+    states = {"hires_before": before, "hires_after": after}
+    counts = union_all(
+        count_by_quarter(hires(tables[EMPLOYEES]), tables[DEPARTMENTS], tables[JOBS], by=["year"])
+        .select("year", "department", "job", F.posexplode(F.array(*QUARTERS)).alias("index", name))
+        .where(F.col(name) > 0)
+        for name, tables in states.items()
+    )
+    return counts.groupBy("year", (F.col("index") + 1).alias("quarter"), "department", "job").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in states)
+    )
+
+
 def above_average_departments(
     employees: DataFrame, departments: DataFrame, year: int = REPORT_YEAR, strict: bool = False
 ) -> DataFrame:

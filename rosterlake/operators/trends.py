@@ -5,11 +5,12 @@ Windows here run over counts per department and job or day, never over employee
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import sum_where
-from rosterlake.runtime import materialize
+from rosterlake.operators.joins import lookup_all
+from rosterlake.runtime import keeps_only_result, materialize
 
 _CELL = ("year", "department_id", "job_id")
 
@@ -114,65 +115,34 @@ def spikes(
     )
 
 
+@keeps_only_result
 def allocate_unassigned(hires: DataFrame, iterations: int = 10) -> DataFrame:
     """Spread the hires that lack a department or job over the cells that they could belong to.
 
     This is expectation-maximization: each iteration spreads them in proportion to the previous
-    estimates. It runs on one row per (year, department, job) and never returns to the hires.
+    estimates. It runs on one row per (year, department, job) and never returns to the hires. The
+    cells stay where they are: their margins are summed by partial aggregation and looked up.
     """
     counts = materialize(hires.groupBy(*_CELL).count())
-    cells = counts.dropna().withColumnRenamed("count", "known")
-    groups = {
-        "lacking_job": ("year", "department_id"),
-        "lacking_department": ("year", "job_id"),
-        "lacking_both": ("year",),
+    unassigned = counts.where("department_id IS NULL OR job_id IS NULL")
+    unassigned = unassigned.select(F.array(*_CELL).alias("margin"), "count")
+    margins = {
+        "of_department": F.array("year", "department_id", F.lit(None)),
+        "of_job": F.array("year", F.lit(None), "job_id"),
+        "of_year": F.array("year", F.lit(None), F.lit(None).cast("bigint")),
     }
-    for name, keys in groups.items():
-        unassigned = counts.dropna(subset=list(keys)).where(_all_null(set(_CELL) - set(keys)))
-        cells = cells.join(unassigned.select(*keys, F.col("count").alias(name)), list(keys), "left")
-    cells = _with_year_totals(cells.fillna(0), groups).withColumn("estimate", F.col("known") * 1.0)
-
-    margins = ["lacking_job", "lacking_department"]
-    for iteration in range(iterations):
-        for name in margins:
-            margin = F.sum("estimate").over(Window.partitionBy(*groups[name]))
-            cells = cells.withColumn(f"{name}_rate", F.col(name) / margin)
-        year_total = "known_total" if iteration == 0 else "final_total"
-        rate = F.expr(f"lacking_job_rate + lacking_department_rate + lacking_both / {year_total}")
-        cells = cells.withColumn("estimate", F.col("known") + F.col("estimate") * rate)
-        # Starting with the margin that came last reuses its partitioning and saves a shuffle.
-        margins.reverse()
-    return cells.select(*_CELL, "known", "estimate")
-
-
-def _with_year_totals(cells: DataFrame, groups: dict[str, tuple[str, ...]]) -> DataFrame:
-    """Add each year's sum of estimates: before any iteration, and after each one.
-
-    Spreading conserves hires, so the later sum is the known hires plus all those that have a cell
-    to go to. Knowing it beforehand spares every iteration a window over a whole year.
-    """
-    cells = materialize(cells)
-    masses = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("kind"),
-                F.array(*keys).alias("group"),
-                F.col(name).alias("hires"),
-            )
-            for name, keys in {"known": _CELL, **groups}.items()
-        )
-    )
-    totals = (
-        cells.select("year", F.inline(masses))
-        .distinct()
-        .groupBy("year")
-        .agg(
-            sum_where(F.col("kind") == "known", "hires").alias("known_total"),
-            F.sum("hires").alias("final_total"),
+    cells = counts.dropna().selectExpr(*_CELL, "count AS known", "double(count) AS estimate")
+    for _ in range(iterations):
+        rates = materialize(
+            cells.select(F.explode(F.array(*margins.values())).alias("margin"), "estimate")
+            .groupBy("margin")
+            .agg(F.sum("estimate").alias("total"))
+            .join(unassigned, "margin")
+            .select("margin", (F.col("count") / F.col("total")).alias("rate"))
         )
-    )
-    return cells.join(totals, "year")
-
-
-def _all_null(columns: set[str]) -> Column:
-    return F.coalesce(*sorted(columns)).isNull()
+        found = {name: rates.toDF(name, f"rate_{name}") for name in margins}
+        rate = sum(F.coalesce(f"rate_{name}", F.lit(0)) for name in margins)
+        estimate = (F.col("known") + F.col("estimate") * rate).alias("estimate")
+        cells = lookup_all(cells.withColumns(margins), found).select(*_CELL, "known", estimate)
+        cells = materialize(cells)
+    return cells

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import is_utc_form
 from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS, Entity
 from rosterlake.operators import reports, trends
+from rosterlake.operators.joins import lookup, shared_keys
 from rosterlake.operators.reports import REPORT_YEAR
 from rosterlake.operators.requests import valid_employees
-from rosterlake.runtime import in_parallel, spooled
+from rosterlake.runtime import in_parallel, materialize, stores_its_result, temporary_tables
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.tables import PartitionedTable, Table
 from rosterlake.sources.warehouse import Warehouse
@@ -58,28 +61,36 @@ def seed_quarterly_counts(warehouse: Warehouse, employees: DataFrame) -> None:
 
 
 def refresh_quarterly_counts(warehouse: Warehouse, requests: DataFrame) -> None:
-    """Merge the valid hires of each month of requests into the stored counts, oldest month first.
+    """Merge the valid hires of the requests not yet counted, one month of requests at a time.
 
-    A month is recorded as applied by the same rename that publishes its counts, and is skipped
-    from then on. So pass only months that have ended.
+    The requests are first listed in `counted_requests` under the name of their month's batch. They
+    count as applied from the rename that publishes the counts under that name. So a late request of
+    an old month is merged, and a repeated one is not, wherever an earlier run stopped.
     """
-    month = F.substring(F.col("received_at").cast("string"), 1, 7).alias("last_batch")
-    additions = (
-        reports.hires(valid_employees(requests, "received_at"))
-        .groupBy(*_COUNT_KEY, month)
-        .agg(F.count("*").alias("hires"))
-        .sortWithinPartitions("last_batch")
-    )
     table = quarterly_counts_table(warehouse)
-    with spooled(additions) as additions:
-        for (name,) in sorted(additions.select("last_batch").distinct().collect()):
+    listed = warehouse.table("counted_requests", "request_id bigint, month string, batch string")
+    month = F.substring(F.col("received_at").cast("string"), 1, 7).alias("month")
+    batch = F.concat_ws("-", F.lit("month"), month, F.lit(uuid.uuid4().hex)).alias("batch")
+    with temporary_tables(warehouse.spark):
+        applied = listed.read().where(F.col("batch").isin(table.batch_history()))
+        known = shared_keys(applied, requests, "request_id")
+        new = lookup(requests, known, "request_id", "left_anti")
+        additions = materialize(
+            reports.hires(valid_employees(new, "received_at"))
+            .groupBy(*_COUNT_KEY, month.alias("last_batch"))
+            .agg(F.count("*").alias("hires"))
+            .sortWithinPartitions("last_batch")
+        )
+        entries = materialize(new.select("request_id", month, batch).distinct())
+        listed.append(entries)
+        for entry in sorted(entries.select("month", "batch").distinct().collect()):
             merged = (
                 table.read()
-                .unionByName(additions.where(F.col("last_batch") == name))
+                .unionByName(additions.where(F.col("last_batch") == entry.month))
                 .groupBy(*_COUNT_KEY)
                 .agg(F.sum("hires").alias("hires"), F.max("last_batch").alias("last_batch"))
             )
-            table.replace(merged, batch=f"month-{name}")
+            table.replace(merged, entry.batch)
 
 
 def employees_hired_per_quarter(
@@ -123,6 +134,7 @@ def report_incremental_refresh(
     return quarterly_counts_table(warehouse).read()
 
 
+@stores_its_result
 def publish_hire_details(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import re
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
@@ -8,6 +11,8 @@ from pyspark.errors import SparkRuntimeException
 from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS
 from rosterlake.operators import reports, trends
 from rosterlake.plans import dataset, reporting
+from rosterlake.runtime import materialize
+from rosterlake.sources.inputs import Inputs
 from tests.support import (
     assert_matches_sql,
     bag,
@@ -142,18 +147,76 @@ def test_one_year_of_hire_details_is_republished_alone(warehouse):
     assert bag(warehouse.table("undated_hires").read().select("id")) == bag([(13,), (32,)])
 
 
-def test_an_interrupted_refresh_counts_no_month_twice(spark, tmp_path):
-    backdated = record(2, datetime="2020-12-01T00:00:00Z")
-    log = [
-        request(month, month * 32 * 86_400, employees=[record(1), backdated]) for month in range(3)
-    ]
-    inputs = deliver(tmp_path, hired_employees=HIRES, insert_requests=log)
+def test_late_repeated_and_interrupted_requests_are_each_counted_once(spark, tmp_path):
+    hires = [record(1), record(2, datetime="2020-12-01T00:00:00Z")]
+    log = [request(number, number % 2 * 32 * 86_400, employees=hires) for number in range(5)]
+    inputs = deliver(tmp_path, hired_employees=HIRES)
 
-    counts = despite_interruptions(
-        lambda: reporting.report_incremental_refresh(spark, inputs, str(tmp_path / "out"))
-    )
+    for wave in (log[:2], log[1:3] * 2, log):
+        deliver(tmp_path, insert_requests=wave)
+        counts = despite_interruptions(
+            lambda: reporting.report_incremental_refresh(spark, inputs, str(tmp_path / "out"))
+        )
+        assert_matches_sql(counts, "report_incremental_refresh", inputs)
+
+
+def random_hires() -> list[tuple]:
+    draw = random.Random(6)
+    times = ["2020-02-01T00:00:00Z", "2021-02-01T00:00:00Z", "2021-11-01T00:00:00Z"]
+    choices = ([None, *range(40)], ["Ada"], times, [None, 1, 2, 3], [None, 1, 2, 3, 4])
+    without_a_cell = employee(1, department_id=None, job_id=9)
+    return [tuple(map(draw.choice, choices)) for _ in range(90)] + [without_a_cell]
+
+
+def test_unassigned_hires_are_spread_as_by_ten_plain_iterations():
+    keys = [(int(row[2][:4]), *row[3:]) for row in random_hires()]
+    known = estimates = Counter(key for key in keys if None not in key)
+    for _ in range(10):
+        previous, estimates = estimates, Counter(known)
+        for key in (key for key in keys if None in key):
+            cells = [cell for cell in known if all(a in (None, b) for a, b in zip(key, cell))]
+            for cell in cells:
+                estimates[cell] += previous[cell] / sum(previous[other] for other in cells)
+
+    found = trends.allocate_unassigned(reports.hires(frame("hired_employees", random_hires())))
+
+    assert {row[:3]: row.estimate for row in found.collect()} == pytest.approx(dict(estimates))
+
+
+def test_the_cells_of_a_year_never_meet_in_one_task(monkeypatch):
+    plans = []
+
+    def store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(trends, "materialize", store)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        trends.allocate_unassigned(reports.hires(frame("hired_employees", random_hires())), 1)
+
+    assert plans and not re.search(r"Window|hashpartitioning\(year#\d+, \d+\)", "".join(plans))
+
+
+def test_the_rollup_counts_each_subtotal_like_a_plain_grouping():
+    groups = defaultdict(list)
+    for employee_id, _, text, *ids in random_hires():
+        values = [(int(text[5:7]) + 2) // 3, *ids]
+        for level in range(8):
+            kept = [None if level & bit else value for bit, value in zip((4, 2, 1), values)]
+            groups[int(text[:4]), level, *kept].append(employee_id)
+
+    found = trends.rollup(reports.hires(frame("hired_employees", random_hires())))
+
+    expected = [(*key, len(ids), len(set(ids) - {None})) for key, ids in groups.items()]
+    assert bag(found) == bag(expected)
+
+
+def test_the_coverage_accounts_for_every_row_and_the_reports_total(spark, sample_dir):
+    coverage = reporting.report_coverage(spark, sample_dir).collect()
 
-    assert_matches_sql(counts, "report_incremental_refresh", inputs)
+    report = reporting.employees_hired_per_quarter(spark, sample_dir).collect()
+    assert sum(row.report_count for row in coverage) == sum(sum(row[2:]) for row in report)
+    assert sum(row.row_count for row in coverage) == Inputs(spark, sample_dir).employees().count()
 
 
 def test_a_day_exactly_on_the_threshold_is_no_spike():
