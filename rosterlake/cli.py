@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from rosterlake import jobs
 from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS, TABLE_NAMES, entity_named
-from rosterlake.operators import reports
+from rosterlake.operators import reports, snapshots
 from rosterlake.plans import backup, dataset, inserting, loading, restore
 from rosterlake.runtime import get_session
 from rosterlake.sources.backups import BackupFolder, FlatBackupFolder
@@ -27,6 +27,7 @@ _ARGUMENTS = {
     "upload_dir": {"help": "the folder that receives the files"},
     "file_name": {"help": "a file or folder whose name mentions its table"},
     "bodies": {"help": "a JSON file, or a folder or pattern of them"},
+    "request_dir": {"help": "the folder that receives JSON request bodies, one to a file"},
     "export_dir": {"help": "the folder to write below"},
     "backup_dir": {"help": "the folder that holds the snapshots"},
     "input_dir": {"help": "the folder that holds the input tables as Parquet"},
@@ -40,13 +41,16 @@ _ARGUMENTS = {
     "--table": {"choices": TABLE_NAMES},
     "--run-date": {"type": date.fromisoformat, "help": "the date to stamp the snapshots with"},
     "--moment": {"type": datetime.fromisoformat, "help": "act as of this time, in UTC"},
+    "--cutoff": {"type": datetime.fromisoformat, "help": "earlier hires have expired, in UTC"},
+    "--first-day": {"type": date.fromisoformat, "help": "the first day to write backups for"},
+    "--last-day": {"type": date.fromisoformat, "help": "the last day to write backups for"},
     "--mode": {"choices": get_args(restore.Mode), "default": "append"},
     "--flat": {"action": "store_true", "help": "read files named <table>_<stamp>_<n>.avro"},
     "--year": {"type": int, "help": "the year to report on"},
     "--strict": {"action": "store_true", "help": "fail on a hire time that cannot be read"},
 }
 
-_JOB_OPTIONS = ("output_dir", "year", "strict", "run_date", "moment")
+_JOB_OPTIONS = "--output-dir --year --strict --run-date --moment --cutoff --first-day --last-day"
 
 
 class CommandError(Exception):
@@ -60,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     try:
         result = args.command(args)
-    except (CommandError, loading.LoadError) as error:
+    except (CommandError, loading.LoadError, FileNotFoundError, FileExistsError) as error:
         print(f"rosterlake: {error}", file=sys.stderr)
         return 1
     if isinstance(result, str):
@@ -79,21 +83,22 @@ def _load(args: Namespace) -> str:
 
 
 def _watch(args: Namespace) -> DataFrame:
-    """Load semicolon files as they arrive in a folder."""
+    """Load the semicolon files of a folder that are new or have been overwritten."""
     warehouse = _warehouse(args)
     ingest.start_csv_folder_loads(warehouse, args.upload_dir, args.every).awaitTermination()
     return loading.load_log(warehouse).read()
 
 
-def _sweep(args: Namespace) -> DataFrame:
-    """Load the semicolon files of a folder that are new or have been overwritten."""
+def _serve(args: Namespace) -> DataFrame:
+    """Load the files of one folder and insert the requests of another, in order of their times."""
     warehouse = _warehouse(args)
-    loading.sweep_folder(warehouse, args.upload_dir)
-    return loading.load_log(warehouse).read()
+    folders = args.upload_dir, args.request_dir
+    ingest.start_folder_service(warehouse, *folders, every=args.every).awaitTermination()
+    return inserting.outcome_log(warehouse).read()
 
 
 def _insert(args: Namespace) -> DataFrame:
-    """Append the valid records of JSON request bodies, one to a file."""
+    """Append the valid records of JSON request bodies, one to a file, and show the replies."""
     warehouse = _warehouse(args)
     requests = read_request_bodies(warehouse.spark, args.bodies, args.caller)
     return inserting.insert_requests(warehouse, requests)
@@ -126,6 +131,23 @@ def _restore(args: Namespace) -> str:
     return f"restored {done.rows_restored} rows of {args.table} from snapshot {done.stamp}"
 
 
+def _recover(args: Namespace) -> DataFrame:
+    """Fill an empty warehouse from the last consistent backup and the requests that it lacks."""
+    warehouse = _warehouse(args)
+    backups = BackupFolder(warehouse.spark, args.backup_dir)
+    requests = read_request_bodies(warehouse.spark, args.bodies)
+    restore.recover(warehouse, backups, requests, args.run_date)
+    return warehouse.stacked().groupBy("table_name").count()
+
+
+def _audit(args: Namespace) -> DataFrame:
+    """Describe every snapshot of a backup folder, and tell why the rotation keeps it."""
+    listing = BackupFolder(get_session(), args.backup_dir).listing()
+    key = ["table_name", "stamp"]
+    reasons = snapshots.plan_retention(listing, backup.RETENTION).select(*key, "kept_as")
+    return snapshots.describe_snapshots(listing).join(reasons, key).orderBy(*key)
+
+
 def _report(args: Namespace) -> DataFrame:
     """Show the hires per quarter, or the departments above average."""
     tables = _existing_warehouse(args).live_tables()
@@ -151,7 +173,8 @@ def _jobs(_: Namespace) -> str:
 def _run(args: Namespace) -> DataFrame:
     """Run a job over an input folder."""
     job = jobs.all_jobs()[args.job]
-    options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name))}
+    names = [option.removeprefix("--").replace("-", "_") for option in _JOB_OPTIONS.split()]
+    options = {name: value for name in names if (value := getattr(args, name))}
     if unknown := options.keys() - jobs.parameters(job):
         raise CommandError(f"{args.job} takes no {', '.join(sorted(unknown))}")
     return job(get_session(), args.input_dir, **options)
@@ -186,12 +209,14 @@ def _parser() -> ArgumentParser:
     add("setup", _setup, "warehouse --database --year", year=year)
     add("load", _load, "warehouse upload_dir file_name table --database")
     add("watch", _watch, "warehouse upload_dir --every --database --result")
-    add("sweep", _sweep, "warehouse upload_dir --database --result")
+    add("serve", _serve, "warehouse upload_dir request_dir --every --database --result")
     add("insert", _insert, "warehouse bodies --caller --database --result")
     add("export", _export, "warehouse table export_dir")
     add("backup", _backup, "warehouse backup_dir --table --run-date --result")
     add("restore", _restore, "warehouse backup_dir table --mode --moment --flat --database")
+    add("recover", _recover, "warehouse backup_dir bodies --run-date --database --result")
+    add("audit", _audit, "backup_dir --result")
     add("report", _report, "warehouse report --year --strict --result", year=year)
     add("jobs", _jobs, "")
-    add("run", _run, "job input_dir --output-dir --year --strict --run-date --moment --result")
+    add("run", _run, f"job input_dir {_JOB_OPTIONS} --result")
     return parser

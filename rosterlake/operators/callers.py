@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import period_number
 from rosterlake.operators.requests import is_rejected, judge_records
+from rosterlake.operators.running import with_preceding
+from rosterlake.runtime import keeps_only_result
+
+LOAD_CALL, INSERT_CALL = "load_csv", "insert_data"
 
 REQUESTS_PER_MINUTE = 2
 RETRY_GAP_SECONDS = 600
@@ -143,3 +149,37 @@ def breaches(usage: DataFrame, quota: int) -> DataFrame:
     """The minutes of `add_to_usage` that exceed the quota, with the first request too many."""
     first_excess = F.col("earliest")[quota].request_id.alias("first_excess_id")
     return usage.where(F.col("requests") > quota).select(*MINUTE_KEY, "requests", first_excess)
+
+
+def endpoint_calls(files: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each load and insert once: its `endpoint`, `call_id`, `caller` and `called_at`."""
+    loads = files.select(F.lit(LOAD_CALL), "file_id", F.lit(None).cast("string"), "uploaded_at")
+    inserts = requests.select(F.lit(INSERT_CALL), "request_id", "caller", "received_at").distinct()
+    return loads.union(inserts).toDF("endpoint", "call_id", "caller", "called_at")
+
+
+@keeps_only_result
+def pace(calls: DataFrame, quotas: Mapping[str, int]) -> DataFrame:
+    """`endpoint_calls` with `is_breach`, and the first `send_minute` that each one's quota allows.
+
+    Each minute has as many numbered slots as the quota. A call takes its minute's first slot or
+    the one after its predecessor's, whichever is later. So its slot is its place in the queue plus
+    the greatest lead of first slot over place so far, and no queue has to be walked by one task.
+    """
+    if min(quotas.values()) < 1:
+        raise ValueError("a quota must allow at least one call a minute")
+    queue, order = ["endpoint", "caller"], ["called_at", "call_id"]
+    quota = F.coalesce(*(F.when(F.col("endpoint") == name, size) for name, size in quotas.items()))
+    rows = calls.withColumns({"minute": period_number(F.col("called_at"), 60), "one": F.lit(1)})
+    rows = with_preceding(rows, [*queue, "minute"], order, F.sum, "one", "place_in_minute")
+    rows = with_preceding(rows, queue, order, F.sum, "one", "place").fillna(0)
+    rows = rows.withColumn("lead", F.col("minute") * quota - F.col("place"))
+    rows = with_preceding(rows, queue, order, F.max, "lead", "earlier_lead")
+    slots_late = F.greatest("lead", "earlier_lead") - F.col("lead")
+    send_minute = F.col("minute") + F.call_function("div", slots_late, quota)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return rows.select(
+        *calls.columns,
+        (F.col("place_in_minute") >= quota).alias("is_breach"),
+        (epoch + send_minute * F.expr("INTERVAL 1 MINUTE")).alias("send_minute"),
+    )

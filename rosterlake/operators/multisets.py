@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import row_hash
-from rosterlake.model import union_all
 from rosterlake.runtime import shuffle_partitions
 
 _COPIES_PER_TASK = 100_000
@@ -62,16 +61,15 @@ def apply_difference(old: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def rebuilds(old: DataFrame, changes: DataFrame, new: DataFrame) -> bool:
-    """Whether `apply_difference(old, changes)` would give `new`.
+def fingerprint_of(rows: DataFrame, changes: DataFrame | None = None) -> str:
+    """The `fingerprint` of some rows, or that which `apply_difference` would give them.
 
-    Fingerprints add up, so old + changes - new must have the fingerprint of no rows at all. Unlike
-    a comparison of the rows, that takes no shuffle.
+    Fingerprints add up, so unlike applying the changes this takes no shuffle.
     """
-    balance = union_all(
-        [old.withColumn("delta", F.lit(1)), changes, new.withColumn("delta", F.lit(-1))]
-    )
-    return not any(balance.agg(*_hash_sums(old.columns, F.col("delta"))).first())
+    counted = rows.withColumn("delta", F.lit(1))
+    if changes is not None:
+        counted = counted.unionByName(changes)
+    return counted.agg(fingerprint(rows.columns, F.col("delta"))).first()[0]
 
 
 def fingerprint(columns: Sequence[str], copies: Column) -> Column:
@@ -86,7 +84,7 @@ def fingerprint(columns: Sequence[str], copies: Column) -> Column:
 def _hash_sums(columns: Sequence[str], copies: Column) -> list[Column]:
     """Hashes are summed in pieces of 16 bits, so that plain integers hold up to 2^48 rows."""
     return [
-        F.sum(F.shiftright(F.shiftleft(hashed, skipped), 48) * copies)
+        F.coalesce(F.sum(F.shiftright(F.shiftleft(hashed, skipped), 48) * copies), F.lit(0))
         for hashed in (row_hash(columns, seed) for seed in _SEEDS)
         for skipped in range(0, 64, 16)
     ]

@@ -6,7 +6,7 @@ Creation time decides which one is latest, not the stamp, because an old date ca
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -30,19 +30,30 @@ class Snapshot:
     """One table's backup of one date."""
 
     stamp: str
+    created_at: datetime
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Cut:
+    """The live `tables` at one point in the flow of inserts, and the `outcomes` of those before."""
+
+    tables: dict[Entity, DataFrame]
+    outcomes: DataFrame
+
+
 @dataclass(frozen=True)
 class BackupListing:
     """A backup area held as tables.
 
     `objects` has object_id, object_name and created_at. `records` has each table's backed-up rows,
-    with the object_id of the object that holds them.
+    with the object_id of the object that holds them. `bases` has the table_name and stamp of the
+    snapshots on which incremental backups build, if the area has any.
     """
 
     objects: DataFrame
     records: Mapping[Entity, DataFrame]
+    bases: DataFrame | None = None
 
     def shards(self, entity: Entity | None = None) -> DataFrame:
         shards = parse_shard_names(self.objects)
@@ -56,19 +67,13 @@ class BackupListing:
 
     def latest(self, entity: Entity, as_of: datetime | None = None) -> Snapshot | None:
         """A table's latest snapshot, made of the objects that existed at `as_of` if it is given."""
-        found = latest_snapshot(self.shards(entity), as_of)
-        if found is None:
-            return None
-        stamp, shards = found
-        return Snapshot(stamp, self._rows_in(entity, shards))
 
-    def rows(self, entity: Entity, stamp: str) -> DataFrame:
-        """The rows of a table's snapshot of one date."""
-        return self._rows_in(entity, self.shards(entity).where(F.col("stamp") == stamp))
+        def rows_of(_: str, shards: DataFrame) -> DataFrame:
+            rows = within_key_range(self.records[entity], shards, "object_id")
+            rows = lookup(rows, shards.select("object_id"), "object_id", "left_semi")
+            return rows.drop("object_id")
 
-    def _rows_in(self, entity: Entity, shards: DataFrame) -> DataFrame:
-        rows = within_key_range(self.records[entity], shards, "object_id")
-        return lookup(rows, shards.select("object_id"), "object_id", "left_semi").drop("object_id")
+        return latest_snapshot(self.shards(entity), as_of, rows_of)
 
 
 def parse_shard_names(objects: DataFrame) -> DataFrame:
@@ -83,12 +88,15 @@ def parse_shard_names(objects: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshot(shards: DataFrame, as_of: datetime | None) -> tuple[str, DataFrame] | None:
-    """The stamp and the shards of the latest snapshot among one table's shards."""
+def latest_snapshot(
+    shards: DataFrame, as_of: datetime | None, rows_of: Callable[[str, DataFrame], DataFrame]
+) -> Snapshot | None:
+    """The latest snapshot among one table's shards. `rows_of` is given its stamp and shards."""
     if as_of:
         shards = shards.where(F.col("created_at") <= timestamp_literal(as_of))
-    newest = shards.orderBy(_newest_first()).select("stamp").first()
-    return (newest.stamp, shards.where(F.col("stamp") == newest.stamp)) if newest else None
+    for stamp, created_at in shards.orderBy(_newest_first()).select("stamp", "created_at").take(1):
+        return Snapshot(stamp, created_at, rows_of(stamp, shards.where(F.col("stamp") == stamp)))
+    return None
 
 
 def latest_backups(shards: DataFrame) -> DataFrame:
@@ -151,7 +159,7 @@ def restore_outcomes(requests: DataFrame, backups: BackupListing) -> DataFrame:
 
 
 def snapshot_health(backups: BackupListing) -> DataFrame:
-    """One row per snapshot of an HR table whose stamp is a real date.
+    """One row per snapshot of an HR table. `backup_date` is null if the stamp is no real date.
 
     `status` is 'incomplete' unless its shards are numbered 0, 1, 2... without gaps or repeats,
     'empty' if it has no rows, and otherwise 'ok'.
@@ -160,10 +168,11 @@ def snapshot_health(backups: BackupListing) -> DataFrame:
         rows.groupBy(F.lit(entity.name).alias("table_name"), "object_id").count()
         for entity, rows in backups.records.items()
     )
+    day = F.try_to_date("stamp", "yyyyMMdd")
     snapshots = (
         backups.shards()
-        .withColumn("backup_date", F.try_to_date("stamp", "yyyyMMdd"))
-        .where(F.col("table_name").isin(*TABLE_NAMES) & (F.year("backup_date") > 0))
+        .withColumn("backup_date", F.when(F.year(day) > 0, day))
+        .where(F.col("table_name").isin(*TABLE_NAMES))
         .join(sizes, ["table_name", "object_id"], "left")
         .groupBy("table_name", "stamp", "backup_date")
         .agg(
@@ -190,6 +199,7 @@ def audit_schedule(backups: BackupListing) -> DataFrame:
     snapshots = materialize(
         snapshot_health(backups)
         .drop("stamp", "newest")
+        .dropna(subset="backup_date")
         .withColumn("row_change", F.col("row_count") - F.lag("row_count").over(by_date))
     )
     calendar = (
@@ -206,33 +216,50 @@ def plan_retention(backups: BackupListing, keep: Mapping[str, int]) -> DataFrame
     """`snapshot_health`, with the reasons that each snapshot is `kept_as`; empty if it can go.
 
     `keep` says for how many of the most recent days, weeks or months the last sound snapshot
-    stays. The one created last stays too, whatever its state, since a restore would use it.
+    stays. The one created last stays too, whatever its state, since a restore would use it, and so
+    does the base of any incremental backup.
     """
-    table, peers = Window.partitionBy("table_name"), ["table_name", "status"]
-    day = F.col("backup_date")
-    reasons = {"latest": F.col("newest") == F.min("newest").over(table)}
+    peers, day = ["table_name", "status"], F.col("backup_date")
+    health, reasons = snapshot_health(backups), {"latest": _is_latest()}
+    if backups.bases is not None:
+        bases = backups.bases.distinct().withColumn("is_base", F.lit(True))
+        health = health.join(bases, ["table_name", "stamp"], "left")
+        reasons["base"] = F.col("is_base")
     for unit, count in keep.items():
         period = day if unit == "day" else F.trunc(day, unit)
         is_recent = F.dense_rank().over(Window.partitionBy(*peers).orderBy(period.desc())) <= count
         is_last = day == F.max(day).over(Window.partitionBy(*peers, period))
         reasons[unit] = (F.col("status") == "ok") & is_recent & is_last
-    planned = snapshot_health(backups).withColumn("kept_as", all_matches(reasons))
-    return planned.drop("backup_date", "newest")
+    planned = health.withColumn("kept_as", all_matches(reasons))
+    return planned.drop("backup_date", "newest", "is_base")
+
+
+def describe_snapshots(backups: BackupListing) -> DataFrame:
+    """Each snapshot's health, growth, first equal snapshot, and whether a restore would use it."""
+    before = F.lag("row_count").over(Window.partitionBy("table_name").orderBy("stamp"))
+    twins = fingerprint_copies(backups, {}).select("table_name", "stamp", "same_as")
+    return (
+        snapshot_health(backups)
+        .join(twins, ["table_name", "stamp"])
+        .withColumns({"row_change": F.col("row_count") - before, "is_latest": _is_latest()})
+        .select(*"table_name stamp row_count status row_change same_as is_latest objects".split())
+    )
 
 
 def fingerprint_copies(backups: BackupListing, live: Mapping[Entity, DataFrame]) -> DataFrame:
     """The size and fingerprint of every snapshot and live table, and the first copy equal to it."""
-    copies = union_all(_fingerprints(backups, entity, rows) for entity, rows in live.items())
+    copies = union_all(_fingerprints(backups, each, live.get(each)) for each in backups.records)
     equal_copies = Window.partitionBy("table_name", "fingerprint")
     return copies.withColumn("same_as", F.min("stamp").over(equal_copies))
 
 
-def _fingerprints(backups: BackupListing, entity: Entity, live: DataFrame) -> DataFrame:
-    live_stamp = F.lit(LIVE_STAMP).alias("stamp")
-    rows = backups.stamped_rows(entity).unionByName(live.select(live_stamp, "*"))
+def _fingerprints(backups: BackupListing, entity: Entity, live: DataFrame | None) -> DataFrame:
+    rows, stamps = backups.stamped_rows(entity), backups.shards(entity).select("stamp")
+    if live is not None:
+        live_stamp = F.lit(LIVE_STAMP).alias("stamp")
+        rows = rows.unionByName(live.select(live_stamp, "*"))
+        stamps = stamps.union(live.sparkSession.range(0, 1, 1, 1).select(live_stamp))
     # One weightless row per copy gives the empty ones a group too.
-    stamps = backups.shards(entity).select("stamp")
-    stamps = stamps.union(live.sparkSession.range(0, 1, 1, 1).select(live_stamp))
     return (
         union_all([rows.withColumn("copies", F.lit(1)), stamps.withColumn("copies", F.lit(0))])
         .groupBy(F.lit(entity.name).alias("table_name"), "stamp")
@@ -243,6 +270,10 @@ def _fingerprints(backups: BackupListing, entity: Entity, live: DataFrame) -> Da
     )
 
 
+def _is_latest() -> Column:
+    return F.col("newest") == F.min("newest").over(Window.partitionBy("table_name"))
+
+
 def _newest_first() -> Column:
     """A sort key: the most recently created object first, and then the smallest name."""
     return F.struct((-epoch_micros(F.col("created_at"))).alias("age"), "object_name")

@@ -32,6 +32,10 @@ class Uploads:
     files: DataFrame
     lines: DataFrame
 
+    def well_aimed(self) -> Uploads:
+        """The files whose name selects the table that they were sent to."""
+        return Uploads(self.files.where(F.col("table_id") == table_of_file()), self.lines)
+
     def aimed_at(self, entity: Entity) -> Uploads:
         """The files whose name and requested target both say that they belong to a table."""
         is_aimed = (F.col("table_id") == entity.name) & (table_of_file() == entity.name)
@@ -71,16 +75,16 @@ def parse_uploads(uploads: Uploads) -> DataFrame:
 
 def load_outcomes(uploads: Uploads) -> DataFrame:
     """Each file's outcome: 'unknown_file', 'wrong_table', 'bad_rows' or 'loaded'."""
+    return judge_files(uploads.files, parse_uploads(uploads.well_aimed()))
+
+
+def judge_files(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """`load_outcomes`, given the parsed lines of the well-aimed files."""
     is_bad = F.isnotnull("error")
-    well_aimed = uploads.files.where(F.col("table_id") == table_of_file())
-    tallies = (
-        parse_uploads(Uploads(well_aimed, uploads.lines))
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("parsed"),
-            F.sum(F.when(is_bad, 1)).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
-        )
+    tallies = parsed.groupBy("file_id").agg(
+        F.count("*").alias("parsed"),
+        F.sum(F.when(is_bad, 1)).alias("bad_lines"),
+        F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
     )
     outcome = first_match(
         {
@@ -90,7 +94,7 @@ def load_outcomes(uploads: Uploads) -> DataFrame:
         }
     ).otherwise("loaded")
     return (
-        uploads.files.withColumn("table_name", table_of_file())
+        files.withColumn("table_name", table_of_file())
         .join(tallies, "file_id", "left")
         .withColumn("outcome", outcome)
         .selectExpr(

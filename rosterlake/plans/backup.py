@@ -13,11 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import timestamp_literal
-from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS, Entity, entity_named
+from rosterlake.model import DEPARTMENTS, EMPLOYEES, JOBS, TABLE_NAMES, Entity, entity_named
 from rosterlake.operators import multisets, snapshots
-from rosterlake.plans.inserting import Cut, consistent_cut, insert_requests
-from rosterlake.runtime import in_parallel, small_frame
-from rosterlake.sources.backups import BackupFolder, BackupSource, date_stamp, today
+from rosterlake.operators.snapshots import Cut
+from rosterlake.plans.inserting import apply_requests, consistent_cut
+from rosterlake.runtime import in_parallel, small_frame, stores_its_result
+from rosterlake.sources.backups import (
+    COVERED_REQUESTS,
+    BackupFolder,
+    BackupSource,
+    date_stamp,
+    today,
+)
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.tables import Table
 from rosterlake.sources.warehouse import Warehouse
@@ -75,14 +82,20 @@ def export_all(
 def export_cut(cut: Cut, backups: BackupFolder, run_date: date | None = None) -> DataFrame:
     """`export_all` for a warehouse that is taking inserts, without making them wait.
 
-    Each request is in all three snapshots or in none. The ids of those that are in are stored
-    beside the snapshots, so a recovery knows which to replay; the manifest counts them.
+    Each request is in all three snapshots or in none. The outcomes of those that are in are stored
+    beside the snapshots, so a recovery knows which to replay; the result counts them. A recovery
+    sees the four parts only once the manifest that ties them together is written.
     """
     run_date = run_date or today()
-    manifest = export_all(cut.tables, backups, run_date)
-    covered = backups.covered_requests(date_stamp(run_date))
-    requests = covered.replace(cut.outcomes.select("request_id"))
-    return manifest.withColumn("requests", F.lit(requests).cast("bigint"))
+    stamp = date_stamp(run_date)
+    exports = export_all(cut.tables, backups, run_date)
+    requests = backups.part(COVERED_REQUESTS, stamp).replace(cut.outcomes)
+    parts = [
+        {"stamp": stamp, "part": name, "version": backups.part(name, stamp).location().name}
+        for name in (*TABLE_NAMES, COVERED_REQUESTS)
+    ]
+    _write_manifest(backups.cut_manifest(stamp), parts)
+    return exports.withColumn("requests", F.lit(requests).cast("bigint"))
 
 
 def export_changes(
@@ -94,17 +107,26 @@ def export_changes(
 ) -> Table:
     """Write only how a table differs from its latest full snapshot.
 
-    The changes are published only once the snapshot and they are shown to rebuild the table.
+    The changes are published only once the snapshot and they are shown to rebuild the table. Their
+    manifest names that very snapshot, and the fingerprint that a restore must arrive at.
     """
-    base = full_backups.latest(entity)
+    base, stamp = full_backups.latest(entity), date_stamp(run_date)
     base_rows = base.rows if base else live.limit(0)
-    increment = backups.increment(entity, date_stamp(run_date), base.stamp if base else None)
+    increment, expected = backups.increment(entity, stamp), multisets.fingerprint_of(live)
 
     def verify(changes: DataFrame) -> None:
-        if not multisets.rebuilds(base_rows, changes, live):
+        if multisets.fingerprint_of(base_rows, changes) != expected:
             raise RuntimeError(f"{increment.folder.path} would not rebuild {entity.name}")
 
     changed = increment.replace(multisets.difference(base_rows, live), before_publish=verify)
+    described = {
+        "table_name": entity.name,
+        "base_stamp": base and base.stamp,
+        "base_created_at": base and base.created_at,
+        "version": increment.location().name,
+        "fingerprint": expected,
+    }
+    _write_manifest(backups.increment_manifest(entity, stamp), [described])
     log.info("exported %d changed rows of %s to %s", changed, entity.name, increment.folder.path)
     return increment
 
@@ -149,15 +171,16 @@ def backup_during_ingest(
     backups = BackupFolder.within(warehouse.folder)
     is_later = F.col("received_at") > timestamp_literal(moment)
 
-    insert_requests(warehouse, inputs.requests().where(~is_later))
+    apply_requests(warehouse, inputs.requests().where(~is_later))
     back_up = partial(export_cut, consistent_cut(warehouse, moment), backups, moment.date())
-    keep_inserting = partial(insert_requests, warehouse, inputs.requests().where(is_later))
+    keep_inserting = partial(apply_requests, warehouse, inputs.requests().where(is_later))
     manifest, _ = in_parallel(spark, [back_up, keep_inserting])
 
     sizes = warehouse.stacked().groupBy("table_name").agg(F.count("*").alias("live_rows"))
     return manifest.drop("step", "location").join(sizes, "table_name", "left").fillna(0)
 
 
+@stores_its_result
 def backup_incremental(
     spark: SparkSession,
     input_dir: str,
@@ -187,6 +210,7 @@ def backup_retention_plan(
     return snapshots.plan_retention(Inputs(spark, input_dir).backups(), keep)
 
 
+@stores_its_result
 def backup_fingerprints(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -194,3 +218,7 @@ def backup_fingerprints(
     inputs = Inputs(spark, input_dir)
     manifest = snapshots.fingerprint_copies(inputs.backups(), inputs.live_tables())
     return Warehouse(spark, output_dir).save("backup_manifest", manifest)
+
+
+def _write_manifest(manifest: Table, rows: list[dict]) -> None:
+    manifest.replace(small_frame(manifest.folder.spark, rows, manifest.schema))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.model import DEPARTMENTS, EMPLOYEES
 from rosterlake.operators import history, lineage, reports
+from rosterlake.runtime import stores_its_result
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
 
+@stores_its_result
 def replay_operations(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def row_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     return lineage.trace_rows(inputs.employees(), inputs.uploads(), inputs.requests())
 
 
+@stores_its_result
 def employee_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import timestamp_literal
 from rosterlake.functions.rules import STANDARD_RULES, Rules
-from rosterlake.model import ENTITIES, STACKED_COLUMNS, Entity, unstack
+from rosterlake.model import (
+    ENTITIES,
+    STACKED_COLUMNS,
+    TABLE_NAMES,
+    Entity,
+    for_any_table,
+    unstack,
+)
 from rosterlake.operators import callers, lineage, merge
 from rosterlake.operators import requests as posted
-from rosterlake.runtime import in_parallel, spooled
+from rosterlake.operators.replies import replies
+from rosterlake.operators.snapshots import Cut
+from rosterlake.runtime import in_parallel, spooled, stores_its_result, temporary_tables
+from rosterlake.sources.folders import Folder
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.tables import Table
-from rosterlake.sources.warehouse import Warehouse
+from rosterlake.sources.warehouse import ORIGIN_COLUMNS, Warehouse
 
 _BATCH_PREFIX = "insert-"
 
 
-@dataclass(frozen=True)
-class Cut:
-    """The live `tables` at one point in the flow of inserts, and the `outcomes` of those before."""
-
-    tables: dict[Entity, DataFrame]
-    outcomes: DataFrame
-
-
 def reject_log(warehouse: Warehouse) -> Table:
     return warehouse.table(
         "insert_rejects",
@@ -48,38 +50,44 @@ def outcome_log(warehouse: Warehouse) -> Table:
 def insert_requests(
     warehouse: Warehouse, requests: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Append the valid records of some requests, log the rejects, and return the responses.
+    """`apply_requests`, and return each request's status and its reply with all errors."""
+    apply_requests(warehouse, requests, rules)
+    return replies(requests, rules)
+
+
+def apply_requests(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    rules: Rules = STANDARD_RULES,
+    loaded_at: Mapping[str, datetime] | None = None,
+) -> None:
+    """Append the valid records of some requests, and log the rejects and the outcomes.
 
-    A request takes effect once, however often it is passed: one that was answered before only gets
-    the same response again. The judged records go to a journal before any table, so the next call
-    finishes whatever an interrupted one left undone.
+    A request takes effect once, however often it is passed. Records that were received before their
+    table was `loaded_at` are left out, as that load would have wiped them. Everything is written
+    once, to a journal entry whose folders are then moved into the tables, so the next call can
+    finish whatever an interrupted one left undone.
     """
-    journal, outcomes = warehouse.table("insert_journal"), outcome_log(warehouse)
-
-    def apply_journal() -> None:
-        for batch in journal.batches():
-            store_judged(warehouse, journal.read(), batch)
-
-    apply_journal()
-    unanswered = outcomes.lacking(requests, "request_id")
-    journal.replace(posted.judge_records(unanswered, keep_empty=True, rules=rules))
-    apply_journal()
-    return outcomes.read().join(requests.select("request_id").distinct(), "request_id", "left_semi")
-
-
-def store_judged(warehouse: Warehouse, judged: DataFrame, batch: str) -> None:
-    """Send stored `judge_records` rows to their tables and logs, skipping those that have them."""
-    batch = _BATCH_PREFIX + batch
-    valid = judged.where(posted.is_valid())
-    origin = ("request_id", "received_at")
-    appends = [
-        partial(warehouse.live(entity).append, unstack(valid, entity, *origin), batch)
-        for entity in ENTITIES
-    ]
-    appends.append(partial(reject_log(warehouse).append, posted.rejected_records(judged), batch))
-    in_parallel(warehouse.spark, appends)
-    # Outcomes go last, so that their presence means that the batch is complete in every table.
-    outcome_log(warehouse).append(posted.responses(judged), batch)
+    finish_inserts(warehouse)
+    with temporary_tables(warehouse.spark), _journal(warehouse).until_done() as entry:
+        unanswered = outcome_log(warehouse).lacking(requests, "request_id")
+        judged = for_any_table(posted.judge_records(unanswered, keep_empty=True, rules=rules))
+        with _journal(warehouse).staging() as staged:
+            routed = judged.withColumn("to", _destination(loaded_at or {}))
+            routed.write.partitionBy("to").parquet(staged.path)
+            stored = Table(staged, judged.schema.toNullable().toDDL()).read_batches([staged])
+            if staged.glob("to=*"):
+                posted.responses(stored).write.parquet((staged / "to=outcomes").path)
+            staged.publish_as(entry)
+        _move_into_tables(warehouse, entry)
+    for name, table in _destinations(warehouse).items():
+        table.compact(ORIGIN_COLUMNS if name in TABLE_NAMES else None)
+
+
+def finish_inserts(warehouse: Warehouse) -> None:
+    """Complete an `apply_requests` that was interrupted after writing its journal entry."""
+    for outcomes in _journal(warehouse).glob("pending-*/to=outcomes"):
+        _move_into_tables(warehouse, outcomes.parent)
 
 
 def log_rejects(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
@@ -96,19 +104,23 @@ def consistent_cut(warehouse: Warehouse, until: datetime = datetime.max) -> Cut:
     received after the moment `until` are absent.
     """
     outcomes = outcome_log(warehouse)
-    complete = outcomes.batches()
     in_time = F.isnull("received_at") | (F.col("received_at") <= timestamp_literal(until))
-    tables = {}
-    for entity in ENTITIES:
+
+    def settled_rows(entity: Entity) -> DataFrame:
         table = warehouse.live(entity)
         settled = [
             folder
             for name, folder in table.batches().items()
-            if name in complete or not name.startswith(_BATCH_PREFIX)
+            if name in complete or not name.startswith(_BATCH_PREFIX) or outcomes.has_batch(name)
         ]
-        rows = table.read_batches(settled, "received_at timestamp_ntz")
-        tables[entity] = rows.where(in_time).select(*entity.columns)
-    return Cut(tables, outcomes.read_batches(complete.values()).where(in_time))
+        return table.read_batches(settled, ORIGIN_COLUMNS).where(in_time).select(*entity.columns)
+
+    while True:
+        complete = outcomes.batches()
+        tables = {entity: settled_rows(entity) for entity in ENTITIES}
+        # A batch that was completed meanwhile may have been seen in only some of the tables.
+        if outcomes.batches().keys() == complete.keys():
+            return Cut(tables, outcomes.read_batches(complete.values()).where(in_time))
 
 
 def upsert_requests(
@@ -138,10 +150,11 @@ def insert_append_records(
     """Append the valid posted records to the live tables, and return the three final tables."""
     inputs = Inputs(spark, input_dir)
     warehouse = Warehouse(spark, output_dir).seed(inputs.live_tables())
-    insert_requests(warehouse, inputs.requests())
+    apply_requests(warehouse, inputs.requests())
     return warehouse.stacked()
 
 
+@stores_its_result
 def insert_upsert_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -162,6 +175,7 @@ def insert_integer_coercion(spark: SparkSession, input_dir: str) -> DataFrame:
     return posted.coerce_integer_fields(Inputs(spark, input_dir).requests())
 
 
+@stores_its_result
 def insert_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log every rejected record with all the rules that it breaks."""
     judged = posted.judge_records(Inputs(spark, input_dir).requests())
@@ -179,6 +193,24 @@ def insert_responses(spark: SparkSession, input_dir: str) -> DataFrame:
     return posted.responses(posted.judge_records(requests, keep_empty=True)).drop("received_at")
 
 
+def insert_reply_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Answer each request in full: its message, the accepted records, and each reject's errors."""
+    answers = replies(Inputs(spark, input_dir).requests())
+    return answers.select("request_id", "status", "message", "error_list", "reply")
+
+
+def pace_endpoint_calls(
+    spark: SparkSession,
+    input_dir: str,
+    load_quota: int = callers.REQUESTS_PER_MINUTE,
+    insert_quota: int = callers.REQUESTS_PER_MINUTE,
+) -> DataFrame:
+    """Find the loads and inserts beyond their quota, and the first minute that each call fits."""
+    inputs = Inputs(spark, input_dir)
+    calls = callers.endpoint_calls(inputs.read("upload_files"), inputs.requests())
+    return callers.pace(calls, {callers.LOAD_CALL: load_quota, callers.INSERT_CALL: insert_quota})
+
+
 def insert_ignored_fields(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reveal schema drift: the keys that callers send and that inserts silently drop."""
     return posted.ignored_keys(Inputs(spark, input_dir).requests())
@@ -193,3 +225,27 @@ def late_arriving_dimensions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the departments and jobs that posted employees pointed to before they existed."""
     inputs = Inputs(spark, input_dir)
     return lineage.unlisted_dimension_use(inputs.requests(), inputs.departments(), inputs.jobs())
+
+
+def _journal(warehouse: Warehouse) -> Folder:
+    return warehouse.folder / "insert_journal"
+
+
+def _destination(loaded_at: Mapping[str, datetime]) -> Column:
+    choice = F.when(posted.is_rejected(), "rejects").when(F.isnull("record_no"), "nowhere")
+    for name, moment in loaded_at.items():
+        is_older = F.col("received_at") < timestamp_literal(moment)
+        choice = choice.when((F.col("table_name") == name) & is_older, "nowhere")
+    return choice.otherwise(F.col("table_name"))
+
+
+def _destinations(warehouse: Warehouse) -> dict[str, Table]:
+    """Outcomes come last, so that their presence means that a batch is complete in every table."""
+    live = {entity.name: warehouse.live(entity) for entity in ENTITIES}
+    return live | {"rejects": reject_log(warehouse), "outcomes": outcome_log(warehouse)}
+
+
+def _move_into_tables(warehouse: Warehouse, entry: Folder) -> None:
+    for name, table in _destinations(warehouse).items():
+        if (files := entry / f"to={name}").exists():
+            table.take_in(files, entry.name.replace("pending-", _BATCH_PREFIX))

@@ -3,19 +3,31 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import EMPLOYEES, STACKED_COLUMNS, Entity, entity_named, union_all, unstack
+from rosterlake.functions.columns import any_of
+from rosterlake.functions.datetimes import timestamp_literal
+from rosterlake.model import (
+    EMPLOYEES,
+    INTEGER_COLUMNS,
+    STACKED_COLUMNS,
+    Entity,
+    entity_named,
+    for_any_table,
+    union_all,
+    unstack,
+)
 from rosterlake.operators import merge, quality
-from rosterlake.operators.joins import within_key_range
 from rosterlake.operators.uploads import (
     LOAD_ORDER,
     Uploads,
     entity_of_file,
     format_lines,
+    judge_files,
     last_loads,
     load_impact,
     load_outcomes,
@@ -25,17 +37,15 @@ from rosterlake.operators.uploads import (
     successful_loads,
     table_of_file,
 )
-from rosterlake.runtime import in_parallel, observed, spooled
+from rosterlake.runtime import in_parallel, observed, spooled, stores_its_result, temporary_tables
+from rosterlake.sources import raw_files
 from rosterlake.sources.folders import Folder
 from rosterlake.sources.inputs import Inputs
-from rosterlake.sources.raw_files import list_files, number_lines, read_lines
 from rosterlake.sources.tables import PartitionedTable, Table
-from rosterlake.sources.warehouse import Warehouse
+from rosterlake.sources.warehouse import ORIGIN_COLUMNS, Warehouse
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 1000
-
 
 class LoadError(ValueError):
     """A file was refused, and its table is unchanged. `outcome` is the kind of failure."""
@@ -59,16 +69,14 @@ def load_csv(warehouse: Warehouse, upload_dir: str, file_name: str, table_id: st
     upload = Folder(warehouse.spark, upload_dir) / file_name
     if not upload.exists():
         raise LoadError("missing_file", f"{upload.path} does not exist")
-    lines = read_lines(warehouse.spark, [upload.path])
+    lines = raw_files.read_lines(warehouse.spark, [upload.path])
     # Spark passes over names that start with a dot or an underscore, which would empty the table.
     if not lines.inputFiles():
         raise LoadError("missing_file", f"{upload.path} has no file that Spark reads")
     return load_file(warehouse, file_name, table_id, lines)
 
 
-def load_file(
-    warehouse: Warehouse, file_name: str, table_id: str, lines: DataFrame, batch: str | None = None
-) -> int:
+def load_file(warehouse: Warehouse, file_name: str, table_id: str, lines: DataFrame) -> int:
     """Replace a table by one file's `lines`, read under the schema that its name selects.
 
     Lines are checked while they are written, in one pass. An unknown name, a mismatched target or
@@ -88,60 +96,70 @@ def load_file(
             raise LoadError("bad_rows", message)
 
     rows = unstack(parsed, entity, "file_id")
-    loaded = warehouse.live(entity).replace(rows, batch, refuse_bad_lines)
+    loaded = warehouse.live(entity).replace(rows, before_publish=refuse_bad_lines)
     log.info("loaded %d rows from %s into %s", loaded, file_name, entity.name)
     return loaded
 
 
-def load_uploads(warehouse: Warehouse, uploads: Uploads) -> None:
+def load_uploads(warehouse: Warehouse, uploads: Uploads, keep_later_inserts: bool = False) -> None:
     """Bring every table to its newest loadable file, and log the outcome of each new upload.
 
-    Since each load replaces its table, only the newest is written. The log is consulted as a
-    whole, so a file that arrives late never displaces a newer one and a rerun changes nothing.
+    Each file is parsed once, into a staging folder of its own, and the newest good one is moved
+    into its table. The log is consulted as a whole, so a file that arrives late never displaces a
+    newer one and a rerun changes nothing. With `keep_later_inserts`, a load spares the rows whose
+    requests were received at or after its upload.
     """
     logged = load_log(warehouse)
-    if logged.batches():
-        unseen = logged.lacking(uploads.files, "file_id")
-        uploads = Uploads(unseen, within_key_range(uploads.lines, unseen, "file_id"))
 
     def load(file: Row) -> None:
-        batch = f"file-{file.file_id}"
-        if not warehouse.live(entity_named(file.table_name)).has_batch(batch):
-            lines = uploads.lines.where(F.col("file_id") == file.file_id)
-            load_file(warehouse, file.file_name, file.table_name, lines, batch)
+        table, batch = warehouse.live(entity_named(file.table_name)), f"file-{file.file_id}"
+        if not table.has_batch(batch):
+            rows = staged / f"file={file.file_id}"
+            is_later = F.col("received_at") >= timestamp_literal(file.uploaded_at)
+            spared = table.read(ORIGIN_COLUMNS).where(is_later) if keep_later_inserts else None
+            table.adopt(rows if rows.exists() else None, batch, spared)
+            log.info("loaded %s into %s", file.file_name, file.table_name)
 
     def load_newest(outcomes: DataFrame) -> None:
         one_per_table = last_loads(successful_loads(outcomes.unionByName(logged.read()))).collect()
         in_parallel(warehouse.spark, [partial(load, file) for file in one_per_table])
 
-    # Outcomes appear only after the loads, so that a logged file is a finished one.
-    logged.append(load_outcomes(uploads), before_publish=load_newest)
+    with temporary_tables(warehouse.spark), warehouse.folder.staging() as staged:
+        if logged.batches():
+            uploads = _with_own_lines(logged.lacking(uploads.files, "file_id"), uploads.lines)
+        parsed = for_any_table(parse_uploads(uploads.well_aimed())).drop("uploaded_at", "line")
+        parsed = parsed.withColumn("line_no", F.when(F.isnotnull("error"), F.col("line_no")))
+        parsed.withColumn("file", F.col("file_id")).write.partitionBy("file").parquet(staged.path)
+        verdicts = Table(staged, "file_id bigint, line_no bigint, error string")
+        outcomes = judge_files(uploads.files, verdicts.read_batches([staged]))
+        # Outcomes appear only after the loads, so that a logged file is a finished one.
+        logged.append(outcomes, before_publish=load_newest)
+
+
+def load_times(warehouse: Warehouse) -> dict[str, datetime]:
+    """When the file that each table was last loaded from had been uploaded."""
+    loads = last_loads(successful_loads(load_log(warehouse).read()))
+    return dict(loads.select("table_name", "uploaded_at").collect())
 
 
-def load_listed_files(warehouse: Warehouse, files: DataFrame) -> int:
-    """`load_uploads` for one batch of `raw_files.list_files`; returns the number of files.
+def sweep_folder(warehouse: Warehouse, upload_dir: str, keep_later_inserts: bool = False) -> None:
+    """`load_uploads` for all files of a folder that are new or have been overwritten.
 
     A file's name selects its table, and its modification time counts as its upload time.
     """
-    paths = [file.path for file in files.select("path").take(FILES_PER_BATCH + 1)]
-    if len(paths) > FILES_PER_BATCH:
-        raise ValueError(f"a batch may have at most {FILES_PER_BATCH} files")
-    if paths:
-        requests = files.withColumnRenamed("modified_at", "uploaded_at")
-        requests = requests.withColumn("table_id", table_of_file())
-        with spooled(read_lines(warehouse.spark, paths)) as lines:
-            load_uploads(warehouse, Uploads(requests, number_lines(lines)))
-    return len(paths)
-
-
-def sweep_folder(warehouse: Warehouse, upload_dir: str) -> None:
-    """Load all files of a folder that are new or have been overwritten since they were logged."""
-    listing = list_files(Folder(warehouse.spark, upload_dir))
-    while True:
-        unseen = load_log(warehouse).lacking(listing, "file_id")
-        with spooled(unseen.orderBy(F.desc("modified_at")).limit(FILES_PER_BATCH)) as files:
-            if load_listed_files(warehouse, files) < FILES_PER_BATCH:
-                return
+    unseen = partial(load_log(warehouse).lacking, key="file_id")
+    for files in raw_files.batches_of_new_files(Folder(warehouse.spark, upload_dir), unseen):
+        with spooled(raw_files.read_lines(warehouse.spark, raw_files.paths_of(files))) as lines:
+            # A file that changed since it was listed has no lines under its old id. It must not
+            # pass for an empty one, and is left to the next sweep.
+            was_read = F.col("file_id").isin(lines.select("file_id").distinct())
+            requests = (
+                files.where(was_read | (F.col("length") == 0))
+                .withColumnRenamed("modified_at", "uploaded_at")
+                .withColumn("table_id", table_of_file())
+            )
+            uploads = Uploads(requests, raw_files.number_lines(lines))
+            load_uploads(warehouse, uploads, keep_later_inserts)
 
 
 def merge_uploads(warehouse: Warehouse, uploads: Uploads, entity: Entity = EMPLOYEES) -> None:
@@ -165,10 +183,20 @@ def export_csv(rows: DataFrame, entity: Entity, export_dir: str) -> Table:
     return export
 
 
-def transfer(rows: DataFrame, entity: Entity, export_dir: str, target: Warehouse) -> None:
-    """Move a table to another warehouse by way of CSV files."""
+def transfer(rows: DataFrame, entity: Entity, export_dir: str, target: Warehouse) -> int:
+    """Move a table to another warehouse by way of CSV files; returns how many rows that altered.
+
+    The format turns line breaks into spaces and empty texts into nulls. Rows that had either are
+    also stored as they were, in the target's table `altered_<table>`.
+    """
+    texts = [F.col(column) for column in entity.columns if column not in INTEGER_COLUMNS]
+    originals = rows.where(any_of(text.rlike(r"\A\z|[\r\n]") for text in texts))
+    altered = target.table(f"altered_{entity.name}", entity.schema).replace(originals)
+    if altered:
+        log.warning("%d rows change on the way; see altered_%s", altered, entity.name)
     export = export_csv(rows, entity, export_dir)
     load_csv(target, export_dir, f"{entity.name}/{export.location().name}", entity.name)
+    return altered
 
 
 def csv_truncate_load(
@@ -180,6 +208,7 @@ def csv_truncate_load(
     return warehouse.stacked()
 
 
+@stores_its_result
 def csv_parse_lines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -193,6 +222,7 @@ def csv_parse_lines(
     return staging.read().select("file_id", "line_no", "table_name", *STACKED_COLUMNS, "error")
 
 
+@stores_its_result
 def csv_load_outcomes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -208,6 +238,7 @@ def csv_load_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_impact(Inputs(spark, input_dir).uploads())
 
 
+@stores_its_result
 def csv_merge_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the good lines of all employee uploads into the live table instead of replacing it."""
     inputs = Inputs(spark, input_dir)
@@ -251,6 +282,13 @@ def reconcile_csv_to_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.reconcile(extract, inputs.employees())
 
 
+def _with_own_lines(files: DataFrame, lines: DataFrame) -> Uploads:
+    """A few new files' ids go into the scan itself, so that it skips the lines of all others."""
+    ids = [file_id for (file_id,) in files.select("file_id").take(raw_files.FILES_PER_BATCH + 1)]
+    is_few = len(ids) <= raw_files.FILES_PER_BATCH
+    return Uploads(files, lines.where(F.col("file_id").isin(ids)) if is_few else lines)
+
+
 def _target_of(file_name: str, table_id: str) -> Entity:
     entity = entity_of_file(file_name)
     if entity is None:

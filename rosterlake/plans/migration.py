@@ -30,7 +30,7 @@ def migrate(
     """
     stages = {
         "load": lambda: loading.load_uploads(warehouse, inputs.uploads()),
-        "insert": lambda: inserting.insert_requests(warehouse, inputs.requests()),
+        "insert": lambda: inserting.apply_requests(warehouse, inputs.requests()),
         "back_up": lambda: backup.export_all(warehouse.live_tables(), backups, run_date),
         "empty": lambda: _empty_tables(warehouse),
         "restore": lambda: _restore_tables(warehouse, backups),

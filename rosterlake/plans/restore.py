@@ -12,14 +12,15 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.functions.datetimes import timestamp_literal
 from rosterlake.functions.rules import STANDARD_RULES, Rules
 from rosterlake.model import EMPLOYEES, ENTITIES, TABLE_NAMES, Entity, entity_named, union_all
 from rosterlake.operators import merge, multisets, snapshots
 from rosterlake.operators.joins import lookup
 from rosterlake.plans import backup, inserting
-from rosterlake.runtime import in_parallel, spooled
+from rosterlake.runtime import in_parallel, spooled, stores_its_result
 from rosterlake.sources.archives import decode_archives
-from rosterlake.sources.backups import BackupFolder, BackupSource, date_stamp
+from rosterlake.sources.backups import CUT_MANIFEST, BackupFolder, BackupSource, date_stamp
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
@@ -29,6 +30,8 @@ Mode = Literal["append", "replace", "missing"]
 
 # The start of the migration's last day, to which the job over an input folder rolls back.
 ROLLBACK_MOMENT = datetime(2022, 1, 31)
+# The daily backup in the middle of the migration, from which the recovery drill starts.
+DRILL_MOMENT = datetime(2022, 1, 15, 8)
 
 
 @dataclass(frozen=True)
@@ -75,16 +78,27 @@ def restore_table(
 
 
 def preview(live: DataFrame, entity: Entity, backups: BackupSource) -> DataFrame:
-    """What restoring the latest snapshot would do to a table; no row if there is no snapshot.
+    """What restoring the latest snapshot would do to a table; nothing if `stamp` is null.
 
-    Either mode brings back `rows_regained`. An append also repeats `rows_doubled`, and a
-    replacement discards `rows_lost`.
+    Either mode brings back `rows_regained`, the distinct rows that the table lacks, and adds the
+    `surplus_copies` that the snapshot has beyond those. An append also repeats `rows_doubled`, and
+    a replacement discards `rows_lost`.
     """
     snapshot = backups.latest(entity)
-    effects = multisets.count_copies(live, snapshot.rows if snapshot else live)
-    effects = effects.agg(*multisets.overlap()).toDF("rows_doubled", "rows_regained", "rows_lost")
-    stamp = F.lit(snapshot and snapshot.stamp).cast("string").alias("stamp")
-    return effects.select(F.lit(entity.name).alias("table_name"), stamp, "*").dropna(subset="stamp")
+    compared = (live, snapshot.rows) if snapshot else (live.limit(0),) * 2
+    present, saved = F.col("old_copies"), F.col("new_copies")
+    doubled, regained = F.least(present, saved), (present == 0).cast("int")
+    effects = {
+        "rows_doubled": doubled,
+        "rows_regained": regained,
+        "surplus_copies": saved - doubled - regained,
+        "rows_lost": present - doubled,
+    }
+    return multisets.count_copies(*compared).agg(
+        F.lit(entity.name).alias("table_name"),
+        F.lit(snapshot and snapshot.stamp).cast("string").alias("stamp"),
+        *(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in effects.items()),
+    )
 
 
 def roll_back(
@@ -106,29 +120,49 @@ def restore_changes(
     backups: BackupFolder,
     run_date: date,
 ) -> Restored:
-    """Replace a table by a date's incremental backup, applied to the snapshot that it names."""
+    """Replace a table by a date's incremental backup, applied to the snapshot that it names.
+
+    The table changes only if the result has the fingerprint that the backed-up table had.
+    """
     entity, stamp = entity_named(table_name), date_stamp(run_date)
     table = warehouse.live(entity)
-    base_stamp = backups.base_of_increment(entity, stamp)
-    base = full_backups.rows(entity, base_stamp) if base_stamp else table.read_batches([])
-    changes = backups.increment(entity, stamp, base_stamp).read()
-    return Restored(table_name, stamp, table.replace(multisets.apply_difference(base, changes)))
+    manifest = backups.increment_manifest(entity, stamp).read().first()
+    if manifest is None:
+        raise FileNotFoundError(f"{table_name} has no incremental backup of {stamp}")
+
+    def verify(rebuilt: DataFrame) -> None:
+        if multisets.fingerprint_of(rebuilt) != manifest.fingerprint:
+            raise RuntimeError(f"snapshot {manifest.base_stamp} of {table_name} has been altered")
+
+    base = manifest.base_created_at and full_backups.latest(entity, manifest.base_created_at)
+    changes = backups.increment(entity, stamp).read_version(manifest.version)
+    rows = multisets.apply_difference(base.rows if base else table.read_batches([]), changes)
+    return Restored(table_name, stamp, table.replace(rows, before_publish=verify))
 
 
 def recover(
     warehouse: Warehouse,
     backups: BackupFolder,
-    run_date: date,
     requests: DataFrame,
+    run_date: date | None = None,
     rules: Rules = STANDARD_RULES,
 ) -> None:
-    """Fill a new warehouse from a date's `export_cut`, then apply the requests that it lacks."""
-    stamp = date_stamp(run_date)
-    covered = backups.covered_requests(stamp)
-    if not covered.batches():
-        raise FileNotFoundError(f"{backups.folder.path} has no consistent backup of {stamp}")
-    warehouse.seed({entity: backups.rows(entity, stamp) for entity in ENTITIES})
-    inserting.insert_requests(warehouse, covered.lacking(requests, "request_id"), rules)
+    """Fill an empty warehouse from the last `export_cut`, then apply the requests that it lacks.
+
+    The warehouse first notes which backup it starts from, so a recovery that is resumed after newer
+    backups were taken does not mix them. Its outcome log knows the covered requests as well.
+    """
+    chosen = warehouse.table("recovered_from", CUT_MANIFEST)
+    manifest = backups.last_cut_manifest(run_date)
+    if manifest is None:
+        raise FileNotFoundError(f"{backups.folder.path} has no consistent backup to recover from")
+    if not chosen.batches() and any(warehouse.live(entity).batches() for entity in ENTITIES):
+        raise FileExistsError(f"{warehouse.folder.path} already holds tables")
+    chosen.replace(manifest, "seed")
+    cut = backups.read_cut(chosen.read().collect())
+    warehouse.seed(cut.tables)
+    inserting.outcome_log(warehouse).replace(cut.outcomes, "seed")
+    inserting.apply_requests(warehouse, requests, rules)
 
 
 def restore_archives(
@@ -145,6 +179,7 @@ def restore_archives(
         return warehouse.save(f"archived_{entity.name}", sound), damaged
 
 
+@stores_its_result
 def restore_latest_append(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -156,6 +191,7 @@ def restore_latest_append(
     return warehouse.stacked()
 
 
+@stores_its_result
 def restore_point_in_time(
     spark: SparkSession,
     input_dir: str,
@@ -169,6 +205,7 @@ def restore_point_in_time(
     return warehouse.stacked()
 
 
+@stores_its_result
 def restore_missing_rows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -187,6 +224,7 @@ def restore_preview(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, previews))
 
 
+@stores_its_result
 def restore_incremental(
     spark: SparkSession,
     input_dir: str,
@@ -201,12 +239,31 @@ def restore_incremental(
     return warehouse.live(EMPLOYEES).read()
 
 
+def restore_and_replay_requests(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    moment: datetime = DRILL_MOMENT,
+) -> DataFrame:
+    """Back up a warehouse at a moment, recover another from that and the log, and return it."""
+    inputs, recovered = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    backups = BackupFolder.within(recovered.folder)
+    if backups.last_cut_manifest() is None:
+        lost = Warehouse(spark, (recovered.folder / "lost").path).seed(inputs.live_tables())
+        in_time = F.col("received_at") <= timestamp_literal(moment)
+        inserting.apply_requests(lost, inputs.requests().where(in_time))
+        backup.export_cut(inserting.consistent_cut(lost), backups, moment.date())
+    recover(recovered, backups, inputs.requests())
+    return recovered.stacked("request_id bigint")
+
+
 def restore_request_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Resolve every restore request to the backup it would have used then, or to not found."""
     inputs = Inputs(spark, input_dir)
     return snapshots.restore_outcomes(inputs.read("restore_requests"), inputs.backups())
 
 
+@stores_its_result
 def restore_avro_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

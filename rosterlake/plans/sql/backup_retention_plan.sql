@@ -7,10 +7,10 @@ WITH rotation AS (
     QUALIFY row_number() OVER (PARTITION BY table_name, unit ORDER BY max(stamp) DESC) <= periods
     UNION ALL
     SELECT table_name, first(stamp ORDER BY created_at DESC, object_name), 'latest', 0
-    FROM shards SEMI JOIN dated_snapshots USING (table_name, stamp)
+    FROM shards
     GROUP BY table_name
 )
 SELECT table_name, stamp, objects, row_count, status,
        coalesce(string_agg(unit, ',' ORDER BY place), '') AS kept_as
-FROM dated_snapshots LEFT JOIN rotation USING (table_name, stamp)
+FROM snapshot_health LEFT JOIN rotation USING (table_name, stamp)
 GROUP BY ALL

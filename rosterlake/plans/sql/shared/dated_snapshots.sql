@@ -1,10 +1,2 @@
--- The size and health of each snapshot of the three tables whose stamp is a real date.
-SELECT table_name, stamp, try_strptime(stamp, '%Y%m%d')::DATE AS backup_date,
-       count(*) AS objects, coalesce(sum(size), 0)::BIGINT AS row_count,
-       CASE WHEN list(shard ORDER BY shard) IS DISTINCT FROM range(objects) THEN 'incomplete'
-            WHEN row_count = 0 THEN 'empty'
-            ELSE 'ok' END AS status
-FROM shards
-LEFT JOIN (SELECT object_id, count(*) AS size FROM snapshot_rows GROUP BY ALL) USING (object_id)
-WHERE table_name IN ('hired_employees', 'departments', 'jobs') AND year(backup_date) > 0
-GROUP BY table_name, stamp
+-- The snapshots whose stamp is a real date.
+SELECT * FROM snapshot_health WHERE year(backup_date) > 0

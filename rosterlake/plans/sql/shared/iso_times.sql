@@ -1,6 +1,7 @@
--- Every stored or posted text that is valid ISO 8601, with its instant in UTC.
+-- Every stored, backed-up or posted text that is valid ISO 8601, with its instant in UTC.
 WITH texts AS (
     SELECT datetime FROM hired_employees
+    UNION SELECT datetime FROM backup_employees
     UNION SELECT text FROM posted_fields WHERE field_name = 'datetime'
 ), matched AS (
     SELECT datetime,

@@ -5,22 +5,33 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.datetimes import as_utc
-from rosterlake.model import Entity
+from rosterlake.model import ENTITIES, Entity
 from rosterlake.operators.joins import lookup
-from rosterlake.operators.snapshots import Snapshot, latest_snapshot, parse_shard_names
-from rosterlake.runtime import scratch_folder
+from rosterlake.operators.snapshots import (
+    BackupListing,
+    Cut,
+    Snapshot,
+    latest_snapshot,
+    parse_shard_names,
+)
+from rosterlake.runtime import materialize, scratch_folder, small_frame
+from rosterlake.sources import raw_files
 from rosterlake.sources.folders import Folder
-from rosterlake.sources.raw_files import list_files
 from rosterlake.sources.tables import Table
 
 # Spark 4.1 has the Avro source built in; only its short name needs the external module.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
-_NO_BASE = "nothing"
+COVERED_REQUESTS = "covered_requests"
+CUT_MANIFEST = "stamp string, part string, version string"
+INCREMENT_MANIFEST = (
+    "table_name string, base_stamp string, base_created_at timestamp_ntz, "
+    "version string, fingerprint string"
+)
 
 
 class BackupSource(Protocol):
@@ -29,9 +40,6 @@ class BackupSource(Protocol):
     def latest(self, entity: Entity, as_of: datetime | None = None) -> Snapshot | None:
         """The table's most recently created snapshot, as of a moment if one is given."""
 
-    def rows(self, entity: Entity, stamp: str) -> DataFrame:
-        """The rows of the table's snapshot of one date."""
-
 
 def today() -> date:
     return datetime.now(timezone.utc).date()
@@ -45,8 +53,10 @@ def date_stamp(run_date: date | None = None) -> str:
 class BackupFolder:
     """Where this library keeps its snapshots: `<root>/<table>/<table>_<stamp>`.
 
-    Each snapshot is a `Table`, so it becomes visible only when all of its shards are written.
-    Without a `root`, the backups go to a new folder in shared scratch space.
+    Each snapshot is a `Table`, so it becomes visible only when all of its shards are written, and
+    exporting a date again adds a version. A backup of several parts ends with a manifest that names
+    the version of each; without one it does not exist. Without a `root`, the backups go to a new
+    folder in shared scratch space.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = AVRO):
@@ -59,39 +69,90 @@ class BackupFolder:
         return cls(folder.spark, (folder / "backups").path)
 
     def snapshot(self, entity: Entity, stamp: str) -> Table:
-        return Table(self.folder / entity.name / f"{entity.name}_{stamp}", None, self.file_format)
-
-    def increment(self, entity: Entity, stamp: str, base_stamp: str | None) -> Table:
-        """The changes of one date against a base snapshot, which the folder's name records."""
-        name = f"changes_{stamp}_since_{base_stamp or _NO_BASE}"
-        return Table(self.folder / entity.name / name, None, self.file_format)
-
-    def base_of_increment(self, entity: Entity, stamp: str) -> str | None:
-        """The stamp of the snapshot against which a date's changes were last exported."""
-        increments = (self.folder / entity.name).glob(f"changes_{stamp}_since_*/version=*")
-        if not increments:
-            raise FileNotFoundError(f"{entity.name} has no incremental backup of {stamp}")
-        base_stamp = max(increments, key=Folder.modified_at).parent.name.rpartition("_")[2]
-        return None if base_stamp == _NO_BASE else base_stamp
-
-    def covered_requests(self, stamp: str) -> Table:
-        """The ids of the insert requests that a date's consistent snapshots contain."""
-        name = f"covered_requests_{stamp}"
-        return Table(self.folder / "covered_requests" / name, "request_id bigint", self.file_format)
+        return self.part(entity.name, stamp)
+
+    def part(self, name: str, stamp: str) -> Table:
+        """A date's snapshot of a table, or of the outcomes of the `COVERED_REQUESTS`."""
+        return Table(self.folder / name / f"{name}_{stamp}", None, self.file_format)
+
+    def increment(self, entity: Entity, stamp: str) -> Table:
+        """The changes of one date against the snapshot that their manifest names."""
+        return Table(self.folder / entity.name / f"changes_{stamp}", None, self.file_format)
+
+    def increment_manifest(self, entity: Entity, stamp: str) -> Table:
+        return Table(self.folder / "increments" / f"{entity.name}_{stamp}", INCREMENT_MANIFEST)
+
+    def cut_manifest(self, stamp: str) -> Table:
+        return Table(self.folder / "cuts" / stamp, CUT_MANIFEST)
+
+    def last_cut_manifest(self, run_date: date | None = None) -> DataFrame | None:
+        """The manifest of the consistent backup that was finished last, for a date or at all."""
+        stamp = date_stamp(run_date) if run_date else "*"
+        finished = (self.folder / "cuts").glob(f"{stamp}/version=*")
+        if not finished:
+            return None
+        newest = max(finished, key=_creation_order)
+        return self.cut_manifest(newest.parent.name).read_batches([newest])
+
+    def read_cut(self, manifest: list[Row]) -> Cut:
+        """Exactly the versions that a manifest names, whatever was exported since."""
+        parts = {part: self.part(part, stamp).read_version(name) for stamp, part, name in manifest}
+        return Cut({entity: parts[entity.name] for entity in ENTITIES}, parts[COVERED_REQUESTS])
 
     def latest(self, entity: Entity, as_of: datetime | None = None) -> Snapshot | None:
-        exports = (self.folder / entity.name).glob(f"{entity.name}_*/version=*/batch=*")
-        created = {export: export.modified_at() for export in exports}
-        existing = [export for export in exports if not as_of or created[export] <= as_utc(as_of)]
+        until = as_utc(as_of) if as_of else datetime.max
+        existing = [export for export in self._exports(entity) if export.modified_at() <= until]
         if not existing:
             return None
-        newest = max(existing, key=created.get)
-        stamp = newest.parent.parent.name.removeprefix(f"{entity.name}_")
-        rows = self.snapshot(entity, stamp).read_batches([newest])
-        return Snapshot(stamp, rows.select(*entity.columns))
+        newest = max(existing, key=_creation_order)
+        rows = self.snapshot(entity, _stamp_of(newest)).read_batches([newest])
+        return Snapshot(_stamp_of(newest), newest.modified_at(), rows.select(*entity.columns))
+
+    def listing(self) -> BackupListing:
+        """The current version of every snapshot, in the form that searches and audits take.
+
+        Each stored file is one object, named after its snapshot and its place in it. It counts as
+        created when the snapshot was published.
+        """
+        spark = self.folder.spark
+        current = {
+            entity: list({export.parent.name: export for export in self._exports(entity)}.values())
+            for entity in ENTITIES
+        }
+        described = [
+            {
+                "export": export.path,
+                "prefix": f"backups/{entity.name}/{export.parent.name}",
+                "created_at": export.modified_at(),
+            }
+            for entity, exports in current.items()
+            for export in exports
+        ]
+        schema = "export string, prefix string, created_at timestamp_ntz"
+        shard = F.row_number().over(Window.partitionBy("export").orderBy("path")) - 1
+        objects = (
+            raw_files.scan_files(spark, [export.pattern for export in sum(current.values(), [])])
+            .withColumn("export", F.regexp_extract("path", "(?s)(.*)/batch=", 1))
+            .join(small_frame(spark, described, schema), "export")
+            .select(
+                F.col("file_id").alias("object_id"),
+                F.format_string("%s_%012d.avro", "prefix", shard).alias("object_name"),
+                "created_at",
+            )
+        )
+        records = {
+            entity: Table(self.folder, entity.schema, self.file_format)
+            .read_batches(exports)
+            .withColumn("object_id", raw_files.id_of_scanned_file())
+            for entity, exports in current.items()
+        }
+        increments = (self.folder / "increments").glob("*/version=*")
+        bases = Table(self.folder, INCREMENT_MANIFEST).read_batches(increments)
+        bases = bases.selectExpr("table_name", "base_stamp AS stamp")
+        return BackupListing(materialize(objects), records, bases)
 
-    def rows(self, entity: Entity, stamp: str) -> DataFrame:
-        return self.snapshot(entity, stamp).read().select(*entity.columns)
+    def _exports(self, entity: Entity) -> list[Folder]:
+        return (self.folder / entity.name).glob(f"{entity.name}_*/version=*")
 
 
 class FlatBackupFolder:
@@ -104,18 +165,24 @@ class FlatBackupFolder:
         folder = self.folder / entity.name
         if not folder.exists():
             return None
-        objects = list_files(folder).select(
+        objects = raw_files.list_files(folder).select(
             F.concat(F.lit(f"backups/{entity.name}/"), "file_name").alias("object_name"),
             F.col("modified_at").alias("created_at"),
-            "uri",
+            "file_id",
         )
-        found = latest_snapshot(parse_shard_names(objects), as_of)
-        if found is None:
-            return None
-        stamp, shards = found
-        rows = self.rows(entity, stamp).withColumn("uri", F.col("_metadata.file_path"))
-        return Snapshot(stamp, lookup(rows, shards.select("uri"), "uri", "left_semi").drop("uri"))
 
-    def rows(self, entity: Entity, stamp: str) -> DataFrame:
-        pattern = f"{self.folder.pattern}/{entity.name}/{entity.name}_{stamp}_[0-9]*.avro"
-        return self.folder.spark.read.load(pattern, AVRO, entity.schema)
+        def rows_of(stamp: str, shards: DataFrame) -> DataFrame:
+            pattern = f"{folder.pattern}/{entity.name}_{stamp}_[0-9]*.avro"
+            rows = folder.spark.read.load(pattern, AVRO, entity.schema)
+            rows = rows.withColumn("file_id", raw_files.id_of_scanned_file())
+            return lookup(rows, shards.select("file_id"), "file_id", "left_semi").drop("file_id")
+
+        return latest_snapshot(parse_shard_names(objects), as_of, rows_of)
+
+
+def _creation_order(version: Folder) -> tuple[datetime, str]:
+    return version.modified_at(), version.path
+
+
+def _stamp_of(export: Folder) -> str:
+    return export.parent.name.rpartition("_")[2]

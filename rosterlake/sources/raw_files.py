@@ -1,41 +1,68 @@
-"""Plain CSV and JSON files, brought into the shapes of the upload and request logs."""
+"""Plain CSV and JSON files, brought into the shapes of the upload and request logs.
+
+A file's id comes from its path, modification time and length, so a file that is written again
+under its old name is a new upload or request.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
+from rosterlake.runtime import small_frame, spooled
 from rosterlake.sources.folders import Folder
 
-# By default a stream skips files that are a week older than the newest one that it has seen.
-ANY_FILE_AGE = "36500d"
+FILES_PER_BATCH = 1000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+def scan_files(spark: SparkSession, patterns: str | list[str]) -> DataFrame:
+    """The path, modified_at, length and file_id of files that are not empty. None is opened."""
+    files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+    described = files.select(*(value.alias(name) for name, value in _scanned_file().items()))
+    return described.withColumn("file_id", _file_id())
 
 
 def list_files(folder: Folder) -> DataFrame:
-    """The files below a folder: file_id, path, uri, file_name within the folder, modified_at.
+    """`scan_files` for all files below a folder, empty ones too, with their `file_name` in it."""
+    empty = _empty_files(folder.spark, folder.pattern).withColumn("file_id", _file_id())
+    files = scan_files(folder.spark, folder.pattern).unionByName(empty)
+    return files.withColumn("file_name", F.substr("path", F.lit(len(folder.uri) + 2)))
 
-    Spark gives no row for a file of zero bytes.
-    """
-    reader = folder.spark.read.option("recursiveFileLookup", True)
-    return _described(reader.load(folder.pattern, "binaryFile"), folder)
 
+def batches_of_new_files(
+    folder: Folder, unseen: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """`list_files`, as far as they are `unseen`, oldest first and `FILES_PER_BATCH` at a time."""
+    with spooled(unseen(list_files(folder))) as files:
+        position, waiting = F.struct("modified_at", "file_id"), files
+        while batch := waiting.orderBy(position).take(FILES_PER_BATCH):
+            rows = small_frame(folder.spark, [file.asDict() for file in batch], files.schema)
+            yield rows
+            waiting = files.where(position > rows.agg(F.max(position)).scalar())
 
-def watch_files(folder: Folder, files_per_batch: int) -> DataFrame:
-    """`list_files` as a stream. No content is read, so a file may be of any size."""
-    reader = folder.spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
-    )
-    return _described(reader.load(folder.pattern, "binaryFile", _BINARY_FILE), folder)
+
+def paths_of(files: DataFrame) -> list[str]:
+    """The paths of one batch of listed files."""
+    paths = [file.path for file in files.select("path").take(FILES_PER_BATCH + 1)]
+    if len(paths) > FILES_PER_BATCH:
+        raise ValueError(f"a batch may have at most {FILES_PER_BATCH} files")
+    return paths
+
+
+def id_of_scanned_file() -> Column:
+    """The `file_id` of the file from which a row is read."""
+    return _file_id(**_scanned_file())
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each `line` of some text files, with its file_id, its `split` and its `order` in that."""
     reader = spark.read.option("recursiveFileLookup", True)
     return reader.text([Folder(spark, path).pattern for path in paths]).select(
-        _file_id().alias("file_id"),
+        id_of_scanned_file().alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("order"),
         F.col("value").alias("line"),
@@ -58,33 +85,51 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_request_bodies(spark: SparkSession, path: str, caller: str | None = None) -> DataFrame:
-    """One insert request per JSON file."""
-    return spark.read.text(path, wholetext=True).select(
+def read_request_bodies(
+    spark: SparkSession, patterns: str | list[str], caller: str | None = None
+) -> DataFrame:
+    """One insert request per JSON file. A file of zero bytes is a request with an empty body."""
+    texts = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
+    bodies = texts.withColumns(_scanned_file()).unionByName(
+        _empty_files(spark, patterns).withColumn("value", F.lit(""))
+    )
+    return bodies.select(
         _file_id().alias("request_id"),
-        _modified_at().alias("received_at"),
+        F.col("modified_at").alias("received_at"),
         F.lit(caller).cast("string").alias("caller"),
         F.col("value").alias("body"),
     )
 
 
-def _described(files: DataFrame, folder: Folder) -> DataFrame:
-    return files.select(
-        _file_id().alias("file_id"),
-        "path",
-        F.col("_metadata.file_path").alias("uri"),
-        F.substr("path", F.lit(len(folder.uri) + 2)).alias("file_name"),
-        _modified_at().alias("modified_at"),
-    )
-
-
-def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
-
-
-def _modified_at() -> Column:
-    """In UTC without a zone, whatever the session's zone is."""
-    return F.expr(
-        "TIMESTAMP_NTZ '1970-01-01' + "
-        "unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
-    )
+def _empty_files(spark: SparkSession, patterns: str | list[str]) -> DataFrame:
+    """Spark lists files of zero bytes but gives no row for them, so they are looked up singly."""
+    scan = scan_files(spark, patterns)
+    listed = [{"path": unquote(uri).replace(":///", ":/", 1)} for uri in scan.inputFiles()]
+    without_rows = small_frame(spark, listed, "path string").join(scan, "path", "left_anti")
+    files = [Folder(spark, path) for (path,) in without_rows.collect()]
+    empty = [
+        {"path": file.path, "modified_at": file.modified_at(), "length": 0}
+        for file in files
+        if file.size() == 0
+    ]
+    return small_frame(spark, empty, "path string, modified_at timestamp_ntz, length bigint")
+
+
+def _scanned_file() -> dict[str, Column]:
+    """The time is in UTC without a zone, whatever the session's zone is."""
+    return {
+        "path": F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"),
+        "modified_at": F.expr(
+            "TIMESTAMP_NTZ '1970-01-01' + "
+            "unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
+        ),
+        "length": F.col("_metadata.file_size"),
+    }
+
+
+def _file_id(
+    path: Column | str = "path",
+    modified_at: Column | str = "modified_at",
+    length: Column | str = "length",
+) -> Column:
+    return F.xxhash64(path, modified_at, length)

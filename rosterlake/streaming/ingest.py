@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.functions.rules import STANDARD_RULES, Rules
-from rosterlake.model import EMPLOYEES
+from rosterlake.model import EMPLOYEES, union_all
 from rosterlake.operators import requests as posted
 from rosterlake.operators.uploads import Uploads
 from rosterlake.plans import inserting, loading
@@ -15,7 +17,7 @@ from rosterlake.sources import raw_files
 from rosterlake.sources.folders import Folder
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.tables import KeyedTable
-from rosterlake.sources.warehouse import Warehouse
+from rosterlake.sources.warehouse import ORIGIN_COLUMNS, Warehouse
 from rosterlake.streaming import runner
 
 
@@ -39,14 +41,9 @@ def start_csv_folder_loads(
 ) -> StreamingQuery:
     """Like `start_upload_loads`, for a folder into which plain CSV files are moved.
 
-    Spark looks at a path only once, so use `loading.sweep_folder` if files are overwritten.
+    A file that replaces one of the same name is loaded again, and an empty one empties its table.
     """
-
-    def load(files: DataFrame, _: int) -> None:
-        loading.load_listed_files(warehouse, files)
-
-    arrivals = raw_files.watch_files(Folder(warehouse.spark, upload_dir), loading.FILES_PER_BATCH)
-    return runner.start(warehouse, "csv_folder_loads", arrivals, load, every)
+    return runner.poll(warehouse.spark, partial(loading.sweep_folder, warehouse, upload_dir), every)
 
 
 def start_inserts(
@@ -55,13 +52,63 @@ def start_inserts(
     rules: Rules = STANDARD_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply each request of a stream once: its valid records, its rejects and its outcome."""
+    """Apply each request of a stream once: its valid records, its rejects and its outcome.
+
+    The outcome log tells which requests were seen, so the stream has no state of its own, and
+    agrees with batch inserts and recoveries of the same warehouse.
+    """
+
+    def insert(batch: DataFrame, _: int) -> None:
+        inserting.apply_requests(warehouse, batch, rules)
+
+    return runner.start(warehouse, "inserts", requests, insert, every)
+
+
+def start_loads_and_inserts(
+    warehouse: Warehouse, inputs: Inputs, rules: Rules = STANDARD_RULES, every: str | None = None
+) -> StreamingQuery:
+    """Keep each table at its newest loadable file plus the valid records received since.
+
+    Uploads and requests share one stream, so every table has a single writer. Their own times
+    decide, not the order of arrival: a late file spares newer inserts, and an insert that a newer
+    load would have wiped is left out.
+    """
+
+    def apply(batch: DataFrame, _: int) -> None:
+        files, requests = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in batch.columns)
+        inserting.finish_inserts(warehouse)
+        uploads = Uploads(files, inputs.read("upload_lines"))
+        loading.load_uploads(warehouse, uploads, keep_later_inserts=True)
+        inserting.apply_requests(warehouse, requests, rules, loading.load_times(warehouse))
+
+    logs = ("upload_files", "insert_requests")
+    arrivals = union_all(inputs.stream(name).select(F.struct("*").alias(name)) for name in logs)
+    return runner.start(warehouse, "loads_and_inserts", arrivals, apply, every)
+
+
+def start_folder_service(
+    warehouse: Warehouse,
+    upload_dir: str,
+    request_dir: str,
+    rules: Rules = STANDARD_RULES,
+    every: str | None = None,
+) -> StreamingQuery:
+    """`start_loads_and_inserts` for a folder of CSV files and one of JSON bodies, one to a file."""
+    spark = warehouse.spark
 
-    def store(judged: DataFrame, number: int) -> None:
-        inserting.store_judged(warehouse, judged, f"stream-{number}")
+    def unanswered(files: DataFrame) -> DataFrame:
+        requests = files.withColumn("request_id", F.col("file_id"))
+        return inserting.outcome_log(warehouse).lacking(requests, "request_id")
 
-    judged = posted.judge_records(requests, keep_empty=True, rules=rules)
-    return runner.start(warehouse, "inserts", judged, store, every)
+    def sweep() -> None:
+        inserting.finish_inserts(warehouse)
+        loading.sweep_folder(warehouse, upload_dir, keep_later_inserts=True)
+        for files in raw_files.batches_of_new_files(Folder(spark, request_dir), unanswered):
+            patterns = [Folder(spark, path).pattern for path in raw_files.paths_of(files)]
+            requests = raw_files.read_request_bodies(spark, patterns)
+            inserting.apply_requests(warehouse, requests, rules, loading.load_times(warehouse))
+
+    return runner.poll(spark, sweep, every)
 
 
 def current_employees(warehouse: Warehouse) -> KeyedTable:
@@ -110,6 +157,19 @@ def stream_insert_append(
     return rows.select("request_id", *rows.drop("request_id").columns)
 
 
+def stream_loads_and_inserts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run loads and inserts as one service on the same tables, and tell each row's origin."""
+    warehouse = Warehouse(spark, output_dir)
+    start_loads_and_inserts(warehouse, Inputs(spark, input_dir)).awaitTermination()
+    return warehouse.stacked(ORIGIN_COLUMNS).selectExpr(
+        "* EXCEPT (file_id, request_id, received_at)",
+        "if(request_id IS NULL, 'load', 'insert') AS origin",
+        "coalesce(request_id, file_id) AS origin_id",
+    )
+
+
 def stream_employee_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.runtime import spooled
+from rosterlake.runtime import scratch_folder, spooled, temporary_tables
 from rosterlake.sources.warehouse import Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,20 +38,39 @@ def start(
     def on_batch(batch: DataFrame, number: int) -> None:
         # Writing the batch out runs its stateful operators exactly once, however often the handler
         # reads it, and lets the handler use adaptive execution, which a stream's session lacks.
-        with spooled(batch, warehouse.spark) as rows:
+        with temporary_tables(warehouse.spark), spooled(batch, warehouse.spark) as rows:
             handle(rows, number)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
         .option("checkpointLocation", (warehouse.folder / "_checkpoints" / name).path)
-        .trigger(**trigger)
+        .trigger(**_trigger(every))
     )
     with _session_defaults(stream.sparkSession, _state_defaults(stream.sparkSession)):
         return writer.start()
 
 
+def poll(spark: SparkSession, action: Callable[[], object], every: str | None) -> StreamingQuery:
+    """Run an action at each trigger, or once. The action itself must know what is left to do.
+
+    This is how folders are watched, as Spark's file source sees each path only once and no file of
+    zero bytes.
+    """
+
+    def on_tick(_: DataFrame, __: int) -> None:
+        with temporary_tables(spark):
+            action()
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.foreachBatch(on_tick).trigger(**_trigger(every))
+    return writer.option("checkpointLocation", scratch_folder(spark, "ticks").path).start()
+
+
+def _trigger(every: str | None) -> dict[str, str | bool]:
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,

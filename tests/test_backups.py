@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from rosterlake.model import DEPARTMENTS, EMPLOYEES, ENTITIES, JOBS
-from rosterlake.operators import multisets
+from rosterlake.operators import multisets, snapshots
 from rosterlake.plans import backup, restore
 from rosterlake.plans.restore import Restored
 from rosterlake.sources.backups import BackupFolder, FlatBackupFolder, date_stamp
@@ -144,7 +144,20 @@ def test_a_snapshot_and_its_increment_rebuild_the_table(warehouse, backups, base
     backup.export_changes(frame("jobs", live), JOBS, backups, backups, TUESDAY)
     restore.restore_changes(warehouse, "jobs", backups, backups, TUESDAY)
 
-    assert backups.increment(JOBS, "20240102", base_stamp).batches()
+    assert backups.increment_manifest(JOBS, "20240102").read().first().base_stamp == base_stamp
+    assert bag(warehouse.live(JOBS).read()) == bag(live)
+
+
+def test_an_increment_is_applied_to_its_own_base_or_not_at_all(spark, warehouse, backups):
+    live = [(1, "old"), (2, "new")]
+    back_up_jobs(backups, MONDAY, live[0])
+    backup.export_changes(frame("jobs", live), JOBS, backups, backups, TUESDAY)
+    back_up_jobs(backups, MONDAY, *live)
+
+    restore.restore_changes(warehouse, "jobs", backups, backups, TUESDAY)
+    with pytest.raises(RuntimeError, match="has been altered"):
+        restore.restore_changes(warehouse, "jobs", BackupFolder(spark), backups, TUESDAY)
+
     assert bag(warehouse.live(JOBS).read()) == bag(live)
 
 
@@ -155,7 +168,7 @@ def test_an_increment_that_would_not_rebuild_the_table_is_not_published(backups,
     with pytest.raises(RuntimeError, match="would not rebuild"):
         backup.export_changes(frame("jobs", [(1, "twice")] * 2), JOBS, backups, backups, TUESDAY)
 
-    assert not backups.increment(JOBS, "20240102", None).batches()
+    assert not backups.increment(JOBS, "20240102").batches()
 
 
 def test_very_many_copies_of_a_row_are_expanded_exactly():
@@ -208,3 +221,54 @@ def test_retention_keeps_sound_snapshots_and_the_one_that_a_restore_would_use(sp
 
     reasons = [row.kept_as for row in plan.orderBy("stamp").collect()]
     assert reasons == ["", "month", "", "", "day,month", "latest"]
+
+
+def test_retention_keeps_a_latest_snapshot_whose_stamp_is_no_date(spark, tmp_path):
+    stamps = ["20220101", "20220230"]
+    objects = [(n, f"backups/jobs/jobs_{stamp}_0.avro", at(n)) for n, stamp in enumerate(stamps)]
+
+    plan = backup.backup_retention_plan(spark, deliver(tmp_path, backup_objects=objects))
+
+    assert dict(plan.select("stamp", "kept_as").collect()) == {"20220101": "", "20220230": "latest"}
+
+
+def test_the_audits_read_the_librarys_own_backups(spark, tmp_path):
+    backups, rows = BackupFolder(spark, str(tmp_path / "a+b [100%]")), [(1, "Dev"), (2, "Lead")]
+    tables = {entity: frame(entity.name, []) for entity in ENTITIES}
+    tables[JOBS] = frame("jobs", rows).repartitionByRange(2, "id")
+    backup.export_all(tables, backups, date(2024, 1, 3))
+    backup.export_changes(tables[JOBS], JOBS, backups, backups, date(2024, 1, 4))
+    back_up_jobs(backups, MONDAY, (9, "replaced"))
+    back_up_jobs(backups, MONDAY, *rows)
+
+    listing = backups.listing()
+
+    def of_jobs(audit, *columns: str) -> list:
+        return sorted(audit.where("table_name = 'jobs'").select(*columns).collect())
+
+    assert of_jobs(snapshots.latest_backups(listing.shards()), "stamp") == [("20240101",)]
+    assert of_jobs(snapshots.audit_schedule(listing), "backup_date", "row_count", "status") == [
+        (MONDAY, 2, "ok"),
+        (TUESDAY, 0, "missing"),
+        (date(2024, 1, 3), 2, "ok"),
+    ]
+    assert of_jobs(snapshots.fingerprint_copies(listing, tables), "same_as") == [("20240101",)] * 3
+    assert of_jobs(snapshots.plan_retention(listing, {}), "kept_as") == [("base",), ("latest",)]
+    assert snapshots.describe_snapshots(listing).where("status = 'empty'").count() == 2
+    assert snapshots.describe_snapshots(BackupFolder(spark).listing()).collect() == []
+
+
+def test_a_preview_tells_surplus_copies_from_lost_rows_and_lists_every_table(spark, tmp_path):
+    inputs = deliver(
+        tmp_path,
+        jobs=[(1, "both"), (3, "live only")],
+        departments=[(1, "never backed up")],
+        backup_objects=[(0, "backups/jobs/jobs_20220101_0.avro", at(0))],
+        backup_jobs=[(0, 1, "both"), (0, 2, "lost")] * 2,
+    )
+
+    assert sorted(restore.restore_preview(spark, inputs).collect()) == [
+        ("departments", None, 0, 0, 0, 0),
+        ("hired_employees", None, 0, 0, 0, 0),
+        ("jobs", "20220101", 1, 1, 2, 1),
+    ]

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
 from rosterlake.cli import main
+from rosterlake.model import JOBS
+from rosterlake.sources.warehouse import Warehouse
 from tests.support import record
 
 
@@ -30,7 +33,7 @@ def test_a_day_of_loading_inserting_backing_up_and_restoring(spark, run, tmp_pat
     assert run("setup @hr --database cli_hr") == (0, "cli_hr is set up\n")
     assert run("load @hr @ jobs.csv jobs --database cli_hr") == (0, "loaded 2 rows into jobs\n")
     assert "loaded" in run("watch @hr @in --database cli_hr")[1]
-    assert run("sweep @hr @in --database cli_hr")[1].count("departments.csv") == 1
+    assert run("watch @hr @in --database cli_hr")[1].count("departments.csv") == 1
     assert "failed" in run("insert @hr @body.json --database cli_hr")[1]
     assert "20240101" in run("backup @hr @backups --run-date 2024-01-01")[1]
     assert "jobs_20240102" in run("backup @hr @backups --table jobs --run-date 2024-01-02")[1]
@@ -43,6 +46,38 @@ def test_a_day_of_loading_inserting_backing_up_and_restoring(spark, run, tmp_pat
     assert spark.table("cli_hr.employees_hired_per_quarter").collect() == expected
 
 
+def test_the_service_is_backed_up_audited_and_recovered(spark, run, tmp_path):
+    def arrive(path: str, text: str, modified: int) -> None:
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(text)
+        os.utime(tmp_path / path, (modified, modified))
+
+    def job_ids(folder: str) -> list[int]:
+        rows = Warehouse(spark, str(tmp_path / folder)).live(JOBS).read()
+        return sorted(row.id for row in rows.collect())
+
+    def post(number: int) -> None:
+        arrive(f"bodies/{number}.json", json.dumps({"jobs": [{"id": number, "job": "J"}]}), number)
+
+    arrive("files/jobs.csv", "1;Dev", 10)
+    arrive("bodies/empty.json", "", 10)
+    post(15)
+    post(25)
+    assert "|   400|invalid|" in run("serve @hr @files @bodies")[1]
+    assert job_ids("hr") == [1, 15, 25]
+
+    arrive("files/jobs.csv", "", 20)
+    post(19)
+    run("serve @hr @files @bodies")
+    assert job_ids("hr") == [25]
+
+    run("backup @hr @backups")
+    post(30)
+    assert run("audit @backups")[1].count("true") == 3
+    assert run("recover @new @backups @bodies")[0] == 0
+    assert job_ids("new") == [25, 30]
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [
@@ -50,6 +85,7 @@ def test_a_day_of_loading_inserting_backing_up_and_restoring(spark, run, tmp_pat
         ("load @hr @ jobs.csv jobs", "jobs.csv does not exist"),
         ("backup @hr @backups", "there is no warehouse"),
         ("restore @hr @backups jobs", "jobs has no backup"),
+        ("recover @hr @backups @", "no consistent backup"),
         ("run table_profile @ --year 2020", "table_profile takes no year"),
         ("setup @hr", "setup needs --database"),
     ],

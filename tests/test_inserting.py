@@ -1,6 +1,9 @@
 from __future__ import annotations
 
-from datetime import date
+import json
+import random
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
@@ -10,7 +13,9 @@ from rosterlake.sources.backups import BackupFolder
 from rosterlake.sources.warehouse import Warehouse
 from tests.support import (
     Interrupted,
+    at,
     bag,
+    deliver,
     despite_interruptions,
     employee,
     frame,
@@ -79,11 +84,96 @@ def test_a_lost_warehouse_is_recovered_from_a_cut_and_the_request_log(spark, war
     backup.export_cut(inserting.consistent_cut(warehouse), backups, run_date)
     inserting.insert_requests(warehouse, log(2, 4))
 
-    restore.recover(recovered, backups, run_date, log(1, 1, 2, 2, 3, 4))
+    restore.recover(recovered, backups, log(1, 1, 2, 2, 4))
+    inserting.insert_requests(recovered, log(3, 4))
 
     assert bag(recovered.stacked()) == bag(warehouse.stacked())
+    assert inserting.outcome_log(recovered).read().count() == 4
+    with pytest.raises(FileExistsError, match="already holds"):
+        restore.recover(warehouse, backups, log())
+
+
+def test_an_unfinished_backup_is_never_recovered_from(spark, warehouse):
+    backups, run_date, recovered = BackupFolder(spark), date(2024, 1, 1), Warehouse(spark)
+
+    def back_up_partly() -> None:
+        for writes in range(1, 5):
+            with pytest.raises(Interrupted), interrupted_after(writes):
+                backup.export_cut(inserting.consistent_cut(warehouse), backups, run_date)
+
+    inserting.insert_requests(warehouse, log(1))
+    back_up_partly()
     with pytest.raises(FileNotFoundError, match="no consistent backup"):
-        restore.recover(recovered, backups, date(2024, 1, 2), log())
+        restore.recover(recovered, backups, log(1))
+    assert not recovered.folder.exists()
+
+    backup.export_cut(inserting.consistent_cut(warehouse), backups, run_date)
+    inserting.insert_requests(warehouse, log(2))
+    back_up_partly()
+    with pytest.raises(Interrupted), interrupted_after(2):
+        restore.recover(recovered, backups, log(1, 2))
+    backup.export_cut(inserting.consistent_cut(warehouse), backups, run_date)
+    despite_interruptions(lambda: restore.recover(recovered, backups, log(1, 2)))
+
+    assert bag(recovered.stacked()) == bag(warehouse.stacked())
+
+
+def test_a_reply_carries_records_as_posted_and_every_error(warehouse):
+    job, bad = {"id": "7", "job": "Dev", "extra": [1.5]}, record(None, name=5)
+    bodies = [
+        request(1, hired_employees=[bad], jobs=[job, job], employees=[record(1), "x"]),
+        request(2, jobs=[job]),
+        request(3, jobs=[job, None]),
+        (4, at(0), None, ""),
+    ]
+    requests = frame("insert_requests", bodies * 2)
+
+    first, again = (inserting.insert_requests(warehouse, requests).collect() for _ in range(2))
+
+    def error(*values) -> dict:
+        return dict(zip(["list_name", "record_no", "record", "errors"], values))
+
+    found = {row.request_id: (row.status, row.error_list, json.loads(row.reply)) for row in first}
+    assert sorted(first) == sorted(again)
+    assert found[1] == (
+        207,
+        "employees/2/record_type;hired_employees/1/id:null,name:string_type",
+        {
+            "message": "Partial success",
+            "successful_records": [job, job],
+            "errors": [
+                error("employees", 2, "x", "record_type"),
+                error("hired_employees", 1, bad, "id:null,name:string_type"),
+            ],
+        },
+    )
+    success = {"message": "Data inserted successfully", "records_processed": 1}
+    assert found[2] == (200, None, success)
+    assert found[3][:2] == (400, "jobs/2/record_type") and found[3][2]["successful_records"] == []
+    assert found[4] == (400, None, {"error": "Invalid or missing JSON"})
+
+
+def test_calls_are_paced_as_a_queue_would_send_them(spark, tmp_path):
+    draw, quotas = random.Random(3), {"load_csv": 1, "insert_data": 3}
+    calls = [("load_csv", n, None, at(draw.randrange(-600, 900))) for n in range(20)]
+    calls += [("insert_data", n, draw.choice(["a", None]), at(n * n // 300)) for n in range(900)]
+    inputs = deliver(
+        tmp_path,
+        upload_files=[(n, "x", None, when) for _, n, _, when in calls[:20]],
+        insert_requests=[(n, when, caller, None) for _, n, caller, when in calls[20:] * 2],
+    )
+
+    asked, sent, expected = Counter(), Counter(), []
+    for endpoint, number, caller, when in sorted(calls, key=lambda call: (call[3], call[1])):
+        minute = when.replace(second=0)
+        asked[endpoint, caller, minute] += 1
+        is_breach = asked[endpoint, caller, minute] > quotas[endpoint]
+        while sent[endpoint, caller, minute] == quotas[endpoint]:
+            minute += timedelta(minutes=1)
+        sent[endpoint, caller, minute] += 1
+        expected.append((endpoint, number, caller, when, is_breach, minute))
+
+    assert bag(inserting.pace_endpoint_calls(spark, inputs, 1, 3)) == bag(expected)
 
 
 def test_an_interrupted_upsert_leaves_each_table_wholly_old_or_wholly_new(warehouse):

@@ -24,6 +24,7 @@ from tests.support import (
     evaluate,
     frame,
     interrupted_after,
+    plan_of,
     settings,
 )
 
@@ -167,10 +168,46 @@ def test_a_watched_folder_keeps_each_table_at_its_newest_good_file(warehouse, tm
     ]
 
 
+def test_a_running_watcher_reloads_a_file_that_is_uploaded_again(warehouse, tmp_path):
+    uploads = tmp_path / "uploads é+%"
+    uploads.mkdir()
+    watcher = ingest.start_csv_folder_loads(warehouse, str(uploads), every="0 seconds")
+
+    def upload(text: str) -> list:
+        log = loading.load_log(warehouse)
+        logged = len(log.batches())
+        (tmp_path / "arriving").write_text(text)
+        (tmp_path / "arriving").replace(uploads / "jobs.csv")
+        assert any(watcher.awaitTermination(1) or len(log.batches()) > logged for _ in range(120))
+        return warehouse.live(JOBS).read().collect()
+
+    try:
+        assert [upload(text) for text in ("1;Old", "2;New", "")] == [[(1, "Old")], [(2, "New")], []]
+    finally:
+        watcher.stop()
+
+
+def test_a_later_batch_reads_only_the_lines_of_its_own_files():
+    files = frame("upload_files", [(n, "jobs.csv", "jobs", at(n)) for n in (1, 9)])
+    lines = materialize(frame("upload_lines", [(n, 1, f"{n};Dev") for n in (1, 5, 9)]))
+
+    own = loading._with_own_lines(files, lines)
+
+    assert "In(file_id, [1,9])" in plan_of(own.lines)
+
+
+def test_a_transfer_sets_aside_the_rows_that_it_alters(warehouse, tmp_path):
+    altered = [(1, ""), (2, "two\nlines")]
+
+    count = loading.transfer(frame("jobs", [*altered, (3, None)]), JOBS, str(tmp_path), warehouse)
+
+    assert (count, bag(warehouse.table("altered_jobs").read())) == (2, bag(altered))
+
+
 def test_a_sweep_loads_overwritten_files_in_as_many_batches_as_it_takes(
     warehouse, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(loading, "FILES_PER_BATCH", 2)
+    monkeypatch.setattr(raw_files, "FILES_PER_BATCH", 2)
     uploads = tmp_path / "uploads"
     uploads.mkdir()
     for name, text in {"jobs.csv": "1;Old", "departments.csv": "1;Sales", "x.csv": "1;X"}.items():
@@ -181,11 +218,6 @@ def test_a_sweep_loads_overwritten_files_in_as_many_batches_as_it_takes(
     (uploads / "jobs.csv").write_text("2;New")
     (uploads / "departments.csv").write_text("")
     loading.sweep_folder(warehouse, str(uploads))
-    # Spark does not list a file of no bytes. One that has only a blank line does empty its table.
-    assert bag(warehouse.stacked().select("label")) == bag([("New",), ("Sales",)])
-
-    (uploads / "departments.csv").write_text("\n")
-    loading.sweep_folder(warehouse, str(uploads))
     assert warehouse.stacked().select("label").collect() == [("New",)]
     assert loading.load_log(warehouse).read().count() == 5
 

@@ -7,6 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from rosterlake import runtime
+from rosterlake.plans import inserting
+from tests.support import settings
 
 
 def session_on_a_cluster(checkpoint_dir: str | None) -> mock.Mock:
@@ -44,3 +46,14 @@ def test_parallel_tasks_all_end_before_a_failure_is_raised(spark):
         runtime.in_parallel(spark, [lambda: 1 / 0, lambda: counted.append(spark.range(5).count())])
 
     assert counted == [5]
+
+
+def test_a_job_that_stores_its_result_leaves_no_scratch_tables(spark, small_dir, tmp_path):
+    scratch = runtime.scratch_root(spark)
+    before = {folder.name for folder in scratch.glob("*")}
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = inserting.insert_upsert_tables(spark, small_dir, str(tmp_path))
+
+    assert {folder.name for folder in scratch.glob("*")} == before
+    assert not result.isEmpty()

@@ -7,8 +7,10 @@ import random
 import pytest
 
 from rosterlake.jobs import all_jobs
+from rosterlake.model import EMPLOYEES, JOBS
+from rosterlake.plans import inserting
 from rosterlake.sources.inputs import Inputs
-from rosterlake.streaming import monitors, reports
+from rosterlake.streaming import ingest, monitors, reports
 from tests.support import (
     ask_duckdb,
     assert_matches_sql,
@@ -21,35 +23,57 @@ from tests.support import (
 )
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
-STREAMED_INPUT = {
-    "stream_file_arrival_load": "upload_files",
-    "stream_departments_above_average": "hired_employees",
+STREAMED_INPUTS = {
+    "stream_file_arrival_load": {"upload_files"},
+    "stream_departments_above_average": {"hired_employees"},
+    "stream_loads_and_inserts": {"upload_files", "insert_requests"},
 }
 STATIC_INPUTS = {"hired_employees", "departments", "jobs", "upload_lines"}
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_redelivered_and_interrupted_input(spark, small_dir, tmp_path, name):
-    streamed = STREAMED_INPUT.get(name, "insert_requests")
-    static = {table: ask_duckdb(small_dir, f"FROM {table}") for table in STATIC_INPUTS - {streamed}}
+    tables = STREAMED_INPUTS.get(name, {"insert_requests"})
+    static = {table: ask_duckdb(small_dir, f"FROM {table}") for table in STATIC_INPUTS - tables}
     inputs = deliver(tmp_path, **static)
-    rows = ask_duckdb(small_dir, f"FROM {streamed}")
-    if streamed == "insert_requests":
-        rows += rows[::2]
-    random.Random(9).shuffle(rows)
+    streamed = {table: ask_duckdb(small_dir, f"FROM {table}") for table in tables}
+    for table, rows in streamed.items():
+        if table == "insert_requests":
+            rows += rows[::2]
+        random.Random(9).shuffle(rows)
 
     def run():
         return STREAMS[name](spark, inputs, str(tmp_path / "out"))
 
-    deliver(tmp_path, **{streamed: rows[::2]})
+    deliver(tmp_path, **{table: rows[::2] for table, rows in streamed.items()})
     run()
-    deliver(tmp_path, **{streamed: rows[1::2]})
+    deliver(tmp_path, **{table: rows[1::2] for table, rows in streamed.items()})
     result = despite_interruptions(run)
 
     assert not result.isEmpty()
     assert_matches_sql(result, name, inputs)
 
 
+def test_a_backlog_drains_in_many_batches_that_leave_few_folders(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("rosterlake.sources.tables.SPARE_BATCHES", 2)
+    for number in range(8):
+        sent = [request(n, jobs=[{"id": n, "job": "Dev"}]) for n in (number, 0)]
+        inputs = deliver(tmp_path, insert_requests=sent)
+
+    query = ingest.start_inserts(warehouse, Inputs(spark, inputs).stream("insert_requests", 1))
+    query.awaitTermination()
+
+    jobs, outcomes = warehouse.live(JOBS), inserting.outcome_log(warehouse)
+    assert query.lastProgress.batchId == 7
+    assert max(len(jobs.batches()), len(outcomes.batches())) <= 2
+    assert not warehouse.live(EMPLOYEES).batches()
+    assert sorted(jobs.read("request_id bigint").collect()) == [(n, "Dev", n) for n in range(8)]
+    cut = inserting.consistent_cut(warehouse)
+    assert cut.tables[JOBS].count() == cut.outcomes.count() == 8
+
+
 @pytest.fixture
 def feed(spark, warehouse, tmp_path):
     """Start a polling stream over an input, and return a function that delivers rows to it."""
