@@ -174,6 +174,20 @@ def surviving_job_ids(jobs: DataFrame) -> DataFrame:
     )
 
 
+def surviving_jobs(mapping: DataFrame) -> DataFrame:
+    """The job table that is left under a mapping of `surviving_job_ids`."""
+    return mapping.where("old_job_id = job_id").selectExpr("job_id AS id", "job")
+
+
+def repoint_jobs(employees: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The employees with their `surviving_job_ids`, and the `old_job_id` that each had."""
+    return (
+        lookup(employees.withColumnRenamed("job_id", "old_job_id"), mapping, "old_job_id")
+        .withColumn("job_id", F.coalesce("job_id", "old_job_id"))
+        .select(*EMPLOYEES.columns, "old_job_id")
+    )
+
+
 def _column_profile(column: str) -> Column:
     is_integer = column in INTEGER_COLUMNS
     number = F.col(column) if is_integer else F.lit(None).cast("bigint")

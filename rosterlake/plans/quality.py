@@ -12,7 +12,7 @@ from rosterlake.functions.datetimes import is_iso_datetime, is_utc_form
 from rosterlake.functions.rules import STANDARD_RULES, Rules
 from rosterlake.model import EMPLOYEES, Entity, stack, union_all
 from rosterlake.operators import identity, quality
-from rosterlake.operators.joins import lookup
+from rosterlake.runtime import stores_its_result
 from rosterlake.sources.inputs import Inputs
 from rosterlake.sources.warehouse import Warehouse
 
@@ -66,12 +66,7 @@ def repair_times(warehouse: Warehouse, employees: DataFrame) -> list[DataFrame]:
 def conform_jobs(warehouse: Warehouse, employees: DataFrame, jobs: DataFrame) -> DataFrame:
     """Write `job_id_mapping`, `conformed_jobs` and `conformed_employees`, and return the last."""
     mapping = warehouse.save("job_id_mapping", quality.surviving_job_ids(jobs))
-    survivors = mapping.where("old_job_id = job_id").selectExpr("job_id AS id", "job")
-    repointed = (
-        lookup(employees.withColumnRenamed("job_id", "old_job_id"), mapping, "old_job_id")
-        .withColumn("job_id", F.coalesce("job_id", "old_job_id"))
-        .select(*EMPLOYEES.columns, "old_job_id")
-    )
+    survivors, repointed = quality.surviving_jobs(mapping), quality.repoint_jobs(employees, mapping)
     return warehouse.save_all({"conformed_jobs": survivors, "conformed_employees": repointed})[-1]
 
 
@@ -113,6 +108,7 @@ def repeated_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_all(quality.find_repeated_ids(rows, entity) for entity, rows in tables.items())
 
 
+@stores_its_result
 def dedupe_employees(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -133,6 +129,7 @@ def normalize_datetimes(
     return rows.select(*EMPLOYEES.columns, "normalized", "status")
 
 
+@stores_its_result
 def conform_job_ids(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -146,6 +143,7 @@ def near_duplicate_employees(spark: SparkSession, input_dir: str) -> DataFrame:
     return identity.near_duplicates(Inputs(spark, input_dir).employees())
 
 
+@stores_its_result
 def employee_identity_clusters(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
