@@ -58,7 +58,8 @@ def edited_copies() -> list[tuple]:
         texts += [" ".join(member) for member in family]
     texts += [f"{passage} {prose(draw, extra)}" for extra in range(30)]
     long_text = prose(draw, 30_000)
-    texts += [long_text, long_text + " end", None, None, "", " \n", "a", "A", "a b", "a\tB", "É", "é"]
+    texts += [long_text, long_text + " end"]
+    texts += [None, None, "", " \n", "a", "A", "a b", "a\tB", "É", "é"]
     return [*enumerate(texts), (3, texts[3]), (None, texts[20]), (None, "no id"), (5, "same id")]
 
 
@@ -108,7 +109,8 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, size):
     hashed = [set(own.tolist()) for own in Similarity(size).sets(pa.array(texts))]
 
     plain = [shingle_set(text, size) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @pytest.mark.parametrize("block_nodes", [512, 5])

@@ -96,7 +96,7 @@ def test_without_training_rows_nothing_is_identified_or_rejected():
 def test_held_out_documents_of_a_corpus_are_identified(spark, sample_dir):
     truth = queries.read_table(spark, sample_dir, "documents")
 
-    held_out = queries.rank_order_languages(spark, sample_dir).where("held_out").join(truth, "doc_id")
+    held_out = queries.rank_order_languages(spark, sample_dir).where("held_out")
 
-    rows = held_out.select("lang", "lang_pred").collect()
+    rows = held_out.join(truth, "doc_id").select("lang", "lang_pred").collect()
     assert sum(row.lang == row.lang_pred for row in rows) > 0.98 * len(rows) > 100

@@ -52,7 +52,8 @@ def test_unreachable_targets_end_at_the_constrained_least_squares(classifier):
 
     rows = mixing.plan_mix(documents(MIXED), classifier, targets).collect()
 
-    tokens = np.array([[row.n_tokens * row.posteriors[d] for d in classifier.domains] for row in rows])
+    posteriors = np.array([[row.posteriors[name] for name in classifier.domains] for row in rows])
+    tokens = posteriors * [[row.n_tokens] for row in rows]
     wanted, supply = np.array([tokens.sum(), 0, 0]), tokens.sum(axis=0)
     best = np.ones(len(rows))
     for _ in range(200):

@@ -69,7 +69,8 @@ def test_encoding_word_by_word_changes_no_id(name):
     found = TextEncoder(definition).encode(pa.array(texts))
 
     library = Tokenizer.from_str(definition)
-    assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert found.to_pylist() == expected
 
 
 def test_shards_hold_all_documents_in_order(spark, tmp_path):
