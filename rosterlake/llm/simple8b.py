@@ -8,6 +8,7 @@ any of them be decoded without the others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -61,6 +62,13 @@ def pack(ids: np.ndarray) -> Packed:
     return Packed(np.searchsorted(starts, edges), np.searchsorted(escaped, edges), words, escapes)
 
 
+def concatenate(parts: Sequence[Packed]) -> Packed:
+    """Join coded runs, of which all but the last must fill their blocks."""
+    word_offsets, escape_offsets, words, escapes = zip(*parts)
+    sizes = (np.concatenate(list(map(np.diff, run))) for run in (word_offsets, escape_offsets))
+    return Packed(*map(offsets_of, sizes), np.concatenate(words), np.concatenate(escapes))
+
+
 def unpack(packed: Packed, start: int, stop: int) -> np.ndarray:
     """The ids from position `start` up to `stop`. Only their blocks are touched."""
     first, last = start // BLOCK_IDS, -(-stop // BLOCK_IDS)
@@ -87,5 +95,5 @@ def _densest_selectors(values: np.ndarray) -> np.ndarray:
     for count, width in zip(COUNTS[-2::-1], WIDTHS[-2::-1]):
         added = count - covered
         largest[:-added], covered = np.maximum(largest[:-added], largest[added:]), count
-        selectors += (room < count) | (largest >= 1 << width)
+        selectors += ((room < count) | (largest > min(ESCAPE, (1 << width) - 1))).view(np.uint8)
     return selectors

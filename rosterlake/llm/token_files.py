@@ -32,11 +32,12 @@ from rosterlake.llm.batches import (
     Batches,
     chunks,
     lists,
+    offsets_of,
     once_per_worker,
     rows_of,
     slices,
 )
-from rosterlake.llm.rows import whole_text
+from rosterlake.llm.rows import uniform, whole_text
 from rosterlake.llm.token_ids import TextEncoder
 from rosterlake.runtime import shuffle_partitions, spooled
 from rosterlake.sources.folders import Folder
@@ -122,9 +123,8 @@ def write_token_files(
             offset += size
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    with spooled(ordered.mapInArrow(write, _SHARD_ROW)) as shards, target.staging() as staged:
+    written = _in_id_order(texts).mapInArrow(write, _SHARD_ROW)
+    with spooled(written) as shards, target.staging() as staged:
         _with_starts(shards).write.parquet(staged.path)
         staged.publish_as(target / "manifest")
 
@@ -153,26 +153,58 @@ def read_token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "ids_crc32", "bigint", checksums)
 
 
+def _in_id_order(texts: DataFrame) -> DataFrame:
+    """Range-partition by quantiles of the ids. Spark's own sampling would read the texts twice."""
+    ranges, key = shuffle_partitions(texts.sparkSession), F.coalesce("doc_id", F.lit(-(2**63)))
+    shares = [number / ranges for number in range(1, ranges)]
+    quantiles = texts.select(key.alias("key")).approxQuantile("key", shares, 0.05 / ranges)
+    bounds = F.lit(np.array([min(int(bound), 2**63 - 1) for bound in quantiles], np.int64))
+
+    # Two binary searches find the first and the last range that may hold a row's id.
+    rows = texts.withColumns({"first": F.lit(0), "last": F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(ranges.bit_length()))):
+        first, last = (F.get(bounds, F.col(side) + step - 1) for side in ("first", "last"))
+        rows = rows.withColumns(
+            {
+                "first": F.col("first") + F.when(first < key, step).otherwise(0),
+                "last": F.col("last") + F.when(last <= key, step).otherwise(0),
+            }
+        )
+    # An id that fills several ranges is spread over them by its texts.
+    draw, width = uniform("text", seed=3), F.col("last") - F.col("first") + 1
+    own = F.col("first") + F.when(width > 1, F.floor(draw * width)).otherwise(0)
+    placed = rows.repartitionById(ranges, own.cast("int")).select(*texts.columns)
+    return placed.sortWithinPartitions("doc_id", draw)
+
+
 def _shards(rows: Batches, encoder: TextEncoder, end_id: int, shard_tokens: int) -> Iterator[Shard]:
-    doc_ids, id_lists, held = [], [], 0
-    for batch in rows:
-        remaining = batch["doc_id"]
-        for texts in chunks(batch["text"], min(CHUNK_BYTES, shard_tokens)):
-            doc_ids.append(remaining[: len(texts)])
-            id_lists.append(encoder.encode(texts))
-            remaining, held = remaining[len(texts) :], held + len(id_lists[-1].values) + len(texts)
-            if held >= shard_tokens:
-                yield _shard(doc_ids, id_lists, end_id)
-                doc_ids, id_lists, held = [], [], 0
-    if doc_ids:
-        yield _shard(doc_ids, id_lists, end_id)
-
-
-def _shard(doc_ids: list[pa.Array], id_lists: list[pa.ListArray], end_id: int) -> Shard:
-    joined = pa.concat_arrays(id_lists)
-    offsets = joined.offsets.to_numpy()
-    ids = np.insert(joined.values.to_numpy().view(np.uint32), offsets[1:], end_id)
-    return Shard(pa.concat_arrays(doc_ids), offsets + np.arange(len(offsets)), simple8b.pack(ids))
+    def encode() -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        for batch in rows:
+            doc_ids = batch["doc_id"]
+            for texts in chunks(batch["text"], min(CHUNK_BYTES, shard_tokens)):
+                yield doc_ids[: len(texts)], encoder.encode(texts)
+                doc_ids = doc_ids[len(texts) :]
+
+    encoded = encode()
+    for first in encoded:
+        yield _next_shard(itertools.chain([first], encoded), end_id, shard_tokens)
+
+
+def _next_shard(encoded: Iterator[tuple], end_id: int, shard_tokens: int) -> Shard:
+    """Whole blocks are packed as they fill, so that a shard is held only in its coded form."""
+    doc_ids, sizes, parts, waiting, total = [], [], [], np.zeros(0, np.uint32), 0
+    for some_doc_ids, id_lists in encoded:
+        offsets = id_lists.offsets.to_numpy()
+        ids = np.insert(id_lists.values.to_numpy().view(np.uint32), offsets[1:], end_id)
+        waiting, total = np.concatenate([waiting, ids]), total + len(ids)
+        filled, waiting = np.split(waiting, [len(waiting) - len(waiting) % simple8b.BLOCK_IDS])
+        parts.append(simple8b.pack(filled))
+        doc_ids += some_doc_ids.to_pylist()
+        sizes += (np.diff(offsets) + 1).tolist()
+        if total >= shard_tokens:
+            break
+    packed = simple8b.concatenate([*parts, simple8b.pack(waiting)])
+    return Shard(pa.array(doc_ids, pa.int64()), offsets_of(sizes), packed)
 
 
 def _with_starts(shards: DataFrame) -> DataFrame:

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 import string
+from codecs import charmap_decode
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rosterlake.llm.batches import batched, flat_bytes, is_whitespace, lists, offsets_of
+from rosterlake.llm.batches import flat_bytes, is_whitespace
 from rosterlake.llm.word_memo import WordMemo
 
 # The first bytes of the UTF-8 forms of all Unicode whitespace, and the ASCII separators.
 _MAY_BEGIN_WHITESPACE = b" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
-_WORDS_PER_CALL = 256
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+
+# A byte-level vocabulary spells these bytes as the characters from 256 on, and others as they are.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SYMBOLS = {byte: 256 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
+_SPELLING = "".join(map(chr, range(256))).translate(_SYMBOLS)
 
 
 class TextEncoder:
@@ -31,6 +38,7 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._encode = partial(tokenizer.encode, add_special_tokens=False)
+        self._merge = tokenizer.model.tokenize
         settings = json.loads(definition)
         self._memo = WordMemo(self._encode_words) if _splits_by_pattern(settings) else None
 
@@ -52,21 +60,23 @@ class TextEncoder:
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut between a letter and punctuation, and before the last whitespace ahead of a word."""
-        is_solid = np.append(self._is_solid[data], False)
+        is_solid = np.append(self._is_solid.take(data), False)
         is_solid[offsets] = False
         last_blank = is_whitespace(data) & is_solid[1:]
         # Only a space joins the word after it.
         after_blank = np.roll(last_blank & (data != ord(" ")), 1)
         pairs = np.roll(data, 1).astype(np.uint16) << 8 | data
-        return last_blank | after_blank | self._ends_word.ravel()[pairs]
+        return last_blank | after_blank | self._ends_word.take(pairs)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, sizes = [], []
-        for some in batched(words, _WORDS_PER_CALL):
-            encoding = self._encode(some, is_pretokenized=True)
-            ids.append(np.array(encoding.ids, np.int32))
-            sizes.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        return lists(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
+        """A plain word is one match of the pattern, so it can go straight to the merging model."""
+        id_lists = [
+            [token.id for token in self._merge(charmap_decode(word.encode(), None, _SPELLING)[0])]
+            if _PLAIN_WORD.fullmatch(word)
+            else self._encode(word).ids
+            for word in words
+        ]
+        return pa.array(id_lists, pa.list_(pa.int32()))
 
 
 def _splits_by_pattern(settings: dict) -> bool:

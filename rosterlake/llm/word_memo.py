@@ -16,23 +16,23 @@ _KEY_MASKS[_KEY_BYTES] = 0
 
 
 class WordMemo:
-    """A direct-mapped cache of the ids of words, of 50 MB by default whatever passes through it.
+    """A direct-mapped cache of the ids of words, of 110 MB by default whatever passes through it.
 
     A slot holds a key and where that word's ids lie in a pool. A new word takes its slot from the
     one before, and when the pool is full the cache starts afresh.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], slot_bits: int = 20):
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], slot_bits: int = 21):
         self._encode_words, self._slot_bits = encode_words, slot_bits
         self._slots = np.zeros((1 << slot_bits, 4), np.uint64)
-        self._pool, self._used = np.empty(4 << slot_bits, np.int32), 0
+        self._pool, self._used = np.empty(6 << slot_bits, np.int32), 0
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, is_start: np.ndarray) -> pa.ListArray:
         """The ids of each text, given as `flat_bytes` and a flag on each word's first byte."""
         is_bound = np.append(is_start, True)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-        if self._used > 3 << self._slot_bits:
+        if self._used > 5 << self._slot_bits:
             self._slots[:], self._used = 0, 0
 
         keys = _keys(data, bounds)
