@@ -17,11 +17,14 @@ import itertools
 import numpy as np
 import pyarrow as pa
 
-from rosterlake.llm.batches import batched, lists, offsets_of
+from rosterlake.llm.batches import batched, lists, offsets_of, tally
 from rosterlake.llm.piece_model import BYTE, NORMAL, PieceModel
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BATCH_CHARACTERS = 1 << 16
+# Longer words have too few peers of their length to be worth advancing together.
+_LONGEST_IN_STEP = 128
+_STRETCH = 1 << 12
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -128,7 +131,10 @@ class Segmenter:
 
     def _encode_batch(self, words: list[str], length: int) -> pa.ListArray:
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length)
-        backpointers = self._search(codes.T)
+        if length <= _LONGEST_IN_STEP:
+            backpointers = self._search(codes.T)
+        else:
+            backpointers = np.column_stack([self._search_alone(word) for word in codes])
         on_path = np.zeros(codes.shape, bool)
         rows, ends = np.arange(len(words)), np.full(len(words), length)
         while len(rows):
@@ -167,6 +173,36 @@ class Segmenter:
             best[end], backpointers[end] = scores[chosen, words], pieces[chosen, words]
         return backpointers
 
+    def _search_alone(self, codes: np.ndarray) -> np.ndarray:
+        """`_search` for one long word, whose probes are made for many positions at once instead."""
+        best, backpointers = [0.0] + [-np.inf] * len(codes), [self.unknown] * (len(codes) + 1)
+        for done in range(0, len(codes), _STRETCH):
+            first = max(done - 2 * self.longest, 0)
+            pieces = self._pieces_by_end(codes[first : done + _STRETCH])
+            ends, backs = np.nonzero(pieces[done - first + 1 :] >= 0)
+            ends += done - first + 1
+            starts, ids, barred = ends - backs - 1, pieces[ends, backs], set()
+            if self.merges:
+                pairs, _ = tally((pieces[starts] << 32 | ids[:, None])[pieces[starts] >= 0])
+                fits = self.merges.compatible(pairs >> 32, pairs & 0xFFFFFFFF)
+                barred = set(pairs[~fits].tolist())
+            steps = (starts + first, ends + first, ids, self.scores[ids])
+            for start, end, piece, score in zip(*(column.tolist() for column in steps)):
+                score += best[start]
+                if score >= best[end] and backpointers[start] << 32 | piece not in barred:
+                    best[end], backpointers[end] = score, piece
+        return np.array(backpointers, np.int32)
+
+    def _pieces_by_end(self, codes: np.ndarray) -> np.ndarray:
+        """Row n, column k: the piece of the k + 1 characters before position n, or -1."""
+        pieces = np.full((len(codes) + 1, self.longest), -1)
+        hashes = np.zeros(len(codes), np.uint64)
+        for back in range(min(self.longest, len(codes))):
+            hashes = (hashes[: len(codes) - back] + (codes[back:] + 1)) * np.uint64(_MULTIPLIER)
+            pieces[back + 1 :, back] = self.keys.find(hashes)
+        pieces[pieces[:, 0] < 0, 0] = self.unknown
+        return pieces
+
 
 def _hash(piece: str) -> int:
     value = 0

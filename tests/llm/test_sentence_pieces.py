@@ -44,7 +44,8 @@ def as_unigram_model() -> bytes:
 @pytest.mark.parametrize("read_model", [MODEL_FILE.read_bytes, as_unigram_model])
 def test_the_search_gives_the_librarys_ids_for_both_kinds_of_model(read_model):
     model = PieceModel.parse(read_model())
-    texts = jumbles(20_000) + [character * size for character in " =a" for size in range(1, 70)]
+    texts = jumbles(20_000) + [character * size for character in " =a" for size in range(1, 170)]
+    texts += [prose(random.Random(size), size).replace(" ", "") for size in (40, 900, 5000)]
 
     encoded = sentence_pieces._Encoder(model, Segmenter(model)).encode(pa.array(texts))
 
@@ -54,7 +55,8 @@ def test_the_search_gives_the_librarys_ids_for_both_kinds_of_model(read_model):
 
 
 def test_odd_rows_are_encoded_and_decoded():
-    texts = [None, "", " ", "a▁b", "ab" * 3000, prose(random.Random(0), 200_000), "twice", "twice"]
+    texts = [None, "", " ", "a▁b", "twice", "twice"]
+    texts += ["ab" * 300_000, prose(random.Random(0), 200_000)]
     rows = with_clashing_columns(documents((None, text) for text in texts))
 
     encoded = sentence_pieces.encode_pieces(rows, MODEL_FILE)
