@@ -37,6 +37,7 @@ MAX_LANGUAGES = 512
 _NGRAM_BITS = 48
 _NGRAM_MASK = (1 << _NGRAM_BITS) - 1
 _CHUNK_BYTES = 1 << 16
+_STRETCH = 1 << 18
 _PENDING_ROWS = 1 << 20
 
 _MARK, _LETTER = 1, 2
@@ -64,7 +65,8 @@ def learn_profiles(documents: DataFrame, size: int = 1000) -> LanguageProfiles:
             for language in batch["lang"].unique():
                 texts = batch.filter(pc.equal(batch["lang"], language))["text"]
                 for chunk in chunks(texts, _CHUNK_BYTES):
-                    ngrams, counts = tally(_ngrams(chunk, character_kinds()) & _NGRAM_MASK)
+                    as_one = pa.array([" ".join(chunk.to_pylist())])
+                    ngrams, counts = _ngram_counts(as_one, character_kinds())
                     languages = pa.repeat(language, len(counts))
                     pending.append(pa.table({"lang": languages, "ngram": ngrams, "n": counts}))
                     held += len(counts)
@@ -155,7 +157,7 @@ class _Judge:
 
     def _document_profiles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text number, hash and rank of the most frequent n-grams of every text."""
-        keys, counts = tally(_ngrams(texts, self.kinds))
+        keys, counts = _ngram_counts(texts, self.kinds)
         owners, positions = keys >> _NGRAM_BITS, np.arange(len(keys))
         # One sort of packed integers orders by text, falling count and hash.
         most, position_bits = counts.max(initial=0), len(keys).bit_length()
@@ -172,27 +174,42 @@ def _character_kinds() -> np.ndarray:
     return np.array([kinds.get(category[0], 0) for category in categories], np.uint8)
 
 
-def _ngrams(texts: pa.Array, character_kinds: np.ndarray) -> np.ndarray:
-    """The n-grams of all lower-cased words, each between blanks, as text number and hash."""
+def _ngram_counts(texts: pa.Array, character_kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys, of text number and hash, of the n-grams of some texts, and their counts.
+
+    Words are lower-cased and stand between blanks. A long text is counted a stretch at a time.
+    """
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
     offsets = offsets_of(list(map(len, padded)))
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    kinds, owners = character_kinds.take(codes), owners_of(offsets)
+    codes = np.frombuffer(("".join(padded) + " " * LONGEST_NGRAM).encode("utf-32-le"), np.uint32)
+    kinds = character_kinds[codes]
+
+    tallies = []
+    for start in range(0, offsets[-1], _STRETCH):
+        stop = min(start + _STRETCH, offsets[-1])
+        owners, reach = owners_of(offsets.clip(start, stop)), slice(start, stop + LONGEST_NGRAM)
+        tallies.append(tally(_ngrams(codes[reach], kinds[reach] > 0, owners)))
+    keys, counts = map(np.concatenate, zip(*tallies))
+    if len(tallies) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
     has_letter = np.maximum.reduceat(kinds, offsets[:-1]) == _LETTER
-    in_word = (kinds > 0) & np.repeat(has_letter, np.diff(offsets))
-    codes = np.where(in_word, codes, np.uint64(ord(" ")))
-    owners <<= _NGRAM_BITS
-
-    found, hashes, is_valid = [], np.zeros(len(codes), np.uint64), in_word
-    for last in range(min(LONGEST_NGRAM, len(codes))):
-        count = len(codes) - last
-        hashes = (hashes[:count] + codes[last:]) * np.uint64(0x9E3779B97F4A7C15)
+    is_kept = has_letter[keys >> _NGRAM_BITS]
+    return keys[is_kept], counts[is_kept]
+
+
+def _ngrams(codes: np.ndarray, in_word: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The keys of the n-grams that begin at the positions whose `owners` are given."""
+    codes, count = np.where(in_word, codes, np.uint64(ord(" "))), len(owners)
+    found, hashes, is_valid = [], np.zeros(count, np.uint64), in_word[:count]
+    owners = owners << _NGRAM_BITS
+    for last in range(LONGEST_NGRAM):
+        hashes = (hashes + codes[last:][:count]) * np.uint64(0x9E3779B97F4A7C15)
         if last == 1:
-            is_valid = in_word[:-1] | in_word[1:]
+            is_valid = is_valid | in_word[1:][:count]
         elif last > 1:
-            is_valid = is_valid[:count] & in_word[last - 1 : -1]
-        keys = (hashes >> 64 - _NGRAM_BITS).view(np.int64) | owners[:count]
-        found.append(keys.compress(is_valid))
+            is_valid = is_valid & in_word[last - 1 :][:count]
+        found.append(((hashes >> 64 - _NGRAM_BITS).view(np.int64) | owners).compress(is_valid))
     return np.concatenate(found)
 
 
