@@ -98,15 +98,18 @@ def link(people: People, model: LinkageModel, min_probability: float = 0.9) -> D
     patterns = _patterns(model, needed)
 
     # Agreeing on a name or word that many share, such as a placeholder, says that much less.
-    usual_share = F.when(F.col("route") == "shared_word", model.u["name", "shared_word"])
-    usual_rows = usual_share.otherwise(model.u["name", "equal"]) * max(model.live_rows, 1)
-    commonness = F.greatest(F.log2(F.col("live_rows") / usual_rows), F.lit(0))
+    # Words differ so widely that a rare one also says that much more.
+    share = F.col("live_rows") / max(model.live_rows, 1)
+    commonness = F.when(
+        F.col("route") == "shared_word", F.log2(share / model.u["name", "shared_word"])
+    ).otherwise(F.greatest(F.log2(share / model.u["name", "equal"]), F.lit(0)))
     name_weight = F.coalesce(
         *(F.when(F.col("name_agreement") == n, model.weight("name", n)) for n in LEVELS["name"])
     )
     # Those hired at one instant, at an intake or under a placeholder, also tend to share department
-    # and job. So all three together say no more than that someone is of that crowd.
-    crowds = people.live.groupBy("instant").agg((F.count("*") - 1).alias("others"))
+    # and job. So all three together say no more than that someone is of that crowd. Two rows
+    # are no crowd yet, as they may be the posted person under both ids.
+    crowds = people.live.groupBy("instant").agg((F.count("*") - 2).alias("others"))
     of_crowd = F.when(F.col("time_agreement") != "different", -prior - F.log2("others"))
     posted = lookup(people.posted, crowds.where("others > 0"), "instant")
     probes = (
