@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from rosterlake.llm import batches
 from rosterlake.llm.batches import (
     Batches,
     chunks,
@@ -25,6 +24,7 @@ from rosterlake.llm.batches import (
     span_hashes,
     spans,
     starts_run,
+    text_function,
 )
 from rosterlake.llm.rows import whole_text
 
@@ -93,7 +93,7 @@ def signature(documents: DataFrame, similarity: Similarity) -> Column:
         return pa.record_batch(columns).to_struct_array()
 
     schema = "size bigint, digest binary, bitmap binary, keys array<bigint>"
-    return batches.text_function(sign, schema)(whole_text())
+    return text_function(sign, schema)(whole_text())
 
 
 def whole_set(similarity: Similarity) -> Column:
@@ -103,7 +103,9 @@ def whole_set(similarity: Similarity) -> Column:
         sets = similarity.sets(texts)
         return pa.array([{"digest": _digest(own), "shingles": own.tobytes()} for own in sets])
 
-    return batches.text_function(spell_out, "digest binary, shingles binary")(whole_text())
+    function = text_function(spell_out, "digest binary, shingles binary")
+    # Else a join on the digest would run it a second time, only to test for null.
+    return function.asNondeterministic()(whole_text())
 
 
 def _frequencies(documents: DataFrame, similarity: Similarity) -> np.ndarray:
