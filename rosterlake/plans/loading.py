@@ -134,6 +134,7 @@ def load_uploads(warehouse: Warehouse, uploads: Uploads, keep_later_inserts: boo
         outcomes = judge_files(uploads.files, verdicts.read_batches([staged]))
         # Outcomes appear only after the loads, so that a logged file is a finished one.
         logged.append(outcomes, before_publish=load_newest)
+    logged.compact()
 
 
 def load_times(warehouse: Warehouse) -> dict[str, datetime]:

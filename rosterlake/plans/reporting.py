@@ -91,6 +91,7 @@ def refresh_quarterly_counts(warehouse: Warehouse, requests: DataFrame) -> None:
                 .agg(F.sum("hires").alias("hires"), F.max("last_batch").alias("last_batch"))
             )
             table.replace(merged, entry.batch)
+    listed.compact()
 
 
 def employees_hired_per_quarter(

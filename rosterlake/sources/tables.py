@@ -117,11 +117,12 @@ class Table:
     ) -> None:
         """Replace all rows by files that the caller has staged, if any, and those of `keeping`."""
         with self.folder.staging() as staged:
+            staged.create()
             if keeping is not None:
                 self._write(keeping, staged / _batch_folder(None), None)
             if files:
                 files.publish_as(staged / _batch_folder(batch))
-            else:
+            elif batch:
                 (staged / _batch_folder(batch)).create()
             self._publish(staged, self._version(self._newest_version() + 1))
 
