@@ -14,9 +14,12 @@ from rosterlake.llm.shingles import Similarity
 from rosterlake.runtime import scratch_folder, temporary_tables
 from rosterlake.sources.folders import Folder
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null and letterless texts and those like no learned language. A null `lang` may stay."""
+    _prefer_small_batches(spark)
     return language_id.keep_known_languages(docs, language_id.learn_profiles(docs))
 
 
@@ -27,6 +30,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar texts, and every text without words."""
+    _prefer_small_batches(spark)
     return jaccard_join.drop_near_copies(docs, Similarity(words=5, percent=80))
 
 
@@ -38,6 +42,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into `doc_id`, `n_tokens`, `ids` and `round_trip`. A null text has no ids."""
+    _prefer_small_batches(spark)
     return queries.encoded_documents(docs)
 
 
@@ -64,3 +69,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 staged.publish_as(folder / name)
         docs = spark.read.parquet((folder / name).pattern)
     return docs
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Executors keep the buffers of their largest batch, and Spark's 64 MB crowd a small one."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "2m")
