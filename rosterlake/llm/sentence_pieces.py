@@ -82,7 +82,7 @@ class _Encoder:
     def __init__(self, model: PieceModel, segmenter: Segmenter):
         self.normalize = SentencePieceProcessor(model_proto=model.content).normalize
         self.segmenter = segmenter
-        self.memo = WordMemo(segmenter.encode)
+        self.memo = WordMemo(segmenter.encode, slot_bits=20)
         self.decoder = _Decoder(model)
 
     def encode(self, texts: pa.Array) -> pa.Array:
