@@ -5,6 +5,9 @@ domains. A document of n tokens that is used at rate r then adds r * n * posteri
 to each domain, and projected gradient descent finds the nonnegative rates whose totals are nearest
 to the targets in least squares. All of it is DataFrame expressions, and each step of the descent is
 one aggregate of a few numbers per domain.
+
+A rate follows from a document's posteriors and the steps that the descent took. So the mix is drawn
+by a second pass that classifies each row where it is read, and no text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -16,13 +19,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.llm.batches import WHITESPACE
 from rosterlake.llm.rows import labelled_sample, pack, uniform, unpack
-from rosterlake.operators.joins import lookup
-from rosterlake.runtime import keeps_only_result, materialize, materialize_measured
+from rosterlake.runtime import materialize, materialize_measured, spooled, temporary_tables
 
 UNKNOWN_DOMAIN = "unknown"
 
-# The classifier is broadcast. It has at most this many rows and columns of doubles.
+# Every task receives the classifier. It has at most this many rows and columns of doubles.
 WORD_BUCKETS, MAX_DOMAINS = 1 << 16, 64
 
 _SMOOTHING = 0.05
@@ -53,10 +56,32 @@ class Targets:
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """`words` has a `bucket` and, for the i-th domain, its log-likelihood `w<i>`."""
+    """`likelihoods` is a single value: for each word bucket, its logarithm in each domain."""
 
     domains: list[str]
-    words: DataFrame
+    likelihoods: DataFrame
+
+    def classify(self, documents: DataFrame) -> DataFrame:
+        """Each packed `row` with its `n_tokens` and, for the i-th domain, the posterior `p<i>`."""
+        sums = F.aggregate(
+            "words",
+            F.lit([0.0] * len(self.domains)),
+            lambda sums, word: F.zip_with(sums, F.col("table")[_bucket(word)], lambda a, b: a + b),
+        )
+        # Words are far from independent, so the evidence grows only with the root of their number.
+        temperature = F.sqrt(F.greatest("n_tokens", F.lit(1)))
+        leads = (F.col("sums")[number] - F.array_max("sums") for number in range(len(self.domains)))
+        odds, kept = _columns("odds", self.domains), ["row", "n_tokens"]
+        return (
+            pack(documents, words=_words())
+            .withColumn("n_tokens", F.size("words").cast("bigint"))
+            # Used only once, this column is merged into `sums` and never stored in a row.
+            .withColumn("table", self.likelihoods.scalar())
+            .select(*kept, sums.alias("sums"))
+            .select(*kept, *_numbered("odds", [F.exp(lead / temperature) for lead in leads]))
+            .withColumn("total", sum(odds))
+            .select(*kept, *_numbered("p", [each / F.col("total") for each in odds]))
+        )
 
 
 def fit_domains(
@@ -77,8 +102,7 @@ def fit_domains(
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("label", F.explode(_words()).alias("word"))
-        .where("word != ''")
-        .groupBy(_bucket().alias("bucket"))
+        .groupBy(_bucket(F.col("word")).alias("bucket"))
         .agg(*(F.count_if(F.col("label") == name).alias(n) for name, n in columns.items())),
         **{n: F.sum(n) for n in columns.values()},
     )
@@ -86,32 +110,36 @@ def fit_domains(
     shares = shares or {UNKNOWN_DOMAIN: F.lit(1.0)}
     # Smoothing towards the domains' mean, unlike adding a count, favours neither small nor large.
     mean = sum(shares.values()) / len(shares)
-    weights = [F.log(share + _SMOOTHING * mean) for share in shares.values()]
-    return DomainClassifier(list(shares), counts.select("bucket", *_numbered("w", weights)))
+    logs = [F.coalesce(F.log(share + _SMOOTHING * mean), F.lit(0.0)) for share in shares.values()]
+    buckets = documents.sparkSession.range(WORD_BUCKETS).toDF("bucket")
+    buckets = buckets.join(counts, "bucket", "left")
+    table = F.sort_array(F.collect_list(F.struct("bucket", F.array(*logs).alias("logs"))))["logs"]
+    return DomainClassifier(list(shares), materialize(buckets.agg(table.alias("likelihoods"))))
 
 
 def plan_mix(
     documents: DataFrame, classifier: DomainClassifier, targets: Targets, seed: int = 0
 ) -> DataFrame:
-    """One row per distinct `doc_id` and text, with how much of it the mix takes.
+    """One row per input row, with how much of it the mix takes.
 
     `n_tokens` counts its words, `posteriors` maps each domain to its share and `domain` is the
     likeliest, the first by name in a tie. `rate` is the fitted number of uses, and `copies` that
-    number rounded up or down by a draw from `seed`. Repeated rows are counted in `n_rows`, and each
-    of them is used that often. A null id is an id like any other. A null or wordless text belongs
-    to all domains alike and adds no tokens. Targets that cannot be reached are approached.
+    number rounded up or down by a draw from `seed`, the id and the text. Repeated rows all count,
+    and fare alike. A null id is an id like any other. A null or wordless text belongs to all
+    domains alike and adds no tokens. Targets that cannot be reached are approached.
     """
     posteriors = F.array(*_columns("p", classifier.domains))
     domains = F.lit(classifier.domains)
     likeliest = F.array_position(posteriors, F.array_max(posteriors)).cast("int")
-    return _rates(documents, classifier, targets).select(
-        "key.doc_id",
-        "n_rows",
+    rows = classifier.classify(documents).withColumn("draw", _draw(seed))
+    stored = materialize(rows.withColumn("doc_id", F.col("row.doc_id")).drop("row"))
+    return _with_copies(stored, stored, classifier.domains, targets).select(
+        "doc_id",
         "n_tokens",
         F.element_at(domains, likeliest).alias("domain"),
         F.map_from_arrays(domains, posteriors).alias("posteriors"),
         "rate",
-        _copies(seed).alias("copies"),
+        "copies",
     )
 
 
@@ -119,16 +147,16 @@ def mix(
     documents: DataFrame, classifier: DomainClassifier, targets: Targets, seed: int = 0
 ) -> DataFrame:
     """Each row, unchanged, as often as `plan_mix` says; some not at all."""
-    changed = _rates(documents, classifier, targets).select("key", _copies(seed).alias("copies"))
-    planned = lookup(pack(documents, key=_key()), changed.where("copies != 1"), "key")
-    uses = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))
-    return unpack(planned.withColumn("use", F.explode(uses)))
+    rows = classifier.classify(documents).withColumn("draw", _draw(seed))
+    with spooled(rows.drop("row", "draw")) as stored:
+        planned = _with_copies(rows, stored, classifier.domains, targets)
+    return unpack(planned.withColumn("use", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
 def domain_totals(plan: DataFrame) -> DataFrame:
     """For each domain of a `plan_mix`: its tokens in the corpus, at the rates, and as drawn."""
-    shares = plan.select("n_rows", "n_tokens", "rate", "copies", F.explode("posteriors"))
-    tokens = F.col("n_rows") * F.col("n_tokens") * F.col("value")
+    shares = plan.select("n_tokens", "rate", "copies", F.explode("posteriors"))
+    tokens = F.col("n_tokens") * F.col("value")
     return shares.groupBy(F.col("key").alias("domain")).agg(
         F.sum(tokens).alias("corpus_tokens"),
         F.sum(tokens * F.col("rate")).alias("expected_tokens"),
@@ -137,19 +165,15 @@ def domain_totals(plan: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS))
+    """Plain replacements and a split at one character are much faster than a pattern."""
+    text = F.coalesce("text", F.lit(""))
+    for character in WHITESPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
-def _key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
-def _copies(seed: int) -> Column:
-    return F.floor(F.col("rate") + uniform("key", seed=seed)).cast("int")
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_BUCKETS))
 
 
 def _numbered(prefix: str, columns: Sequence[Column]) -> list[Column]:
@@ -160,65 +184,63 @@ def _columns(prefix: str, domains: Sequence[str]) -> list[Column]:
     return [F.col(f"{prefix}{number}") for number in range(len(domains))]
 
 
-def _posteriors(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """Words are summed where they are split, so one narrow row per document is shuffled."""
-    is_word = F.col("word") != ""
-    weights = _columns("w", classifier.domains)
-    summed = (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
-        .select("doc_id", "text_hash", F.posexplode_outer("words").alias("place", "word"))
-        .join(F.broadcast(classifier.words), F.when(is_word, _bucket()) == F.col("bucket"), "left")
-        .groupBy("doc_id", "text_hash")
-        .agg(
-            F.count_if(F.col("place") == 0).alias("n_rows"),
-            F.count_if(is_word).alias("n_words"),
-            *_numbered("w", [F.sum(F.coalesce(weight, F.lit(0.0))) for weight in weights]),
-        )
-        .withColumn("n_tokens", F.expr("n_words DIV n_rows"))
-    )
-    # Words are far from independent, so the evidence grows only with the root of their number.
-    temperature = F.col("n_rows") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
-    odds = [F.exp((weight - F.col("top")) / temperature) for weight in weights]
-    kept = [F.struct("doc_id", "text_hash").alias("key"), "n_rows", "n_tokens"]
-    return (
-        summed.withColumn("top", F.array_max(F.array(*weights)))
-        .select(*kept, *_numbered("w", odds))
-        .withColumn("total", sum(weights))
-        .select("key", *kept[1:], *_numbered("p", [weight / F.col("total") for weight in weights]))
+def _draw(seed: int) -> Column:
+    return uniform("row.doc_id", "row.text", seed=seed)
+
+
+def _with_copies(
+    rows: DataFrame, stored: DataFrame, domains: list[str], targets: Targets
+) -> DataFrame:
+    """Descend on the `stored` posteriors, and let each of the `rows` retrace those steps."""
+    with temporary_tables(rows.sparkSession):
+        steps = _descend(stored, domains, targets)
+    rates = F.aggregate(
+        F.lit(steps).cast("array<array<double>>"),
+        _equal_rates(targets),
+        lambda state, step: _after_step(state, step, _columns("p", domains), targets),
     )
+    return rows.withColumn("rate", rates["rate"]).withColumn("copies", F.expr("int(rate + draw)"))
+
+
+def _equal_rates(targets: Targets) -> Column:
+    start = F.lit(float(min(targets.budget, targets.max_rate)))
+    return F.struct(start.alias("rate"), start.alias("previous"))
+
 
+def _after_step(state: Column, step: Column, posteriors: list[Column], targets: Targets) -> Column:
+    """A step holds each domain's relative error, and then the momentum."""
+    ahead = state["rate"] + step[len(posteriors)] * (state["rate"] - state["previous"])
+    moved = ahead - sum(posterior * step[number] for number, posterior in enumerate(posteriors))
+    projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(targets.max_rate)))
+    return F.struct(projected.alias("rate"), state["rate"].alias("previous"))
 
-@keeps_only_result
-def _rates(
-    documents: DataFrame,
-    classifier: DomainClassifier,
+
+def _descend(
+    rows: DataFrame,
+    domains: list[str],
     targets: Targets,
     tolerance: float = 1e-4,
     max_steps: int = 200,
-) -> DataFrame:
-    """Accelerated projected gradient descent (Beck and Teboulle, 2009) from equal rates.
+) -> list[list[float]]:
+    """The steps of accelerated projected gradient descent (Beck and Teboulle, 2009).
 
     Each domain's squared error is divided by its tokens in the corpus, and each document's step by
     its own tokens. The gradient's Lipschitz constant is then one, so no step size is searched. The
     descent ends when the totals stall or are off by under `tolerance` times the corpus's tokens.
     """
-    posteriors = _columns("p", classifier.domains)
-    tokens = F.col("n_rows") * F.col("n_tokens")
+    posteriors = _columns("p", domains)
 
     def totals_at(rate: Column) -> list[float]:
-        sums = (F.sum(rate * tokens * posterior) for posterior in posteriors)
+        sums = (F.sum(rate * F.col("n_tokens") * posterior) for posterior in posteriors)
         return [total or 0.0 for total in rows.agg(*sums).first()]
 
-    rows = materialize(_posteriors(documents, classifier))
+    rows = rows.withColumns(_fields(_equal_rates(targets)))
     supply = totals_at(F.lit(1.0))
-    wanted, slack = targets.tokens(classifier.domains, sum(supply)), tolerance * sum(supply)
-    start = float(min(targets.budget, targets.max_rate))
-    rows = rows.withColumns({"rate": F.lit(start), "previous": F.lit(start)})
-    totals = previous = [start * total for total in supply]
-    streak, last_loss = 0, math.inf
-    for step in range(1, max_steps + 1):
-        has_stalled = streak > 2 and math.dist(totals, previous) < slack / 10
-        if has_stalled or math.dist(totals, wanted) <= slack:
+    wanted, slack = targets.tokens(domains, sum(supply)), tolerance * sum(supply)
+    totals = previous = [min(targets.budget, targets.max_rate) * total for total in supply]
+    steps, streak, last_loss = [], 0, math.inf
+    while len(steps) < max_steps and math.dist(totals, wanted) > slack:
+        if streak > 2 and math.dist(totals, previous) < slack / 10:
             break
         loss = sum((now - goal) ** 2 / (own or 1) for now, goal, own in zip(totals, wanted, supply))
         streak, last_loss = streak + 1 if loss <= last_loss else 1, loss
@@ -227,11 +249,14 @@ def _rates(
             (now + momentum * (now - before) - goal) / max(own, 1.0)
             for now, before, goal, own in zip(totals, previous, wanted, supply)
         ]
-        ahead = (1 + momentum) * F.col("rate") - momentum * F.col("previous")
-        moved = ahead - sum(posterior * error for posterior, error in zip(posteriors, errors))
-        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(targets.max_rate)))
-        rows = rows.withColumns({"rate": projected, "previous": F.col("rate")})
-        if step % _STEPS_PER_TABLE == 0:
+        steps.append([*errors, momentum])
+        state = _after_step(F.struct("rate", "previous"), F.lit(steps[-1]), posteriors, targets)
+        rows = rows.withColumns(_fields(state))
+        if len(steps) % _STEPS_PER_TABLE == 0:
             rows = materialize(rows)
         previous, totals = totals, totals_at(F.col("rate"))
-    return rows.drop("previous")
+    return steps
+
+
+def _fields(state: Column) -> dict[str, Column]:
+    return {name: state[name] for name in ("rate", "previous")}

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from rosterlake.llm import mixing, queries
 from rosterlake.llm.mixing import Targets
+from rosterlake.runtime import materialize
 from tests.llm.support import assert_extras_untouched, documents, prose, with_clashing_columns
-from tests.support import bag, frame, plan_of, settings
+from tests.support import bag, frame, plan_of
 
 LABELLED = [
     (number, prose(random.Random(number), 40 + number % 30, language), language)
@@ -44,7 +46,12 @@ def test_expected_tokens_meet_the_targets(classifier):
     assert all(rows[number].domain == language for number, _, language in LABELLED)
     assert all(sum(row.posteriors.values()) == pytest.approx(1) for row in rows.values())
     assert all(row.rate >= 0 and abs(row.copies - row.rate) < 1 for row in rows.values())
-    assert "Python" not in plan_of(mixing._posteriors(documents(MIXED), classifier))
+
+
+def test_the_mix_is_drawn_without_a_shuffle_a_join_or_python(classifier):
+    mixed = mixing.mix(materialize(documents(LABELLED)), classifier, Targets())
+
+    assert not re.search("Exchange|Join|Python|AS table#", plan_of(mixed))
 
 
 def test_unreachable_targets_end_at_the_constrained_least_squares(classifier):
@@ -68,20 +75,18 @@ def test_unreachable_targets_end_at_the_constrained_least_squares(classifier):
     assert sum(0.05 < max(row.posteriors.values()) < 0.95 for row in rows) > 20
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_the_mix_holds_each_row_as_often_as_planned(classifier, broadcast_limit):
+def test_the_mix_holds_each_row_as_often_as_planned(classifier):
     rows, targets = with_clashing_columns(documents(LABELLED + ODD)), Targets(budget=0.3)
     plan = mixing.plan_mix(rows, classifier, targets).collect()
 
-    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        mixed = mixing.mix(rows, classifier, targets)
-        ids = bag(mixed.select("doc_id"))
+    mixed = mixing.mix(rows, classifier, targets)
 
+    ids = bag(mixed.select("doc_id"))
     planned = {row.doc_id: row for row in plan}
-    assert ids == bag((row.doc_id,) for row in plan for _ in range(row.copies * row.n_rows))
+    assert ids == bag((row.doc_id,) for row in plan for _ in range(row.copies))
     assert {0, 1, 2} <= {row.copies for row in plan}
     assert [planned[n].n_tokens for n in (2000, 2001, None, 2002)] == [0, 0, 1, 50_000]
-    assert (planned[2000].domain, planned[4].n_rows, planned[4].n_tokens) == ("de", 2, 44)
+    assert (planned[2000].domain, plan.count(planned[4]), planned[4].n_tokens) == ("de", 2, 44)
     assert mixed.columns == rows.columns
     assert_extras_untouched(mixed)
 
