@@ -79,9 +79,11 @@ def sentence_piece_ids(
     return encoded_documents(read_table(spark, input_dir, "documents"), tokenizer_dir)
 
 
-def encoded_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encoded_documents(
+    documents: DataFrame, tokenizer_dir: str | None = None, **options: int
+) -> DataFrame:
     model_file = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
-    encoded = sentence_pieces.encode_pieces(documents, model_file)
+    encoded = sentence_pieces.encode_pieces(documents, model_file, **options)
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "round_trip")
 
 

@@ -18,20 +18,21 @@ from rosterlake.llm.viterbi import Segmenter
 from rosterlake.llm.word_memo import WordMemo
 
 # Large enough for many new words of each length to advance together.
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
 _DECODED_IDS = 1 << 17
 
 
-def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: str | Path, memo_bits: int = 20) -> DataFrame:
     """Add `ids`, the pieces of the whole text, and `round_trip`, whether they decode to it again.
 
     The ids are those of the SentencePiece library, of which only the normaliser is used. The round
     trip fails where the model loses information, as for a literal "▁", which reads as a space. A
     null text is empty and has no ids. Each row is encoded alone, so ids and repeats do not matter.
+    A worker remembers up to 2 ** `memo_bits` words, at about 55 bytes each.
     """
     model = PieceModel.parse(Path(model_file).read_bytes())
     segmenter = Segmenter(model)
-    encoder = once_per_worker(documents.sparkSession, lambda: _Encoder(model, segmenter))
+    encoder = once_per_worker(documents.sparkSession, lambda: _Encoder(model, segmenter, memo_bits))
     schema = "ids array<int>, round_trip boolean"
     encode = text_function(lambda texts: encoder().encode(texts), schema, _CHUNK_BYTES)
     encoded = pack(documents, encoded=encode(whole_text()))
@@ -79,10 +80,10 @@ class _Decoder:
 
 
 class _Encoder:
-    def __init__(self, model: PieceModel, segmenter: Segmenter):
+    def __init__(self, model: PieceModel, segmenter: Segmenter, memo_bits: int):
         self.normalize = SentencePieceProcessor(model_proto=model.content).normalize
         self.segmenter = segmenter
-        self.memo = WordMemo(segmenter.encode, slot_bits=20)
+        self.memo = WordMemo(segmenter.encode, memo_bits)
         self.decoder = _Decoder(model)
 
     def encode(self, texts: pa.Array) -> pa.Array:

@@ -25,6 +25,7 @@ _BATCH_CHARACTERS = 1 << 16
 # Longer words have too few peers of their length to be worth advancing together.
 _LONGEST_IN_STEP = 128
 _STRETCH = 1 << 12
+_ANSWER_BITS = 18
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -68,12 +69,24 @@ class _Merges:
             elif len(halves) > 2:
                 self.born[number] = np.inf
         self.joined = _SortedKeys(joined)
+        # Recent pairs, each with its answer in the lowest bit.
+        self.answers = np.full(1 << _ANSWER_BITS, -1)
 
     def compatible(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Whether merging leaves each pair of pieces as it is.
-
-        The merges are undone, latest first. The pair fails if the two parts that touch at any time
-        would have joined each other before either grew; of equal merges the leftmost goes first.
+        """Whether merging leaves each pair of pieces as it is."""
+        pairs = before.astype(np.int64) << 32 | after
+        slots = (pairs.view(np.uint64) * np.uint64(_MULTIPLIER) >> 64 - _ANSWER_BITS).view(np.int64)
+        answers = self.answers.take(slots)
+        if len(new := np.flatnonzero(answers >> 1 != pairs)):
+            answers[new] = pairs[new] << 1 | self._stay_apart(before[new], after[new])
+            self.answers[slots[new]] = answers[new]
+        return (answers & 1).astype(bool)
+
+    def _stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Undo the merges of both pieces, latest first.
+
+        A pair fails if the two parts that touch at any time would have joined each other before
+        either grew; of equal merges the leftmost goes first.
         """
         result, open_pairs = np.ones(len(before), bool), np.arange(len(before))
         before_grows = after_grows = np.full(len(before), np.inf)

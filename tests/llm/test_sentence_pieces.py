@@ -47,7 +47,7 @@ def test_the_search_gives_the_librarys_ids_for_both_kinds_of_model(read_model):
     texts = jumbles(20_000) + [character * size for character in " =a" for size in range(1, 170)]
     texts += [prose(random.Random(size), size).replace(" ", "") for size in (40, 900, 5000)]
 
-    encoded = sentence_pieces._Encoder(model, Segmenter(model)).encode(pa.array(texts))
+    encoded = sentence_pieces._Encoder(model, Segmenter(model), 16).encode(pa.array(texts))
 
     library = SentencePieceProcessor(model_proto=model.content)
     assert encoded.field("ids").to_pylist() == library.encode(texts, num_threads=1)
