@@ -43,7 +43,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into `doc_id`, `n_tokens`, `ids` and `round_trip`. A null text has no ids."""
     _prefer_small_batches(spark)
-    return queries.encoded_documents(docs)
+    # By now the executors' heaps are at their largest, which leaves the workers less room.
+    return queries.encoded_documents(docs, memo_bits=18)
 
 
 STAGES = [
