@@ -93,16 +93,11 @@ def drop_near_copies(
     A null id loses against any other. Null and wordless texts all stay.
     """
     grouped = _join(documents, similarity, block_nodes, count_links=False).where("n_links > 0")
-    suspects, others = split_by_filter(documents, materialize(id_filter(grouped)))
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    suspects, others = split_by_filter(documents, materialize(id_filter(grouped)), has_words)
     losers = grouped.where("identity != first").select("identity").distinct()
-    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    contested = pack(suspects.where(has_words), identity=_identity())
-    winners = lookup(contested, losers, "identity", "left_anti")
-    return (
-        unpack(winners.dropDuplicates(["identity"]))
-        .union(suspects.where(~has_words))
-        .union(others)
-    )
+    winners = lookup(pack(suspects, identity=_identity()), losers, "identity", "left_anti")
+    return unpack(winners.dropDuplicates(["identity"])).union(others)
 
 
 def _identity() -> Column:

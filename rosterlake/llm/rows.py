@@ -41,13 +41,15 @@ def id_filter(rows: DataFrame) -> DataFrame:
     return rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
 
 
-def split_by_filter(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that may be in an `id_filter`, and the others. No text is shuffled.
+def split_by_filter(
+    documents: DataFrame, ids: DataFrame, provided: Column | bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be in an `id_filter`, `provided` some condition, and the others.
 
-    At 20 million ids about 1% of the others end up in the first part, and beyond that more.
+    No text is shuffled. At 20 million ids about 1% of the others pass too, and beyond that more.
     """
     word, bits = _filter_slot(documents["doc_id"])
-    passes = (ids["word"] == word) & (ids["bits"].bitwiseAND(bits) == bits)
+    passes = (ids["word"] == word) & (ids["bits"].bitwiseAND(bits) == bits) & provided
     return tuple(documents.join(F.broadcast(ids), passes, how) for how in ("semi", "anti"))
 
 
