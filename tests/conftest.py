@@ -20,6 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Jobs this small end before optimised machine code could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
