@@ -15,6 +15,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,26 @@ from rosterlake.llm.batches import Batches, lists, starts_run
 from rosterlake.llm.hilbert import Curves
 from rosterlake.llm.rows import uniform
 from rosterlake.operators.running import with_preceding
-from rosterlake.runtime import keeps_only_result, materialize, materialize_measured
+from rosterlake.runtime import (
+    keeps_only_result,
+    materialize,
+    materialize_measured,
+    shuffle_partitions,
+)
 
 _MATCH = "query_id bigint, vec_id bigint, score double"
 _RUN = ["curve", "block", "is_query"]
 
+# Queries are compared with a block in matrix products of about this many pairs.
+_TILE_PAIRS = 1 << 20
+
 
 @dataclass(frozen=True)
 class IndexSettings:
     """`fit_rows` vectors size the curves, and `probe_queries` queries set the window for `recall`.
 
     A given `window`, in rows on each side of a query, is used instead of a measured one. A task
-    holds `block_rows` vectors at a time.
+    holds one block at a time, of at most `block_rows` vectors and `block_bytes` as doubles.
     """
 
     curves: int = 8
@@ -45,9 +54,15 @@ class IndexSettings:
     window: int | None = None
     fit_rows: int = 10_000
     probe_queries: int = 200
-    block_rows: int = 4096
+    block_rows: int = 1 << 16
+    block_bytes: int = 32 << 20
     seed: int = 0
 
+    def rows_per_block(self, vectors: int, length: int, tasks: int) -> int:
+        """As many as fit, since a query is copied to each block it reaches, but no task idles."""
+        fitting = min(self.block_rows, self.block_bytes // (8 * length))
+        return max(min(fitting, vectors * self.curves // (4 * tasks)), 1)
+
 
 @keeps_only_result
 def nearest_neighbours(
@@ -73,7 +88,7 @@ def nearest_neighbours(
         vectors=F.count_if(~F.col("is_query")),
         queries=F.count_if("is_query"),
     )
-    if not sizes["queries"]:
+    if not (sizes["queries"] and sizes["vectors"]):
         return _ranked(vectors.sparkSession.createDataFrame([], _MATCH), k)
     vectors, queries = points.where("NOT is_query"), points.where("is_query")
     sample = _matrix(_sample(vectors, sizes["vectors"], settings.fit_rows)["embedding"])
@@ -84,7 +99,10 @@ def nearest_neighbours(
         probes = _sample(queries, sizes["queries"], settings.probe_queries)
         window = _window_for(settings.recall, _exact_neighbours(vectors, probes, k), positions)
     placed = points.join(positions, ["is_query", "vec_id"])
-    return _ranked(_search(placed, max(window, 2 * k), k, settings.block_rows), k)
+    block_rows = settings.rows_per_block(
+        sizes["vectors"], length, shuffle_partitions(placed.sparkSession)
+    )
+    return _ranked(_search(placed, max(window, 2 * k), k, block_rows), k)
 
 
 class _Block:
@@ -95,26 +113,44 @@ class _Block:
         self.vectors = _matrix(rows["embedding"])
         self.squares = (self.vectors**2).sum(axis=1)
 
-    def nearest(self, queries: pa.RecordBatch, ranges: Iterator[slice], k: int) -> pa.RecordBatch:
-        """For each query, the `k` nearest among its range of the vectors."""
-        query_ids = queries["vec_id"].to_numpy()
-        found = [
-            self._nearest(query_id, query, among, k)
-            for query_id, query, among in zip(query_ids, _matrix(queries["embedding"]), ranges)
-        ]
-        ids, scores = zip(*found)
+    def nearest(
+        self, queries: pa.RecordBatch, centres: np.ndarray, window: int, k: int
+    ) -> pa.RecordBatch:
+        """For each query, the `k` nearest within `window` rows of its centre. Centres ascend."""
+        query_ids, points = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
+        shortlists = itertools.chain.from_iterable(
+            self._shortlists(points[tile], centres[tile], window, k + 1)
+            for tile in self._tiles(centres, window)
+        )
+        ids, scores = zip(*map(partial(self._rerank, k=k), query_ids, points, shortlists))
         columns = [np.repeat(query_ids, list(map(len, ids))), *map(np.concatenate, (ids, scores))]
         return pa.record_batch(columns, names=["query_id", "vec_id", "score"])
 
-    def _nearest(self, query_id: int, query: np.ndarray, among: slice, k: int) -> tuple:
-        ids, vectors, squares = self.ids[among], self.vectors[among], self.squares[among]
-        is_close = ids != query_id
-        if len(ids) > k + 1:
-            # Dot products pick a shortlist, with room for their rounding and for the query itself.
-            rough = squares - 2 * (vectors @ query)
-            rounding = 1e-9 * (squares.max() + query @ query)
-            is_close &= ~(rough > np.partition(rough, k)[k] + rounding)
-        ids, scores = ids[is_close], np.sqrt(((vectors[is_close] - query) ** 2).sum(axis=1))
+    def _tiles(self, centres: np.ndarray, window: int) -> Iterator[slice]:
+        """Runs of queries whose windows overlap for the most part."""
+        most, first = max(_TILE_PAIRS // min(3 * window, len(self.ids)), 1), 0
+        ends = np.searchsorted(centres, centres + window // 2, "right")
+        while first < len(centres):
+            tile = slice(first, min(ends[first], first + most))
+            yield tile
+            first = tile.stop
+
+    def _shortlists(
+        self, points: np.ndarray, centres: np.ndarray, window: int, size: int
+    ) -> Iterator[np.ndarray]:
+        """The rows of each window that dot products, within their rounding, put among the best."""
+        starts, stops = (centres + np.array([[-window], [window + 1]])).clip(0, len(self.ids))
+        span = slice(starts[0], stops[-1])
+        products, longest = -2 * points @ self.vectors[span].T, self.squares[span].max(initial=0)
+        products += self.squares[span]
+        for point, rough, start, stop in zip(points, products, starts, stops):
+            rough = rough[start - span.start : stop - span.start]
+            worst = np.partition(rough, size - 1)[size - 1] if len(rough) > size else np.inf
+            yield start + np.flatnonzero(~(rough > worst + 1e-9 * (longest + point @ point)))
+
+    def _rerank(self, query_id: int, point: np.ndarray, rows: np.ndarray, k: int) -> tuple:
+        rows = rows[self.ids[rows] != query_id]
+        ids, scores = self.ids[rows], np.sqrt(((self.vectors[rows] - point) ** 2).sum(axis=1))
         best = np.lexsort((ids, scores))[:k]
         return ids[best], scores[best]
 
@@ -159,7 +195,7 @@ def _exact_neighbours(vectors: DataFrame, queries: pa.RecordBatch, k: int) -> Da
 
     def search(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            yield _Block(batch).nearest(queries, itertools.repeat(slice(None)), k)
+            yield _Block(batch).nearest(queries, np.zeros(len(queries), int), len(batch), k)
 
     return _ranked(vectors.mapInArrow(search, _MATCH), k)
 
@@ -194,8 +230,7 @@ def _search(placed: DataFrame, window: int, k: int, block_rows: int) -> DataFram
                 elif members:
                     block = block or _Block(pa.concat_batches(members))
                     centres = rows["position"].to_numpy() - members[0]["position"][0].as_py()
-                    ranges = (slice(max(at - window, 0), at + window + 1) for at in centres)
-                    yield block.nearest(rows, ranges, k)
+                    yield block.nearest(rows, centres, window, k)
 
     ordered = blocks.repartition("curve", "block").sortWithinPartitions(*_RUN, "position")
     return ordered.mapInArrow(search, _MATCH)

@@ -60,6 +60,26 @@ def test_a_window_measured_on_some_queries_serves_the_others():
     assert 0.92 < recall(found.collect(), vectors, range(400)) < 1
 
 
+def test_the_size_of_blocks_does_not_change_the_result():
+    rows = frame(VECTORS, enumerate(np.random.default_rng(2).normal(size=(600, 12)).tolist()))
+    asked = rows.where("vec_id < 150")
+
+    small, large = (
+        neighbours.nearest_neighbours(rows, asked, settings=IndexSettings(window=25, block_rows=n))
+        for n in (7, 1000)
+    )
+
+    assert sorted(small.collect()) == sorted(large.collect())
+
+
+def test_blocks_fit_in_memory_and_leave_no_task_idle():
+    settings = IndexSettings()
+
+    assert settings.rows_per_block(10**9, 64, tasks=2000) == 65_536
+    assert settings.rows_per_block(10**9, 4096, tasks=2000) == 1024
+    assert settings.rows_per_block(10**6, 64, tasks=2000) == 1000
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id():
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0]]
     rows = [(0, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0])]
