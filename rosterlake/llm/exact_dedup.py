@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.batches import WHITESPACE
-from rosterlake.llm.rows import id_filter, pack, split_by_filter, unpack
+from rosterlake.llm.rows import id_filter, split_by_filter, unpack
 from rosterlake.operators.joins import lookup
 from rosterlake.runtime import keeps_only_result, materialize
 
@@ -48,6 +48,16 @@ def mark_exact_copies(
     return unpack(_decide(documents, normalize), **decisions)
 
 
+def copy_groups(documents: DataFrame, normalize: Normalizer = without_whitespace) -> DataFrame:
+    """Like `mark_exact_copies`, with only the `doc_id` of each row and its `content_digest`.
+
+    No text is stored or shuffled, however many are contested. Those that length or prefix told
+    apart are hashed only if the caller goes on to use the column `digest`.
+    """
+    decided = _decide(documents, normalize, carried="doc_id")
+    return decided.select("row.doc_id", "keep_id", "group_size", "kept", "digest")
+
+
 def drop_exact_copies(
     documents: DataFrame, normalize: Normalizer = without_whitespace
 ) -> DataFrame:
@@ -74,8 +84,10 @@ def _surviving_ids(documents: DataFrame, normalize: Normalizer) -> DataFrame:
     return id_filter(keys)
 
 
-def _decide(documents: DataFrame, normalize: Normalizer) -> DataFrame:
+def _decide(documents: DataFrame, normalize: Normalizer, carried: str = "*") -> DataFrame:
+    """The decision and `digest` of every row, with its `carried` columns in the struct `row`."""
     survivors, alone = split_by_filter(documents, _surviving_ids(documents, normalize))
+    own = [F.struct(carried).alias("row"), content_digest(normalize).alias("digest")]
     precedence = F.struct(
         (-F.coalesce(F.length("text"), F.lit(0))).alias("shortness"),
         F.isnull("doc_id").alias("lacks_id"),
@@ -83,16 +95,16 @@ def _decide(documents: DataFrame, normalize: Normalizer) -> DataFrame:
         # Tells repeated rows apart. It is stable, as the rows are stored before it is used.
         F.monotonically_increasing_id().alias("serial"),
     )
-    hashed = materialize(pack(survivors, digest=content_digest(normalize), precedence=precedence))
+    hashed = materialize(survivors.select(*own, precedence.alias("precedence")))
     groups = hashed.groupBy("digest").agg(
         F.min("precedence").alias("first"), F.count("*").alias("group_size")
     )
     decided = lookup(hashed, groups, "digest").select(
         "row",
+        "digest",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",
         (F.col("precedence.serial") == F.col("first.serial")).alias("kept"),
     )
-    return decided.unionByName(
-        pack(alone, keep_id=F.col("doc_id"), group_size=F.lit(1).cast("bigint"), kept=F.lit(True))
-    )
+    sole = map(F.expr, ["doc_id AS keep_id", "1L AS group_size", "true AS kept"])
+    return decided.unionByName(alone.select(*own, *sole))

@@ -103,9 +103,8 @@ def hilbert_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each document, which of the texts equal to it but for whitespace stays."""
-    marked = exact_dedup.mark_exact_copies(read_table(spark, input_dir, "documents"))
-    digest = exact_dedup.content_digest().alias("text_sha256")
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+    groups = exact_dedup.copy_groups(read_table(spark, input_dir, "documents"))
+    return groups.withColumnRenamed("digest", "text_sha256")
 
 
 def packed_token_files(

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from unittest import mock
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,17 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(monkeypatch)
     assert exact_dedup.drop_exact_copies(rows).count() == 3
 
 
+def test_groups_are_reported_without_storing_any_text():
+    rows = with_clashing_columns(documents(ROWS))
+    marked = exact_dedup.mark_exact_copies(rows).withColumn("digest", exact_dedup.content_digest())
+
+    with mock.patch.object(exact_dedup, "materialize", wraps=exact_dedup.materialize) as store:
+        groups = exact_dedup.copy_groups(rows)
+
+    assert bag(groups) == bag(marked.select(groups.columns))
+    assert not any("text" in call.args[0].schema.simpleString() for call in store.call_args_list)
+
+
 def test_another_normaliser_changes_what_is_equal():
     kept = exact_dedup.drop_exact_copies(documents(ROWS[:5]), F.lower)
 
