@@ -178,11 +178,13 @@ def _with_shingles(
     # A node has fewer anchors than shingles.
     places = F.collect_set(F.struct("anchor", "is_settled")).alias("places")
     wanted = materialize(nodes.join(members.groupBy("node").agg(places), "node"))
-    texts, _ = split_by_filter(documents, id_filter(wanted.select("first.doc_id")))
-    sets = texts.select(shingles.whole_set(similarity).alias("set")).select("set.*")
+    passed, _ = split_by_filter(documents, id_filter(wanted.select("first.doc_id")))
+    texts = passed.select(_identity().alias("first"), "text").dropDuplicates(["first"])
     earlier = F.filter("places.anchor", lambda other: (other < F.col("anchor")) & only_once)
+    # Shingled only after the join: a text is smaller than its set, and a full filter passes all.
     return (
-        wanted.join(sets.dropDuplicates(["digest"]), "digest")
+        wanted.join(texts, "first")
+        .withColumn("shingles", shingles.whole_set(similarity))
         .select("*", F.inline("places"))
         .withColumn("earlier_anchors", earlier)
     )

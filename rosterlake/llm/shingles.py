@@ -97,15 +97,12 @@ def signature(documents: DataFrame, similarity: Similarity) -> Column:
 
 
 def whole_set(similarity: Similarity) -> Column:
-    """Each text's set as a struct of its `digest` and the bytes of its sorted `shingles`."""
+    """Each text's set as the bytes of its sorted shingles."""
 
     def spell_out(texts: pa.Array) -> pa.Array:
-        sets = similarity.sets(texts)
-        return pa.array([{"digest": _digest(own), "shingles": own.tobytes()} for own in sets])
+        return pa.array([own.tobytes() for own in similarity.sets(texts)], pa.binary())
 
-    function = text_function(spell_out, "digest binary, shingles binary")
-    # Else a join on the digest would run it a second time, only to test for null.
-    return function.asNondeterministic()(whole_text())
+    return text_function(spell_out, "binary")(whole_text())
 
 
 def _frequencies(documents: DataFrame, similarity: Similarity) -> np.ndarray:

@@ -78,6 +78,15 @@ def test_components_and_link_counts_match_all_pairs(similarity, block_nodes, bro
     assert bag(found) == bag(by_brute_force(rows, similarity))
 
 
+def test_an_id_filter_that_is_full_changes_no_result(monkeypatch):
+    monkeypatch.setattr("rosterlake.llm.rows.FILTER_WORDS", 1)
+    rows, similarity = edited_copies(), Similarity(3, 80)
+
+    found = jaccard_join.jaccard_components(documents(rows), similarity)
+
+    assert bag(found) == bag(by_brute_force(rows, similarity))
+
+
 def test_the_components_of_a_corpus_match_all_pairs(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").collect()
 
