@@ -39,8 +39,14 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def shared_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The keys of a batch that a larger table has too. A small batch spares it the shuffle."""
-    return lookup(history.select(key), batch.select(key).distinct(), key, "left_semi").distinct()
+    """The keys of a batch that a larger table has too. A small batch spares it the shuffle.
+
+    For a large one the table's distinct keys are shuffled once, so a hot key needs no salt.
+    """
+    known, keys = history.select(key), _with_true_size(batch.select(key).distinct())
+    if fits_broadcast(keys):
+        return known.join(F.broadcast(keys), key, "left_semi").distinct()
+    return known.distinct().join(keys, key)
 
 
 def within_key_range(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -96,13 +102,17 @@ def last_event_until(
 def _lookup(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_from: DataFrame
 ) -> DataFrame:
-    if not fits_broadcast(table):
-        table = materialize(table)
+    table = _with_true_size(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return _salted_join(rows, table, keys, how, _hot_keys(keys_from, keys))
 
 
+def _with_true_size(table: DataFrame) -> DataFrame:
+    """Store a table that may exceed the broadcast limit, as only then is its size known."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The hashed `_key`s that exceed one piece of the rows, with the `_salts` that each needs.
 

@@ -92,6 +92,18 @@ def test_several_salted_lookups_give_the_rows_of_plain_joins(spark):
         assert bag(joins.lookup_all(rows, tables)) == bag(plain)
 
 
+def test_keys_shared_with_a_large_batch_take_one_shuffle_of_each_side(spark):
+    history = spark.range(3000).selectExpr("if(id % 3 = 0, 7, nullif(id, 1)) AS id")
+    batch = frame("id bigint", [(7,), (7,), (8,), (9,), (None,)])
+
+    with settings(NO_BROADCASTS):
+        shared = joins.shared_keys(history, batch, "id")
+        plan = plan_of(shared)
+
+    assert bag(shared) == bag([(7,), (8,)])
+    assert plan.count("Exchange hashpartitioning") == 2 and "_salt" not in plan
+
+
 def test_a_key_range_reaches_the_parquet_reader(spark):
     rows = joins.within_key_range(materialize(spark.range(100)), spark.range(40, 60, 10), "id")
 
