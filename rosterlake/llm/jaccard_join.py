@@ -95,9 +95,12 @@ def drop_near_copies(
     grouped = _join(documents, similarity, block_nodes, count_links=False).where("n_links > 0")
     has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
     suspects, others = split_by_filter(documents, materialize(id_filter(grouped)), has_words)
-    losers = grouped.where("identity != first").select("identity").distinct()
-    winners = lookup(pack(suspects, identity=_identity()), losers, "identity", "left_anti")
-    return unpack(winners.dropDuplicates(["identity"])).union(others)
+    losers = materialize(grouped.where("identity != first").select("identity").distinct())
+    # With repeated rows gone no key is hot, and the join reuses the one shuffle of the texts.
+    # For that the key must have the very type of the stored one, down to its nullable fields.
+    identity = _identity().cast(losers.schema["identity"].dataType)
+    distinct = pack(suspects, identity=identity).dropDuplicates(["identity"])
+    return unpack(distinct.join(losers, "identity", "left_anti")).union(others)
 
 
 def _identity() -> Column:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from rosterlake.llm import jaccard_join, queries, shingles
 from rosterlake.llm.shingles import Similarity
+from rosterlake.runtime import materialize
 from tests import support
 from tests.llm.support import (
     assert_extras_untouched,
@@ -136,6 +137,17 @@ def test_one_row_of_each_component_stays_unchanged(block_nodes):
     assert_extras_untouched(kept)
 
 
+def test_texts_are_shuffled_once_when_the_dropped_ids_are_too_many_to_broadcast():
+    rows = materialize(documents([(1, "a b"), (1, "a b"), (2, "A b"), (3, "c")]))
+
+    with support.settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = jaccard_join.drop_near_copies(rows)
+        plan = support.plan_of(kept)
+
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_a_crowd_of_near_copies_is_compared_with_its_anchors_only(spark, monkeypatch):
     draw, overlaps = random.Random(8), jaccard_join._overlaps
     original, compared = prose(draw, 100), spark.sparkContext.accumulator(0)
