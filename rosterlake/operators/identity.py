@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import fold_text
-from rosterlake.model import union_all
 from rosterlake.operators.components import connected_components
-from rosterlake.operators.joins import lookup
-from rosterlake.runtime import materialize
+from rosterlake.operators.joins import lookup, mark_hot_keys
+from rosterlake.runtime import materialize, shuffle_partitions
 
 # The ids of one spelling are paired in tiles of this size, so that many tasks share a large group.
 _IDS_PER_TILE = 256
 _SEGMENTS = 4
+# A task sorts all variants of its names, so it gets few enough names to do that in memory.
+_NAMES_PER_TASK = 100_000
+_BUCKETS_PER_TASK = 64
+# Comparing a name with this many others is cheaper than sorting its variants.
+_FEW_NAMES = 32
 
 
 def identity_clusters(employees: DataFrame) -> DataFrame:
@@ -115,32 +119,92 @@ def one_edit_pairs(names: DataFrame, block: Sequence[str] = ()) -> DataFrame:
 
 
 def one_edit_matches(names: DataFrame, others: DataFrame) -> DataFrame:
-    """`one_edit_pairs` between two sets of distinct names. No pair within either set is formed."""
+    """`one_edit_pairs` between two sets of distinct names. No pair within either set is formed.
+
+    A name is shuffled only with one half hidden. All names that can differ from it in that half
+    reach the same task, which hides quarters and, where that leaves many names, single characters.
+    A half that very many names share is cut into characters beforehand, which spreads them.
+    Further columns of either set are kept.
+    """
     own, other = (
-        _segments(rows, ()).withColumn("side", F.lit(side))
-        for side, rows in enumerate([names, others])
-    )
-    segments = own.union(other)
-    has_company = F.expr("min(side) < max(side) AND min(key) < max(key) AND min(surplus) = 0")
-    shared = segments.groupBy("mask").agg(has_company.alias("is_shared")).where("is_shared")
-    suspects = materialize(lookup(segments, materialize(shared), "mask", "left_semi").drop("mask"))
-
-    def variants(side: int) -> DataFrame:
-        """A replacement is edit 2; an insertion is the number of the side with the longer name."""
-        rows = suspects.where(F.col("side") == side)
-        return union_all(
-            _variants(rows.where(F.col("surplus") == surplus), width).withColumn("edit", F.lit(n))
-            for n, surplus, width in ((2, 0, 1), (1 - side, 0, 0), (side, 1, 0))
-        )
+        rows.select("name", F.lit(side).alias("side")) for side, rows in enumerate([names, others])
+    )
+    both = own.union(other)
+    tasks = max(shuffle_partitions(both.sparkSession), both.count() // _NAMES_PER_TASK)
+    start, end, width = F.col("start"), F.col("end"), F.col("width")
+    implied = {"block": F.lit(0), "size": F.length("name") - F.col("surplus")}
+
+    whole = (
+        both.withColumn("surplus", F.explode(F.lit([0, 1])))
+        .withColumns(implied)
+        .withColumns({"start": F.lit(0), "end": F.col("size")})
+    )
+    (halves,) = mark_hot_keys("mask", _cut(whole, F.lit(2)))
+    bucket = F.pmod("mask", F.lit(tasks * _BUCKETS_PER_TASK)).alias("bucket")
+    gathered = (
+        _cut(halves, F.when(F.col("is_hot"), end - start).otherwise(1))
+        .select("side", "surplus", "start", "end", "name", bucket)
+        .repartition(tasks, "bucket")
+        .withColumns(implied)
+    )
 
-    pairs = variants(0).join(variants(1).withColumnRenamed("key", "other_key"), ["mask", "edit"])
-    return (
-        pairs.select("key", "other_key")
+    alike, key = Window.partitionBy("mask", "bucket"), F.xxhash64("name")
+    company = {
+        "is_shared": (F.min("side").over(alike) < F.max("side").over(alike))
+        & (F.min(key).over(alike) < F.max(key).over(alike))
+        & (F.min("surplus").over(alike) == 0),
+        "is_crowded": F.sum("side").over(alike) > _FEW_NAMES,
+    }
+    suspects = _cut(gathered, F.lit(2)).withColumns(company).where("is_shared")
+    # A replacement is edit 2; an insertion is the number of the side with the shorter name.
+    edit = F.when(width == 1, 2).otherwise(F.abs(F.col("side") - F.col("surplus")))
+    position = F.col("position")
+    is_crowded = F.col("is_crowded")
+    narrowed = {
+        "start": position,
+        "end": F.when(is_crowded, position + width).otherwise(end),
+    }
+    # Names with one mask differ only in what it hides, so a long text is not copied per variant.
+    hidden = F.substring("name", start + 1, end - start + F.col("surplus"))
+    variants = (
+        suspects.withColumn("key", key)
+        .withColumn("width", F.expr("explode(sequence(0, if(is_crowded, 1 - surplus, 0)))"))
+        .withColumn("position", F.expr("explode(sequence(start, if(is_crowded, end, start)))"))
+        .where(position + width <= end)
+        .withColumns(narrowed)
+        .withColumn("hidden", hidden)
+        .withColumn("mask", F.xxhash64(_masked(start, end), F.when(is_crowded, edit)))
+    )
+    partner = F.expr("if(side = 1, struct(key AS other_key, hidden AS other_hidden), NULL)")
+    pairs = (
+        variants.withColumn("partners", F.collect_list(partner).over(alike))
+        .where("side = 0")
+        .select("key", "hidden", F.inline("partners"))
+        .where(F.levenshtein("hidden", "other_hidden", 1) == 1)
+        .select("key", "other_key")
         .distinct()
-        .join(names.select("name", F.xxhash64("name").alias("key")), "key")
-        .join(others.selectExpr("name AS other_name", "xxhash64(name) AS other_key"), "other_key")
+    )
+    others = others.withColumn("other_key", key).withColumnRenamed("name", "other_name")
+    return (
+        pairs.join(names.withColumn("key", key), "key")
+        .join(others, "other_key")
         .where(F.levenshtein("name", "other_name", 1) == 1)
-        .select("name", "other_name")
+        .drop("key", "other_key")
+    )
+
+
+def _cut(segments: DataFrame, pieces: Column) -> DataFrame:
+    """Each segment in up to so many pieces, with their own `start`, `end` and `mask`."""
+    bounds = {
+        "start": F.expr("int(start + bigint(end - start) * piece DIV pieces)"),
+        "end": F.expr("int(start + bigint(end - start) * (piece + 1) DIV pieces)"),
+    }
+    return (
+        segments.withColumn("pieces", F.greatest(F.least(pieces, F.expr("end - start")), F.lit(1)))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .withColumns(bounds)
+        .withColumn("mask", _masked(F.col("start"), F.col("end")))
+        .drop("piece", "pieces")
     )
 
 

@@ -38,6 +38,33 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return joined
 
 
+def join_group_summary(
+    rows: DataFrame, members: DataFrame, key: str, *aggregates: Column
+) -> DataFrame:
+    """Inner-join rows to the `aggregates` of the members that have their key.
+
+    Unlike `lookup`, this joins the groups where they are formed, so they are neither stored nor
+    shuffled again. The few groups that very many rows ask for are broadcast to them instead.
+    `rows` should be stored, as they are read three times.
+    """
+    rows, members = mark_hot_keys(key, rows, members)
+    hot = materialize(members.where("is_hot").groupBy(key).agg(*aggregates))
+    groups = members.groupBy(key).agg(*aggregates)
+    ordinary = _over_all_partitions(rows.where("NOT is_hot"), key).join(groups, key)
+    return ordinary.unionByName(rows.join(F.broadcast(hot), key)).drop("is_hot")
+
+
+def mark_hot_keys(key: str, rows: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """Each frame with `is_hot`: whether so many of `rows` have the key that they must not meet."""
+    hot = F.broadcast(_hot_keys(rows, [key]).select("_key"))
+    return [
+        each.join(hot, F.xxhash64(key) == F.col("_key"), "left")
+        .withColumn("is_hot", F.isnotnull("_key"))
+        .drop("_key")
+        for each in (rows, *others)
+    ]
+
+
 def shared_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The keys of a batch that a larger table has too. A small batch spares it the shuffle.
 
@@ -113,6 +140,14 @@ def _with_true_size(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def _over_all_partitions(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle one side of a join so that adaptive execution does not merge the join's tasks.
+
+    It merges by compressed bytes, and narrow rows take many times those in a hash table or a sort.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The hashed `_key`s that exceed one piece of the rows, with the `_salts` that each needs.
 

@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import first_match, fold_text
+from rosterlake.functions.columns import any_of, first_match, fold_text
 from rosterlake.functions.datetimes import to_utc_form
 from rosterlake.model import union_all
 from rosterlake.operators.identity import one_edit_matches
-from rosterlake.operators.joins import lookup
+from rosterlake.operators.joins import join_group_summary, lookup
 from rosterlake.operators.merge import last_per_key
 from rosterlake.operators.multisets import count_copies
 from rosterlake.runtime import in_parallel, materialize
@@ -33,7 +33,14 @@ LEVELS = {
     "job": {"equal": "job_id", "different": None},
 }
 
-_COMPARED = ("name", "instant", "day", "department_id", "job_id")
+_COMPARED = ("name", "instant", "department_id", "job_id")
+_COUNTED = ("instant", "day", "department_id", "job_id")
+_ROUTES = ("equal", "shared_word", "different")
+
+# Each combination of levels in the fields beside the name. Rows carry its place in this list, whose
+# order also settles ties between links of equal weight.
+_FIELDS = [field for field in LEVELS if field != "name"]
+_PATTERNS = sorted(itertools.product(*(LEVELS[field] for field in _FIELDS)))
 
 Level = tuple[str, str]
 
@@ -110,45 +117,51 @@ def link(people: People, model: LinkageModel, min_probability: float = 0.9) -> D
     # and job. So all three together say no more than that someone is of that crowd. Two rows
     # are no crowd yet, as they may be the posted person under both ids.
     crowds = people.live.groupBy("instant").agg((F.count("*") - 2).alias("others"))
-    of_crowd = F.when(F.col("time_agreement") != "different", -prior - F.log2("others"))
-    posted = lookup(people.posted, crowds.where("others > 0"), "instant")
+    of_crowd = F.when(_agreement("time") != "different", -prior - F.log2("others"))
+    posted = materialize(lookup(people.posted, crowds.where("others > 0"), "instant"))
     probes = (
         _posted_by_name_key(posted, people)
         .select("id", "name_agreement", "route", "live_rows", "others", F.inline(patterns))
         .withColumn("weight", F.round(name_weight - commonness + F.least("weight", of_crowd), 6))
         .where((F.col("weight") >= needed) & F.isnotnull("group"))
-        .withColumnRenamed("id", "posted_id")
+        .select("name_agreement", "pattern", "weight", "group", F.col("id").alias("posted_id"))
     )
-    groups = (
-        _live_by_name_key(people)
-        .select("id", F.inline(patterns))
-        .groupBy("group")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    # Only a shared name or word can add to a pattern's weight.
+    without_name = F.round(model.weight("name", "different") + F.col("weight"), 6)
+    members = (
+        _live_by_name_key(people.live)
+        .select("id", "route", F.inline(patterns))
+        .where((F.col("route") != "different") | (without_name >= needed))
     )
-    agreements = [f"{field}_agreement" for field in LEVELS]
+    ids = F.min("id").alias("first_id"), F.max("id").alias("last_id")
     candidates = (
-        lookup(probes, materialize(groups), "group", "inner")
+        join_group_summary(materialize(probes), members, "group", *ids)
         .withColumn("live_id", F.coalesce(F.nullif("first_id", "posted_id"), "last_id"))
         .where(F.col("live_id") != F.col("posted_id"))
     )
-    best = last_per_key(
-        candidates,
-        ["posted_id"],
-        order=["weight", "live_id", *agreements],
-        columns=["posted_id", "live_id", *agreements, "weight"],
-    )
-    return best.withColumn("probability", 1 / (1 + F.pow(F.lit(2), -F.col("weight") - prior)))
+    order = ["weight", "live_id", "name_agreement", "pattern"]
+    best = last_per_key(candidates, ["posted_id"], order, ["posted_id", *order])
+    agreements = [_agreement(field).alias(f"{field}_agreement") for field in _FIELDS]
+    links = best.select("posted_id", "live_id", "name_agreement", *agreements, "weight")
+    return links.withColumn("probability", 1 / (1 + F.pow(F.lit(2), -F.col("weight") - prior)))
 
 
 def _comparable(employees: DataFrame) -> DataFrame:
+    """An `instant` is the number yyyyMMddHHmmss in UTC, which is far shorter than its text."""
+    digits = F.translate(to_utc_form(F.col("datetime")), "-T:Z", "")
     rows = employees.where(F.isnotnull("id") & (F.trim("name") != "")).select(
         "id",
         fold_text(F.col("name")).alias("name"),
-        to_utc_form(F.col("datetime")).alias("instant"),
+        digits.cast("bigint").alias("instant"),
         "department_id",
         "job_id",
     )
-    return materialize(rows.distinct().withColumn("day", F.substring("instant", 1, 10)))
+    return materialize(rows.distinct())
+
+
+def _value(column: str, prefix: str = "") -> Column:
+    """A column that `LEVELS` names. The day is derived where it is needed, so it never travels."""
+    return F.expr(f"{prefix}instant DIV 1000000") if column == "day" else F.col(prefix + column)
 
 
 def _count_by_side(posted: DataFrame, live: DataFrame) -> DataFrame:
@@ -158,13 +171,8 @@ def _count_by_side(posted: DataFrame, live: DataFrame) -> DataFrame:
 
 def _spellings(posted: DataFrame, live: DataFrame) -> DataFrame:
     names = materialize(_count_by_side(posted.select("name"), live.select("name")))
-    sides = (names.where(f"{side}_rows > 0").select("name") for side in ("posted", "live"))
-    close = (
-        one_edit_matches(*sides)
-        .withColumnRenamed("other_name", "live_name")
-        .join(names.select("name", "posted_rows"), "name")
-        .join(names.selectExpr("name AS live_name", "live_rows"), "live_name")
-    )
+    sides = (names.where(f"{n} > 0").select("name", n) for n in ("posted_rows", "live_rows"))
+    close = one_edit_matches(*sides).withColumnRenamed("other_name", "live_name")
     same = names.withColumn("live_name", F.col("name"))
     return same.unionByName(close).where("posted_rows > 0 AND live_rows > 0")
 
@@ -194,13 +202,11 @@ def _posted_by_name_key(posted: DataFrame, people: People) -> DataFrame:
     return union_all(routes).withColumn("name_agreement", level)
 
 
-def _live_by_name_key(people: People) -> DataFrame:
-    reachable = people.spellings.selectExpr("live_name AS name").distinct()
-    worded = lookup(people.live.select("*", _each_word()), people.words, "word", "left_semi")
+def _live_by_name_key(live: DataFrame) -> DataFrame:
     routes = [
-        _keyed(lookup(people.live, reachable, "name", "left_semi"), "equal", F.col("name")),
-        _keyed(worded, "shared_word", F.col("word")),
-        _keyed(people.live, "different", F.lit("")),
+        _keyed(live, "equal", F.col("name")),
+        _keyed(live.select("*", _each_word()), "shared_word", F.col("word")),
+        _keyed(live, "different", F.lit("")),
     ]
     return union_all(routes)
 
@@ -214,7 +220,7 @@ def _levels_under_same_id(people: People) -> dict[Level, float]:
     counts = {}
     for field, levels in LEVELS.items():
         tests = {
-            level: F.col(column) == F.col(f"posted.{column}") if column else F.lit(True)
+            level: _value(column) == _value(column, "posted.") if column else F.lit(True)
             for level, column in levels.items()
         }
         if "one_edit" in tests:
@@ -226,9 +232,8 @@ def _levels_under_same_id(people: People) -> dict[Level, float]:
 
 def _levels_of_all_pairs(people: People) -> tuple[dict[Level, float], int]:
     """How many of all (posted, live) pairs show each level, and the number of live records."""
-    values = [F.when(F.isnotnull(column), F.xxhash64(column)) for column in _COMPARED]
     # All pairs agree on the constant at the end.
-    cells = F.posexplode(F.array(*values, F.lit(0))).alias("position", "value")
+    cells = F.posexplode(F.array(*map(_value, _COUNTED), F.lit(0))).alias("position", "value")
     pairs = F.sum(F.col("posted_rows").cast("double") * F.col("live_rows")).alias("pairs")
     totals = (
         _count_by_side(people.posted.select(cells).dropna(), people.live.select(cells).dropna())
@@ -236,7 +241,8 @@ def _levels_of_all_pairs(people: People) -> tuple[dict[Level, float], int]:
         .agg(pairs, F.sum("live_rows").alias("live_rows"))
         .collect()
     )
-    agreeing = {(*_COMPARED, None)[row.position]: row.pairs for row in totals}
+    agreeing = {(*_COUNTED, None)[row.position]: row.pairs for row in totals}
+    agreeing["name"] = people.spellings.where("name = live_name").agg(pairs).first().pairs or 0
     # A pair is counted for each word that it shares, which errs a little towards a lower weight.
     by_key = {"one_edit": people.spellings, "shared_word": people.words}
     by_key = {level: keys.agg(pairs).first().pairs or 0 for level, keys in by_key.items()}
@@ -258,25 +264,30 @@ def _shares(counts: dict[Level, float]) -> dict[Level, float]:
     }
 
 
+def _agreement(field: str) -> Column:
+    """The level that a row's `pattern` has in a field."""
+    return F.lit([levels[_FIELDS.index(field)] for levels in _PATTERNS])[F.col("pattern")]
+
+
 def _patterns(model: LinkageModel, needed: float) -> Column:
     """An array of the ways in which the other fields can bring a `route` to `needed` bits.
 
     `group` hashes a record's values in the columns that must then agree; it is null if the record
     lacks one of them. Full agreement is always included, so the array is never empty.
     """
-    fields = [field for field in LEVELS if field != "name"]
-    patterns = {route: [] for route in ("equal", "shared_word", "different")}
-    for number, levels in enumerate(itertools.product(*(LEVELS[field] for field in fields))):
-        chosen = dict(zip(fields, levels))
+    patterns = {route: [] for route in _ROUTES}
+    for number, levels in enumerate(_PATTERNS):
+        chosen = dict(zip(_FIELDS, levels))
         weight = sum(model.weight(field, level) for field, level in chosen.items())
-        columns = ["route", "name_key", *filter(None, (LEVELS[f][chosen[f]] for f in fields))]
-        is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+        columns = ["route", "name_key", *filter(None, (LEVELS[f][chosen[f]] for f in _FIELDS))]
+        values = [_value(column) for column in columns]
+        is_complete = ~any_of(map(F.isnull, values))
         pattern = F.struct(
-            F.when(is_complete, F.xxhash64(F.lit(number), *columns)).alias("group"),
+            F.when(is_complete, F.xxhash64(F.lit(number), *values)).alias("group"),
             F.lit(weight).alias("weight"),
-            *(F.lit(level).alias(f"{field}_agreement") for field, level in chosen.items()),
+            F.lit(number).alias("pattern"),
         )
         for route, possible in patterns.items():
-            if number == 0 or model.weight("name", route) + weight >= needed:
+            if set(levels) == {"equal"} or model.weight("name", route) + weight >= needed:
                 possible.append(pattern)
     return F.coalesce(*(F.when(F.col("route") == key, F.array(*patterns[key])) for key in patterns))

@@ -8,7 +8,7 @@ import pytest
 from rosterlake.functions.columns import fold_text
 from rosterlake.operators import identity
 from rosterlake.operators.components import connected_components
-from tests.support import bag, employee, evaluate, frame
+from tests.support import bag, employee, evaluate, frame, plan_of, settings
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -63,6 +63,34 @@ def test_an_edit_is_found_anywhere_in_a_long_text():
     assert bag(found) == bag([(0, 1, 1), (0, 2, 1), (0, 3, 1)])
 
 
+@pytest.mark.parametrize("prefix", ["", "temporary worker "])
+def test_matches_between_two_sets_agree_with_comparing_all_pairs(prefix):
+    draw = random.Random(5)
+    names, others = (
+        frame(
+            "name string",
+            {(prefix + "".join(draw.choices("ab😀", k=draw.randint(1, 7))),) for _ in range(900)},
+        )
+        for _ in range(2)
+    )
+    pairs = names.crossJoin(others.toDF("other_name"))
+
+    found = identity.one_edit_matches(names, others)
+
+    assert bag(found) == bag(pairs.where("levenshtein(name, other_name) = 1"))
+
+
+def test_matching_shuffles_no_variants_of_the_names():
+    names, others = (frame("name string", [(name,)]) for name in ("ada byron", "ada biron"))
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = identity.one_edit_matches(names, others)
+        plan = plan_of(found)
+
+    assert bag(found) == bag([("ada byron", "ada biron")])
+    assert "hashpartitioning(mask" not in plan and plan.count("hashpartitioning(bucket") == 1
+
+
 def test_a_crowd_of_one_name_gives_every_pair():
     rows = [employee(number, "tbd" if number < 600 else "tba") for number in range(900)]
 

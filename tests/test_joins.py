@@ -92,6 +92,21 @@ def test_several_salted_lookups_give_the_rows_of_plain_joins(spark):
         assert bag(joins.lookup_all(rows, tables)) == bag(plain)
 
 
+def test_a_group_summary_takes_one_shuffle_of_each_side_and_gathers_no_hot_key(spark):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 7, nullif(id, 1)) AS key")
+    members = spark.range(20_000).selectExpr("nullif(id DIV 2, 2) AS key", "id")
+    least = F.min("id").alias("least")
+
+    with settings(NO_BROADCASTS):
+        found = joins.join_group_summary(rows, members, "key", least)
+        plan = plan_of(found)
+        largest_task = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    assert bag(found) == bag(rows.join(members.groupBy("key").agg(least), "key"))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert largest_task < 5000
+
+
 def test_keys_shared_with_a_large_batch_take_one_shuffle_of_each_side(spark):
     history = spark.range(3000).selectExpr("if(id % 3 = 0, 7, nullif(id, 1)) AS id")
     batch = frame("id bigint", [(7,), (7,), (8,), (9,), (None,)])
