@@ -73,7 +73,7 @@ def shared_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     known, keys = history.select(key), _with_true_size(batch.select(key).distinct())
     if fits_broadcast(keys):
         return known.join(F.broadcast(keys), key, "left_semi").distinct()
-    return known.distinct().join(keys, key)
+    return known.distinct().join(_over_all_partitions(keys, key), key)
 
 
 def within_key_range(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

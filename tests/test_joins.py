@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.operators import joins
+from rosterlake.operators import joins, merge
 from rosterlake.operators.running import with_preceding
 from rosterlake.runtime import materialize
 from tests.support import at, bag, frame, plan_of, settings
@@ -119,6 +119,17 @@ def test_keys_shared_with_a_large_batch_take_one_shuffle_of_each_side(spark):
     assert plan.count("Exchange hashpartitioning") == 2 and "_salt" not in plan
 
 
+def test_a_large_upsert_does_not_gather_the_live_ids_in_few_tasks(spark):
+    live, changes = spark.range(20_000), spark.range(16_000, 24_000)
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = merge.upsert(live, changes).withColumn("task", F.spark_partition_id()).collect()
+
+    actions = ["kept"] * 16_000 + ["updated"] * 4000 + ["inserted"] * 4000
+    assert bag(row[:2] for row in merged) == bag(enumerate(actions))
+    assert max(bag([row.task] for row in merged if row.action != "kept").values()) < 2000
+
+
 def test_a_key_range_reaches_the_parquet_reader(spark):
     rows = joins.within_key_range(materialize(spark.range(100)), spark.range(40, 60, 10), "id")
 
