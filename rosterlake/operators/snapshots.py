Read snapshots once in the audit of backfill_daily_backups

Symptom: backfill_daily_backups read every snapshot that it had written twice, once to count the rows and once to fingerprint them.
Evidence: On 0.04 GB of input, two stages each scanned the same 3.7 million employee rows from Avro; the one that only counted took 10 task seconds.
Fix: describe_snapshots hands snapshot_health the row counts that the fingerprint pass takes anyway. Other callers of snapshot_health count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 844 -> 810 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.46 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3412 -> 2821 s, shuffle 1.42 -> 1.42 GB, spill 8.44 -> 7.90 GB, read 22.01 -> 14.54 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 1208 -> 1309 MB; with hot keys, at 1 GB of input CPU 968 -> 830 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.46 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -158,31 +158,25 @@ def restore_outcomes(requests: DataFrame, backups: BackupListing) -> DataFrame:
     )
 
 
-def snapshot_health(backups: BackupListing) -> DataFrame:
+def snapshot_health(backups: BackupListing, counted: DataFrame | None = None) -> DataFrame:
     """One row per snapshot of an HR table. `backup_date` is null if the stamp is no real date.
 
     `status` is 'incomplete' unless its shards are numbered 0, 1, 2... without gaps or repeats,
     'empty' if it has no rows, and otherwise 'ok'.
+
+    A caller that has `counted` the snapshots already, by table_name, stamp and row_count, gets
+    the health of those, beside its own columns, and no backed-up row is read again.
     """
-    sizes = union_all(
-        rows.groupBy(F.lit(entity.name).alias("table_name"), "object_id").count()
-        for entity, rows in backups.records.items()
-    )
-    day = F.try_to_date("stamp", "yyyyMMdd")
-    snapshots = (
-        backups.shards()
-        .withColumn("backup_date", F.when(F.year(day) > 0, day))
-        .where(F.col("table_name").isin(*TABLE_NAMES))
-        .join(sizes, ["table_name", "object_id"], "left")
-        .groupBy("table_name", "stamp", "backup_date")
-        .agg(
-            F.count("*").alias("objects"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-            F.min(_newest_first()).alias("newest"),
-            F.count_distinct("shard").alias("shards"),
-            F.max("shard").alias("last_shard"),
+    shards = backups.shards().where(F.col("table_name").isin(*TABLE_NAMES))
+    if counted is None:
+        sizes = union_all(
+            rows.groupBy(F.lit(entity.name).alias("table_name"), "object_id").count()
+            for entity, rows in backups.records.items()
         )
-    )
+        shards = shards.join(sizes, ["table_name", "object_id"], "left")
+        snapshots = _per_snapshot(shards, F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"))
+    else:
+        snapshots = _per_snapshot(shards).join(counted, ["table_name", "stamp"])
     objects = F.col("objects")
     status = first_match(
         {
@@ -237,10 +231,8 @@ def plan_retention(backups: BackupListing, keep: Mapping[str, int]) -> DataFrame
 def describe_snapshots(backups: BackupListing) -> DataFrame:
     """Each snapshot's health, growth, first equal snapshot, and whether a restore would use it."""
     before = F.lag("row_count").over(Window.partitionBy("table_name").orderBy("stamp"))
-    twins = fingerprint_copies(backups, {}).select("table_name", "stamp", "same_as")
     return (
-        snapshot_health(backups)
-        .join(twins, ["table_name", "stamp"])
+        snapshot_health(backups, counted=fingerprint_copies(backups, {}))
         .withColumns({"row_change": F.col("row_count") - before, "is_latest": _is_latest()})
         .select(*"table_name stamp row_count status row_change same_as is_latest objects".split())
     )
@@ -270,6 +262,22 @@ def _fingerprints(backups: BackupListing, entity: Entity, live: DataFrame | None
     )
 
 
+def _per_snapshot(shards: DataFrame, *more: Column) -> DataFrame:
+    """What the names and times of its objects tell about each snapshot, and `more` aggregates."""
+    day = F.try_to_date("stamp", "yyyyMMdd")
+    return (
+        shards.withColumn("backup_date", F.when(F.year(day) > 0, day))
+        .groupBy("table_name", "stamp", "backup_date")
+        .agg(
+            F.count("*").alias("objects"),
+            *more,
+            F.min(_newest_first()).alias("newest"),
+            F.count_distinct("shard").alias("shards"),
+            F.max("shard").alias("last_shard"),
+        )
+    )
+
+
 def _is_latest() -> Column:
     return F.col("newest") == F.min("newest").over(Window.partitionBy("table_name"))
 

@@ -13,7 +13,7 @@ from rosterlake.plans.restore import Restored
 from rosterlake.sources.backups import BackupFolder, FlatBackupFolder, date_stamp
 from tests.avro_writer import container
 from tests.odd_inputs import ODD_INPUTS
-from tests.support import Interrupted, at, bag, deliver, employee, frame, interrupted_after
+from tests.support import Interrupted, at, bag, deliver, employee, frame, interrupted_after, plan_of
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -258,6 +258,48 @@ def test_the_audits_read_the_librarys_own_backups(spark, tmp_path):
     assert snapshots.describe_snapshots(BackupFolder(spark).listing()).collect() == []
 
 
+def test_describing_snapshots_reads_each_tables_files_once(backups):
+    rows = {EMPLOYEES: [employee(1)], DEPARTMENTS: [(1, "Sales")], JOBS: [(1, "Dev")]}
+    backup.export_all({each: frame(each.name, rows[each]) for each in ENTITIES}, backups, MONDAY)
+
+    plan = plan_of(snapshots.describe_snapshots(backups.listing()))
+
+    assert plan.count("FileScan avro") == len(ENTITIES)
+
+
+def test_described_snapshots_count_null_and_repeated_rows_and_keep_their_faults():
+    shards = [
+        (1, "20220101_0"),
+        (2, "20220102_0"),
+        (3, "20220102_1"),
+        (4, "20220103_1"),
+        (5, "20220104_0"),
+        (5, "20220104_0"),
+        (None, "20220105_0"),
+        (6, "20220230_0"),
+    ]
+    objects = [(key, f"backups/jobs/jobs_{name}.avro", at(key or 0)) for key, name in shards]
+    objects += [(7, "backups/other/other_20220101_0.avro", at(7)), (8, None, None)]
+    held = {(None, None): [1, 1, 2, 3], (1, "Dev"): [1, 3, 4, 5, 7, 9, None]}
+    records = [(key, *row) for row, keys in held.items() for key in keys]
+    listing = snapshots.BackupListing(
+        frame("backup_objects", objects), {JOBS: frame("backup_jobs", records)}
+    )
+
+    described = snapshots.describe_snapshots(listing)
+
+    assert sorted(described.collect()) == [
+        ("jobs", "20220101", 3, "ok", None, "20220101", False, 1),
+        ("jobs", "20220102", 3, "ok", 0, "20220101", False, 2),
+        ("jobs", "20220103", 1, "incomplete", -2, "20220103", False, 1),
+        ("jobs", "20220104", 2, "incomplete", 1, "20220104", False, 2),
+        ("jobs", "20220105", 0, "empty", -2, "20220105", False, 1),
+        ("jobs", "20220230", 0, "empty", 0, "20220105", True, 1),
+    ]
+    shared = ["stamp", "row_count", "status", "objects"]
+    assert bag(described.select(shared)) == bag(snapshots.snapshot_health(listing).select(shared))
+
+
 def test_a_preview_tells_surplus_copies_from_lost_rows_and_lists_every_table(spark, tmp_path):
     inputs = deliver(
         tmp_path,
