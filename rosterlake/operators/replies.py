@@ -27,12 +27,19 @@ def replies(requests: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     What is gathered for it is never more than that one body held.
     """
     judged = posted.judge_records(requests, keep_empty=True, rules=rules, spell_out_all=True)
-    place = F.array_position(F.lit(LIST_ORDER), F.col("list_name"))
-    record = F.struct(place, "record_no", "list_name", "table_name", "errors", "record_json")
-    records = F.sort_array(F.collect_list(F.when(F.isnotnull("record_no"), record)))
+    # A valid record is quoted only beside another table's reject. The rest need only be counted.
+    is_quotable = posted.is_rejected() | (posted.is_valid() & F.col("spans_tables"))
+    judged = judged.withColumns(
+        {
+            "place": F.array_position(F.lit(LIST_ORDER), F.col("list_name")).cast("int"),
+            "record_json": F.when(is_quotable, F.col("record_json")),
+        }
+    )
+    record = F.struct("place", "record_no", "errors", "record_json")
+    records = F.sort_array(F.collect_list(F.when(is_quotable, record)))
 
     message = F.coalesce(*(F.when(F.col("outcome") == key, text) for key, text in MESSAGES.items()))
-    accepted = F.filter("records", lambda r: ~F.array_contains("rejects.table_name", r.table_name))
+    accepted = F.filter("records", lambda r: ~F.arrays_overlap("rejects.place", _table_places(r)))
     said = _as_json(F.col("message"))
     detailed = _json_object(
         message=said,
@@ -45,7 +52,7 @@ def replies(requests: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
         .when(F.col("outcome") == "success", brief)
         .otherwise(detailed)
     )
-    errors = F.transform("rejects", lambda r: F.concat_ws("/", r.list_name, r.record_no, r.errors))
+    errors = F.transform("rejects", lambda r: F.concat_ws("/", _list_of(r), r.record_no, r.errors))
     return (
         posted.responses(judged, records=records)
         .withColumns({"message": message, "rejects": F.filter("records", lambda r: r.errors != "")})
@@ -55,9 +62,20 @@ def replies(requests: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     )
 
 
+def _list_of(record: Column) -> Column:
+    return F.element_at(F.lit(LIST_ORDER), record.place)
+
+
+def _table_places(record: Column) -> Column:
+    """The places of all lists that feed a record's table."""
+    tables = [posted.LIST_TABLES[name] for name in LIST_ORDER]
+    places = [[place for place, fed in enumerate(tables, 1) if fed == table] for table in tables]
+    return F.element_at(F.lit(places), record.place)
+
+
 def _error_entry(reject: Column) -> Column:
     return _json_object(
-        list_name=_as_json(reject.list_name),
+        list_name=_as_json(_list_of(reject)),
         record_no=_as_json(reject.record_no),
         record=reject.record_json,
         errors=_as_json(reject.errors),

@@ -66,8 +66,9 @@ def split_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of each record list, with its table and the VARIANT `record`.
 
     In a body that took the second reading, the element is in `exact_record` instead.
-    `is_readable` tells whether the body was a JSON object with some key. With `keep_empty`, every
-    request has exactly one row marked `opens_request`, if need be one with a null `record_no`.
+    `is_readable` tells whether the body was a JSON object with some key, and `spans_tables` whether
+    it has records for more than one table. With `keep_empty`, every request has exactly one row
+    marked `opens_request`, if need be one with a null `record_no`.
     """
     lists = [
         F.struct(
@@ -81,10 +82,11 @@ def split_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     is_object = F.isnotnull("content") | F.isnotnull("exact_content")
     is_readable = is_object & ~json_values.is_empty_object(F.col("body"))
     is_first_list = F.col("list_name") == next(iter(LIST_TABLES))
+    of_body = {"is_readable": is_readable, "spans_tables": _spans_tables()}
     return (
         _parse_bodies(requests, _LISTS)
-        .withColumn("is_readable", is_readable)
-        .select("request_id", "received_at", "caller", "is_readable", F.inline(F.array(*lists)))
+        .withColumns(of_body)
+        .select("request_id", "received_at", "caller", *of_body, F.inline(F.array(*lists)))
         .select("*", explode("elements").alias("index", "element"))
         .select("*", "element.*")
         .withColumns(
@@ -115,9 +117,11 @@ def judge_records(
 
     `errors` lists the broken rules as `column:code` and is empty for a valid record. A rejected
     record keeps the values that could be read, and its JSON text in `record_json`; with
-    `spell_out_all`, a valid one has that text too.
+    `spell_out_all`, a valid one has that text too, and `spans_tables` is kept to choose among them.
     """
     records = split_records(requests, keep_empty)
+    if not spell_out_all:
+        records = records.drop("spans_tables")
     kept = [column for column in records.columns if column not in ("record", "exact_record")]
     for step in _validation_steps(rules):
         records = records.withColumns(step)
@@ -254,6 +258,15 @@ def _parse_bodies(requests: DataFrame, as_type: str) -> DataFrame:
     )
 
 
+def _spans_tables() -> Column:
+    tables = [
+        F.when(F.array_size(F.col(reading)[name]) > 0, entity.name)
+        for reading in ("content", "exact_content")
+        for name, entity in LIST_TABLES.items()
+    ]
+    return ~F.equal_null(F.least(*tables), F.greatest(*tables))
+
+
 def _elements(records: Column, exact_records: Column) -> Column:
     return F.arrays_zip(
         F.coalesce(records, F.array()).alias("record"),

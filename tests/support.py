@@ -109,6 +109,21 @@ def plan_of(rows: DataFrame) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 
 
+def shuffle_sizes(rows: DataFrame, metric: str) -> list[int]:
+    """A metric, such as `dataSize`, of each shuffle that produced some rows, the last one first."""
+
+    def sizes_below(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return sizes_below(node.plan())
+        sizes = [node.longMetric(metric).value()] if node.nodeName() == "Exchange" else []
+        for number in range(node.children().size()):
+            sizes += sizes_below(node.children().apply(number))
+        return sizes
+
+    rows.collect()
+    return sizes_below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def settings(values: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

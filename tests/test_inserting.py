@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from rosterlake.model import EMPLOYEES, JOBS
+from rosterlake.operators.replies import replies
 from rosterlake.plans import backup, inserting, restore
 from rosterlake.sources.backups import BackupFolder
 from rosterlake.sources.warehouse import Warehouse
@@ -22,6 +23,7 @@ from tests.support import (
     interrupted_after,
     record,
     request,
+    shuffle_sizes,
 )
 
 
@@ -153,6 +155,46 @@ def test_a_reply_carries_records_as_posted_and_every_error(warehouse):
     assert found[4] == (400, None, {"error": "Invalid or missing JSON"})
 
 
+def test_records_that_no_reply_can_quote_are_not_shuffled_again():
+    hires = [record(n) for n in range(100)]
+    bodies = [request(n, employees=hires, hired_employees=[None], jobs=[]) for n in range(10)]
+
+    gathered, received = shuffle_sizes(replies(frame("insert_requests", bodies)), "dataSize")
+
+    assert gathered < received / 10
+
+
+def test_odd_and_redelivered_bodies_get_their_whole_reply():
+    job = {"id": 1, "job": "Dev"}
+    # Made up for the test: a repeated key forces the second reading, and body 7 is cut off.
+    read_twice = '{"jobs": [{"id": 9, "id": 1, "job": "Dev"}], "departments": [null]}'
+    bodies = [
+        (1, at(0), None, read_twice),
+        request(2, employees=[record(1)], hired_employees=[None]),
+        request(3, employees=[record(1)], hired_employees=[None], jobs=[job, job]),
+        request(4, employees=[record(1)], jobs=[job]),
+        request(5, departments=[], jobs="none"),
+        (6, None, None, None),
+        (7, at(0), None, read_twice[:-1]),
+        request(8),
+    ]
+
+    found = replies(frame("insert_requests", bodies * 2)).orderBy("request_id").collect()
+
+    def detailed(message: str, accepted: list, list_name: str) -> dict:
+        error = {"list_name": list_name, "record_no": 1, "record": None, "errors": "record_type"}
+        return {"message": message, "successful_records": accepted, "errors": [error]}
+
+    assert [(row.status, row.inserted, json.loads(row.reply)) for row in found] == [
+        (207, 1, detailed("Partial success", [job], "departments")),
+        (400, 1, detailed("Failed to insert any records", [], "hired_employees")),
+        (207, 3, detailed("Partial success", [job, job], "hired_employees")),
+        (200, 2, {"message": "Data inserted successfully", "records_processed": 2}),
+        (200, 0, {"message": "Data inserted successfully", "records_processed": 0}),
+        *[(400, 0, {"error": "Invalid or missing JSON"})] * 3,
+    ]
+
+
 def test_calls_are_paced_as_a_queue_would_send_them(spark, tmp_path):
     draw, quotas = random.Random(3), {"load_csv": 1, "insert_data": 3}
     calls = [("load_csv", n, None, at(draw.randrange(-600, 900))) for n in range(20)]
