@@ -1,6 +1,6 @@
 """Dashboard figures over all years. Each function takes the rows of `reports.hires`.
 
-Windows here run over counts per department and job or day, never over employee rows.
+Windows here run over counts per department and job or day, or over the rows of an ordinary id.
 """
 
 from __future__ import annotations
@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import sum_where
-from rosterlake.operators.joins import lookup_all
+from rosterlake.functions.columns import any_of, sum_where
+from rosterlake.operators.joins import lookup_all, mark_hot_keys
 from rosterlake.runtime import keeps_only_result, materialize
 
 _CELL = ("year", "department_id", "job_id")
@@ -21,14 +21,30 @@ def rollup(hires: DataFrame) -> DataFrame:
     An exact distinct count sends each row to all eight levels. But an id found in only one cell
     of its year adds exactly 1 at every level, so such ids are reduced to a number per cell first,
     and only the few that span cells are expanded.
+
+    The rows are shuffled once, by id, to tell the two apart. A hot id skips that shuffle and is
+    expanded like one that spans cells, which is exact for any id, so its rows never meet.
     """
     levels = ("quarter", "department_id", "job_id")
-    sightings = hires.groupBy("year", *levels, "id").count()
-    spans_cells = F.count("*").over(Window.partitionBy("year", "id")) > 1
+    by_cell = Window.partitionBy("id", "year").orderBy(*levels)
+    whole = by_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans_cells = any_of(
+        ~F.equal_null(F.first(level).over(whole), F.last(level).over(whole)) for level in levels
+    )
+    is_first = F.row_number().over(by_cell) == 1
+
+    (marked,) = mark_hot_keys("id", hires)
+    hot = marked.where("is_hot").withColumn("shared_id", F.col("id"))
+    ordinary = marked.where("NOT is_hot").withColumns(
+        {
+            "shared_id": F.when(spans_cells, F.col("id")),
+            "own_id": F.when(~spans_cells & is_first, F.col("id")),
+        }
+    )
     cells = (
-        sightings.withColumn("shared_id", F.when(spans_cells, F.col("id")))
+        ordinary.unionByName(hot, allowMissingColumns=True)
         .groupBy("year", *levels, "shared_id")
-        .agg(F.sum("count").alias("count"), (F.count("id") - F.count("shared_id")).alias("own_ids"))
+        .agg(F.count("*").alias("count"), F.count("own_id").alias("own_ids"))
     )
     subsets = [
         ["year", *(level for bit, level in enumerate(levels) if kept >> bit & 1)]

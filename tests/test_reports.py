@@ -24,6 +24,7 @@ from tests.support import (
     record,
     request,
     settings,
+    shuffle_sizes,
 )
 
 HIRES = [
@@ -211,6 +212,35 @@ def test_the_rollup_counts_each_subtotal_like_a_plain_grouping():
     assert bag(found) == bag(expected)
 
 
+def test_the_rollup_shuffles_ordinary_rows_once_and_those_of_hot_ids_only_as_counts():
+    ids = [*range(2000), *[7, None] * 2000]
+
+    found = trends.rollup(reports.hires(frame("hired_employees", map(employee, ids))))
+
+    assert sum(shuffle_sizes(found, "shuffleRecordsWritten")) < 2200
+    assert bag(found.select("hires", "employees")) == {(6000, 2000): 8}
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2, 500])
+def test_the_rollup_is_exact_for_null_repeated_and_hot_ids(spark, tmp_path, copies):
+    repeated = [
+        employee(1),
+        employee(2),
+        employee(2, job_id=None),
+        employee(2, datetime="2020-12-31T23:59:59Z"),
+        employee(3, department_id=None, job_id=None),
+        employee(4, department_id=None),
+        employee(4, department_id=None, datetime="2021-04-01T00:00:00Z"),
+        employee(5, datetime=None),
+        employee(None),
+        employee(None, department_id=2),
+    ]
+    others = [employee(n // 3 + 10, department_id=n % 30 // 20) for n in range(copies * 3)]
+    inputs = deliver(tmp_path, hired_employees=repeated * copies + others)
+
+    assert_matches_sql(reporting.hires_rollup(spark, inputs), "hires_rollup", inputs)
+
+
 def test_the_coverage_accounts_for_every_row_and_the_reports_total(spark, sample_dir):
     coverage = reporting.report_coverage(spark, sample_dir).collect()
 
